@@ -1,0 +1,53 @@
+"""A weighted graph that was aggregated from a large table."""
+
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tripstrata.sources.scratch import materialize
+
+# A matrix of this many nodes takes 8 MB.
+MAX_MATRIX_NODES = 1024
+
+
+class Matrix(NamedTuple):
+    """A graph's node ids in ascending order, and its weights by their positions; 0 for no edge."""
+
+    nodes: np.ndarray
+    weights: np.ndarray
+
+
+class Graph:
+    """Edges ``src``, ``dst`` and a positive ``weight``, at most one per ordered pair of nodes.
+
+    The edges are stored once, so iterating over them never recomputes the aggregate behind them.
+    Algorithms iterate with joins, whatever the size. As a shortcut they may solve a graph that was
+    counted to have at most ``max_matrix_nodes`` nodes as a matrix, saving hundreds of tiny jobs.
+    """
+
+    def __init__(self, edges: DataFrame, max_matrix_nodes: int = MAX_MATRIX_NODES):
+        self.edges = materialize(edges.select("src", "dst", "weight"), "edges")
+        self.nodes = self.edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+        self._max_matrix_nodes = max_matrix_nodes
+
+    @cached_property
+    def node_count(self) -> int:
+        """The number of nodes at either end of an edge."""
+        return self.nodes.count()
+
+    def as_matrix(self) -> Matrix | None:
+        """The graph as a matrix, or None if it has too many nodes."""
+        if self.node_count > self._max_matrix_nodes:
+            return None
+        src, dst, weight = (column.to_numpy() for column in self.edges.toArrow().columns)
+        nodes = np.union1d(src, dst)
+        weights = np.zeros((len(nodes), len(nodes)))
+        weights[nodes.searchsorted(src), nodes.searchsorted(dst)] = weight
+        return Matrix(nodes, weights)
+
+    def frame(self, **columns: np.ndarray) -> DataFrame:
+        """The result of a matrix shortcut as a DataFrame."""
+        return self.edges.sparkSession.createDataFrame(pa.table(columns))
