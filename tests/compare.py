@@ -1,5 +1,7 @@
 """Comparing a job's result with the SQL statement of what it should return."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -55,3 +57,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     layouts = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert layouts[0] == layouts[1], f"{layouts[0]} is not {layouts[1]}"
     assert_same_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the final one if the result has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

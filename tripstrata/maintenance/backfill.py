@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import any_of
 from tripstrata.plans.facts import bare_fact_rows
-from tripstrata.sources.store import FACT, Store
+from tripstrata.sources.store import FACT, TRIPS, Store
+from tripstrata.streaming.facts import update_gold
 
 
 def picked_up_in(months: Collection[str]) -> Column:
@@ -24,3 +25,10 @@ def backfill_months(store: Store, trips: DataFrame, months: Collection[str]) ->
     pickup time is part of the trip key, so the filter is applied before any deduplication.
     """
     store.table(FACT).replace(bare_fact_rows(trips.where(picked_up_in(months))), partitions=months)
+
+
+def backfill_lakehouse(store: Store, months: Collection[str]) -> None:
+    """Rebuild months of a lakehouse's fact table from its own merged trips."""
+    # Trips that were still waiting to be appended would otherwise get a second fact row.
+    update_gold(store)
+    backfill_months(store, store.table(TRIPS).read(months), months)

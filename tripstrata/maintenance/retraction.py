@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import any_of
-from tripstrata.maintenance.backfill import backfill_months, picked_up_in
+from tripstrata.maintenance.backfill import backfill_lakehouse, picked_up_in
 from tripstrata.operators.joins import broadcast_if_small, join_null_safe, union_all
 from tripstrata.plans.dimensions import publish_dimensions, trip_codes
 from tripstrata.plans.trips import clean, merge
@@ -14,7 +14,6 @@ from tripstrata.sources.feeds import FEEDS, LOAD_TIME, Feed
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SCHEMA
 from tripstrata.sources.scratch import materialize
 from tripstrata.sources.store import TRIP_CODES, TRIPS, Store
-from tripstrata.streaming.facts import append_facts, refresh_dimensions
 
 _RETRACTED = "retracted_files"
 
@@ -58,15 +57,11 @@ def retract_from_lakehouse(store: Store, feed: Feed, source_file: str) -> DataFr
     The raw and cleaned tables keep the file's rows as the record of what was delivered. If this
     stops part way, calling it again completes it.
     """
-    # Gold first catches up, so that no retracted trip is still waiting to be appended to it.
-    refresh_dimensions(store)
-    append_facts(store)
     deliveries = union_all(clean(store.raw(each).read(), each, keep=["source_file"]) for each in FEEDS)
     changes = retract_from_trips(store, deliveries, feed, source_file)
 
     trips = store.table(TRIPS)
-    months = trips.partitions_of(deliveries.where(_is_from(feed.name, source_file)))
-    backfill_months(store, trips.read(months), months)
+    backfill_lakehouse(store, trips.partitions_of(deliveries.where(_is_from(feed.name, source_file))))
     publish_dimensions(store, store.publish(TRIP_CODES, trip_codes(trips.read())))
     return changes
 

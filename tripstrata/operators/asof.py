@@ -1,78 +1,100 @@
 """As-of join: give each event the version of a history that held when it happened."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import epoch_micros, slot_start
-from tripstrata.operators.joins import MAX_BROADCAST_BYTES, measured_bytes, union_all
+from tripstrata.functions.clock import epoch_micros
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, row_bytes, union_all
 from tripstrata.operators.scd import END_AT, START_AT
 from tripstrata.sources.scratch import materialize
 
-# In a broadcast join, each event is compared with every version of its key.
-MAX_PROBED_VERSIONS = 128
+VERSIONS_PER_SLICE = 16
+MAX_SLICES = 1024
 
-SLICE_SECONDS = 3600
-SALTS = 32
+# In a broadcast join, each event is compared with every version of its key and slice.
+MAX_PROBED_VERSIONS = 256
+
+SALTS = 64
 
 
 class History:
     """Adjoining versions per key, the last one open, prepared for any number of as-of joins.
 
-    A history that measures small and shallow is broadcast, and events are not shuffled at all. Any
-    other is merged with the events in time order, in salted slices of one key and hour, so that
-    neither a hot key nor a key with very many versions produces pairs or one large task.
+    If some key has many versions, time is cut into equal slices and each version is listed in all
+    slices that it overlaps, so an event meets only the versions of its own key and slice. If that
+    list measures small and shallow it is broadcast, and events are not shuffled at all. Otherwise
+    it is merged with the events in time order, salted so that no key ends up in one task.
     """
 
     def __init__(self, versions: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES):
-        self._key = key
         self.versions = materialize(versions.where(F.isnotnull(key)), "history")
-        deep_keys = self.versions.groupBy(key).count().where(F.col("count") > MAX_PROBED_VERSIONS)
-        self._small = measured_bytes(self.versions) <= max_bytes and deep_keys.isEmpty()
+        self._key = key
+        self._slices = 1
+        self._listed = self.versions.withColumn("_slice", F.lit(0))
+        depth, size, self._first_start, self._last_start = self._measure()
+        if depth > VERSIONS_PER_SLICE:
+            self._slices = min(math.ceil(depth / VERSIONS_PER_SLICE), MAX_SLICES)
+            overlapped = F.sequence(self._slice_of(START_AT), self._slice_of(END_AT))
+            self._listed = self.versions.withColumn("_slice", F.explode(overlapped))
+            depth, size, *_ = self._measure()
+        self._fits_broadcast = size <= max_bytes and depth <= MAX_PROBED_VERSIONS
 
     def attach(self, events: DataFrame, key: str, time: str, columns: Mapping[str, str]) -> DataFrame:
         """Add ``columns`` (new name to name in the history); null where no version holds."""
-        versions = self.versions.select(
+        versions = self._listed.select(
             F.col(self._key).alias("_key"),
+            "_slice",
             F.col(START_AT).alias("_time"),
             F.col(END_AT).alias("_end"),
             F.struct(*[F.col(source).alias(name) for name, source in columns.items()]).alias("_held"),
         )
-        join = _probe if self._small else _merge_in_time_order
+        join = self._probe if self._fits_broadcast else self._merge_in_time_order
         return join(events, versions, key, time).select(*events.columns, "_held.*")
 
-
-def _probe(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    holds = F.expr(f"{key} = _key AND {time} >= _time AND (_end IS NULL OR {time} < _end)")
-    return events.join(F.broadcast(versions), holds, "left")
-
-
-def _merge_in_time_order(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    time_slice = slot_start(epoch_micros("_time"), SLICE_SECONDS)
-    versions = versions.drop("_end").withColumns({"_slice": time_slice, "_is_event": F.lit(False)})
-    salt = F.pmod(F.hash(*events.columns), F.lit(SALTS))
-    events = events.withColumns(
-        {"_key": F.col(key), "_time": F.col(time), "_salt": salt, "_is_event": F.lit(True)}
-    ).withColumn("_slice", time_slice)
-
-    # Slices have no time of their own, so they sort ahead of the versions that start inside them.
-    slices = events.select("_key", "_slice").distinct()
-    carried_in = (
-        union_all([versions, slices], pad=True)
-        .withColumn("_held", _latest_version(["_key"], ["_slice", "_time"]))
-        .where("_is_event IS NULL AND _held IS NOT NULL")
-    )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    offered = versions.unionByName(carried_in).withColumn("_salt", salts)
-    return (
-        union_all([events, offered], pad=True)
-        .withColumn("_held", _latest_version(["_slice", "_key", "_salt"], ["_time", "_is_event"]))
-        .where("_is_event")
-    )
-
-
-def _latest_version(partition: list[str], order: list[str]) -> Column:
-    timeline = Window.partitionBy(*partition).orderBy(*order)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last("_held", ignorenulls=True).over(so_far)
+    def _measure(self) -> tuple[int, int, int, int]:
+        """The most versions in one key and slice, the size in bytes, and the extreme starts."""
+        start = epoch_micros(START_AT)
+        groups = self._listed.groupBy(self._key, "_slice").agg(
+            F.count("*").alias("depth"),
+            F.sum(row_bytes(self._listed)).alias("size"),
+            F.min(start).alias("earliest"),
+            F.max(start).alias("latest"),
+        )
+        return groups.selectExpr(
+            "nvl(max(depth), 0)", "nvl(sum(size), 0)", "min(earliest)", "max(latest)"
+        ).first()
+
+    def _slice_of(self, time: str) -> Column:
+        """Times outside the history fall into its first or last slice, and null into the last."""
+        if self._slices == 1:
+            return F.lit(0)
+        width = (self._last_start - self._first_start) / self._slices
+        number = F.floor((epoch_micros(time) - self._first_start) / width)
+        return F.greatest(F.least(number, F.lit(self._slices)), F.lit(0))
+
+    def _probe(self, events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+        holds = F.expr(f"{key} = _key AND {time} >= _time AND (_end IS NULL OR {time} < _end)")
+        return events.join(F.broadcast(versions), holds & (self._slice_of(time) == F.col("_slice")), "left")
+
+    def _merge_in_time_order(self, events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+        placement = {
+            "_key": F.col(key),
+            "_slice": self._slice_of(time),
+            "_salt": F.pmod(F.hash(*events.columns), F.lit(SALTS)),
+            "_time": F.col(time),
+            "_is_event": F.lit(True),
+        }
+        offered = versions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        so_far = (
+            Window.partitionBy("_key", "_slice", "_salt")
+            .orderBy("_time", "_is_event")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return (
+            union_all([events.withColumns(placement), offered], pad=True)
+            .withColumn("_held", F.last("_held", ignorenulls=True).over(so_far))
+            .where("_is_event")
+        )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import all_of
@@ -23,11 +23,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of rows made of numbers, times and text. Runs one job."""
+def row_bytes(rows: DataFrame) -> Column:
+    """The size in memory of each row, for rows made of numbers, times and text."""
     fixed = 8 * (len(rows.columns) + 1)
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return rows.selectExpr(f"nvl(sum({' + '.join([f'{fixed}L', *texts])}), 0)").first()[0]
+    return F.expr(" + ".join([f"{fixed}L", *texts]))
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -36,4 +36,5 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     A larger one is returned as it is. It is then joined by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    return F.broadcast(lookup) if measured_bytes(lookup) <= max_bytes else lookup
+    size = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
+    return F.broadcast(lookup) if size <= max_bytes else lookup

@@ -42,11 +42,16 @@ def append_facts(store: Store) -> None:
             log_unmatched(batch.observedMetrics[_UNMATCHED].asDict())
 
 
+def update_gold(store: Store) -> None:
+    """Bring the derived dimensions and then the fact table up to date with the merged trips."""
+    refresh_dimensions(store)
+    append_facts(store)
+
+
 def stream_fact_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Merge new feed rows and append each new trip to ``gold.fact_trips``."""
     store = Store(spark, storage)
     merge_trips = partial(merge_stream, store, stream_valid_rows(spark, data_dir))
     concurrently(spark, [merge_trips, partial(store.publish, ZONES, read_zones(spark, data_dir))])
-    refresh_dimensions(store)
-    append_facts(store)
+    update_gold(store)
     return store.read(FACT)
