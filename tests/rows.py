@@ -60,9 +60,9 @@ def loads_table(rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """Tuples as a DataFrame with the given DDL columns."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 class DataFolder:
