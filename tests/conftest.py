@@ -66,3 +66,11 @@ def storage(tmp_path):
 def store(spark, storage):
     """The tables of the storage folder."""
     return Store(spark, storage)
+
+
+@pytest.fixture
+def only_measured_broadcasts(spark):
+    """Spark broadcasts nothing by itself, as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -84,10 +84,11 @@ def test_csv_fields_stay_text_whatever_the_files_look_like(landing, store):
     # Made-up files, malformed on purpose.
     landing.write_csv(
         "a.csv",
-        '﻿"LocationID","Borough","Zone","service_zone"\r\n"007","","Quay, Süd",N/A\r\n\r\n   \r\n',
+        '\ufeff"LocationID","Borough","Zone","service_zone"\r\n"007","","Quay, Süd",N/A\r\n\r\n   \r\n',
     )
-    landing.write_csv("b.csv", "\n  \nLocationID,Borough,Zone,service_zone\n8\n8\n#9, x ,NULL,a\\b,extra\n,,,")
-    landing.write_csv("c.csv", "LocationID,Borough,Zone,service_zone\n")
+    header = "LocationID,Borough,Zone,service_zone\n"
+    landing.write_csv("b.csv", f"\n  \n{header}8\n8\n#9, x ,NULL,a\\b,extra\n,,,")
+    landing.write_csv("c.csv", header)
     lookup = ingest.ingest_lookup_csv(store, str(landing.path / "lookup"))
     assert lookup.select(LOAD_TIME).dropna().distinct().count() == 1
     assert_same_rows(

@@ -35,6 +35,17 @@ def landing(tmp_path):
     return LandingFolder(tmp_path / "landing")
 
 
+@pytest.fixture
+def run(spark, storage, capsys):
+    """Runs a command on the storage folder and returns what it printed."""
+
+    def run_command(command, *arguments):
+        cli.main([command, "--storage", storage, *arguments])
+        return capsys.readouterr().out
+
+    return run_command
+
+
 def stop_after(last_table):
     def on_written(table):
         if table == last_table:
@@ -125,11 +136,7 @@ def test_the_watcher_queues_arrivals_and_outlives_a_failed_run(spark, landing, s
     assert [event.detail[0] for event in events[::2]] == ["1", "2", "2", "1"]
 
 
-def test_the_command_line_updates_queries_and_repairs(spark, landing, storage, capsys):
-    def run(command, *arguments):
-        cli.main([command, "--storage", storage, *arguments])
-        return capsys.readouterr().out
-
+def test_the_command_line_updates_queries_and_repairs(spark, landing, storage, run):
     bad = [trip(vendorid=6, source_file="bad"), trip(vendorid=7, fare_amount=500.0, source_file="bad")]
     files = landing.deliver(yellow=bad, green=[trip(vendorid=7, fare_amount=21.5, landed_at=day(90))])
     revenue = "SELECT sum(fare_amount) FROM fact_trips JOIN dim_vendor USING (vendor_id)"
@@ -142,6 +149,24 @@ def test_the_command_line_updates_queries_and_repairs(spark, landing, storage, c
     run("update", "--landing", files)
     assert "21.5" in run("sql", revenue)
     assert "fact_trips" in run("superseded")
+    assert "whole" in run("verify")
     store = live_store(spark, storage)
     assert_same_rows(store.read(names.VENDORS), [(7, "Helix")])
     assert ("revenue_by_vendor", "Helix", None, 21.5) in tuples(store.read(names.DASHBOARD))
+
+
+def test_the_command_line_reports_predicts_and_verifies(spark, landing, storage, run, tmp_path):
+    landing.write_csv("zones.csv", f"{HEADER}1,North,Quay,Core\n")
+    run("update", "--landing", landing.deliver(yellow=[trip(day(1)), trip(day(9))]), "--summaries")
+    assert "|North  |2" in run("sql", "SELECT * FROM borough_trips")
+    assert "2025-01-09" in run("predict", "ratecode_imputation", "2025-01-05")
+    assert "rewrote nothing" in run("optimize")
+
+    output = str(tmp_path / "report")
+    run("report", "monthly_vendor_revenue", "--output", output)
+    assert_same_rows(spark.read.parquet(output), [(1, 2025, 1, 2, 20.0, None, 20.0)])
+
+    fact = live_store(spark, storage).table(names.FACT)
+    fact.append(fact.read())
+    with pytest.raises(SystemExit, match="gold.fact_trips: 2 violations"):
+        run("verify")

@@ -1,10 +1,12 @@
 """Repairs change what they should, nothing else, and nothing when repeated."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 from tests.rows import day, load, trip
 from tripstrata.maintenance.backfill import backfill_months
+from tripstrata.maintenance.compaction import compact
 from tripstrata.maintenance.daily_summary import update_daily_summary
 from tripstrata.maintenance.late_loads import merge_loads
 from tripstrata.maintenance.retraction import retract_from_trips
@@ -90,3 +92,17 @@ def test_a_late_load_inserts_updates_and_deletes_versions(spark, folder, store):
         ],
     )
     assert_same_rows(merged(late).select("action"), [("unchanged",)] * 3)
+
+
+def test_compaction_sorts_a_scattered_month_into_one_file_and_changes_no_row(spark, folder, store):
+    for number in (20, 3, 11, 40):
+        append_unseen_trips(store, read_valid_rows(spark, folder.deliver(fhv=[trip(day(number))])))
+    table = store.table(TRIPS)
+    before, february = tuples(table.read()), table.read(["2025-02"]).inputFiles()
+    assert compact(store, TRIPS) == ["2025-01"]
+    assert compact(store, TRIPS) == []
+    assert_same_rows(table.read(), before)
+    [january] = table.read(["2025-01"]).inputFiles()
+    assert pq.read_table(january)["pickup_datetime"].to_pylist() == [day(3), day(11), day(20)]
+    assert table.read(["2025-02"]).inputFiles() == february
+    assert store.superseded_folders() == [], "streams that start later still need the appended files"

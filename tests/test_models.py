@@ -103,7 +103,8 @@ def test_the_forecast_is_no_worse_than_repeating_the_last_week(spark, request, d
     zones = set(trips[trips.pickup_datetime < CUTOFF].pickup_location_id)
     dates = [DEFAULT_CUTOFF + timedelta(days=ahead) for ahead in range(28)]
     rows = tuples(zone_demand_forecast(spark, data_dir))
-    assert sorted(row[:3] for row in rows) == sorted((z, d, counts.get((z, d), 0)) for z in zones for d in dates)
+    outcomes = [(zone, when, counts.get((zone, when), 0)) for zone in zones for when in dates]
+    assert sorted(row[:3] for row in rows) == sorted(outcomes)
 
     model_error = naive_error = 0
     for zone, forecast_date, actual, predicted in rows:
@@ -124,10 +125,12 @@ def test_predictions_ignore_what_happens_from_the_cutoff_on(spark, small_city):
     trips = read_trips(spark, small_city)
 
     def altered(column, value):
-        return trips.withColumn(column, F.when(picked_up_before(DEFAULT_CUTOFF), F.col(column)).otherwise(value))
+        as_it_was = F.when(picked_up_before(DEFAULT_CUTOFF), F.col(column))
+        return trips.withColumn(column, as_it_was.otherwise(value))
 
+    after_minutes = "pickup_datetime + INTERVAL {} MINUTES"
     cases = [
-        (predicted_durations, "dropoff_datetime", "pickup_datetime + INTERVAL {} MINUTES", "predicted_minutes"),
+        (predicted_durations, "dropoff_datetime", after_minutes, "predicted_minutes"),
         (imputed_ratecodes, "ratecode_id", "{}", "predicted_ratecode"),
         (forecast_pickups, "pickup_location_id", "{}", "predicted_trips"),
     ]

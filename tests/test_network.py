@@ -1,7 +1,8 @@
-"""Graph algorithms against plain Python, as a matrix and as distributed joins."""
+"""Graph algorithms against plain Python."""
 
 import heapq
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,18 +11,17 @@ from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import frame
 from tripstrata.network.zones import zone_communities, zone_flow_rank, zone_travel_times
 from tripstrata.operators.communities import communities
-from tripstrata.operators.graph import MAX_MATRIX_NODES, Graph
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.paths import shortest_paths
 from tripstrata.statements import statement
 
-BOTH_PATHS = pytest.mark.parametrize("max_nodes", [MAX_MATRIX_NODES, 0], ids=["matrix", "joins"])
 ALL_DATA = pytest.mark.parametrize("data", ["small_city", "awkward_city", "empty_city"])
 
 
-def graph_of(spark, weights, max_nodes):
+def graph_of(spark, weights):
     rows = [(*edge, weight) for edge, weight in weights.items()]
-    return Graph(frame(spark, rows, "src int, dst int, weight bigint"), max_nodes)
+    return frame(spark, rows, "src int, dst int, weight bigint")
 
 
 def routed_trips(data_dir):
@@ -84,33 +84,39 @@ def assert_locally_best(rows, weights, start):
     )
 
 
-@BOTH_PATHS
-def test_pagerank_with_loops_dead_ends_and_unreached_nodes(spark, max_nodes):
+def test_pagerank_with_loops_dead_ends_and_unreached_nodes(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 1): 1, (2, 2): 2, (2, 4): 2, (3, 4): 1, (3, 1): 1, (5, 1): 7}
-    scores = pagerank(graph_of(spark, weights, max_nodes), damping=0.85, tolerance=1e-7)
-    assert dict(tuples(scores)) == pytest.approx(walked_scores(weights), abs=1e-6)
+    scores = pagerank(graph_of(spark, weights), damping=0.85)
+    assert dict(tuples(scores)) == pytest.approx(walked_scores(weights), abs=1e-9)
 
 
-@BOTH_PATHS
-def test_shortest_paths_equal_dijkstra(spark, max_nodes):
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffle"])
+def test_shortest_paths_equal_dijkstra(spark, only_measured_broadcasts, max_bytes):
     rng = random.Random(6)
     lengths = {tuple(rng.sample(range(25), 2)): rng.randrange(1, 30) for _ in range(60)}
     expected = [(*pair, total) for pair, total in dijkstra_lengths(lengths).items()]
-    assert_same_rows(shortest_paths(graph_of(spark, lengths, max_nodes)), expected)
+    edges = graph_of(spark, lengths).withColumnRenamed("weight", "length")
+    assert_same_rows(shortest_paths(edges, max_bytes), expected)
 
 
-@BOTH_PATHS
-def test_communities_recover_cliques_from_a_poor_start(spark, max_nodes):
+def test_communities_recover_cliques_from_a_poor_start(spark):
     cliques = [range(4), range(4, 8), range(8, 12)]
     weights = {(a, b): 5 for clique in cliques for a in clique for b in clique if a != b}
     weights |= {(3, 4): 1, (4, 3): 1, (7, 8): 2, (8, 7): 2}
     start = {0: "x", 1: "x", 2: "x", 4: "x", 3: "y", 5: "y", 6: "y", 8: "z", 9: "z", 10: None, 99: "z"}
     first = frame(spark, list(start.items()), "node int, community string")
-    rows = tuples(communities(graph_of(spark, weights, max_nodes), first))
+    rows = tuples(communities(graph_of(spark, weights), first))
     assert_locally_best(rows, weights, start)
     assert all(community == node - node % 4 for node, _, community in rows)
 
 
+def test_nodes_that_all_want_to_swap_sides_come_to_rest(spark):
+    weights = {(a, b): 1 + (a + b) % 3 for a in range(8) for b in range(8) if a % 2 != b % 2}
+    start = {node: str(node % 2) for node in range(8)}
+    first = frame(spark, list(start.items()), "node int, community string")
+    assert_locally_best(tuples(communities(graph_of(spark, weights), first)), weights, start)
+
+
 @ALL_DATA
 def test_zone_flow_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -125,7 +131,7 @@ def test_zone_travel_times(spark, request, data):
     for src, dst, minutes in routed_trips(data_dir):
         if src != dst and minutes > 0:
             observed[src, dst].append(minutes)
-    links = {pair: sorted(times)[(len(times) - 1) // 2] for pair, times in observed.items() if len(times) >= 3}
+    links = {pair: statistics.median_low(times) for pair, times in observed.items() if len(times) >= 3}
     expected = [(*pair, total, links.get(pair)) for pair, total in dijkstra_lengths(links).items()]
     assert_same_rows(zone_travel_times(spark, data_dir), expected)
 

@@ -12,10 +12,10 @@ from tests.compare import assert_same_rows, plan_of
 from tests.rows import INFINITY, day, frame
 from tripstrata.operators.asof import History
 from tripstrata.operators.components import least_connected
-from tripstrata.operators.dedup import MAX_BROADCAST_HASHES, first_sightings
+from tripstrata.operators.dedup import MAX_BROADCAST_HASHES, first_sightings, possibly_repeated
 from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from tripstrata.operators.proximity import TILE_REACHES, chained_clusters
-from tripstrata.operators.quantiles import exact_quantiles
+from tripstrata.operators.quantiles import MAX_SORTED_VALUES, exact_quantiles
 from tripstrata.quality.deliveries import repeated_files
 
 
@@ -35,6 +35,12 @@ def test_first_sightings_skip_known_keys_and_keep_the_least_new_row(spark, row_c
     assert_same_rows(unseen, [(2, None, 6), (3, 3, None)])
 
 
+def test_all_copies_of_a_repeated_key_are_kept_and_lone_rows_are_not(spark):
+    repeated = [(1, 1, "a"), (1, 1, "b"), (None, 2, "c"), (None, 2, "c")]
+    rows = frame(spark, [*repeated, (1, 2, "d"), (None, None, "e")], "a int, b int, v string")
+    assert_same_rows(possibly_repeated(rows, ["a", "b"]), repeated)
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark):
     short, long = (frame(spark, [(text,), (None,)], "name string") for text in ("a", "a" * 2000))
     assert broadcast_if_small(short, max_bytes=1000) is not short
@@ -67,7 +73,8 @@ def test_events_get_the_version_that_held(spark, depth, max_bytes, is_broadcast)
     assert_same_rows(joined, [(*event, held(*event)) for event in events])
 
 
-def test_quantiles_are_the_values_at_their_positions(spark):
+@pytest.mark.parametrize("max_sorted_values", [MAX_SORTED_VALUES, 20])
+def test_quantiles_are_the_values_at_their_positions(spark, max_sorted_values):
     rng = random.Random(2)
     groups = {
         "hot": [rng.uniform(20, 21) for _ in range(3000)],
@@ -79,11 +86,11 @@ def test_quantiles_are_the_values_at_their_positions(spark):
     }
     wanted = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
     rows = frame(spark, [(name, v) for name, values in groups.items() for v in values], "g string, v double")
-    expected = [
-        (name, len(values), *[sorted(values)[math.ceil(q * len(values)) - 1] for q in wanted.values()])
-        for name, values in groups.items()
-    ]
-    assert_same_rows(exact_quantiles(rows, ["g"], "v", wanted), expected)
+    expected = []
+    for name, values in groups.items():
+        picks = [sorted(values)[math.ceil(q * len(values)) - 1] for q in wanted.values()]
+        expected.append((name, len(values), *picks, sum(values) / len(values)))
+    assert_same_rows(exact_quantiles(rows, ["g"], "v", wanted, {"mean": "v"}, max_sorted_values), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):

@@ -1,6 +1,6 @@
 """Incremental jobs end where a rebuild does, however the input is split, ordered or replayed."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +120,23 @@ def test_the_bounded_merge_keeps_on_time_trips_and_sets_the_rest_aside(spark, fo
     assert set(map(repr, tuples(kept))) <= set(map(repr, tuples(on_time_rows)))
     set_aside = store.sink(UNTIMELY_TRIPS, TRIP_SCHEMA).read()
     assert_matches_sql(set_aside, data_dir, f"FROM ({valid}) WHERE NOT ({ON_TIME})")
+
+
+@pytest.mark.parametrize(("max_delay_days", "remembered"), [(60, 2), (None, 3)])
+def test_keys_are_forgotten_only_after_the_allowed_delay(spark, folder, store, max_delay_days, remembered):
+    data_dir = folder.deliver(fhv=[trip(day(39)), trip(day(40)), trip(day(100)), trip(day(100))])
+    table = store.sink(ON_TIME_TRIPS, TRIP_SCHEMA)
+    batches = table.append_stream(bounded.deduplicate(stream_valid_rows(spark, data_dir), max_delay_days))
+    assert batches[-1].stateOperators[0].numRowsTotal == remembered
+    assert table.read().count() == 3
+
+
+def test_a_row_on_the_last_allowed_day_counts_but_a_backdated_file_is_reported(spark, folder, storage):
+    def pickups(*rides):
+        kept = bounded.stream_dedup_bounded_state(spark, folder.deliver(fhv=rides), storage)
+        return kept.select("pickup_datetime")
+
+    pickups(trip(day(100), landed_at=day(100)), trip(day(9000), landed_at=day(100)))
+    assert_same_rows(pickups(trip(day(40), landed_at=day(100))), [(day(100),), (day(40),)])
+    with pytest.raises(bounded.OutOfOrderDelivery):
+        pickups(trip(day(1), landed_at=day(2)))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import frame
+from tripstrata.session import concurrently
 from tripstrata.sources.files import Folder
-from tripstrata.sources.scratch import materialize, shared_folder
+from tripstrata.sources.scratch import materialize, scratch_scope, shared_folder
 from tripstrata.sources.tables import SinkTable, VersionedTable
 
 
@@ -83,6 +84,16 @@ def test_scratch_rows_lie_in_the_checkpoint_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_the_scratch_rows_written_inside_it_and_no_others(spark, rows):
+    def write():
+        return materialize(rows(("jan", 1)), "example").inputFiles()[0]
+
+    outside = write()
+    with scratch_scope():
+        inside = [write(), *concurrently(spark, [write])]
+    assert [Folder(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
+
+
 def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

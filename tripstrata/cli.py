@@ -3,19 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.lakehouse.arrivals import watch_landing
+from tripstrata.lakehouse.reports import PREDICTIONS, REPORTS
 from tripstrata.lakehouse.runs import DEFAULT_POLICY, RunPolicy, email_listener, run_with_retry
 from tripstrata.lakehouse.storage import live_store, register_views, superseded_folders, table_sizes
 from tripstrata.lakehouse.update import update_lakehouse
 from tripstrata.maintenance.backfill import backfill_lakehouse
+from tripstrata.maintenance.compaction import compact
 from tripstrata.maintenance.retraction import retract_from_lakehouse
+from tripstrata.quality.star_schema import check_star_schema
 from tripstrata.reports.dashboard import publish_dashboard
 from tripstrata.session import build_session
 from tripstrata.sources.feeds import FEEDS
+from tripstrata.sources.scratch import scratch_scope
+from tripstrata.sources.store import FACT, TRIPS
+from tripstrata.streaming.summaries import update_summaries
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -45,7 +52,26 @@ def tables(spark: SparkSession, options: argparse.Namespace) -> None:
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a statement over the tables, which are named without their layer."""
     register_views(live_store(spark, options.storage))
-    spark.sql(options.statement).show(options.rows, truncate=False)
+    _deliver(spark.sql(options.statement), options)
+
+
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute a report, audit or model from the stored tables."""
+    _deliver(REPORTS[options.name](live_store(spark, options.storage)), options)
+
+
+def predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn from the trips before a date and predict the others."""
+    trips = live_store(spark, options.storage).read(TRIPS)
+    _deliver(PREDICTIONS[options.name](trips, options.cutoff), options)
+
+
+def verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check that the star schema is whole, and fail if it is not."""
+    broken = check_star_schema(live_store(spark, options.storage)).where("violations > 0").collect()
+    if broken:
+        raise SystemExit("\n".join(f"{table}: {count} violations of {rule}" for table, rule, count in broken))
+    print("the star schema is whole")
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,6 +89,13 @@ def retract(spark: SparkSession, options: argparse.Namespace) -> None:
     changes.groupBy("action").count().show()
 
 
+def optimize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the small files of the merged trips and the fact table into large, sorted ones."""
+    store = live_store(spark, options.storage)
+    for name in (TRIPS, FACT):
+        print(f"{name}: rewrote {', '.join(compact(store, name)) or 'nothing'}")
+
+
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in superseded_folders(spark, options.storage):
@@ -70,7 +103,17 @@ def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _update_and_publish(spark: SparkSession, options: argparse.Namespace, full_refresh: bool) -> None:
-    publish_dashboard(update_lakehouse(spark, options.landing, options.storage, full_refresh))
+    store = update_lakehouse(spark, options.landing, options.storage, full_refresh)
+    publish_dashboard(store)
+    if options.summaries:
+        update_summaries(store)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _policy(options: argparse.Namespace) -> RunPolicy:
@@ -91,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_run(command: Command) -> argparse.ArgumentParser:
         options = add(command)
         options.add_argument("--landing", required=True, help="the folder in which files arrive")
+        options.add_argument("--summaries", action="store_true", help="also update the running figures")
         options.add_argument("--retries", type=int, default=DEFAULT_POLICY.retries)
         options.add_argument("--retry-wait-seconds", type=float, default=DEFAULT_POLICY.retry_wait_seconds)
         options.add_argument("--mail-to", nargs="+", help="who hears of each start, success and failure")
@@ -98,16 +142,26 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--smtp-host", default="localhost")
         return options
 
+    def add_query(command: Command) -> argparse.ArgumentParser:
+        options = add(command)
+        options.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+        options.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
+        return options
+
     add_run(update).add_argument("--full-refresh", action="store_true", help="rebuild every table")
     add_run(watch).add_argument("--poll-seconds", type=float, default=60)
     add(tables)
-    query = add(sql)
-    query.add_argument("statement")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    add_query(sql).add_argument("statement")
+    add_query(report).add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
+    prediction = add_query(predict)
+    prediction.add_argument("name", choices=PREDICTIONS)
+    prediction.add_argument("cutoff", type=date.fromisoformat, metavar="yyyy-MM-dd")
+    add(verify)
     add(backfill).add_argument("months", nargs="+", metavar="yyyy-MM")
     retraction = add(retract)
     retraction.add_argument("feed", choices=_FEEDS_BY_NAME)
     retraction.add_argument("source_file")
+    add(optimize)
     add(superseded)
     return parser
 
@@ -117,4 +171,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripstrata").setLevel(logging.INFO)
-    options.command(build_session(), options)
+    with scratch_scope():
+        options.command(build_session(), options)

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 
 def wall_clock(moment: datetime | date) -> Column:
@@ -40,12 +41,12 @@ def month_number(time: str) -> Column:
 
 def micros_between(start: str, end: str) -> Column:
     """The exact number of microseconds from ``start`` to ``end``."""
-    return F.expr(f"bigint(CAST({end} - {start} AS DECIMAL(20, 6)) * {MICROS_PER_SECOND})")
+    return F.expr(f"({end} - {start}) div INTERVAL '0.000001' SECOND")
 
 
 def minutes_between(start: str, end: str) -> Column:
     """Minutes from ``start`` to ``end``, fractions kept."""
-    return micros_between(start, end) / (60 * MICROS_PER_SECOND)
+    return micros_between(start, end) / MICROS_PER_MINUTE
 
 
 def epoch_micros(time: str) -> Column:

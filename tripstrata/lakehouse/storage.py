@@ -63,8 +63,10 @@ def table_sizes(store: Store) -> DataFrame:
 
 
 def register_views(store: Store) -> None:
-    """Offer the core tables to ``spark.sql`` under their names without the layer: ``fact_trips``."""
-    for name, rows in core_tables(store).items():
+    """Offer the tables to ``spark.sql`` under their names without the layer: ``fact_trips``."""
+    tables = core_tables(store)
+    tables |= {name: store.read(name) for name in store.versioned_names() if name not in tables}
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name.partition(".")[2])
 
 
@@ -73,7 +75,7 @@ def superseded_folders(spark: SparkSession, storage: str) -> list[str]:
     folder, store = Folder(spark, storage), live_store(spark, storage)
     live = _live_number(folder)
     earlier = [f"{folder.path}/{_GENERATION}={n}" for n in folder.numbers(_GENERATION) if n < live]
-    return earlier + [path for table in store.versioned_tables() for path in table.superseded_folders()]
+    return earlier + store.superseded_folders()
 
 
 def _live_number(folder: Folder) -> int:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import any_of
 from tripstrata.maintenance.backfill import backfill_lakehouse, picked_up_in
-from tripstrata.operators.joins import broadcast_if_small, join_null_safe, union_all
+from tripstrata.operators.joins import broadcast_if_small, join_null_safe
 from tripstrata.plans.dimensions import publish_dimensions, trip_codes
-from tripstrata.plans.trips import clean, merge
+from tripstrata.plans.trips import clean_all, merge
 from tripstrata.sources.feeds import FEEDS, LOAD_TIME, Feed
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SCHEMA
 from tripstrata.sources.scratch import materialize
@@ -57,7 +57,7 @@ def retract_from_lakehouse(store: Store, feed: Feed, source_file: str) -> DataFr
     The raw and cleaned tables keep the file's rows as the record of what was delivered. If this
     stops part way, calling it again completes it.
     """
-    deliveries = union_all(clean(store.raw(each).read(), each, keep=["source_file"]) for each in FEEDS)
+    deliveries = clean_all({each: store.raw(each).read() for each in FEEDS}, keep=["source_file"])
     changes = retract_from_trips(store, deliveries, feed, source_file)
 
     trips = store.table(TRIPS)

@@ -8,17 +8,19 @@ from tripstrata.models.regression import TripRegression
 from tripstrata.models.split import DEFAULT_CUTOFF, picked_up_before
 from tripstrata.models.tariff import plausible
 from tripstrata.plans.trips import read_trips
-from tripstrata.sources.layouts import TRIP_KEY
+from tripstrata.sources.layouts import ROUTE, TRIP_KEY
+from tripstrata.sources.scratch import materialize
 
 
 def predicted_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     """Actual and predicted minutes of plausible trips from ``cutoff`` on, learnt from earlier ones."""
     usable, is_training = plausible(trips), picked_up_before(cutoff)
-    model = TripRegression.fit(usable.where(is_training), target="minutes", size="trip_distance")
+    training = usable.where(is_training).select("pickup_datetime", *ROUTE, "trip_distance", "minutes")
+    model = TripRegression.fit(materialize(training, "training"), target="minutes", size="trip_distance")
     predicted = model.predict(usable.where(~is_training), "predicted_minutes")
     return predicted.selectExpr(*TRIP_KEY, "minutes AS actual_minutes", "predicted_minutes")
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn to predict the duration of metered trips, and test it on later trips."""
-    return predicted_durations(read_trips(spark, data_dir), cutoff)
+    return predicted_durations(read_trips(spark, data_dir, ["dropoff_location_id", "trip_distance"]), cutoff)

@@ -88,4 +88,4 @@ def _city_forecast(weeks: np.ndarray) -> np.ndarray:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast each zone's daily pickups four weeks ahead and compare with what happened."""
-    return forecast_pickups(read_trips(spark, data_dir), cutoff)
+    return forecast_pickups(read_trips(spark, data_dir, []), cutoff)

@@ -12,8 +12,8 @@ from tripstrata.sources.feeds import FHV
 from tripstrata.sources.layouts import ROUTE
 from tripstrata.sources.scratch import materialize
 
-# Metered trips of every fifth day are kept out of training, to calibrate and test the model.
-_HELD_OUT = "pmod(unix_date(date(pickup_datetime)), 5) = 0"
+# Metered trips of each month's second week are kept out of training, to calibrate and test the model.
+_HELD_OUT = "day(pickup_datetime) BETWEEN 8 AND 14"
 
 
 def market_size(trips: DataFrame) -> DataFrame:
@@ -55,4 +55,5 @@ def market_size(trips: DataFrame) -> DataFrame:
 
 def fhv_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the monthly revenue of for-hire rides with a model trained on metered trips."""
-    return market_size(read_trips(spark, data_dir))
+    needed = ["trip_type", "dropoff_location_id", "fare_amount", "trip_distance"]
+    return market_size(read_trips(spark, data_dir, needed))

@@ -32,9 +32,8 @@ class TripRegression:
 
     @classmethod
     def fit(cls, trips: DataFrame, target: str, size: str) -> "TripRegression":
-        """Fit on trips whose ``target`` and ``size`` are positive and finite."""
-        training = trips.selectExpr(*ROUTE, size, target, "hour(pickup_datetime) AS _hour")
-        training = materialize(training, "training")
+        """Fit, in two scans, on stored trips whose ``target`` and ``size`` are positive and finite."""
+        training = trips.withColumn("_hour", F.hour("pickup_datetime"))
         curve = _fit_curve(training, target, size)
 
         residual = F.sum(F.log(target) - curve).alias("residual")

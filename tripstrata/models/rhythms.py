@@ -54,4 +54,4 @@ def _assign(zones: DataFrame, clusters: int) -> DataFrame:
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones into four kinds by when in the day their pickups happen."""
-    return rhythm_clusters(read_trips(spark, data_dir))
+    return rhythm_clusters(read_trips(spark, data_dir, []))

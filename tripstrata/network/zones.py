@@ -5,15 +5,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import minutes_between
+from tripstrata.functions.clock import MICROS_PER_MINUTE, micros_between
 from tripstrata.operators.communities import communities
-from tripstrata.operators.graph import Graph
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.paths import shortest_paths
 from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.plans.locations import numbered, read_zones
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.layouts import ROUTE
+from tripstrata.sources.scratch import materialize
 
 
 def _moves(trips: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def _moves(trips: DataFrame) -> DataFrame:
     return trips.dropna(subset=ROUTE).withColumnsRenamed(ends)
 
 
-def _counted(moves: DataFrame) -> Graph:
-    return Graph(moves.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+def _counted(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
 def flow_scores(trips: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -35,14 +35,19 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     timed = (
         _moves(trips)
         .where("src <> dst AND dropoff_datetime > pickup_datetime")
-        .withColumn("minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
+        .withColumn("micros", micros_between("pickup_datetime", "dropoff_datetime"))
     )
-    links = exact_quantiles(timed, ["src", "dst"], "minutes", {"weight": Fraction(1, 2)})
-    graph = Graph(links.where(F.col("row_count") >= min_trips))
+    medians = exact_quantiles(timed, ["src", "dst"], "micros", {"length": Fraction(1, 2)})
+    links = materialize(medians.where(F.col("row_count") >= min_trips).drop("row_count"), "links")
     return (
-        shortest_paths(graph)
-        .join(graph.edges, ["src", "dst"], "left")
-        .toDF("from_location_id", "to_location_id", "best_minutes", "direct_minutes")
+        shortest_paths(links)
+        .join(links.withColumnRenamed("length", "direct"), ["src", "dst"], "left")
+        .selectExpr(
+            "src AS from_location_id",
+            "dst AS to_location_id",
+            f"length / {MICROS_PER_MINUTE} AS best_minutes",
+            f"direct / {MICROS_PER_MINUTE} AS direct_minutes",
+        )
     )
 
 
@@ -55,14 +60,14 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank zones by where a vehicle that keeps following passengers would spend its stops."""
-    return flow_scores(read_trips(spark, data_dir))
+    return flow_scores(read_trips(spark, data_dir, ["dropoff_location_id"]))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-to-zone travel time matrix, also for pairs that few or no trips serve."""
-    return travel_times(read_trips(spark, data_dir))
+    return travel_times(read_trips(spark, data_dir, ["dropoff_location_id"]))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service areas within which most trips stay, as an alternative to boroughs."""
-    return service_areas(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return service_areas(read_trips(spark, data_dir, ["dropoff_location_id"]), read_zones(spark, data_dir))

@@ -1,101 +1,55 @@
 """Communities of an undirected graph, by raising modularity from a given division.
 
-Two kinds of step are tried: moving one node, and merging two communities. Only steps that raise
-modularity are taken, until none raises it by more than ``min_gain``. So the result is a local
+Two kinds of step are tried: moving one node, and merging two communities. Each pass takes many
+steps at once, chosen so that together they are sure to raise modularity. So the result is a local
 optimum for both kinds of step, and never worse than the division that it started from.
 
 Below, weights are divided by the sum of all degrees. Joining disjoint node sets with volumes
 ``u`` and ``v`` and weight ``w`` between them then changes modularity by ``2 * (w - u * v)``.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.graph import Graph
 from tripstrata.sources.scratch import materialize
 
 
-def communities(graph: Graph, start: DataFrame, min_gain: float = 1e-7) -> DataFrame:
+def communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-7) -> DataFrame:
     """Each ``node`` with its ``degree`` and its ``community``, named after the least member.
 
-    The graph lists each edge in both directions and has no loops. ``start`` gives nodes a first
-    ``community`` of any type; nodes that it leaves out or gives null start alone.
+    ``edges`` has ``src``, ``dst`` and ``weight``; it lists each edge in both directions and has no
+    loops. ``start`` gives nodes the name of a first ``community``; the others start alone. The
+    search ends when no step would raise modularity by more than ``min_gain``.
     """
-    degrees = graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = _named_by_least(degrees.join(start, "node", "left"))
-    matrix = graph.as_matrix()
-    if matrix is None:
-        return _climb_in_parallel(graph.edges, members, min_gain)
-    first = members.toArrow().sort_by("node")
-    labels = _climb(matrix.weights, matrix.nodes.searchsorted(first["community"].to_numpy()), min_gain)
-    _, least, label_no = np.unique(labels, return_index=True, return_inverse=True)
-    return graph.frame(
-        node=matrix.nodes, degree=first["degree"].to_numpy(), community=matrix.nodes[least[label_no]]
-    )
+    edges = materialize(edges, "edges")
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    first = F.coalesce(F.concat(F.lit("given "), "community"), _own_community(0))
+    members = degrees.join(start, "node", "left").withColumn("community", first)
+    for pass_no in count(1):
+        members = materialize(members, "communities")
+        ties = _ties(edges, members, total)
+        offers = _best_moves(ties, _own_community(pass_no)).unionByName(_merges(ties), True)
+        offers = materialize(offers.where("gain > 0"), "offers")
+        if offers.where(F.col("gain") > min_gain).isEmpty():
+            break
+        members = _take(members, _compatible(offers))
+    least = members.groupBy("community").agg(F.min("node").alias("least"))
+    return members.join(least, "community").selectExpr("node", "degree", "least AS community")
 
 
-def _named_by_least(members: DataFrame) -> DataFrame:
-    least = members.groupBy("community").agg(F.min("node").alias("least"))
-    named = members.join(least, "community", "left")
-    return named.selectExpr("node", "degree", "nvl(least, node) AS community")
-
-
-def _climb(weights: np.ndarray, labels: np.ndarray, min_gain: float) -> np.ndarray:
-    """Take the best move, or failing that the best merge, for as long as one gains."""
-    if not len(labels):
-        return labels
-    shares = weights / weights.sum()
-    affinity = 2 * (shares - np.outer(shares.sum(axis=1), shares.sum(axis=1)))
-    np.fill_diagonal(affinity, 0)
-    everyone, identity = np.arange(len(labels)), np.eye(len(labels))
-    pull = affinity @ identity[labels]
-    while True:
-        moves = pull - pull[everyone, labels, None]
-        node, target = np.unravel_index(moves.argmax(), moves.shape)
-        source, moving = labels[node], everyone == node
-        if moves[node, target] <= min_gain:
-            merges = np.triu(identity[labels].T @ pull, 1)
-            source, target = np.unravel_index(merges.argmax(), merges.shape)
-            if merges[source, target] <= min_gain:
-                return labels
-            moving = labels == source
-        shift = affinity[:, moving].sum(axis=1)
-        pull[:, source] -= shift
-        pull[:, target] += shift
-        labels[moving] = target
-
-
-def _climb_in_parallel(edges: DataFrame, members: DataFrame, min_gain: float) -> DataFrame:
-    """Take all steps at once that are the best for both communities that they touch.
-
-    No two such steps share a community, so their gains add up exactly and nothing oscillates.
-    """
-    total = edges.agg(F.sum("weight")).first()[0]
-    while True:
-        members = materialize(members, "communities")
-        offers = _offers(edges, members, total).where(F.col("gain") > min_gain)
-        favourites = (
-            offers.selectExpr(
-                "struct(gain, node, source, target) AS step",
-                "explode(array_compact(array(source, target))) AS touched",
-            )
-            .groupBy("touched")
-            .agg(F.max("step").alias("step"))
-        )
-        agreed = favourites.groupBy("step").count().where("count = 2 OR step.target IS NULL")
-        steps = materialize(agreed.selectExpr("step.source AS community", "step"), "steps")
-        if steps.isEmpty():
-            return members
-        moved = F.expr("if(step IS NOT NULL AND nvl(step.node, node) = node, step.target, community)")
-        members = _named_by_least(members.join(steps, "community", "left").withColumn("community", moved))
+def _own_community(pass_no: int) -> Column:
+    """The name of a new community, for a node that stands alone from this pass on."""
+    return F.concat_ws(" ", F.lit(f"pass {pass_no}"), "node")
 
 
-def _offers(edges: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Every step with its gain. A null node merges all of ``source``; a null target is a new one."""
+def _ties(edges: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """The weight between each node, now in ``source``, and each community ``target``."""
     nodes = members.selectExpr("node", "community AS source", f"degree / {total} AS volume")
     volumes = nodes.groupBy("source").agg(F.sum("volume").alias("source_volume"))
-    ties = (
+    return (
         edges.join(members.selectExpr("node AS dst", "community AS target"), "dst")
         .groupBy(F.col("src").alias("node"), "target")
         .agg((F.sum("weight") / total).alias("tie"))
@@ -103,18 +57,64 @@ def _offers(edges: DataFrame, members: DataFrame, total: int) -> DataFrame:
         .join(volumes, "source")
         .join(volumes.toDF("target", "target_volume"), "target")
     )
-    ties = materialize(ties, "ties")
-    leaving = ties.groupBy("node", "source", "volume", "source_volume").agg(
-        F.expr("2 * (volume * (source_volume - volume) - sum(if(target = source, tie, 0))) AS gain")
+
+
+def _best_moves(ties: DataFrame, alone: Column) -> DataFrame:
+    """Each node's best move: it leaves its community, and joins another if that gains anything."""
+    leaving = "2 * (volume * (source_volume - volume) - sum(if(target = source, tie, 0)))"
+    best_rival = "max(struct(joining, target)) FILTER (WHERE target <> source AND joining > 0)"
+    return (
+        ties.withColumn("joining", F.expr("2 * (tie - volume * target_volume)"))
+        .groupBy("node", "source", "volume", "source_volume")
+        .agg(F.expr(leaving).alias("leaving"), F.expr(best_rival).alias("best"))
+        .withColumn("target", F.coalesce("best.target", alone))
+        .selectExpr("leaving + nvl(best.joining, 0) AS gain", "node", "source", "target", "volume")
+    )
+
+
+def _merges(ties: DataFrame) -> DataFrame:
+    """The gain of merging each two adjacent communities."""
+    pairs = ties.where("target < source").groupBy("source", "target")
+    return pairs.agg(F.expr("2 * (sum(tie) - max(source_volume * target_volume)) AS gain"))
+
+
+def _compatible(offers: DataFrame) -> DataFrame:
+    """Steps that together raise modularity; the best of all offers is always among them.
+
+    A step is taken if it is the favourite of both its communities. A community whose favourite is a
+    move lets more nodes go in the same direction. Two such moves spoil each other by at most twice
+    the product of their volumes, so a move goes along if it gains more than it could lose that way.
+    """
+    offers = offers.withColumn("step", F.struct("gain", "node", "source", "target"))
+    stances = (
+        offers.withColumn("community", F.explode(F.array("source", "target")))
+        .groupBy("community")
+        .agg(
+            F.max("step").alias("favourite"),
+            F.expr("sum(volume) FILTER (WHERE community = source) AS leaving"),
+            F.expr("sum(volume) FILTER (WHERE community = target) AS arriving"),
+        )
+        .select("community", F.struct("favourite", "leaving", "arriving"))
     )
-    leaving = leaving.select("gain", "node", "source")
-    abroad = ties.where("target <> source")
-    moves = abroad.join(leaving, ["node", "source"]).selectExpr(
-        "gain + 2 * (tie - volume * target_volume) AS gain", "node", "source", "target"
+    is_favourite = "step = giver.favourite AND step = taker.favourite"
+    goes_along = """giver.favourite.node IS NOT NULL AND giver.favourite.source = source
+        AND taker.favourite.node IS NOT NULL AND taker.favourite.target = target
+        AND node IS NOT NULL AND gain > 2 * volume * (giver.leaving + taker.arriving - 2 * volume)"""
+    return (
+        offers.join(stances.toDF("source", "giver"), "source")
+        .join(stances.toDF("target", "taker"), "target")
+        .where(F.expr(is_favourite) | F.expr(goes_along))
+        .select("node", "source", "target")
     )
-    merges = (
-        abroad.where("target < source")
-        .groupBy("source", "target")
-        .agg(F.expr("2 * (sum(tie) - max(source_volume * target_volume)) AS gain"))
+
+
+def _take(members: DataFrame, steps: DataFrame) -> DataFrame:
+    """The members after the steps; one without a node merges all of its source."""
+    steps = materialize(steps, "steps")
+    moves = steps.selectExpr("node", "target AS moved_to")
+    merges = steps.where("node IS NULL").selectExpr("source AS community", "target AS merged_into")
+    return (
+        members.join(moves, "node", "left")
+        .join(merges, "community", "left")
+        .selectExpr("node", "degree", "coalesce(moved_to, merged_into, community) AS community")
     )
-    return moves.unionByName(leaving, True).unionByName(merges, True)

@@ -1,11 +1,12 @@
-"""Reducing rows to one per key, with a repeatable choice. Null keys are equal."""
+"""Finding rows that share a key, and reducing them to one by a repeatable choice. Nulls are equal."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import MAX_BROADCAST_BYTES, union_all
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, union_all
+from tripstrata.sources.scratch import materialize
 
 MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 16
 
@@ -41,3 +42,15 @@ def first_sightings(
         [rows.withColumn("_new", F.lit(True)), known.withColumn("_new", F.lit(False))], pad=True
     )
     return one_per_key(rivals, keys, ["_new", *order]).where("_new").drop("_new")
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the few whose key merely hashes like another.
+
+    Only 8 bytes per key are shuffled to find them, so costly work on duplicates can skip the great
+    majority of rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    repeated = broadcast_if_small(materialize(hashes, "repeated-keys"))
+    return rows.join(repeated, key_hash == F.col("_hash"), "left_semi")

@@ -24,10 +24,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of each row, for rows made of numbers, times and text."""
+    """The size in memory of each row, for rows made of numbers, times, text and arrays of numbers."""
     fixed = 8 * (len(rows.columns) + 1)
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{fixed}L", *texts]))
+    arrays = [f"8 * nvl(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
+    return F.expr(" + ".join([f"{fixed}L", *texts, *arrays]))
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

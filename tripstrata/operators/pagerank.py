@@ -1,46 +1,55 @@
 """PageRank: the long-run share of visits of a walker who follows edges by their weight."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.graph import Graph
+from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import materialize
 
+# So many steps run as one Spark query before the scores are stored and tested for convergence.
+STEPS_PER_PASS = 10
 
-def pagerank(graph: Graph, damping: float, tolerance: float = 1e-12) -> DataFrame:
+
+def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node`` with its ``score``; scores add up to 1.
 
-    With probability ``damping`` the walker follows an edge. Otherwise, and always where no edge
-    starts, it jumps to any node. Iteration ends when all scores together move by ``tolerance``.
+    ``edges`` has ``src``, ``dst`` and a positive ``weight``. With probability ``damping`` the walker
+    follows an edge. Otherwise, and always where no edge starts, it jumps to any node. Iteration
+    ends when a pass moves all scores together by at most ``tolerance``.
+
+    Visits are scaled so that every node receives exactly one jump. A step then needs no total over
+    all nodes, and is just one join and one aggregate.
     """
-    matrix = graph.as_matrix()
-    if matrix is None:
-        return _iterate(graph, damping, tolerance)
-    outgoing = matrix.weights.sum(axis=1, keepdims=True)
-    steps = matrix.weights / np.where(outgoing > 0, outgoing, 1)
-    visits = np.linalg.solve(np.eye(len(steps)) - damping * steps.T, np.ones(len(steps)))
-    return graph.frame(node=matrix.nodes, score=visits / visits.sum())
-
-
-def _iterate(graph: Graph, damping: float, tolerance: float) -> DataFrame:
-    edges = graph.edges.withColumnRenamed("src", "node")
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    start = {"score": F.lit(1 / graph.node_count), "before": F.lit(0.0)}
-    scores = graph.nodes.join(outgoing, "node", "left").withColumns(start)
+    edges = materialize(edges, "edges")
+    nodes = (
+        edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outgoing"))
+    )
+    chances = broadcast_if_small(materialize(_step_chances(edges, nodes, damping), "chances"))
+    state, scale = nodes.withColumn("visits", F.lit(1.0)), 1 / (1 - damping)
+    jump_chance = F.when(F.isnull("outgoing"), 1).otherwise(1 - damping)
     while True:
-        scores = materialize(scores, "pagerank")
-        moved, walking = scores.selectExpr(
-            "sum(abs(score - before))", "sum(score) FILTER (WHERE outgoing IS NOT NULL)"
+        before = state.select("node", "outgoing", (F.col("visits") * scale).alias("before"))
+        visits = before.selectExpr("node", "before AS visits")
+        for _ in range(STEPS_PER_PASS):
+            visits = _step(visits, chances)
+        state = materialize(before.join(visits, "node"), "pagerank")
+        total, moved, jumps_per_node = state.agg(
+            F.sum("visits"), F.expr("sum(abs(visits - before))"), F.avg(F.col("visits") * jump_chance)
         ).first()
-        if moved <= tolerance:
-            return scores.select("node", "score")
-        arrivals = (
-            edges.join(scores, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("sum(score * weight / outgoing) AS arriving"))
-        )
-        score = (1 - damping * walking) / graph.node_count + damping * F.zeroifnull("arriving")
-        scores = scores.join(arrivals, "node", "left").select(
-            "node", "outgoing", score.alias("score"), F.col("score").alias("before")
-        )
+        if total is None or moved <= tolerance * total:
+            return state.select("node", (F.col("visits") / total).alias("score"))
+        scale = 1 / jumps_per_node
+
+
+def _step_chances(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The chance of following each edge. Loops of chance 0 keep the nodes that no edge leads to."""
+    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    followed = edges.withColumnRenamed("src", "node").join(nodes, "node").select("node", "dst", chance)
+    return followed.unionByName(nodes.selectExpr("node", "node AS dst", "0D AS chance"))
+
+
+def _step(visits: DataFrame, chances: DataFrame) -> DataFrame:
+    arrivals = visits.join(chances, "node").groupBy(F.col("dst").alias("node"))
+    return arrivals.agg(F.expr("1 + sum(visits * chance) AS visits"))

@@ -1,38 +1,44 @@
-"""Shortest paths between all nodes of a graph whose weights are lengths."""
+"""Shortest paths between all nodes of a graph: Bellman-Ford from all sources at once."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.graph import Graph
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from tripstrata.sources.scratch import materialize
 
+# So many edges are added in one Spark query before the paths are stored and tested for convergence.
+HOPS_PER_PASS = 6
 
-def shortest_paths(graph: Graph) -> DataFrame:
-    """The least total ``length`` from each ``src`` to each other ``dst`` that it can reach."""
-    matrix = graph.as_matrix()
-    if matrix is None:
-        return _relax(graph.edges)
-    best = np.where(matrix.weights > 0, matrix.weights, np.inf)
-    for via in range(len(best)):
-        np.minimum(best, best[:, via, None] + best[via], out=best)
-    np.fill_diagonal(best, np.inf)
-    src, dst = np.nonzero(np.isfinite(best))
-    return graph.frame(src=matrix.nodes[src], dst=matrix.nodes[dst], length=best[src, dst])
 
+def shortest_paths(edges: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The least total ``length`` from each ``src`` to each other ``dst`` that it can reach.
 
-def _relax(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all sources at once; only paths that just got shorter are extended."""
-    onward = edges.selectExpr("src AS dst", "dst AS next", "weight")
-    paths = edges.selectExpr("src", "dst", "double(weight) AS length", "true AS improved")
+    ``edges`` is a stored table of ``src``, ``dst`` and a positive ``length``. Paths are partitioned
+    by their source, so if the edges fit a broadcast of ``max_bytes``, no hop needs a shuffle.
+    """
+    hops = broadcast_if_small(_possible_hops(edges), max_bytes)
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    paths = edges.selectExpr("src", "dst", "length", "true AS improved")
     while not paths.where("improved").isEmpty():
-        extended = (
-            paths.where("improved")
-            .join(onward, "dst")
-            .where("next <> src")
-            .selectExpr("src", "next AS dst", "length + weight AS length", "improved")
-        )
-        rivals = paths.withColumn("improved", F.lit(False)).unionByName(extended)
-        best = rivals.groupBy("src", "dst").agg(F.min(F.struct("length", "improved")).alias("best"))
-        paths = materialize(best.select("src", "dst", "best.*"), "paths")
-    return paths.drop("improved")
+        paths = paths.repartition(tasks, "src")
+        for _ in range(HOPS_PER_PASS):
+            paths = _extend(paths, hops)
+        paths = materialize(paths, "paths")
+    return paths.where("src <> dst").drop("improved")
+
+
+def _possible_hops(edges: DataFrame) -> DataFrame:
+    """Every path may stay as it is; only one that has just ``improved`` is also led onward."""
+    onward = edges.selectExpr("src AS dst", "true AS improved", "dst AS next", "length AS hop")
+    ends = edges.select("dst").distinct()
+    stay = ends.selectExpr("dst", "explode(array(true, false)) AS improved", "dst AS next", "0 AS hop")
+    return onward.unionByName(stay)
+
+
+def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    return (
+        paths.join(hops, ["dst", "improved"])
+        .groupBy("src", "next")
+        .agg(F.expr("min(length + hop) AS best"), F.expr("min(if(hop = 0, length, NULL)) AS known"))
+        .selectExpr("src", "next AS dst", "best AS length", "best IS DISTINCT FROM known AS improved")
+    )

@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without ever sorting or holding a whole group in one task."""
+"""Exact quantiles per group, without ever sorting or holding a large group in one task."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -6,11 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.measures import totals
 from tripstrata.functions.predicates import any_of
+from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.sources.scratch import materialize
 
-# Bands are even on a logarithmic scale: each spans under 2% of its values, and all doubles
-# together make fewer than 100,000 of them.
-BANDS_PER_LOG_UNIT = 64
+MAX_SORTED_VALUES = 250_000
+BANDS_PER_QUANTILE = 32
 
 
 def exact_quantiles(
@@ -19,57 +21,65 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, Fraction],
     means: Mapping[str, str] | None = None,
+    max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """Per group, its ``row_count`` n and each quantile q: the value at position ``ceil(q * n)``.
 
-    A histogram, which combines on the map side, tells which band holds each wanted position. Only
-    the distinct values inside those bands are then put in order. ``means`` (result name to column)
-    are averages that ride along with the histogram. Keys and values must not be null or NaN.
+    Rows are counted per value, which combines on the map side, and only those counts are put in
+    order. A group with more than ``max_sorted_values`` different values is first shrunk in
+    parallel. ``means`` (result name to column) are averages that ride along with the counts. Keys
+    and values must not be null or NaN.
     """
     means = means or {}
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-    banded = rows.withColumn("_band", band)
-    parts = [
-        F.expr(f"{aggregate}({column}) AS _{aggregate}_{name}")
-        for name, column in means.items()
-        for aggregate in ("sum", "count")
-    ]
-    histogram = banded.groupBy(*keys, "_band").agg(F.count("*").alias("_rows"), *parts)
+    parts = [F.expr(f"{kind}({of}) AS _{kind}_{of}") for of in means.values() for kind in ("sum", "count")]
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"), *parts), "values")
+
+    # A pass leaves one band's values per quantile and a row per other band, so this limit is reached.
+    bands = BANDS_PER_QUANTILE * len(quantiles)
+    limit = max(max_sorted_values, 2 * bands)
+    while not counts.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+        banded = _with_bands(counts, keys, value, bands, limit)
+        counts = materialize(_fold_unwanted_bands(banded, keys, value, quantiles), "values")
 
-    group = Window.partitionBy(*keys)
+    picks = [F.min(F.when(_holds_position(q), F.col(value))).alias(name) for name, q in quantiles.items()]
     averages = [
-        F.try_divide(F.sum(f"_sum_{name}").over(group), F.sum(f"_count_{name}").over(group)).alias(name)
-        for name in means
+        F.try_divide(F.sum(f"_sum_{of}"), F.sum(f"_count_{of}")).alias(name) for name, of in means.items()
     ]
-    wanted_bands = (
-        histogram.select(
-            *keys,
-            "_band",
-            "_rows",
-            _rows_before(keys, "_band").alias("_before"),
-            F.sum("_rows").over(group).alias("row_count"),
-            *averages,
-        )
-        .where(any_of(_holds_position(q) for q in quantiles.values()))
-        .drop("_rows")
-    )
+    return _with_positions(counts, keys, value).groupBy(*keys, "row_count").agg(*picks, *averages)
 
-    picks = [F.min(F.when(_holds_position(q), F.col(value))).alias(name) for name, q in quantiles.items()]
+
+def _with_bands(counts: DataFrame, keys: Sequence[str], value: str, bands: int, limit: int) -> DataFrame:
+    """Cut each group above ``limit`` into ranges of about equally many values; others make one band."""
+    cuts = F.percentile_approx(value, [band / bands for band in range(1, bands)], 16 * bands)
+    groups = counts.groupBy(*keys).agg(F.when(F.count("*") > limit, cuts).alias("_cuts"))
+    crowded = broadcast_if_small(materialize(groups.where("_cuts IS NOT NULL"), "cuts"))
+    band = F.expr(f"nvl(array_size(filter(_cuts, cut -> cut < {value})), 0)")
+    return counts.join(crowded, list(keys), "left").withColumn("_band", band).drop("_cuts")
+
+
+def _fold_unwanted_bands(
+    banded: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """Reduce each band that holds no quantile to one row. This moves no value of the other bands."""
+    histogram = _with_positions(banded.groupBy(*keys, "_band").agg(*totals("_rows")), keys, "_band")
+    is_wanted = any_of(_holds_position(q) for q in quantiles.values())
+    bands = materialize(histogram.select(*keys, "_band", is_wanted.alias("_wanted")), "bands")
+    sums = [name for name in banded.columns if name not in (*keys, value, "_band")]
     return (
-        banded.groupBy(*keys, "_band", value)
-        .agg(F.count("*").alias("_rows"))
-        .join(wanted_bands, [*keys, "_band"])
-        .withColumn("_before", F.col("_before") + _rows_before([*keys, "_band"], value))
-        .groupBy(*keys, "row_count", *means)
-        .agg(*picks)
+        banded.join(broadcast_if_small(bands), [*keys, "_band"])
+        .groupBy(*keys, "_band", F.when(F.col("_wanted"), F.col(value)))
+        .agg(F.min(value).alias(value), *totals(*sums))
+        .select(*keys, value, *sums)
     )
 
 
-def _rows_before(keys: Sequence[str], order: str) -> Column:
-    return F.sum("_rows").over(Window.partitionBy(*keys).orderBy(order)) - F.col("_rows")
+def _with_positions(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"_last": F.sum("_rows").over(so_far), "row_count": F.sum("_rows").over(whole)})
 
 
 def _holds_position(quantile: Fraction) -> Column:
     top, bottom = quantile.as_integer_ratio()
-    position = f"(row_count * {top} + {bottom - 1}) div {bottom}"
-    return F.expr(f"{position} > _before AND {position} <= _before + _rows")
+    return F.expr(f"(row_count * {top} + {bottom - 1}) div {bottom} BETWEEN _last - _rows + 1 AND _last")

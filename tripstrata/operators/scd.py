@@ -134,7 +134,8 @@ def merge_history(
 
 
 def _settle_ties(changes: DataFrame, log: ChangeLog) -> DataFrame:
-    keys = (*log.keys, log.sequence)
+    # Spark sorts fastest if the first column is the one with the most different values.
+    keys = (log.sequence, *log.keys) if log.slice_seconds else (*log.keys, log.sequence)
     return one_per_key(changes.select(*log.columns), keys, log.values, log.greatest_wins)
 
 

@@ -80,6 +80,23 @@ def bare_fact_rows(trips: DataFrame) -> DataFrame:
     return with_date_key(trips).select(*FACT_COLUMNS)
 
 
+def labelled(trips: DataFrame, dimensions: DimensionSnapshot) -> DataFrame:
+    """Each trip's keys and fare with the labels of all roles; null where a key matches nothing."""
+    return dimensions.match(trips).select(
+        *TRIP_KEY,
+        "dropoff_location_id",
+        "ratecode_id",
+        "fare_amount",
+        "vendor_name",
+        "weekday",
+        "rate_description",
+        "pickup_borough",
+        "pickup_zone",
+        "dropoff_borough",
+        "dropoff_zone",
+    )
+
+
 def _unmatched_counts() -> list[Column]:
     return [
         F.expr(f"count_if({key} IS NOT NULL AND {proof} IS NULL) AS {key}")
@@ -108,16 +125,4 @@ def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the labels of all five dimension roles, as one table for ad hoc analysis."""
     valid_rows = read_valid_rows(spark, data_dir)
     dimensions = DimensionSnapshot.covering(valid_rows, read_zones(spark, data_dir))
-    return dimensions.match(merge(valid_rows)).select(
-        *TRIP_KEY,
-        "dropoff_location_id",
-        "ratecode_id",
-        "fare_amount",
-        "vendor_name",
-        "weekday",
-        "rate_description",
-        "pickup_borough",
-        "pickup_zone",
-        "dropoff_borough",
-        "dropoff_zone",
-    )
+    return labelled(merge(valid_rows), dimensions)

@@ -20,7 +20,8 @@ AMOUNTS = ("fare_amount", "total_amount")
 
 
 def with_historic_zones(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
-    """Add the pickup zone's borough and name at pickup time, and the dropoff zone's at dropoff."""
+    """Each trip with its pickup zone's borough and name at pickup, and its dropoff zone's at dropoff."""
+    trips = trips.select(*TRIP_KEY, "dropoff_location_id")
     history = History(numbered(zone_history), "location_id")
     for role in ("pickup", "dropoff"):
         columns = {f"{role}_borough": "borough", f"{role}_zone": "zone"}
@@ -37,7 +38,7 @@ def fare_versions(valid_rows: DataFrame) -> DataFrame:
 
 def trips_with_historic_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip labelled with the zone names and boroughs that held when it happened."""
-    trips = read_trips(spark, data_dir).select(*TRIP_KEY, "dropoff_location_id")
+    trips = read_trips(spark, data_dir, ["dropoff_location_id"])
     return with_historic_zones(trips, read_zone_history(spark, data_dir))
 
 

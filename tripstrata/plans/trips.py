@@ -1,6 +1,6 @@
 """From raw feed rows to merged trips: validation, the common layout, union and deduplication."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from tripstrata.operators.dedup import one_per_key
 from tripstrata.operators.joins import union_all
 from tripstrata.sources.dataset import read_feed, stream_feed
 from tripstrata.sources.feeds import FEEDS, LOAD_TIME, Feed
-from tripstrata.sources.layouts import TRIP_KEY_BY_TIME, TRIP_SCHEMA
+from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SCHEMA
 from tripstrata.sources.store import TRIPS, Store
 
 # Among rows of one trip that landed together, the least in this order counts.
@@ -78,6 +78,11 @@ def clean(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     return conform(raw.where(validity(feed)), feed, keep)
 
 
+def clean_all(feeds: Mapping[Feed, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """The valid rows of several feeds, stacked by column name."""
+    return union_all(clean(raw, feed, keep) for feed, raw in feeds.items())
+
+
 def flagged_rows(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """All raw rows in the common layout, with ``source_file`` and ``is_valid``."""
     return union_all(
@@ -86,26 +91,40 @@ def flagged_rows(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def merge(valid_rows: DataFrame) -> DataFrame:
-    """One row per trip: the first to land survives whole, so every rebuild makes the same choice."""
-    return one_per_key(valid_rows, TRIP_KEY_BY_TIME, SURVIVOR_ORDER)
+def deciding_columns(columns: Collection[str]) -> tuple[str, ...]:
+    """The survivor order up to the last of ``columns``; what follows cannot change their values."""
+    return SURVIVOR_ORDER[: 1 + max(map(SURVIVOR_ORDER.index, columns), default=0)]
+
+
+def narrowed(trips: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Only the trip key and ``columns``, in the order of the common layout."""
+    return trips.select(*[name for name in TRIP_SCHEMA.names if name in (*TRIP_KEY, *columns)])
+
+
+def merge(valid_rows: DataFrame, columns: Collection[str] = SURVIVOR_ORDER) -> DataFrame:
+    """One row per trip: the first to land survives whole, so every rebuild makes the same choice.
+
+    The result has the trip key and ``columns``. Asking for fewer reads and shuffles less.
+    """
+    order = deciding_columns(columns)
+    return narrowed(one_per_key(narrowed(valid_rows, order), TRIP_KEY_BY_TIME, order), columns)
 
 
 def read_valid_rows(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The valid rows of the given feeds, stacked, with the raw ``keep`` columns added."""
-    return union_all(clean(read_feed(spark, data_dir, feed), feed, keep) for feed in feeds)
+    return clean_all({feed: read_feed(spark, data_dir, feed) for feed in feeds}, keep)
 
 
 def stream_valid_rows(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The valid rows of the given feeds as one stream."""
-    return union_all(clean(stream_feed(spark, data_dir, feed), feed) for feed in feeds)
+    return clean_all({feed: stream_feed(spark, data_dir, feed) for feed in feeds})
 
 
-def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged trips of a data folder as a plan, for jobs that need them once."""
-    return merge(read_valid_rows(spark, data_dir))
+def read_trips(spark: SparkSession, data_dir: str, columns: Collection[str] = SURVIVOR_ORDER) -> DataFrame:
+    """The merged trips of a data folder as a plan, with their key and the given other columns."""
+    return merge(read_valid_rows(spark, data_dir), columns)
 
 
 def trips_union(spark: SparkSession, data_dir: str) -> DataFrame:

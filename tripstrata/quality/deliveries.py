@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_number
 from tripstrata.functions.measures import pickup_month, trip_count
+from tripstrata.operators.dedup import possibly_repeated
 from tripstrata.operators.joins import broadcast_if_small, union_all
 from tripstrata.plans.trips import flagged_rows, read_trips
 from tripstrata.session import concurrently
@@ -34,7 +35,7 @@ def file_findings(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     # Copies are counted per delivery first, so the window sees one row per trip and delivery.
     first_landing = F.min(LOAD_TIME).over(Window.partitionBy(*TRIP_KEY_BY_TIME))
     repeats = (
-        rows.where("is_valid")
+        possibly_repeated(rows.where("is_valid"), TRIP_KEY_BY_TIME)
         .groupBy(*TRIP_KEY_BY_TIME, LOAD_TIME, *_FILE)
         .count()
         .withColumn("seen_before", F.col(LOAD_TIME) > first_landing)
@@ -77,6 +78,16 @@ def repeated_files(raw: DataFrame, hash_bits: int = 64) -> DataFrame:
             return copies.select("source_file", "original_file", "row_count")
 
 
+def repeated_files_by_feed(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The :func:`repeated_files` of each feed, with its name."""
+    spark = next(iter(feeds.values())).sparkSession
+    found = concurrently(spark, [partial(repeated_files, raw) for raw in feeds.values()])
+    return union_all(
+        files.select(F.lit(feed.name).alias("trip_type"), "*")
+        for feed, files in zip(feeds, found, strict=True)
+    )
+
+
 def _alike_files(raw: DataFrame, content: list[str], seed: int, hash_bits: int) -> DataFrame:
     # The hash skips nulls, so it is also told where they are.
     row_hash = f"xxhash64({seed}, {', '.join(f'{name}, isnull({name})' for name in content)})"
@@ -114,14 +125,9 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month was after each later month, to tell when its figures can be trusted."""
-    return completeness(read_trips(spark, data_dir))
+    return completeness(read_trips(spark, data_dir, [LOAD_TIME, "trip_type"]))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat an earlier file under a new name, which once-per-file loading can't notice."""
-    feeds = read_feeds_as_delivered(spark, data_dir)
-    found = concurrently(spark, [partial(repeated_files, raw) for raw in feeds.values()])
-    return union_all(
-        files.select(F.lit(feed.name).alias("trip_type"), "*")
-        for feed, files in zip(feeds, found, strict=True)
-    )
+    return repeated_files_by_feed(read_feeds_as_delivered(spark, data_dir))

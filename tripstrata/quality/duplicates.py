@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROS_PER_SECOND, epoch_micros
+from tripstrata.operators.dedup import possibly_repeated
 from tripstrata.operators.joins import join_null_safe
 from tripstrata.operators.proximity import chained_clusters
 from tripstrata.plans.trips import read_valid_rows, validity
 from tripstrata.sources.dataset import read_feed
 from tripstrata.sources.feeds import FEEDS, FHV, LOAD_TIME, METERED_FEEDS
-from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME
+from tripstrata.sources.layouts import TRIP_KEY
 
 _VARIANT = (
     "dropoff_location_id",
@@ -26,10 +27,9 @@ def repeated_trips(valid_rows: DataFrame) -> DataFrame:
 
     Distinct counts multiply their input, so they are taken only for the keys that do repeat.
     """
-    repeated = valid_rows.groupBy(*TRIP_KEY_BY_TIME).count().where("count > 1")
     feed_count = " + ".join(f"max(bigint(trip_type = '{feed.name}'))" for feed in FEEDS)
     return (
-        join_null_safe(valid_rows, repeated, TRIP_KEY_BY_TIME, "left_semi")
+        possibly_repeated(valid_rows, TRIP_KEY)
         .groupBy(*TRIP_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -39,6 +39,7 @@ def repeated_trips(valid_rows: DataFrame) -> DataFrame:
             F.min(LOAD_TIME).alias("first_landed_at"),
             F.max(LOAD_TIME).alias("last_landed_at"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -10,37 +10,41 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 from tripstrata.functions.clock import month_label
 from tripstrata.operators.joins import union_all
 from tripstrata.sources.dataset import read_feeds_as_delivered
+from tripstrata.sources.feeds import Feed
 
 
-def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profiles(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per table, landing month and column: rows, nulls, NaNs, exact distinct values and extremes.
 
     Columns of one type are unpivoted together, so every column is read once and no value is turned
     into text. Rows are counted per value first, which collapses most columns before the shuffle.
     """
     by_type = defaultdict(list)
-    for table, rows in tables.items():
+    for feed, rows in feeds.items():
         for field in rows.schema:
-            by_type[field.dataType].append((table, field.name))
-    return union_all(_profiles_of_type(tables, kind, columns) for kind, columns in by_type.items())
+            by_type[field.dataType].append((feed.table, field.name))
+    return union_all(_profiles(_cells(feeds, columns), kind, columns) for kind, columns in by_type.items())
 
 
-def _profiles_of_type(
-    tables: Mapping[str, DataFrame], kind: DataType, columns: list[tuple[str, str]]
-) -> DataFrame:
-    cells = []
-    for table, rows in tables.items():
-        own = [F.col(f"`{name}`").alias(str(no)) for no, (of, name) in enumerate(columns) if of == table]
+def _cells(feeds: Mapping[Feed, DataFrame], columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per value of the ``columns`` (table and name), which are told apart by their position."""
+    parts = []
+    for feed, rows in feeds.items():
+        own = [f"{no}, `{name}`" for no, (table, name) in enumerate(columns) if table == feed.table]
         if own:
-            month = F.trunc(F.to_date("landed_at"), "month").alias("month")
-            cells.append(rows.select(month, *own).unpivot("month", None, "column_no", "value"))
+            stacked = f"stack({len(own)}, {', '.join(own)}) AS (column_no, value)"
+            months = rows.withColumn("_month", F.trunc(F.to_date("landed_at"), "month"))
+            parts.append(months.selectExpr("_month AS month", stacked))
+    return union_all(parts)
+
+
+def _profiles(cells: DataFrame, kind: DataType, columns: list[tuple[str, str]]) -> DataFrame:
     is_nan = F.isnan("value") if isinstance(kind, DoubleType | FloatType) else F.lit(False)
     is_value = F.isnotnull("value") & ~is_nan
     number = F.when(is_value, F.col("value")) if isinstance(kind, NumericType) else F.lit(None)
     table_names, column_names = (F.lit(list(names)) for names in zip(*columns, strict=True))
     return (
-        union_all(cells)
-        .groupBy(F.col("column_no").cast("int"), "month", "value")
+        cells.groupBy("column_no", "month", "value")
         .count()
         .groupBy("column_no", "month")
         .agg(
@@ -62,5 +66,4 @@ def _profiles_of_type(
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw trip feeds per landing month."""
-    feeds = read_feeds_as_delivered(spark, data_dir)
-    return column_profiles({feed.table: raw for feed, raw in feeds.items()})
+    return column_profiles(read_feeds_as_delivered(spark, data_dir))

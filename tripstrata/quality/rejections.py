@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import pickup_month
 from tripstrata.operators.joins import union_all
-from tripstrata.plans.trips import clean, flagged_rows, merge, rejection_rules, validity
+from tripstrata.plans.trips import clean_all, flagged_rows, merge, rejection_rules, validity
 from tripstrata.sources.dataset import read_feeds, read_feeds_as_delivered
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.store import QUARANTINE, Store
 
 
-def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's invalid rows with all raw columns, the feed's name and all reasons that apply.
+def rejected_rows(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The invalid rows with all raw columns, the feed's name and all reasons that apply.
 
     The times take the same names in all feeds. A raw column named ``trip_type`` becomes
     ``raw_trip_type``, because that name stands for the feed everywhere else.
     """
+    return union_all((_with_reasons(raw, feed) for feed, raw in feeds.items()), pad=True)
+
+
+def _with_reasons(raw: DataFrame, feed: Feed) -> DataFrame:
     reasons = [F.when(F.expr(rule), reason) for reason, rule in rejection_rules(feed).items()]
     names = {
         feed.pickup_column: "pickup_datetime",
@@ -41,7 +45,7 @@ def row_accounts(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """
     cell = ["trip_type", pickup_month(), "fare_amount"]
     delivered = flagged_rows(feeds).select(*cell, F.expr("if(is_valid, 'valid', 'rejected') AS seen_as"))
-    trips = merge(union_all(clean(raw, feed) for feed, raw in feeds.items()))
+    trips = merge(clean_all(feeds), ["trip_type", "fare_amount"])
     per_fare = (
         delivered.unionByName(trips.select(*cell, F.lit("kept").alias("seen_as")))
         .groupBy("trip_type", "pickup_month", "fare_amount")
@@ -61,8 +65,7 @@ def rejected_trips_quarantine(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
     """Store every invalid row whole in ``silver.rejected_trips``, and list what suppliers must fix."""
-    feeds = read_feeds_as_delivered(spark, data_dir)
-    rejected = union_all((rejected_rows(raw, feed) for feed, raw in feeds.items()), pad=True)
+    rejected = rejected_rows(read_feeds_as_delivered(spark, data_dir))
     stored = Store(spark, storage).publish(QUARANTINE, rejected)
     return stored.select(
         "trip_type",

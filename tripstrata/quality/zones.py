@@ -60,7 +60,7 @@ def load_findings(loads: DataFrame) -> DataFrame:
 def unmatched_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids of trips that the location dimension lacks, which zone reports silently leave out."""
     listed = renamed_loads(read_lookup_loads(spark, data_dir)).select("location_id").distinct()
-    return uncovered_locations(read_trips(spark, data_dir), listed)
+    return uncovered_locations(read_trips(spark, data_dir, ["trip_type", "dropoff_location_id"]), listed)
 
 
 def zone_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

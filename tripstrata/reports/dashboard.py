@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import revenue, share_of_trips, totals, trip_count
@@ -20,6 +20,7 @@ from tripstrata.plans.dimensions import (
     VENDOR,
     Dimension,
     publish_dimensions,
+    with_date_key,
 )
 from tripstrata.plans.facts import bare_fact_rows
 from tripstrata.plans.locations import in_role, numbered, read_zones
@@ -59,20 +60,20 @@ class Dashboard:
 
     def revenue_by_vendor(self) -> DataFrame:
         """Revenue per vendor name; all unnamed codes share one row."""
-        return self._totals_by(VENDOR).groupBy("vendor_name").agg(*totals("revenue"))
+        return self._labelled(VENDOR, revenue()).groupBy("vendor_name").agg(*totals("revenue"))
 
     def trips_by_month(self) -> DataFrame:
         """Trips per calendar month of their pickup."""
-        return self._totals_by(DATE).groupBy("year", "month").agg(*totals("trip_count"))
+        return self._labelled(DATE, trip_count()).groupBy("year", "month").agg(*totals("trip_count"))
 
     def busiest_weekday(self) -> DataFrame:
         """Trips per day of the week; the busiest has rank 1 and ties share a rank."""
-        weekdays = self._totals_by(DATE).groupBy("weekday").agg(*totals("trip_count"))
+        weekdays = self._labelled(DATE, trip_count()).groupBy("weekday").agg(*totals("trip_count"))
         return weekdays.withColumn("busy_rank", F.rank().over(Window.orderBy(F.desc("trip_count"))))
 
     def ratecode_distribution(self) -> DataFrame:
         """Trips and their share per rate description, among trips that have a rate code."""
-        rates = self._totals_by(RATE_CODE).groupBy("rate_description").agg(*totals("trip_count"))
+        rates = self._labelled(RATE_CODE, trip_count()).groupBy("rate_description").agg(*totals("trip_count"))
         return rates.withColumn("share", share_of_trips())
 
     def top_pickup_boroughs(self, top: int = TOP) -> DataFrame:
@@ -103,8 +104,8 @@ class Dashboard:
             ]
         )
 
-    def _totals_by(self, dimension: Dimension) -> DataFrame:
-        per_key = self.fact.groupBy(dimension.key).agg(trip_count(), revenue())
+    def _labelled(self, dimension: Dimension, measure: Column) -> DataFrame:
+        per_key = self.fact.groupBy(dimension.key).agg(measure)
         if dimension.table in self.derived:
             return per_key.join(self.derived[dimension.table], dimension.key)
         return dimension.describe(per_key)
@@ -135,24 +136,25 @@ def publish_dashboard(store: Store) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Rebuild the star schema from a data folder and publish all seven widgets from it."""
     store = Store(spark, storage)
-    tables = {FACT: _read_fact(spark, data_dir), ZONES: read_zones(spark, data_dir)}
+    tables = {FACT: bare_fact_rows(read_trips(spark, data_dir)), ZONES: read_zones(spark, data_dir)}
     fact, _ = concurrently(spark, [partial(store.publish, *table) for table in tables.items()])
     publish_dimensions(store, fact)
     return publish_dashboard(store)
 
 
-def _read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bare_fact_rows(read_trips(spark, data_dir))
+def _read_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """As much of the fact table as one widget needs, straight from the feeds."""
+    return with_date_key(read_trips(spark, data_dir, columns))
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline: total trips and total fare revenue."""
-    return Dashboard(_read_fact(spark, data_dir)).kpi_totals()
+    return Dashboard(_read_fact(spark, data_dir, "fare_amount")).kpi_totals()
 
 
 def revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare revenue per vendor name."""
-    return Dashboard(_read_fact(spark, data_dir)).revenue_by_vendor()
+    return Dashboard(_read_fact(spark, data_dir, "fare_amount")).revenue_by_vendor()
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +169,7 @@ def busiest_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratecode_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips divide among rate descriptions."""
-    return Dashboard(_read_fact(spark, data_dir)).ratecode_distribution()
+    return Dashboard(_read_fact(spark, data_dir, "ratecode_id")).ratecode_distribution()
 
 
 def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,4 +179,5 @@ def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most travelled pairs of pickup and dropoff zone names."""
-    return Dashboard(_read_fact(spark, data_dir), read_zones(spark, data_dir)).top_routes()
+    fact = _read_fact(spark, data_dir, "dropoff_location_id")
+    return Dashboard(fact, read_zones(spark, data_dir)).top_routes()

@@ -154,34 +154,34 @@ def allocated_pickups(trips: DataFrame) -> DataFrame:
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each service is busy."""
-    return week_profile(read_trips(spark, data_dir))
+    return week_profile(read_trips(spark, data_dir, ["trip_type", "fare_amount"]))
 
 
 def service_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow, green and for-hire pickups side by side, per zone and month."""
-    return service_shares(read_trips(spark, data_dir))
+    return service_shares(read_trips(spark, data_dir, ["trip_type"]))
 
 
 def zone_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily pickups with trailing weekly and four-week averages."""
-    return rolling_pickups(read_trips(spark, data_dir))
+    return rolling_pickups(read_trips(spark, data_dir, []))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles pile up or run short over the day."""
-    return net_flows(read_trips(spark, data_dir))
+    return net_flows(read_trips(spark, data_dir, ["dropoff_location_id"]))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day the most trips under way at once, a measure of the fleet needed."""
-    return daily_peaks(read_trips(spark, data_dir))
+    return daily_peaks(read_trips(spark, data_dir, []))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a feed has twice or half its usual trips, pointing to events or missing data."""
-    return unusual_days(read_trips(spark, data_dir))
+    return unusual_days(read_trips(spark, data_dir, ["trip_type"]))
 
 
 def fhv_pickup_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated for-hire pickups per zone, although most rides report no pickup zone."""
-    return allocated_pickups(read_trips(spark, data_dir))
+    return allocated_pickups(read_trips(spark, data_dir, ["trip_type", "dropoff_location_id"]))

@@ -81,19 +81,20 @@ def restated_boroughs(trips: DataFrame, zone_history: DataFrame) -> DataFrame:
 
 def monthly_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's revenue by month, against the month before and over the year so far."""
-    return vendor_months(read_trips(spark, data_dir))
+    return vendor_months(read_trips(spark, data_dir, ["fare_amount"]))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue with all subtotals over month, borough and service, for dashboard filters."""
-    return subtotals(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return subtotals(read_trips(spark, data_dir, ["trip_type", "fare_amount"]), read_zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue between every pair of boroughs."""
-    return borough_flows(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    trips = read_trips(spark, data_dir, ["dropoff_location_id", "fare_amount"])
+    return borough_flows(trips, read_zones(spark, data_dir))
 
 
 def borough_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moves between boroughs when today's zone list replaces the one valid at the time."""
-    return restated_boroughs(read_trips(spark, data_dir), read_zone_history(spark, data_dir))
+    return restated_boroughs(read_trips(spark, data_dir, ["fare_amount"]), read_zone_history(spark, data_dir))

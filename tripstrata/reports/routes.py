@@ -76,17 +76,18 @@ def airport_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest routes out of each borough in each month."""
-    return busiest_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return busiest_routes(read_trips(spark, data_dir, ["dropoff_location_id"]), read_zones(spark, data_dir))
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times, mean fare and mean distance for every route."""
-    return route_profiles(read_trips(spark, data_dir))
+    trips = read_trips(spark, data_dir, ["dropoff_location_id", "fare_amount", "trip_distance"])
+    return route_profiles(trips)
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that pass validation but cost over three times what is usual on their route."""
-    return overpriced_trips(read_trips(spark, data_dir))
+    return overpriced_trips(read_trips(spark, data_dir, ["dropoff_location_id", "fare_amount"]))
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper fare percentiles per pickup zone and month, cheap enough for a dashboard."""
-    return fare_percentiles(read_trips(spark, data_dir))
+    return fare_percentiles(read_trips(spark, data_dir, ["fare_amount"]))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -36,5 +37,5 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     """
     targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -71,3 +71,7 @@ class Folder:
         # Hadoop moves the source into a target folder that appeared in the meantime.
         if not renamed or self.exists(f"{new_name}/{name}"):
             raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only scratch tables are ever removed."""
+        self._fs.delete(self._at(""), True)

@@ -1,13 +1,22 @@
 """Scratch space that all executors share and that outlives any of them."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_first_use = threading.Lock()
+_written_in_scope: ContextVar[list[Folder] | None] = ContextVar("written_in_scope", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -26,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder().name
+    with _first_use:
+        return _local_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -44,4 +54,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove what :func:`materialize` wrote inside; store or show results before that."""
+    written: list[Folder] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            folder.remove()

@@ -16,6 +16,8 @@ LOOKUP = "bronze.lookup"
 LOOKUP_LOADS = "bronze.lookup_loads"
 
 TRIPS = "silver.silver_trips"
+TRIP_KEYS = "silver.trip_keys"
+TRIP_FARES = "silver.trip_fares"
 TRIP_CODES = "silver.trip_codes"
 CORRECTED_TRIPS = "silver.corrected_trips"
 FARE_HISTORY = "silver.trip_fare_history"
@@ -42,8 +44,10 @@ HEAVY_ROUTES = "gold.heavy_routes"
 
 # Tables that grow with time are filed by the month of this column, so that a change reads and
 # rewrites only the months that it touches.
-_FILED_BY = {
+FILED_BY = {
     TRIPS: "pickup_datetime",
+    TRIP_KEYS: "pickup_datetime",
+    TRIP_FARES: "pickup_datetime",
     CORRECTED_TRIPS: "pickup_datetime",
     FARE_HISTORY: "pickup_datetime",
     FACT: "date_key",
@@ -51,6 +55,8 @@ _FILED_BY = {
     HOURLY_DEMAND: "hour_start",
 }
 
+_FOLLOWED_BY_STREAMS = (LOOKUP_LOADS, TRIPS, TRIP_KEYS, TRIP_FARES)
+
 
 class Store:
     """The tables under one storage folder; without a folder, under a fresh one in scratch space."""
@@ -61,17 +67,25 @@ class Store:
 
     def table(self, name: str) -> VersionedTable:
         """A table that can be appended to and replaced."""
-        column = _FILED_BY.get(name)
+        column = FILED_BY.get(name)
         if column is None:
             return VersionedTable(self.spark, self._path(name))
         month = month_label(date_of_key(column) if column == "date_key" else column)
         return VersionedTable(self.spark, self._path(name), month)
 
-    def versioned_tables(self) -> list[VersionedTable]:
-        """All versioned tables that have been written."""
+    def versioned_names(self) -> list[str]:
+        """The names of all versioned tables that have been written."""
         root = Folder(self.spark, self.root)
-        tables = [self.table(f"{layer}.{name}") for layer in LAYERS for name in root.names(layer)]
-        return [table for table in tables if table.exists()]
+        names = [f"{layer}.{name}" for layer in LAYERS for name in root.names(layer)]
+        return [name for name in names if self.table(name).exists()]
+
+    def superseded_folders(self) -> list[str]:
+        """Data folders that neither a table nor a stream of its appends needs any more."""
+        return [
+            folder
+            for name in self.versioned_names()
+            for folder in self.table(name).superseded_folders(keep_appends=name in _FOLLOWED_BY_STREAMS)
+        ]
 
     def sink(self, name: str, schema: StructType) -> SinkTable:
         """A table that one stream appends to."""

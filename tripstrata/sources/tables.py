@@ -16,6 +16,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from tripstrata.sources.files import Folder
+from tripstrata.sources.scratch import scratch_scope
 from tripstrata.sources.streams import catch_up, file_stream
 
 COMPRESSION = "zstd"
@@ -101,10 +102,14 @@ class VersionedTable:
             for folder, partition in manifest.folders.items()
             if partitions is None or partition in partitions
         ]
-        if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*columns).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``partition`` and ``length`` in bytes of each file that is in use."""
+        folders = [f"{self.path}/{folder}" for folder in self._manifest().folders]
+        listing = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+        partition = F.regexp_extract("path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
+        return listing.select("path", partition.alias(_PARTITION), "length")
 
     def read_appends(self) -> DataFrame:
         """Appended rows as a stream. Replacing stored rows neither stops it nor repeats them."""
@@ -125,9 +130,10 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         marks: Marks | None = None,
+        sorted_by: str | None = None,
     ) -> None:
         """Put ``rows`` in the place of all rows, or of those in the given partitions."""
-        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks)
+        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks, sorted_by=sorted_by)
 
     def merge(
         self,
@@ -158,20 +164,25 @@ class VersionedTable:
                 # Stateful operators commit their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(batch, {_LAST_BATCH: batch_id})
+                with scratch_scope():
+                    apply(batch, {_LAST_BATCH: batch_id})
             if after_batch:
                 after_batch()
 
         sink = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
         return catch_up(sink, f"{self.path}/{_CHECKPOINT}")
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version no longer uses, for a retention job to expire."""
+    def superseded_folders(self, keep_appends: bool = False) -> list[str]:
+        """Data folders that the current version no longer uses, for a retention job to expire.
+
+        A table that streams follow must ``keep_appends``, or one that starts later would miss rows.
+        """
         in_use = self._manifest().folders
+        kinds = [_REWRITTEN] if keep_appends else [_APPENDED, _REWRITTEN]
         return [
             f"{self.path}/{folder}"
             for version in self._folder.numbers("version")
-            for kind in (_APPENDED, _REWRITTEN)
+            for kind in kinds
             for folder in self._data_folders(f"version={version}/{kind}")
             if folder not in in_use
         ]
@@ -195,14 +206,15 @@ class VersionedTable:
         kind: str,
         replaced: Collection[str] | None,
         marks: Marks | None,
+        sorted_by: str | None = None,
     ) -> None:
         base = self._manifest() if self.exists() else _Manifest(-1, {}, {}, {})
         version, staging = base.version + 1, _staging_name()
-        if self._partition is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.path}/{staging}/{kind}", compression=COMPRESSION)
+        filing = {} if self._partition is None else {_PARTITION: self._partition}
+        filed = rows.withColumns(filing)
+        if sorted_by:
+            filed = filed.sortWithinPartitions(*filing, sorted_by)
+        filed.write.parquet(f"{self.path}/{staging}/{kind}", partitionBy=[*filing], compression=COMPRESSION)
 
         folders = {
             folder: partition
@@ -219,5 +231,10 @@ class VersionedTable:
         self._folder.rename(staging, f"version={manifest.version}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _staging_name() -> str:
     return f"_staging-{uuid.uuid4().hex}"

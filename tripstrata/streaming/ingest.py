@@ -22,6 +22,7 @@ from tripstrata.sources.feeds import (
 from tripstrata.sources.files import Folder
 from tripstrata.sources.store import LOOKUP, LOOKUP_LOADS, Store
 from tripstrata.sources.streams import file_stream
+from tripstrata.sources.tables import no_rows
 from tripstrata.sources.zone_csv import read_zone_csv
 
 _NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -75,10 +76,8 @@ def read_evolved(store: Store, feed: Feed) -> DataFrame:
 def ingest_lookup_csv(store: Store, folder: str) -> DataFrame:
     """Replace ``bronze.lookup`` with the CSV files in ``folder``, all stamped with one load time."""
     spark = store.spark
-    if Folder(spark, folder).exists():
-        zones = read_zone_csv(spark, folder)
-    else:
-        zones = spark.createDataFrame([], LOOKUP_CSV_SCHEMA).limit(0)
+    has_landed = Folder(spark, folder).exists()
+    zones = read_zone_csv(spark, folder) if has_landed else no_rows(spark, LOOKUP_CSV_SCHEMA)
     return store.publish(LOOKUP, zones.withColumn(LOAD_TIME, F.current_timestamp()))
 
 

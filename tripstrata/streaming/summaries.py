@@ -17,11 +17,20 @@ from tripstrata.plans.trips import stream_valid_rows
 from tripstrata.session import concurrently
 from tripstrata.sources.dataset import stream_lookup_loads
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.store import BOROUGH_TRIPS, HOURLY_DEMAND, VENDOR_KPIS, ZONE_TRIPS, ZONES, Store
+from tripstrata.sources.store import (
+    BOROUGH_TRIPS,
+    HOURLY_DEMAND,
+    TRIP_FARES,
+    TRIP_KEYS,
+    VENDOR_KPIS,
+    ZONE_TRIPS,
+    ZONES,
+    Store,
+)
 from tripstrata.sources.tables import Marks, VersionedTable
 from tripstrata.streaming.ingest import log_lookup_loads
 from tripstrata.streaming.locations import zone_feed
-from tripstrata.streaming.trips import merge_stream, merged_store, new_trips
+from tripstrata.streaming.trips import merge_stream, new_trips
 
 
 def upsert_figures(
@@ -45,21 +54,17 @@ def upsert_figures(
     table.apply_stream(figures, upsert, output_mode="update", after_batch=after_batch)
 
 
-def update_vendor_kpis(store: Store) -> None:
-    """Add new merged trips to the trips and revenue per vendor and month."""
-    figures = (
-        new_trips(store)
-        .groupBy("vendor_id", pickup_month())
-        .agg(trip_count(), F.sum(F.zeroifnull("fare_amount")).alias("revenue"))
-    )
+def update_vendor_kpis(store: Store, trips: DataFrame) -> None:
+    """Add a stream of merged trips to the trips and revenue per vendor and month."""
+    revenue = F.sum(F.zeroifnull("fare_amount")).alias("revenue")
+    figures = trips.groupBy("vendor_id", pickup_month()).agg(trip_count(), revenue)
     upsert_figures(store.table(VENDOR_KPIS), figures, ["vendor_id", "pickup_month"])
 
 
-def update_hourly_demand(store: Store) -> None:
-    """Add new merged trips to the pickups per zone and clock hour."""
+def update_hourly_demand(store: Store, trips: DataFrame) -> None:
+    """Add a stream of merged trips to the pickups per zone and clock hour."""
     figures = (
-        new_trips(store)
-        .where("pickup_location_id IS NOT NULL")
+        trips.where("pickup_location_id IS NOT NULL")
         .groupBy("pickup_location_id", F.window("pickup_datetime", "1 hour"))
         .count()
         .selectExpr("pickup_location_id", "window.start AS hour_start", "count AS trip_count")
@@ -67,17 +72,13 @@ def update_hourly_demand(store: Store) -> None:
     upsert_figures(store.table(HOURLY_DEMAND), figures, ["pickup_location_id", "hour_start"])
 
 
-def update_borough_trips(store: Store) -> None:
-    """Apply new zone changes and new merged trips to the pickups per borough.
+def update_borough_trips(store: Store, trips: DataFrame) -> None:
+    """Apply new zone changes and a stream of merged trips to the pickups per borough.
 
     Trips are counted per zone and rolled up after every batch of either stream, so a zone that
     moves, or appears late, takes its earlier trips along without any trip being read again.
     """
-    per_zone = (
-        new_trips(store)
-        .groupBy(F.col("pickup_location_id").alias("location_id"))
-        .agg(trip_count())
-    )
+    per_zone = trips.groupBy(F.col("pickup_location_id").alias("location_id")).agg(trip_count())
     zone_trips = store.table(ZONE_TRIPS)
     zone_trips.create_if_missing(per_zone.schema)
 
@@ -92,25 +93,33 @@ def update_borough_trips(store: Store) -> None:
         roll_up()
 
 
+def update_summaries(store: Store) -> None:
+    """Bring all running figures of a lakehouse up to date with its merged trips."""
+    updates = (update_vendor_kpis, update_hourly_demand, update_borough_trips)
+    concurrently(store.spark, [partial(update, store, new_trips(store)) for update in updates])
+
+
 def stream_vendor_kpis(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Keep trips and revenue per vendor and month current, counting no redelivered trip twice."""
-    store = merged_store(spark, data_dir, storage)
-    update_vendor_kpis(store)
+    store = Store(spark, storage)
+    merge_stream(store, stream_valid_rows(spark, data_dir), TRIP_FARES)
+    update_vendor_kpis(store, new_trips(store, TRIP_FARES))
     return store.read(VENDOR_KPIS)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Keep hourly pickup counts per zone current, correcting past hours for late trips."""
-    store = merged_store(spark, data_dir, storage)
-    update_hourly_demand(store)
+    store = Store(spark, storage)
+    merge_stream(store, stream_valid_rows(spark, data_dir), TRIP_KEYS)
+    update_hourly_demand(store, new_trips(store, TRIP_KEYS))
     return store.read(HOURLY_DEMAND)
 
 
 def stream_borough_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Keep pickups per borough current while trips and zone changes both stream in."""
     store = Store(spark, storage)
-    merge_trips = partial(merge_stream, store, stream_valid_rows(spark, data_dir))
+    merge_trips = partial(merge_stream, store, stream_valid_rows(spark, data_dir), TRIP_KEYS)
     log_loads = partial(log_lookup_loads, store, stream_lookup_loads(spark, data_dir))
     concurrently(spark, [merge_trips, log_loads])
-    update_borough_trips(store)
+    update_borough_trips(store, new_trips(store, TRIP_KEYS))
     return store.read(BOROUGH_TRIPS)

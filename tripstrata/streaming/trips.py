@@ -5,50 +5,49 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators.dedup import first_sightings
-from tripstrata.plans.trips import SURVIVOR_ORDER, clean, merge, stream_valid_rows
+from tripstrata.plans.trips import SURVIVOR_ORDER, clean, deciding_columns, merge, narrowed, stream_valid_rows
 from tripstrata.sources.dataset import stream_feed
 from tripstrata.sources.feeds import FHV, GREEN, YELLOW, Feed
-from tripstrata.sources.layouts import TRIP_KEY_BY_TIME, TRIP_SCHEMA
-from tripstrata.sources.store import TRIPS, Store
+from tripstrata.sources.layouts import TRIP_KEY_BY_TIME
+from tripstrata.sources.store import TRIP_FARES, TRIP_KEYS, TRIPS, Store
 from tripstrata.sources.tables import Marks
 
+# The tables that hold each trip once, with what they keep besides its key. A job that runs without
+# a lakehouse remembers trips in the narrowest one that serves it.
+KEPT_COLUMNS = {TRIPS: SURVIVOR_ORDER, TRIP_FARES: ("fare_amount",), TRIP_KEYS: ()}
 
-def append_unseen_trips(store: Store, valid_rows: DataFrame, marks: Marks | None = None) -> None:
-    """Append to ``silver.silver_trips`` one row for each trip that it does not hold yet.
+
+def append_unseen_trips(
+    store: Store, valid_rows: DataFrame, marks: Marks | None = None, name: str = TRIPS
+) -> None:
+    """Append to a table of merged trips one row for each trip that it does not hold yet.
 
     The table is its own memory of seen trips, so no duplicate is ever too late and there is no
     state store that grows for ever. The pickup time is part of the key, so only the key columns of
     the pickup months in ``valid_rows`` are read. Giving the same rows again adds nothing.
     """
-    table = store.table(TRIPS)
-    table.create_if_missing(TRIP_SCHEMA)
-    if table.is_empty():
-        unseen = merge(valid_rows)
+    table, columns = store.table(name), KEPT_COLUMNS[name]
+    if table.exists() and not table.is_empty():
+        order, months = deciding_columns(columns), table.partitions_of(valid_rows)
+        rivals, row_count = narrowed(valid_rows, order), sum(months.values())
+        unseen = first_sightings(rivals, table.read(months), TRIP_KEY_BY_TIME, order, row_count)
+        table.append(narrowed(unseen, columns), marks)
     else:
-        months = table.partitions_of(valid_rows)
-        unseen = first_sightings(
-            valid_rows, table.read(months), TRIP_KEY_BY_TIME, SURVIVOR_ORDER, sum(months.values())
-        )
-    table.append(unseen, marks)
+        table.append(merge(valid_rows, columns), marks)
 
 
-def merge_stream(store: Store, valid_rows: DataFrame) -> None:
-    """Bring ``silver.silver_trips`` up to date with a stream of valid rows."""
-    table = store.table(TRIPS)
-    table.create_if_missing(TRIP_SCHEMA)
-    table.apply_stream(valid_rows, partial(append_unseen_trips, store))
+def merge_stream(store: Store, valid_rows: DataFrame, name: str = TRIPS) -> None:
+    """Bring a table of merged trips up to date with a stream of valid rows."""
+    table, columns = store.table(name), KEPT_COLUMNS[name]
+    table.create_if_missing(narrowed(valid_rows, columns).schema)
+    # Spark prunes no columns across foreachBatch, so the stream itself must be narrow.
+    rivals = narrowed(valid_rows, deciding_columns(columns))
+    table.apply_stream(rivals, partial(append_unseen_trips, store, name=name))
 
 
-def new_trips(store: Store) -> DataFrame:
+def new_trips(store: Store, name: str = TRIPS) -> DataFrame:
     """The merged trips as a stream: each trip once, in the run that first saw it."""
-    return store.table(TRIPS).read_appends()
-
-
-def merged_store(spark: SparkSession, data_dir: str, storage: str | None) -> Store:
-    """The store at ``storage`` after merging the feed rows that are new in a data folder."""
-    store = Store(spark, storage)
-    merge_stream(store, stream_valid_rows(spark, data_dir))
-    return store
+    return store.table(name).read_appends()
 
 
 def _clean_table(spark: SparkSession, data_dir: str, feed: Feed, storage: str | None) -> DataFrame:
@@ -74,4 +73,6 @@ def clean_fhv_trips(spark: SparkSession, data_dir: str, storage: str | None = No
 
 def stream_silver_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Merge the three feeds into ``silver.silver_trips``: each trip once, however late its copies."""
-    return merged_store(spark, data_dir, storage).read(TRIPS)
+    store = Store(spark, storage)
+    merge_stream(store, stream_valid_rows(spark, data_dir))
+    return store.read(TRIPS)
