@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.rows import LandingFolder, awkward_rows, day, forget_last_commits, parts_by_time, trip
+from tests.rows import LandingFolder, awkward_rows, day, feed_table, forget_last_commits, parts_by_time, trip
 from tripstrata import cli
 from tripstrata.lakehouse.arrivals import watch_landing
 from tripstrata.lakehouse.runs import RunPolicy
 from tripstrata.lakehouse.storage import core_tables, live_store, superseded_folders, table_sizes
 from tripstrata.lakehouse.update import update_lakehouse
 from tripstrata.sources import store as names
+from tripstrata.sources.feeds import YELLOW
 from tripstrata.statements import statement
 
 HEADER = "LocationID,Borough,Zone,service_zone\n"
@@ -88,6 +89,15 @@ def test_later_runs_add_only_what_is_new_and_see_an_edited_zone_list(spark, land
     )
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, landing, storage, monkeypatch):
+    monkeypatch.setattr("tripstrata.sources.streams.FILES_PER_BATCH", 1)
+    for vendors in ([1, 2], [2, 6]):
+        landing.write("yellow", feed_table(YELLOW, [trip(vendorid=vendor) for vendor in vendors]))
+    store = update_lakehouse(spark, str(landing.path), storage)
+    assert store.table(names.TRIPS).marks() == {"last_batch": 1}
+    assert_same_rows(fact_vendors(spark, storage), [(1,), (2,), (6,)])
+
+
 def test_a_run_before_any_file_has_landed_makes_empty_tables(spark, landing, storage):
     sizes = tuples(table_sizes(update_lakehouse(spark, str(landing.path), storage)))
     assert len(sizes) == 14 and not any(count for _, count in sizes)

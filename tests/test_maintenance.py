@@ -21,12 +21,12 @@ from tripstrata.streaming.trips import append_unseen_trips
 def test_a_backfill_replaces_its_month_and_no_other_file(spark, folder, store):
     data_dir = folder.deliver(yellow=[trip(day(31.99)), trip(day(32))])
     store.publish(FACT, bare_fact_rows(read_trips(spark, data_dir)))
-    february = store.table(FACT).read(["2025-02"]).inputFiles()
+    february = store.table(FACT).read([202502]).inputFiles()
     folder.deliver(fhv=[trip(day(1)), trip(day(32)), trip(day(0.99))])
     for _ in range(2):
-        backfill_months(store, read_trips(spark, data_dir), ["2025-01"])
+        backfill_months(store, read_trips(spark, data_dir), [202501])
         assert_same_rows(store.read(FACT).select("date_key"), [(20250101,), (20250131,), (20250201,)])
-        assert store.table(FACT).read(["2025-02"]).inputFiles() == february
+        assert store.table(FACT).read([202502]).inputFiles() == february
 
 
 def test_a_retraction_reports_deleted_and_replaced_trips(spark, folder, store):
@@ -62,7 +62,7 @@ def test_the_daily_summary_touches_only_cells_with_new_trips(spark, folder, stor
         return update_daily_summary(store, run_no)
 
     run(1, yellow=[trip(day(1)), trip(day(2)), trip(day(40))])
-    february = store.table(DAILY_ZONE_SUMMARY).read(["2025-02"]).inputFiles()
+    february = store.table(DAILY_ZONE_SUMMARY).read([202502]).inputFiles()
     second = {"green": [trip(day(1)), trip(day(2.5))], "fhv": [trip(day(3), pulocationid=None)]}
     expected = [
         (20250101, 1, 1, 10.0, 1, 1),
@@ -72,7 +72,7 @@ def test_the_daily_summary_touches_only_cells_with_new_trips(spark, folder, stor
     ]
     assert_same_rows(run(2, **second), expected)
     assert_same_rows(run(3, **second), expected)
-    assert store.table(DAILY_ZONE_SUMMARY).read(["2025-02"]).inputFiles() == february
+    assert store.table(DAILY_ZONE_SUMMARY).read([202502]).inputFiles() == february
 
 
 def test_a_late_load_inserts_updates_and_deletes_versions(spark, folder, store):
@@ -98,11 +98,11 @@ def test_compaction_sorts_a_scattered_month_into_one_file_and_changes_no_row(spa
     for number in (20, 3, 11, 40):
         append_unseen_trips(store, read_valid_rows(spark, folder.deliver(fhv=[trip(day(number))])))
     table = store.table(TRIPS)
-    before, february = tuples(table.read()), table.read(["2025-02"]).inputFiles()
-    assert compact(store, TRIPS) == ["2025-01"]
+    before, february = tuples(table.read()), table.read([202502]).inputFiles()
+    assert compact(store, TRIPS) == [202501]
     assert compact(store, TRIPS) == []
     assert_same_rows(table.read(), before)
-    [january] = table.read(["2025-01"]).inputFiles()
+    [january] = table.read([202501]).inputFiles()
     assert pq.read_table(january)["pickup_datetime"].to_pylist() == [day(3), day(11), day(20)]
-    assert table.read(["2025-02"]).inputFiles() == february
+    assert table.read([202502]).inputFiles() == february
     assert store.superseded_folders() == [], "streams that start later still need the appended files"

@@ -51,7 +51,7 @@ def test_revenue_by_vendor_skips_the_feed_without_vendors(spark, small_city):
 
 
 def test_a_month_filter_reaches_every_scan(spark, small_city):
-    plan = plan_of(read_trips(spark, small_city).where(picked_up_in(["2024-12"])))
+    plan = plan_of(read_trips(spark, small_city).where(picked_up_in([202412])))
     assert len(re.findall(r"PushedFilters: .*LessThan\(\w*pickup_datetime,2025-01-01", plan)) == 3
 
 

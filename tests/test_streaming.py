@@ -95,10 +95,10 @@ def test_earlier_trips_follow_their_zone_to_another_borough(spark, folder, stora
 
 def test_a_late_trip_rewrites_only_its_own_month_of_hourly_counts(spark, folder, storage, store):
     summaries.stream_hourly_zone_demand(spark, folder.deliver(yellow=[trip(day(1)), trip(day(40))]), storage)
-    february = store.table(HOURLY_DEMAND).read(["2025-02"]).inputFiles()
+    february = store.table(HOURLY_DEMAND).read([202502]).inputFiles()
     counts = summaries.stream_hourly_zone_demand(spark, folder.deliver(fhv=[trip(day(1))]), storage)
     assert_same_rows(counts, [(1, day(1), 2), (1, day(40), 1)])
-    assert store.table(HOURLY_DEMAND).read(["2025-02"]).inputFiles() == february
+    assert store.table(HOURLY_DEMAND).read([202502]).inputFiles() == february
 
 
 def test_a_late_row_joins_two_periods(spark, folder, storage):
@@ -122,11 +122,11 @@ def test_the_bounded_merge_keeps_on_time_trips_and_sets_the_rest_aside(spark, fo
     assert_matches_sql(set_aside, data_dir, f"FROM ({valid}) WHERE NOT ({ON_TIME})")
 
 
-@pytest.mark.parametrize(("max_delay_days", "remembered"), [(60, 2), (None, 3)])
-def test_keys_are_forgotten_only_after_the_allowed_delay(spark, folder, store, max_delay_days, remembered):
+@pytest.mark.parametrize(("memory_days", "remembered"), [(60, 2), (None, 3)])
+def test_keys_are_forgotten_only_after_the_allowed_delay(spark, folder, store, memory_days, remembered):
     data_dir = folder.deliver(fhv=[trip(day(39)), trip(day(40)), trip(day(100)), trip(day(100))])
     table = store.sink(ON_TIME_TRIPS, TRIP_SCHEMA)
-    batches = table.append_stream(bounded.deduplicate(stream_valid_rows(spark, data_dir), max_delay_days))
+    batches = table.append_stream(bounded.deduplicate(stream_valid_rows(spark, data_dir), memory_days))
     assert batches[-1].stateOperators[0].numRowsTotal == remembered
     assert table.read().count() == 3
 

@@ -13,6 +13,8 @@ from tripstrata.sources.files import Folder
 from tripstrata.sources.scratch import materialize, scratch_scope, shared_folder
 from tripstrata.sources.tables import SinkTable, VersionedTable
 
+JAN, FEB, MAR = 1, 2, 3
+
 
 @pytest.fixture
 def table(spark, storage):
@@ -21,7 +23,7 @@ def table(spark, storage):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *tuples: frame(spark, list(tuples), "month string, amount int")
+    return lambda *tuples: frame(spark, list(tuples), "month int, amount int")
 
 
 def test_a_missing_table_is_an_error_until_it_is_created(table, rows):
@@ -33,41 +35,41 @@ def test_a_missing_table_is_an_error_until_it_is_created(table, rows):
 
 
 def test_replacing_partitions_leaves_the_files_of_others_and_can_empty_one(table, rows):
-    table.append(rows(("jan", 1), ("feb", 2), ("mar", 3)))
-    january = table.read(["jan"]).inputFiles()
-    table.replace(rows(("feb", 20)), partitions=["feb", "mar"])
-    assert_same_rows(table.read(), [("jan", 1), ("feb", 20)])
-    assert table.read(["jan"]).inputFiles() == january
-    assert [Path(path).name for path in table.superseded_folders()] == ["partition=feb", "partition=mar"]
+    table.append(rows((JAN, 1), (FEB, 2), (MAR, 3)))
+    january = table.read([JAN]).inputFiles()
+    table.replace(rows((FEB, 20)), partitions=[FEB, MAR])
+    assert_same_rows(table.read(), [(JAN, 1), (FEB, 20)])
+    assert table.read([JAN]).inputFiles() == january
+    assert [Path(path).name for path in table.superseded_folders()] == ["partition=2", "partition=3"]
 
 
 def test_a_reader_keeps_the_state_that_it_opened(table, rows):
-    table.append(rows(("jan", 1)))
+    table.append(rows((JAN, 1)))
     opened = table.read()
-    table.replace(rows(("jan", 2)))
-    assert_same_rows(opened, [("jan", 1)])
+    table.replace(rows((JAN, 2)))
+    assert_same_rows(opened, [(JAN, 1)])
 
 
 def test_a_failed_write_changes_nothing(spark, table, rows):
-    table.append(rows(("jan", 1)), {"run": 1})
+    table.append(rows((JAN, 1)), {"run": 1})
     failing = spark.range(0, 8, numPartitions=8).selectExpr(
-        "'jan' AS month", "if(id = 7, raise_error('lost'), int(id)) AS amount"
+        f"{JAN} AS month", "if(id = 7, raise_error('lost'), int(id)) AS amount"
     )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing, marks={"run": 2})
-    assert_same_rows(table.read(), [("jan", 1)])
+    assert_same_rows(table.read(), [(JAN, 1)])
     assert table.marks() == {"run": 1}
 
 
 def test_the_stream_of_appends_skips_rewrites(spark, table, rows, tmp_path):
     copy = SinkTable(spark, str(tmp_path / "copy"), rows().schema)
-    table.append(rows(("jan", 1)))
+    table.append(rows((JAN, 1)))
     copy.append_stream(table.read_appends())
-    table.append(rows(("jan", 2)))
+    table.append(rows((JAN, 2)))
     table.replace(table.read().withColumn("amount", F.col("amount") * 10))
-    table.append(rows(("feb", 3)))
+    table.append(rows((FEB, 3)))
     copy.append_stream(table.read_appends())
-    assert_same_rows(copy.read(), [("jan", 1), ("jan", 2), ("feb", 3)])
+    assert_same_rows(copy.read(), [(JAN, 1), (JAN, 2), (FEB, 3)])
 
 
 def test_a_folder_is_never_renamed_onto_another(spark, storage):
@@ -80,13 +82,13 @@ def test_a_folder_is_never_renamed_onto_another(spark, storage):
 
 
 def test_scratch_rows_lie_in_the_checkpoint_folder(spark, rows):
-    files = materialize(rows(("jan", 1)), "example").inputFiles()
+    files = materialize(rows((JAN, 1)), "example").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
 def test_a_scope_removes_the_scratch_rows_written_inside_it_and_no_others(spark, rows):
     def write():
-        return materialize(rows(("jan", 1)), "example").inputFiles()[0]
+        return materialize(rows((JAN, 1)), "example").inputFiles()[0]
 
     outside = write()
     with scratch_scope():

@@ -116,6 +116,11 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _month(text: str) -> int:
+    first_day = date.fromisoformat(f"{text}-01")
+    return first_day.year * 100 + first_day.month
+
+
 def _policy(options: argparse.Namespace) -> RunPolicy:
     mail = email_listener(options.smtp_host, options.mail_from, options.mail_to)
     return RunPolicy(options.retries, options.retry_wait_seconds, [mail] if options.mail_to else [])
@@ -157,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     prediction.add_argument("name", choices=PREDICTIONS)
     prediction.add_argument("cutoff", type=date.fromisoformat, metavar="yyyy-MM-dd")
     add(verify)
-    add(backfill).add_argument("months", nargs="+", metavar="yyyy-MM")
+    add(backfill).add_argument("months", nargs="+", type=_month, metavar="yyyy-MM")
     retraction = add(retract)
     retraction.add_argument("feed", choices=_FEEDS_BY_NAME)
     retraction.add_argument("source_file")

@@ -29,6 +29,11 @@ def date_of_key(key: str) -> Column:
     return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
 
 
+def month_key(time: str) -> Column:
+    """The month as the number yyyyMM."""
+    return F.expr(f"year({time}) * 100 + month({time})")
+
+
 def month_label(time: str | Column) -> Column:
     """The month of a date or time as yyyy-MM."""
     return F.substring_index(F.to_date(time).cast("string"), "-", 2)

@@ -1,4 +1,4 @@
-"""Rebuilding single pickup months of the stored fact table."""
+"""Rebuilding single pickup months, given as numbers yyyyMM, of the stored fact table."""
 
 from collections.abc import Collection
 
@@ -11,14 +11,14 @@ from tripstrata.sources.store import FACT, TRIPS, Store
 from tripstrata.streaming.facts import update_gold
 
 
-def picked_up_in(months: Collection[str]) -> Column:
-    """Whether a trip began in one of the months (yyyy-MM), as ranges that reach the Parquet scan."""
+def picked_up_in(months: Collection[int]) -> Column:
+    """Whether a trip began in one of the months, as ranges that reach the Parquet scan."""
     pickup = F.col("pickup_datetime")
-    starts = [F.lit(month).cast("timestamp_ntz") for month in months]
+    starts = [F.lit(f"{month // 100:04}-{month % 100}").cast("timestamp_ntz") for month in months]
     return any_of((pickup >= start) & (pickup < start + F.expr("INTERVAL 1 MONTH")) for start in starts)
 
 
-def backfill_months(store: Store, trips: DataFrame, months: Collection[str]) -> None:
+def backfill_months(store: Store, trips: DataFrame, months: Collection[int]) -> None:
     """Replace the fact rows of the given pickup months with those of the merged ``trips``.
 
     The files of all other months stay as they are, and repeating the backfill changes no row. The
@@ -27,7 +27,7 @@ def backfill_months(store: Store, trips: DataFrame, months: Collection[str]) ->
     store.table(FACT).replace(bare_fact_rows(trips.where(picked_up_in(months))), partitions=months)
 
 
-def backfill_lakehouse(store: Store, months: Collection[str]) -> None:
+def backfill_lakehouse(store: Store, months: Collection[int]) -> None:
     """Rebuild months of a lakehouse's fact table from its own merged trips."""
     # Trips that were still waiting to be appended would otherwise get a second fact row.
     update_gold(store)

@@ -9,7 +9,7 @@ from tripstrata.sources.store import FILED_BY, Store
 TARGET_FILE_BYTES = 128 << 20
 
 
-def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
     """Rewrite the months of a table that have over twice the files they need, and return them.
 
     The new files are sorted by time and cover short ranges of it, so filters on dates skip most of

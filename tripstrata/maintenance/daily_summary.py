@@ -1,12 +1,10 @@
 """A stored summary per day and pickup zone, in which only touched cells are updated."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripstrata.plans.dimensions import with_date_key
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.store import DAILY_ZONE_SUMMARY, Store
-from tripstrata.sources.tables import Marks
+from tripstrata.streaming.totals import accumulate
 from tripstrata.streaming.trips import new_trips
 
 
@@ -25,16 +23,6 @@ def update_daily_summary(store: Store, run_no: int) -> DataFrame:
         f"{run_no:d} AS last_run",
     )
     table = store.table(DAILY_ZONE_SUMMARY)
-    table.create_if_missing(additions.schema)
-
-    def add(batch: DataFrame, marks: Marks) -> None:
-        touched = materialize(_cells(batch), "touched-cells")
-        table.merge(touched, lambda stored, new: _cells(stored.unionByName(new)), marks)
-
-    table.apply_stream(additions, add)
+    figures = {"trip_count": "sum", "revenue": "sum", "passengers": "sum", "last_run": "max"}
+    accumulate(table, additions, figures)
     return table.read()
-
-
-def _cells(rows: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in ("trip_count", "revenue", "passengers")]
-    return rows.groupBy("date_key", "pickup_location_id").agg(*totals, F.max("last_run").alias("last_run"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import broadcast_if_small
@@ -72,7 +72,10 @@ def fact_rows(trips: DataFrame, dimensions: DimensionSnapshot, metrics: Observat
     A key that its dimension lacks stays as it is, because the zone may be listed later. How many
     trips have such a key is counted under ``metrics`` while the rows are written.
     """
-    return dimensions.match(trips).observe(metrics, *_unmatched_counts()).select(*FACT_COLUMNS)
+    flags = [f"{key} IS NOT NULL AND {proof} IS NULL AS no_{key}" for key, proof in _PROOF_OF_MATCH.items()]
+    counts = [F.count_if(f"no_{key}").alias(key) for key in _PROOF_OF_MATCH]
+    flagged = dimensions.match(trips).selectExpr(*FACT_COLUMNS, *flags)
+    return flagged.observe(metrics, *counts).select(*FACT_COLUMNS)
 
 
 def bare_fact_rows(trips: DataFrame) -> DataFrame:
@@ -97,13 +100,6 @@ def labelled(trips: DataFrame, dimensions: DimensionSnapshot) -> DataFrame:
     )
 
 
-def _unmatched_counts() -> list[Column]:
-    return [
-        F.expr(f"count_if({key} IS NOT NULL AND {proof} IS NULL) AS {key}")
-        for key, proof in _PROOF_OF_MATCH.items()
-    ]
-
-
 def log_unmatched(counts: Mapping[str, int]) -> None:
     """Tell the operator about written fact rows that reports joining a dimension will miss."""
     for key, count in counts.items():

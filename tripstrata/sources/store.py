@@ -1,9 +1,10 @@
 """The stored tables of one lakehouse, by name. Table ``layer.name`` lies in ``<root>/layer/name``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.clock import date_of_key, month_label
+from tripstrata.functions.clock import month_key
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.files import Folder
 from tripstrata.sources.layouts import TRIP_SCHEMA
@@ -42,8 +43,8 @@ BOROUGH_TRIPS = "gold.borough_trips"
 VENDOR_PERIODS = "gold.vendor_active_periods"
 HEAVY_ROUTES = "gold.heavy_routes"
 
-# Tables that grow with time are filed by the month of this column, so that a change reads and
-# rewrites only the months that it touches.
+# Tables that grow with time are filed by the month (yyyyMM) of this column, so that a change reads
+# and rewrites only the months that it touches.
 FILED_BY = {
     TRIPS: "pickup_datetime",
     TRIP_KEYS: "pickup_datetime",
@@ -70,7 +71,7 @@ class Store:
         column = FILED_BY.get(name)
         if column is None:
             return VersionedTable(self.spark, self._path(name))
-        month = month_label(date_of_key(column) if column == "date_key" else column)
+        month = F.expr("date_key div 100") if column == "date_key" else month_key(column)
         return VersionedTable(self.spark, self._path(name), month)
 
     def versioned_names(self) -> list[str]:

@@ -9,12 +9,19 @@ from pyspark.sql.types import StructType
 # copied with its original modification time must still be loaded.
 ANY_FILE_AGE = "36500d"
 
+FILES_PER_BATCH = 20_000
+
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader that hands out each file of a folder once, however late it appears."""
     return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
 
 
+def batched_file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """The same in portions, so that a backlog of years needs no giant shuffle and keeps its progress."""
+    return file_stream(spark, schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+
+
 def watched_path(parent: str, name: str) -> str:
     """``parent/name`` written as a glob: a stream then accepts a lone file or a missing folder."""
     return f"{parent}/{{{name}}}"

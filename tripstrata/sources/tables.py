@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.sources.files import Folder
 from tripstrata.sources.scratch import scratch_scope
-from tripstrata.sources.streams import catch_up, file_stream
+from tripstrata.sources.streams import batched_file_stream, catch_up
 
 COMPRESSION = "zstd"
 
@@ -49,7 +49,7 @@ class SinkTable:
 
     def read_appends(self) -> DataFrame:
         """The table's rows as a stream."""
-        return file_stream(self.spark, self.schema).parquet(self.path)
+        return batched_file_stream(self.spark, self.schema).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class _Manifest:
 
     version: int
     schema: dict
-    folders: dict[str, str]
+    folders: dict[str, int | None]
     """Each data folder, with the partition that it belongs to."""
     marks: Marks
     """How far each writer had come, stored with the rows so that a replay can be recognised."""
@@ -67,8 +67,8 @@ class _Manifest:
 class VersionedTable:
     """A table whose every change, however many partitions it spans, appears at once or not at all.
 
-    It takes one writer at a time. ``partition`` is a text expression over the table's columns,
-    such as the pickup month; it decides how rows are filed and is not itself a column.
+    It takes one writer at a time. ``partition`` is an integer expression over the table's columns,
+    such as the pickup month; it decides how rows are filed, is never null and is not itself a column.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
@@ -89,11 +89,11 @@ class VersionedTable:
         """The newest value of every mark that was stored with a change."""
         return self._manifest().marks
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+    def partitions_of(self, rows: DataFrame) -> dict[int, int]:
         """How many of ``rows`` fall into each partition."""
         return dict(rows.groupBy(self._partition).count().collect())
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect them."""
         manifest = self._manifest()
         schema = StructType.fromJson(manifest.schema)
@@ -108,12 +108,12 @@ class VersionedTable:
         """The ``path``, ``partition`` and ``length`` in bytes of each file that is in use."""
         folders = [f"{self.path}/{folder}" for folder in self._manifest().folders]
         listing = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-        partition = F.regexp_extract("path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
+        partition = F.regexp_extract("path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1).try_cast("int")
         return listing.select("path", partition.alias(_PARTITION), "length")
 
     def read_appends(self) -> DataFrame:
         """Appended rows as a stream. Replacing stored rows neither stops it nor repeats them."""
-        reader = file_stream(self.spark, StructType.fromJson(self._manifest().schema))
+        reader = batched_file_stream(self.spark, StructType.fromJson(self._manifest().schema))
         return reader.parquet(f"{self.path}/version=*/{_APPENDED}", recursiveFileLookup=True)
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -128,7 +128,7 @@ class VersionedTable:
     def replace(
         self,
         rows: DataFrame,
-        partitions: Collection[str] | None = None,
+        partitions: Collection[int] | None = None,
         marks: Marks | None = None,
         sorted_by: str | None = None,
     ) -> None:
@@ -193,18 +193,18 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return _Manifest(**json.loads(self._folder.read_text(f"version={versions[-1]}/{_MANIFEST}")))
 
-    def _data_folders(self, parent: str) -> dict[str, str]:
+    def _data_folders(self, parent: str) -> dict[str, int | None]:
         if self._partition is None:
-            return {parent: ""} if self._folder.exists(parent) else {}
+            return {parent: None} if self._folder.exists(parent) else {}
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.names(parent) if name.startswith(prefix)]
-        return {f"{parent}/{name}": name.removeprefix(prefix) for name in names}
+        return {f"{parent}/{name}": int(name.removeprefix(prefix)) for name in names}
 
     def _commit(
         self,
         rows: DataFrame,
         kind: str,
-        replaced: Collection[str] | None,
+        replaced: Collection[int] | None,
         marks: Marks | None,
         sorted_by: str | None = None,
     ) -> None:

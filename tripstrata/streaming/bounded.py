@@ -17,6 +17,9 @@ from tripstrata.sources.store import ON_TIME_TRIPS, UNTIMELY_TRIPS, Store
 
 MAX_DELAY_DAYS = 60
 
+# Keys are kept this much longer, in case one feed's files become visible later than another's.
+GRACE_DAYS = 14
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,19 +34,19 @@ def is_on_time(max_delay_days: int) -> Column:
     return F.expr(f"{LOAD_TIME} >= pickup_datetime AND {LOAD_TIME} <= {latest}")
 
 
-def deduplicate(valid_rows: DataFrame, max_delay_days: int | None = None) -> DataFrame:
+def deduplicate(valid_rows: DataFrame, memory_days: int | None = None) -> DataFrame:
     """The first row of each trip in a stream.
 
-    Without ``max_delay_days`` every key is remembered for ever. With it, a key is forgotten once
+    Without ``memory_days`` every key is remembered for ever. With it, a key is forgotten once
     pickups that many days later have been seen, so the stream must hold on-time rows only.
     """
     thinned = _drop_nearby_copies(valid_rows)
-    if max_delay_days is None:
+    if memory_days is None:
         return thinned.dropDuplicates(list(TRIP_KEY))
     return (
         thinned.withColumn("event_time", F.timestamp_micros(epoch_micros("pickup_datetime")))
         # Spark drops rows that lie exactly on the watermark, hence the extra second.
-        .withWatermark("event_time", f"{max_delay_days} days 1 second")
+        .withWatermark("event_time", f"{memory_days} days 1 second")
         .dropDuplicates([*TRIP_KEY, "event_time"])
         .drop("event_time")
     )
@@ -83,12 +86,12 @@ def merge_on_time(store: Store, valid_rows: DataFrame, max_delay_days: int = MAX
     """Append new on-time trips to ``silver.on_time_trips``, all other rows to ``untimely_trips``.
 
     Only on-time rows move the watermark, so a clock that is years ahead makes no other row late.
-    Files must arrive in the order of their landing times. If they did not and the watermark had to
-    pass over rows, :class:`OutOfOrderDelivery` is raised rather than losing them silently.
+    Files must arrive in about the order of their landing times. If they did not and the watermark
+    passed over rows, :class:`OutOfOrderDelivery` is raised rather than losing them silently.
     """
     on_time = is_on_time(max_delay_days)
     outputs = {
-        ON_TIME_TRIPS: deduplicate(valid_rows.where(on_time), max_delay_days),
+        ON_TIME_TRIPS: deduplicate(valid_rows.where(on_time), max_delay_days + GRACE_DAYS),
         UNTIMELY_TRIPS: valid_rows.where(~on_time),
     }
     steps = [partial(store.sink(name, TRIP_SCHEMA).append_stream, rows) for name, rows in outputs.items()]
@@ -104,7 +107,7 @@ def merge_on_time(store: Store, valid_rows: DataFrame, max_delay_days: int = MAX
 def stream_dedup_bounded_state(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Merge the feeds while remembering only 60 days of trips, setting untimely rows aside."""
+    """Merge the feeds while remembering only recent trips, setting untimely rows aside."""
     store = Store(spark, storage)
     merge_on_time(store, stream_valid_rows(spark, data_dir))
     return store.sink(ON_TIME_TRIPS, TRIP_SCHEMA).read()

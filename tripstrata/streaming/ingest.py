@@ -21,7 +21,7 @@ from tripstrata.sources.feeds import (
 )
 from tripstrata.sources.files import Folder
 from tripstrata.sources.store import LOOKUP, LOOKUP_LOADS, Store
-from tripstrata.sources.streams import file_stream
+from tripstrata.sources.streams import batched_file_stream
 from tripstrata.sources.tables import no_rows
 from tripstrata.sources.zone_csv import read_zone_csv
 
@@ -51,7 +51,7 @@ def ingest_trips(store: Store, feed: Feed, landing: str, schema: StructType | No
     Files that don't say which delivery they are get their own name and modification time.
     """
     schema = schema or feed.schema
-    rows = file_stream(store.spark, schema).parquet(landing, recursiveFileLookup=True)
+    rows = batched_file_stream(store.spark, schema).parquet(landing, recursiveFileLookup=True)
     columns = {
         field.name: F.col(field.name).try_cast(feed.columns[field.name])
         for field in schema

@@ -1,22 +1,19 @@
 """Running figures over the stream of merged trips.
 
-The merge has already removed redelivered trips, so the state here is one entry per figure rather
-than one per trip. There is no watermark on purpose: no trip is too late to correct a past figure.
+The merge has already removed redelivered trips, so each new trip is simply added to its figures.
+There is no watermark on purpose: no trip is too late to correct a past figure.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.measures import pickup_month, trip_count
-from tripstrata.operators.joins import join_null_safe
+from tripstrata.functions.measures import pickup_month, totals
 from tripstrata.plans.locations import numbered
 from tripstrata.plans.trips import stream_valid_rows
 from tripstrata.session import concurrently
 from tripstrata.sources.dataset import stream_lookup_loads
-from tripstrata.sources.scratch import materialize
 from tripstrata.sources.store import (
     BOROUGH_TRIPS,
     HOURLY_DEMAND,
@@ -27,49 +24,28 @@ from tripstrata.sources.store import (
     ZONES,
     Store,
 )
-from tripstrata.sources.tables import Marks, VersionedTable
 from tripstrata.streaming.ingest import log_lookup_loads
 from tripstrata.streaming.locations import zone_feed
+from tripstrata.streaming.totals import accumulate
 from tripstrata.streaming.trips import merge_stream, new_trips
 
 
-def upsert_figures(
-    table: VersionedTable,
-    figures: DataFrame,
-    keys: list[str],
-    after_batch: Callable[[], object] | None = None,
-) -> None:
-    """Store the rows of a streaming aggregate that each batch changes, leaving the others."""
-
-    def overlay(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_null_safe(stored, changed, keys, "left_anti").unionByName(changed)
-
-    def upsert(changed: DataFrame, marks: Marks) -> None:
-        if table.is_empty():
-            table.replace(changed, marks=marks)
-        else:
-            table.merge(materialize(changed, "changed-figures"), overlay, marks)
-
-    table.create_if_missing(figures.schema)
-    table.apply_stream(figures, upsert, output_mode="update", after_batch=after_batch)
-
-
 def update_vendor_kpis(store: Store, trips: DataFrame) -> None:
     """Add a stream of merged trips to the trips and revenue per vendor and month."""
-    revenue = F.sum(F.zeroifnull("fare_amount")).alias("revenue")
-    figures = trips.groupBy("vendor_id", pickup_month()).agg(trip_count(), revenue)
-    upsert_figures(store.table(VENDOR_KPIS), figures, ["vendor_id", "pickup_month"])
+    additions = trips.select(
+        "vendor_id", pickup_month(), F.expr("1L AS trip_count"), F.expr("nvl(fare_amount, 0) AS revenue")
+    )
+    accumulate(store.table(VENDOR_KPIS), additions, {"trip_count": "sum", "revenue": "sum"})
 
 
 def update_hourly_demand(store: Store, trips: DataFrame) -> None:
     """Add a stream of merged trips to the pickups per zone and clock hour."""
-    figures = (
+    additions = (
         trips.where("pickup_location_id IS NOT NULL")
-        .groupBy("pickup_location_id", F.window("pickup_datetime", "1 hour"))
-        .count()
-        .selectExpr("pickup_location_id", "window.start AS hour_start", "count AS trip_count")
+        .select("pickup_location_id", F.window("pickup_datetime", "1 hour"))
+        .selectExpr("pickup_location_id", "window.start AS hour_start", "1L AS trip_count")
     )
-    upsert_figures(store.table(HOURLY_DEMAND), figures, ["pickup_location_id", "hour_start"])
+    accumulate(store.table(HOURLY_DEMAND), additions, {"trip_count": "sum"})
 
 
 def update_borough_trips(store: Store, trips: DataFrame) -> None:
@@ -78,17 +54,16 @@ def update_borough_trips(store: Store, trips: DataFrame) -> None:
     Trips are counted per zone and rolled up after every batch of either stream, so a zone that
     moves, or appears late, takes its earlier trips along without any trip being read again.
     """
-    per_zone = trips.groupBy(F.col("pickup_location_id").alias("location_id")).agg(trip_count())
+    additions = trips.selectExpr("pickup_location_id AS location_id", "1L AS trip_count")
     zone_trips = store.table(ZONE_TRIPS)
-    zone_trips.create_if_missing(per_zone.schema)
+    zone_trips.create_if_missing(additions.schema)
 
     def roll_up() -> None:
         located = zone_trips.read().join(numbered(store.read(ZONES)), "location_id")
-        totals = located.groupBy("borough").agg(F.sum("trip_count").alias("trip_count"))
-        store.table(BOROUGH_TRIPS).replace(totals)
+        store.table(BOROUGH_TRIPS).replace(located.groupBy("borough").agg(*totals("trip_count")))
 
     zone_feed(store).keep_current_values(store.table(ZONES), after_batch=roll_up)
-    upsert_figures(zone_trips, per_zone, ["location_id"], after_batch=roll_up)
+    accumulate(zone_trips, additions, {"trip_count": "sum"}, after_batch=roll_up)
     if not store.table(BOROUGH_TRIPS).exists():
         roll_up()
 
