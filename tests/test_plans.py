@@ -9,6 +9,7 @@ from tripstrata.maintenance.backfill import picked_up_in
 from tripstrata.plans.facts import trip_star_view
 from tripstrata.plans.trips import SURVIVOR_ORDER, narrowed, read_trips
 from tripstrata.reports.dashboard import revenue_by_vendor, top_routes, trips_by_month
+from tripstrata.reports.demand import zone_net_flow
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,11 @@ def test_revenue_by_vendor_skips_the_feed_without_vendors(spark, small_city):
     assert "fhv_trips" not in plan_of(revenue_by_vendor(spark, small_city))
 
 
+def test_trips_without_a_pickup_zone_are_dropped_before_the_merge(spark, small_city):
+    plan = plan_of(zone_net_flow(spark, small_city))
+    assert len(re.findall(r"PushedFilters: .*IsNotNull\(pulocationid\)", plan)) == 3
+
+
 def test_a_month_filter_reaches_every_scan(spark, small_city):
     plan = plan_of(read_trips(spark, small_city).where(picked_up_in([202412])))
     assert len(re.findall(r"PushedFilters: .*LessThan\(\w*pickup_datetime,2025-01-01", plan)) == 3

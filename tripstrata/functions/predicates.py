@@ -16,3 +16,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds."""
     return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_known(*names: str) -> Column:
+    """True where none of the columns is null.
+
+    Unlike with ``dropna``, the optimizer can take this apart and apply the part on key columns
+    before the trips are merged.
+    """
+    return all_of(F.isnotnull(name) for name in names)

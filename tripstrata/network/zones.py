@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import MICROS_PER_MINUTE, micros_between
+from tripstrata.functions.predicates import all_known
 from tripstrata.operators.communities import communities
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.paths import shortest_paths
@@ -18,7 +19,7 @@ from tripstrata.sources.scratch import materialize
 
 def _moves(trips: DataFrame) -> DataFrame:
     ends = {"pickup_location_id": "src", "dropoff_location_id": "dst"}
-    return trips.dropna(subset=ROUTE).withColumnsRenamed(ends)
+    return trips.where(all_known(*ROUTE)).withColumnsRenamed(ends)
 
 
 def _counted(moves: DataFrame) -> DataFrame:

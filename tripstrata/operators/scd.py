@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import epoch_micros, slot_start
 from tripstrata.functions.predicates import any_of
 from tripstrata.operators.dedup import one_per_key
-from tripstrata.operators.joins import join_null_safe, union_all
+from tripstrata.operators.joins import broadcast_if_small, join_null_safe, union_all
 from tripstrata.sources.scratch import materialize
 
 START_AT = "__start_at"
@@ -96,15 +96,18 @@ def merge_current_values(
     A stored row stands in for all earlier changes of its key. Only a key that gets a change out of
     order is recomputed from ``archive``, which must hold at least all changes applied so far.
     """
-    stored, batch = stored.select(*log.columns), batch.select(*log.columns)
-    reached = join_null_safe(stored, _earliest_changes(batch, log), log.keys, "inner")
-    late = reached.where(F.col(log.sequence) >= F.col("_earliest")).select(*log.keys)
-    late = materialize(late, "late-keys")
-    if late.isEmpty():
-        return current_values(stored.unionByName(batch), log)
-    in_order = join_null_safe(stored, late, log.keys, "left_anti")
-    replayed = join_null_safe(archive.select(*log.columns), late, log.keys, "left_semi")
-    return current_values(union_all([in_order, replayed, batch]), log)
+    changed_keys = _changed_keys(batch, log)
+    untouched = join_null_safe(stored, changed_keys, log.keys, "left_anti")
+    touched = materialize(join_null_safe(stored, changed_keys, log.keys, "inner"), "touched-rows")
+    in_order = F.col(log.sequence) < F.col("_earliest")
+    changes = [batch, touched.where(in_order)]
+
+    overtaken = touched.where(~in_order).select(*log.keys)
+    if not overtaken.isEmpty():
+        changes.append(join_null_safe(archive, broadcast_if_small(overtaken), log.keys, "left_semi"))
+
+    updated = current_values(union_all(part.select(*log.columns) for part in changes), log)
+    return untouched.unionByName(updated)
 
 
 def merge_history(
@@ -116,21 +119,21 @@ def merge_history(
     into is reopened from its own stored values. ``archive``, which must hold at least all changes
     applied so far, is read only for keys that get a change out of order, from that version on.
     """
-    versions = join_null_safe(stored, _earliest_changes(batch, log), log.keys, "left")
-    versions = materialize(versions, "versions")
     time, start, earliest = F.col(log.sequence), F.col(START_AT), F.col("_earliest")
-    unaffected = F.coalesce(F.col(END_AT) < earliest, earliest.isNull())
-    reopened = versions.where(~unaffected & (start < earliest))
+    versions = join_null_safe(stored, _changed_keys(batch, log), log.keys, "left")
+    stays = F.coalesce(F.col(END_AT) < earliest, earliest.isNull())
+    touched = materialize(versions.where(~stays), "touched-versions")
+    reopened = touched.where(start < earliest)
     changes = [batch, reopened.withColumn(log.sequence, start), reopened.where(time < earliest)]
 
-    overtaken = versions.where(time >= earliest)
+    overtaken = touched.where(time >= earliest)
     if not overtaken.isEmpty():
         bounds = overtaken.groupBy(*log.keys, "_earliest").agg(F.min(START_AT).alias(START_AT))
-        replayed = join_null_safe(archive, bounds, log.keys, "inner")
+        replayed = join_null_safe(archive, broadcast_if_small(bounds), log.keys, "inner")
         changes.append(replayed.where((time > start) | (time >= earliest)))
 
     rebuilt = history(union_all(part.select(*log.columns) for part in changes), log)
-    return versions.where(unaffected).drop("_earliest").unionByName(rebuilt)
+    return versions.where(stays).drop("_earliest").unionByName(rebuilt)
 
 
 def _settle_ties(changes: DataFrame, log: ChangeLog) -> DataFrame:
@@ -139,8 +142,10 @@ def _settle_ties(changes: DataFrame, log: ChangeLog) -> DataFrame:
     return one_per_key(changes.select(*log.columns), keys, log.values, log.greatest_wins)
 
 
-def _earliest_changes(batch: DataFrame, log: ChangeLog) -> DataFrame:
-    return batch.groupBy(*log.keys).agg(F.min(log.sequence).alias("_earliest"))
+def _changed_keys(batch: DataFrame, log: ChangeLog) -> DataFrame:
+    """Each key of the batch with its earliest change. If they are few, no stored row is shuffled."""
+    keys = batch.groupBy(*log.keys).agg(F.min(log.sequence).alias("_earliest"))
+    return broadcast_if_small(materialize(keys, "changed-keys"))
 
 
 def _changes_a_value(names: tuple[str, ...], timeline: WindowSpec) -> Column:

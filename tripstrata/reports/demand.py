@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import pickup_date, pickup_month, revenue, share_of_trips, trip_count
+from tripstrata.functions.predicates import all_known
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.feeds import FEEDS, FHV
 from tripstrata.sources.layouts import ROUTE
@@ -55,7 +56,7 @@ def net_flows(trips: DataFrame) -> DataFrame:
     ends = """stack(2, pickup_location_id, hour(pickup_datetime), -1,
                        dropoff_location_id, hour(dropoff_datetime), 1) AS (location_id, hour, flow)"""
     return (
-        trips.dropna(subset=ROUTE)
+        trips.where(all_known(*ROUTE))
         .selectExpr(ends)
         .groupBy("location_id", "hour")
         .agg(
@@ -127,7 +128,8 @@ def allocated_pickups(trips: DataFrame) -> DataFrame:
 
     Such a ride is divided like the known rides to its destination; without any, like all of them.
     """
-    rides = trips.where(F.col("trip_type") == FHV.name)
+    # No ride has a vendor. Saying so keeps nearly all metered rows out of the merge.
+    rides = trips.where(F.isnull("vendor_id") & (F.col("trip_type") == FHV.name))
     routes = materialize(rides.groupBy(*ROUTE).agg(trip_count()), "ride-routes")
     destinations = (
         routes.groupBy("dropoff_location_id")

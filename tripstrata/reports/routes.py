@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import minutes_between
 from tripstrata.functions.codes import AIRPORT_RATES, AIRPORT_SERVICE_ZONE
 from tripstrata.functions.measures import pickup_date, pickup_month, trip_count
+from tripstrata.functions.predicates import all_known
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.plans.locations import numbered, read_zones
@@ -21,7 +22,7 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFram
     boroughs = numbered(zones).selectExpr("location_id AS pickup_location_id", "borough").dropna()
     ranking = Window.partitionBy("pickup_month", "borough").orderBy(F.desc("trip_count"), *ROUTE)
     return (
-        trips.dropna(subset=ROUTE)
+        trips.where(all_known(*ROUTE))
         .groupBy(pickup_month(), *ROUTE)
         .agg(trip_count())
         .join(boroughs, "pickup_location_id")
@@ -36,14 +37,14 @@ def route_profiles(trips: DataFrame) -> DataFrame:
     minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     quantiles = {"median_minutes": Fraction(1, 2), "p90_minutes": Fraction(9, 10)}
     means = {"avg_fare": "fare_amount", "avg_distance": "trip_distance"}
-    timed = trips.dropna(subset=ROUTE).withColumn("minutes", minutes)
+    timed = trips.where(all_known(*ROUTE)).withColumn("minutes", minutes)
     profiles = exact_quantiles(timed, ROUTE, "minutes", quantiles, means)
     return profiles.selectExpr(*ROUTE, "row_count AS trip_count", *quantiles, *means)
 
 
 def overpriced_trips(trips: DataFrame, factor: float = 3, min_trips: int = 5) -> DataFrame:
     """Trips above ``factor`` times the median fare of a route with at least ``min_trips`` fares."""
-    priced = trips.dropna(subset=[*ROUTE, "fare_amount"])
+    priced = trips.where(all_known(*ROUTE, "fare_amount") & ~F.isnan("fare_amount"))
     priced = materialize(priced.select(*TRIP_KEY, "dropoff_location_id", "fare_amount"), "priced")
     medians = (
         exact_quantiles(priced, ROUTE, "fare_amount", {"median_fare": Fraction(1, 2)})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label
 from tripstrata.functions.measures import pickup_date, pickup_month, totals, trip_count
-from tripstrata.functions.predicates import all_of
+from tripstrata.functions.predicates import all_known
 from tripstrata.plans.trips import read_trips, read_valid_rows
 from tripstrata.sources.layouts import ROUTE, TRIP_KEY
 from tripstrata.sources.store import DAILY_SKETCHES, Store
@@ -30,7 +30,7 @@ def fare_percentiles(trips: DataFrame) -> DataFrame:
 
 def daily_sketches(valid_rows: DataFrame) -> DataFrame:
     """Per pickup date, the row count and HyperLogLog sketches of trip keys and of routes."""
-    route = F.when(all_of(F.isnotnull(name) for name in ROUTE), F.xxhash64(*ROUTE))
+    route = F.when(all_known(*ROUTE), F.xxhash64(*ROUTE))
     return valid_rows.groupBy(pickup_date()).agg(
         F.count("*").alias("valid_rows"),
         F.hll_sketch_agg(F.xxhash64(*TRIP_KEY), SKETCH_BITS).alias("trips"),

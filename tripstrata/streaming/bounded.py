@@ -1,7 +1,6 @@
 """Merging the trip streams in Spark's state store, with a memory that does not grow with time."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import epoch_micros
 from tripstrata.plans.trips import stream_valid_rows
-from tripstrata.session import concurrently
+from tripstrata.session import concurrently, default_settings
 from tripstrata.sources.feeds import LOAD_TIME
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_SCHEMA
 from tripstrata.sources.store import ON_TIME_TRIPS, UNTIMELY_TRIPS, Store
@@ -20,8 +19,14 @@ MAX_DELAY_DAYS = 60
 # Keys are kept this much longer, in case one feed's files become visible later than another's.
 GRACE_DAYS = 14
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Two months of keys outgrow an executor's heap, so they go to RocksDB. Having it count its rows
+# would cost an extra lookup for every key that is added or removed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class OutOfOrderDelivery(RuntimeError):
@@ -47,7 +52,7 @@ def deduplicate(valid_rows: DataFrame, memory_days: int | None = None) -> DataFr
         thinned.withColumn("event_time", F.timestamp_micros(epoch_micros("pickup_datetime")))
         # Spark drops rows that lie exactly on the watermark, hence the extra second.
         .withWatermark("event_time", f"{memory_days} days 1 second")
-        .dropDuplicates([*TRIP_KEY, "event_time"])
+        .dropDuplicates(["event_time" if name == "pickup_datetime" else name for name in TRIP_KEY])
         .drop("event_time")
     )
 
@@ -69,19 +74,6 @@ def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(first_per_key, rows.schema)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB for state unless the session names a store: two months of keys outgrow a heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def merge_on_time(store: Store, valid_rows: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> None:
     """Append new on-time trips to ``silver.on_time_trips``, all other rows to ``untimely_trips``.
 
@@ -95,7 +87,7 @@ def merge_on_time(store: Store, valid_rows: DataFrame, max_delay_days: int = MAX
         UNTIMELY_TRIPS: valid_rows.where(~on_time),
     }
     steps = [partial(store.sink(name, TRIP_SCHEMA).append_stream, rows) for name, rows in outputs.items()]
-    with _state_on_disk(store.spark):
+    with default_settings(store.spark, _STATE_ON_DISK):
         batches, _ = concurrently(store.spark, steps)
     missed = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
     if missed:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.functions.predicates import all_known
 from tripstrata.plans.trips import stream_valid_rows
 from tripstrata.sources.layouts import ROUTE
 from tripstrata.sources.store import HEAVY_ROUTES, Store
@@ -21,7 +22,7 @@ def heavy_routes(valid_rows: DataFrame) -> DataFrame:
     """
     route = "shiftleft(bigint(pickup_location_id), 32) | (dropoff_location_id & 4294967295)"
     return (
-        valid_rows.dropna(subset=ROUTE)
+        valid_rows.where(all_known(*ROUTE))
         .selectExpr(
             f"approx_top_k({route}, {MOST_REPORTED}, {TRACKED_ROUTES}) AS frequent",
             "count(*) AS total_rows",
