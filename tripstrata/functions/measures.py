@@ -3,7 +3,7 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import month_label
+from tripstrata.functions.clock import minutes_between, month_label
 
 
 def trip_count() -> Column:
@@ -34,3 +34,8 @@ def pickup_month() -> Column:
 def pickup_date() -> Column:
     """The wall-clock date of the pickup."""
     return F.expr("date(pickup_datetime) AS pickup_date")
+
+
+def trip_minutes() -> Column:
+    """The minutes from pickup to dropoff, fractions kept."""
+    return minutes_between("pickup_datetime", "dropoff_datetime").alias("minutes")

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.functions.measures import trip_minutes
 from tripstrata.models.regression import TripRegression
 from tripstrata.models.split import DEFAULT_CUTOFF, picked_up_before
-from tripstrata.models.tariff import plausible
+from tripstrata.models.tariff import is_plausible
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.layouts import ROUTE, TRIP_KEY
 from tripstrata.sources.scratch import materialize
@@ -14,7 +15,8 @@ from tripstrata.sources.scratch import materialize
 
 def predicted_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     """Actual and predicted minutes of plausible trips from ``cutoff`` on, learnt from earlier ones."""
-    usable, is_training = plausible(trips), picked_up_before(cutoff)
+    usable = trips.select("*", trip_minutes()).where(is_plausible())
+    is_training = picked_up_before(cutoff)
     training = usable.where(is_training).select("pickup_datetime", *ROUTE, "trip_distance", "minutes")
     model = TripRegression.fit(materialize(training, "training"), target="minutes", size="trip_distance")
     predicted = model.predict(usable.where(~is_training), "predicted_minutes")

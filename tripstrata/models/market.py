@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import minutes_between
-from tripstrata.functions.measures import pickup_month
+from tripstrata.functions.measures import pickup_month, trip_minutes
 from tripstrata.models.regression import TripRegression
-from tripstrata.models.tariff import MAX_FARE, MAX_MINUTES, plausible
+from tripstrata.models.tariff import MAX_FARE, MAX_MINUTES, is_plausible
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.feeds import FHV
 from tripstrata.sources.layouts import ROUTE
@@ -24,9 +23,10 @@ def market_size(trips: DataFrame) -> DataFrame:
     absolute error before scaling is ``holdout_mae``. A ride whose clock ran for over three hours is
     priced at the mean fare. Estimates are null if there are no metered trips to learn from.
     """
-    needed = ["pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance", "fare_amount"]
-    trips = materialize(trips.selectExpr(*needed, f"trip_type = '{FHV.name}' AS is_ride"), "market")
-    priced = plausible(trips).where(f"fare_amount > 0 AND fare_amount <= {MAX_FARE}")
+    is_ride = (F.col("trip_type") == FHV.name).alias("is_ride")
+    needed = ["pickup_datetime", trip_minutes(), *ROUTE, "trip_distance", "fare_amount", is_ride]
+    timed = materialize(trips.select(*needed), "market")
+    priced = timed.where(is_plausible()).where(f"fare_amount > 0 AND fare_amount <= {MAX_FARE}")
     model = TripRegression.fit(priced.where(f"NOT {_HELD_OUT}"), target="fare_amount", size="minutes")
     scale, mean_fare, holdout_mae = (
         F.lit(figure).cast("double")
@@ -35,7 +35,6 @@ def market_size(trips: DataFrame) -> DataFrame:
         .first()
     )
 
-    timed = trips.withColumn("minutes", minutes_between("pickup_datetime", "dropoff_datetime"))
     estimate = F.when(F.col("minutes") <= MAX_MINUTES, scale * F.col("typical")).otherwise(mean_fare)
     return (
         model.predict(timed, "typical")

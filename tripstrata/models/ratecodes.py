@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import minutes_between
 from tripstrata.functions.codes import RATE_DESCRIPTIONS
+from tripstrata.functions.measures import trip_minutes
 from tripstrata.models.split import DEFAULT_CUTOFF, picked_up_before
 from tripstrata.models.tariff import MAX_FARE, fit_tariffs
 from tripstrata.operators.joins import broadcast_if_small
@@ -40,9 +40,10 @@ def imputed_ratecodes(trips: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _signs(training: DataFrame) -> dict[str, Column]:
+    """The classifier's inputs. ``markup`` tells how far a fare is from the standard, and if it is round."""
     tariff = fit_tariffs(training, groups=()).fillna(1.0).first()
-    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
-    standard = tariff.base_fare + tariff.per_mile * F.col("trip_distance") + tariff.per_minute * minutes
+    miles, minutes = F.col("trip_distance"), trip_minutes()
+    standard = tariff.base_fare + tariff.per_mile * miles + tariff.per_minute * minutes
     markup_band = F.rint(F.log(F.try_divide("fare_amount", standard)) * 10)
     signs = {
         "cents": F.expr(f"rint(least(fare_amount, {MAX_FARE}) * 100)"),
@@ -66,20 +67,18 @@ def _classify(trips: DataFrame, counts: DataFrame, signs: list[str]) -> DataFram
     if not priors:
         return trips.withColumn("predicted_ratecode", F.lit(None).cast("int")).limit(0)
 
-    counts = broadcast_if_small(counts)
-    for sign in signs:
-        evidence = [
-            f"ln((trips_{code} / {prior}D + {PRIOR_TRIPS}) / (trips + {PRIOR_TRIPS})) AS {sign}_{code}"
-            for code, prior in priors.items()
-        ]
-        weights = counts.where(F.col("sign") == sign).selectExpr(f"value AS {sign}", *evidence)
-        trips = trips.join(weights, sign, "left")
-    scores = [
-        " + ".join([f"{math.log(prior)}D", *[f"nvl({sign}_{code}, 0)" for sign in signs]])
+    log_ratios = [
+        F.expr(f"ln((trips_{code} / {prior}D + {PRIOR_TRIPS}) / (trips + {PRIOR_TRIPS}))")
         for code, prior in priors.items()
     ]
-    rivals = [f"struct({score} AS score, {code} AS code)" for code, score in zip(priors, scores, strict=True)]
-    return trips.withColumn("predicted_ratecode", F.expr(f"array_max(array({', '.join(rivals)})).code"))
+    evidence = broadcast_if_small(counts.select("sign", "value", F.array(*log_ratios).alias("evidence")))
+    add_evidence = F.expr("nvl(zip_with(scores, evidence, (score, more) -> score + more), scores)")
+    scored = trips.withColumn("scores", F.lit([math.log(prior) for prior in priors.values()]))
+    for sign in signs:
+        own = evidence.where(F.col("sign") == sign).selectExpr(f"value AS {sign}", "evidence")
+        scored = scored.join(own, sign, "left").withColumn("scores", add_evidence).drop("evidence")
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    return scored.withColumn("predicted_ratecode", F.element_at(F.lit(list(priors)), best))
 
 
 def ratecode_imputation(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

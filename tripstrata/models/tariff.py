@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import minutes_between
 from tripstrata.functions.codes import STANDARD_RATE
-from tripstrata.functions.measures import trip_count
+from tripstrata.functions.measures import trip_count, trip_minutes
 from tripstrata.plans.trips import read_trips
 
 MAX_FARE = 1000
@@ -18,12 +17,10 @@ MIN_MINUTES, MAX_MINUTES = 1, 180
 _COLLINEAR = 1e-12
 
 
-def plausible(trips: DataFrame) -> DataFrame:
-    """Trips with a believable distance and duration, with ``minutes`` added."""
-    return trips.withColumn("minutes", minutes_between("pickup_datetime", "dropoff_datetime")).where(
-        f"trip_distance > 0 AND trip_distance <= {MAX_MILES}"
-        f" AND minutes >= {MIN_MINUTES} AND minutes <= {MAX_MINUTES}"
-    )
+def is_plausible() -> Column:
+    """Whether a trip with ``minutes`` has a believable distance and duration."""
+    miles = F.col("trip_distance")
+    return (miles > 0) & (miles <= MAX_MILES) & F.col("minutes").between(MIN_MINUTES, MAX_MINUTES)
 
 
 def fit_tariffs(trips: DataFrame, groups: Sequence[str] = ("trip_type",)) -> DataFrame:
@@ -33,7 +30,8 @@ def fit_tariffs(trips: DataFrame, groups: Sequence[str] = ("trip_type",)) -> Dat
     are fitted in one aggregate. The results are null where the minimum is not unique.
     """
     training = (
-        plausible(trips)
+        trips.withColumn("minutes", trip_minutes())
+        .where(is_plausible())
         .where(f"ratecode_id = {STANDARD_RATE} AND fare_amount <= {MAX_FARE}")
         .selectExpr(*groups, "trip_distance AS d", "minutes AS m", "fare_amount AS f")
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.measures import pickup_month
+from tripstrata.functions.clock import month_label
 from tripstrata.operators.joins import union_all
 from tripstrata.plans.trips import clean_all, flagged_rows, merge, rejection_rules, validity
 from tripstrata.sources.dataset import read_feeds, read_feeds_as_delivered
@@ -43,15 +43,15 @@ def row_accounts(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     Rows and surviving trips are counted per distinct fare, and duplicates are the difference.
     Subtracting sums instead would let one NaN or huge kept fare spoil the duplicates' total.
     """
-    cell = ["trip_type", pickup_month(), "fare_amount"]
-    delivered = flagged_rows(feeds).select(*cell, F.expr("if(is_valid, 'valid', 'rejected') AS seen_as"))
-    trips = merge(clean_all(feeds), ["trip_type", "fare_amount"])
+    cell = ["trip_type", "trunc(date(pickup_datetime), 'month') AS month", "fare_amount"]
+    delivered = flagged_rows(feeds).selectExpr(*cell, "NOT is_valid AS rejected", "is_valid AS valid")
+    trips = merge(clean_all(feeds), ["trip_type", "fare_amount"]).selectExpr(*cell, "true AS kept")
     per_fare = (
-        delivered.unionByName(trips.select(*cell, F.lit("kept").alias("seen_as")))
-        .groupBy("trip_type", "pickup_month", "fare_amount")
-        .agg(*[F.expr(f"count_if(seen_as = '{kind}') AS {kind}") for kind in ("rejected", "valid", "kept")])
+        union_all([delivered, trips], pad=True)
+        .groupBy("trip_type", "month", "fare_amount")
+        .agg(*[F.count_if(kind).alias(kind) for kind in ("rejected", "valid", "kept")])
     )
-    return per_fare.groupBy("trip_type", "pickup_month").agg(
+    return per_fare.groupBy("trip_type", month_label("month").alias("pickup_month")).agg(
         F.expr("sum(rejected + valid) AS raw_rows"),
         F.expr("sum(rejected) AS rejected_rows"),
         F.expr("sum(valid - kept) AS duplicate_rows"),

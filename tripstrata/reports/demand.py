@@ -7,6 +7,7 @@ and not the volume.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import epoch_micros, slot_start
 from tripstrata.functions.measures import pickup_date, pickup_month, revenue, share_of_trips, trip_count
 from tripstrata.functions.predicates import all_known
 from tripstrata.plans.trips import read_trips
@@ -77,19 +78,19 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         trips.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (instant, change)")
         .groupBy("instant")
         .agg(F.expr("sum(change) AS change"), F.expr("max(change) > 0 AS is_pickup"))
-        .selectExpr("*", "date(instant) AS pickup_date", "hour(instant) AS hour")
+        .withColumn("hour", slot_start(epoch_micros("instant"), seconds=3600))
     )
-    within_hour = Window.partitionBy("pickup_date", "hour").orderBy("instant")
+    within_hour = Window.partitionBy("hour").orderBy("instant")
     hours = (
         instants.withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy("pickup_date", "hour")
+        .groupBy("hour")
         .agg(F.expr("sum(change) AS change"), _first_peak("rise", "instant", where="is_pickup"))
     )
-    at_start = F.sum("change").over(Window.orderBy("pickup_date", "hour")) - F.col("change")
+    at_start = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return (
         hours.withColumn("under_way", at_start - F.col("peak.negated"))
         .where("peak IS NOT NULL")
-        .groupBy("pickup_date")
+        .groupBy(F.to_date("peak.instant").alias("pickup_date"))
         .agg(_first_peak("under_way", "peak.instant"))
         .selectExpr("pickup_date", "-peak.negated AS peak_trips", "peak.instant AS peak_at")
     )

@@ -5,9 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import minutes_between
 from tripstrata.functions.codes import AIRPORT_RATES, AIRPORT_SERVICE_ZONE
-from tripstrata.functions.measures import pickup_date, pickup_month, trip_count
+from tripstrata.functions.measures import pickup_date, pickup_month, trip_count, trip_minutes
 from tripstrata.functions.predicates import all_known
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.quantiles import exact_quantiles
@@ -34,10 +33,9 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFram
 
 def route_profiles(trips: DataFrame) -> DataFrame:
     """Per route, the exact median and 90th percentile of minutes, and mean fare and distance."""
-    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
     quantiles = {"median_minutes": Fraction(1, 2), "p90_minutes": Fraction(9, 10)}
     means = {"avg_fare": "fare_amount", "avg_distance": "trip_distance"}
-    timed = trips.where(all_known(*ROUTE)).withColumn("minutes", minutes)
+    timed = trips.where(all_known(*ROUTE)).select("*", trip_minutes())
     profiles = exact_quantiles(timed, ROUTE, "minutes", quantiles, means)
     return profiles.selectExpr(*ROUTE, "row_count AS trip_count", *quantiles, *means)
 

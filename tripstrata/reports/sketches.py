@@ -20,11 +20,12 @@ SKETCH_BITS = 15
 def fare_percentiles(trips: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the fare per month and pickup zone."""
     estimates = F.percentile_approx("fare_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    percentiles = ["fares[0] AS p50", "fares[1] AS p90", "fares[2] AS p99"]
     return (
         trips.dropna(subset="fare_amount")
-        .groupBy(pickup_month(), "pickup_location_id")
+        .groupBy("pickup_location_id", pickup_month())
         .agg(trip_count(), estimates.alias("fares"))
-        .selectExpr("* EXCEPT (fares)", "fares[0] AS p50", "fares[1] AS p90", "fares[2] AS p99")
+        .selectExpr("pickup_month", "pickup_location_id", "trip_count", *percentiles)
     )
 
 
