@@ -21,6 +21,7 @@ from tripstrata.session import concurrently
 from tripstrata.sources.feeds import FEEDS, LOOKUP_LOAD_SCHEMA, Feed
 from tripstrata.sources.store import FACT, LOOKUP, TRIPS, ZONE_HISTORY, ZONES, Store, clean_name, raw_name
 from tripstrata.sources.streams import file_stream, watched_path
+from tripstrata.sources.tables import VersionedTable
 from tripstrata.streaming.facts import append_facts, refresh_dimensions
 from tripstrata.streaming.ingest import ingest_trips, landed_schema, log_lookup_csv, log_lookup_loads
 from tripstrata.streaming.locations import zone_feed
@@ -60,6 +61,8 @@ def update_lakehouse(
 
 @dataclass(frozen=True)
 class _Run:
+    """The steps of one run. Trips and zones are independent of each other; the facts need both."""
+
     store: Store
     landing: str
     feed_paths: Mapping[str, str]
@@ -88,10 +91,12 @@ class _Run:
         )
         log_lookup_loads(self.store, dated_loads)
         changes = zone_feed(self.store)
-        changes.keep_current_values(self.store.table(ZONES))
-        self.on_written(ZONES)
-        changes.keep_history(self.store.table(ZONE_HISTORY))
-        self.on_written(ZONE_HISTORY)
+        upserts = {ZONES: changes.keep_current_values, ZONE_HISTORY: changes.keep_history}
+        concurrently(self.store.spark, [partial(self.location_dimension, *each) for each in upserts.items()])
+
+    def location_dimension(self, name: str, upsert: Callable[[VersionedTable], None]) -> None:
+        upsert(self.store.table(name))
+        self.on_written(name)
 
     def facts(self) -> None:
         append_facts(self.store)

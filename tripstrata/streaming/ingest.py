@@ -32,7 +32,8 @@ _CSV_LISTING = "csv_listing"
 def landed_schema(spark: SparkSession, feed: Feed, landing: str) -> StructType:
     """All columns of the landed files, in lower case, and the two columns on delivery.
 
-    Spark reads the footers in parallel and takes names that differ only in case as one column.
+    Only the files' footers are read, in parallel, which costs about as much as listing them. Names
+    that differ only in case are one column.
     """
     try:
         landed = spark.read.parquet(landing, mergeSchema=True, recursiveFileLookup=True).schema
