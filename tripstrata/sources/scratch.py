@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.sources.files import Folder
+from tripstrata.sources.files import COMPRESSION, Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     with _first_use:
         return _local_folder().name
@@ -53,7 +53,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     if (written := _written_in_scope.get()) is not None:
         written.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from tripstrata.sources.files import Folder
+from tripstrata.sources.files import COMPRESSION, Folder
 from tripstrata.sources.scratch import scratch_scope
 from tripstrata.sources.streams import batched_file_stream, catch_up
 
-COMPRESSION = "zstd"
-
 Marks = dict[str, int | str]
 
 _CHECKPOINT = "_checkpoint"
