@@ -5,7 +5,16 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.rows import LandingFolder, awkward_rows, day, feed_table, forget_last_commits, parts_by_time, trip
+from tests.rows import (
+    LandingFolder,
+    awkward_rows,
+    day,
+    feed_table,
+    forget_last_commits,
+    load,
+    parts_by_time,
+    trip,
+)
 from tripstrata import cli
 from tripstrata.lakehouse.arrivals import watch_landing
 from tripstrata.lakehouse.runs import RunPolicy
@@ -98,9 +107,10 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, landing, storage, mon
     assert_same_rows(fact_vendors(spark, storage), [(1,), (2,), (6,)])
 
 
-def test_a_run_before_any_file_has_landed_makes_empty_tables(spark, landing, storage):
+def test_a_run_before_any_file_has_landed_makes_empty_tables(spark, landing, storage, run):
     sizes = tuples(table_sizes(update_lakehouse(spark, str(landing.path), storage)))
     assert len(sizes) == 14 and not any(count for _, count in sizes)
+    assert "rewrote nothing" in run("optimize")
 
 
 def test_a_full_refresh_forgets_withdrawn_files_and_shows_only_when_done(spark, landing, storage):
@@ -180,3 +190,17 @@ def test_the_command_line_reports_predicts_and_verifies(spark, landing, storage,
     fact.append(fact.read())
     with pytest.raises(SystemExit, match="gold.fact_trips: 2 violations"):
         run("verify")
+
+
+def test_running_figures_follow_a_zone_change_and_a_retraction(spark, landing, storage, run):
+    rows = [trip(), trip(vendorid=2, source_file="bad")]
+    run("update", "--landing", landing.deliver(yellow=rows, loads=[load("1", day(1))]), "--summaries")
+    landing.write_csv("zones.csv", f"{HEADER}1,South,Quay,Core\n")
+    run("update", "--landing", str(landing.path), "--summaries")
+    store = live_store(spark, storage)
+    assert_same_rows(store.read(names.BOROUGH_TRIPS), [("South", 2)])
+
+    run("retract", "yellow", "bad", "--summaries")
+    assert_same_rows(store.read(names.BOROUGH_TRIPS), [("South", 1)])
+    assert_same_rows(store.read(names.VENDOR_KPIS), [(1, "2025-01", 1, 10.0)])
+    assert_same_rows(store.read(names.HOURLY_DEMAND).select("trip_count"), [(1,)])

@@ -22,7 +22,7 @@ from tripstrata.session import build_session
 from tripstrata.sources.feeds import FEEDS
 from tripstrata.sources.scratch import scratch_scope
 from tripstrata.sources.store import FACT, TRIPS
-from tripstrata.streaming.summaries import update_summaries
+from tripstrata.streaming.summaries import recount_summaries, update_summaries
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -86,6 +86,8 @@ def retract(spark: SparkSession, options: argparse.Namespace) -> None:
     store = live_store(spark, options.storage)
     changes = retract_from_lakehouse(store, _FEEDS_BY_NAME[options.feed], options.source_file)
     publish_dashboard(store)
+    if options.summaries:
+        recount_summaries(store)
     changes.groupBy("action").count().show()
 
 
@@ -166,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     retraction = add(retract)
     retraction.add_argument("feed", choices=_FEEDS_BY_NAME)
     retraction.add_argument("source_file")
+    retraction.add_argument("--summaries", action="store_true", help="also recount the running figures")
     add(optimize)
     add(superseded)
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import totals
 from tripstrata.functions.predicates import any_of
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import broadcast_if_small, union_all
 from tripstrata.sources.scratch import materialize
 
 MAX_SORTED_VALUES = 250_000
@@ -33,14 +33,7 @@ def exact_quantiles(
     means = means or {}
     parts = [F.expr(f"{kind}({of}) AS _{kind}_{of}") for of in means.values() for kind in ("sum", "count")]
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"), *parts), "values")
-
-    # A pass leaves one band's values per quantile and a row per other band, so this limit is reached.
-    bands = BANDS_PER_QUANTILE * len(quantiles)
-    limit = max(max_sorted_values, 2 * bands)
-    while not counts.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-        banded = _with_bands(counts, keys, value, bands, limit)
-        counts = materialize(_fold_unwanted_bands(banded, keys, value, quantiles), "values")
-
+    counts = _shrink_crowded_groups(counts, list(keys), value, quantiles, max_sorted_values)
     picks = [F.min(F.when(_holds_position(q), F.col(value))).alias(name) for name, q in quantiles.items()]
     averages = [
         F.try_divide(F.sum(f"_sum_{of}"), F.sum(f"_count_{of}")).alias(name) for name, of in means.items()
@@ -48,13 +41,30 @@ def exact_quantiles(
     return _with_positions(counts, keys, value).groupBy(*keys, "row_count").agg(*picks, *averages)
 
 
-def _with_bands(counts: DataFrame, keys: Sequence[str], value: str, bands: int, limit: int) -> DataFrame:
-    """Cut each group above ``limit`` into ranges of about equally many values; others make one band."""
+def _shrink_crowded_groups(
+    counts: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, Fraction], max_values: int
+) -> DataFrame:
+    """Counts with the same quantiles in which no group has many rows."""
+    # A pass leaves one band's values per quantile and a row per other band, so this limit is reached.
+    bands = BANDS_PER_QUANTILE * len(quantiles)
+    limit = max(max_values, 2 * bands)
+    small_enough = []
+    while True:
+        crowded = counts.groupBy(*keys).count().where(F.col("count") > limit)
+        if crowded.isEmpty():
+            return union_all([*small_enough, counts])
+        crowded = broadcast_if_small(materialize(crowded, "crowded-groups"))
+        small_enough.append(counts.join(crowded, keys, "left_anti"))
+        banded = _with_bands(counts.join(crowded, keys, "left_semi"), keys, value, bands)
+        counts = materialize(_fold_unwanted_bands(banded, keys, value, quantiles), "values")
+
+
+def _with_bands(counts: DataFrame, keys: list[str], value: str, bands: int) -> DataFrame:
+    """Cut each group into ranges of about equally many values."""
     cuts = F.percentile_approx(value, [band / bands for band in range(1, bands)], 16 * bands)
-    groups = counts.groupBy(*keys).agg(F.when(F.count("*") > limit, cuts).alias("_cuts"))
-    crowded = broadcast_if_small(materialize(groups.where("_cuts IS NOT NULL"), "cuts"))
-    band = F.expr(f"nvl(array_size(filter(_cuts, cut -> cut < {value})), 0)")
-    return counts.join(crowded, list(keys), "left").withColumn("_band", band).drop("_cuts")
+    groups = broadcast_if_small(materialize(counts.groupBy(*keys).agg(cuts.alias("_cuts")), "cuts"))
+    band = F.array_size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    return counts.join(groups, keys).withColumn("_band", band).drop("_cuts")
 
 
 def _fold_unwanted_bands(

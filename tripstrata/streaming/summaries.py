@@ -19,6 +19,7 @@ from tripstrata.sources.store import (
     HOURLY_DEMAND,
     TRIP_FARES,
     TRIP_KEYS,
+    TRIPS,
     VENDOR_KPIS,
     ZONE_TRIPS,
     ZONES,
@@ -26,26 +27,42 @@ from tripstrata.sources.store import (
 )
 from tripstrata.streaming.ingest import log_lookup_loads
 from tripstrata.streaming.locations import zone_feed
-from tripstrata.streaming.totals import accumulate
+from tripstrata.streaming.totals import accumulate, cell_totals
 from tripstrata.streaming.trips import merge_stream, new_trips
 
+_FIGURES = {"trip_count": "sum", "revenue": "sum"}
 
-def update_vendor_kpis(store: Store, trips: DataFrame) -> None:
-    """Add a stream of merged trips to the trips and revenue per vendor and month."""
-    additions = trips.select(
-        "vendor_id", pickup_month(), F.expr("1L AS trip_count"), F.expr("nvl(fare_amount, 0) AS revenue")
-    )
-    accumulate(store.table(VENDOR_KPIS), additions, {"trip_count": "sum", "revenue": "sum"})
 
+def _by_vendor_and_month(trips: DataFrame) -> DataFrame:
+    figures = [F.expr("1L AS trip_count"), F.expr("nvl(fare_amount, 0) AS revenue")]
+    return trips.select("vendor_id", pickup_month(), *figures)
 
-def update_hourly_demand(store: Store, trips: DataFrame) -> None:
-    """Add a stream of merged trips to the pickups per zone and clock hour."""
-    additions = (
+
+def _by_zone_and_hour(trips: DataFrame) -> DataFrame:
+    return (
         trips.where("pickup_location_id IS NOT NULL")
         .select("pickup_location_id", F.window("pickup_datetime", "1 hour"))
         .selectExpr("pickup_location_id", "window.start AS hour_start", "1L AS trip_count")
     )
-    accumulate(store.table(HOURLY_DEMAND), additions, {"trip_count": "sum"})
+
+
+def _by_zone(trips: DataFrame) -> DataFrame:
+    return trips.selectExpr("pickup_location_id AS location_id", "1L AS trip_count")
+
+
+def _roll_up_boroughs(store: Store) -> None:
+    located = store.read(ZONE_TRIPS).join(numbered(store.read(ZONES)), "location_id")
+    store.table(BOROUGH_TRIPS).replace(located.groupBy("borough").agg(*totals("trip_count")))
+
+
+def update_vendor_kpis(store: Store, trips: DataFrame) -> None:
+    """Add a stream of merged trips to the trips and revenue per vendor and month."""
+    accumulate(store.table(VENDOR_KPIS), _by_vendor_and_month(trips), _FIGURES)
+
+
+def update_hourly_demand(store: Store, trips: DataFrame) -> None:
+    """Add a stream of merged trips to the pickups per zone and clock hour."""
+    accumulate(store.table(HOURLY_DEMAND), _by_zone_and_hour(trips), _FIGURES)
 
 
 def update_borough_trips(store: Store, trips: DataFrame) -> None:
@@ -54,18 +71,12 @@ def update_borough_trips(store: Store, trips: DataFrame) -> None:
     Trips are counted per zone and rolled up after every batch of either stream, so a zone that
     moves, or appears late, takes its earlier trips along without any trip being read again.
     """
-    additions = trips.selectExpr("pickup_location_id AS location_id", "1L AS trip_count")
-    zone_trips = store.table(ZONE_TRIPS)
-    zone_trips.create_if_missing(additions.schema)
-
-    def roll_up() -> None:
-        located = zone_trips.read().join(numbered(store.read(ZONES)), "location_id")
-        store.table(BOROUGH_TRIPS).replace(located.groupBy("borough").agg(*totals("trip_count")))
-
+    zone_trips, roll_up = store.table(ZONE_TRIPS), partial(_roll_up_boroughs, store)
+    zone_trips.create_if_missing(_by_zone(trips).schema)
     zone_feed(store).keep_current_values(store.table(ZONES), after_batch=roll_up)
-    accumulate(zone_trips, additions, {"trip_count": "sum"}, after_batch=roll_up)
-    if not store.table(BOROUGH_TRIPS).exists():
-        roll_up()
+    accumulate(zone_trips, _by_zone(trips), _FIGURES, after_batch=roll_up)
+    # Neither stream has a batch if a lakehouse run has already applied the only change, to the zones.
+    roll_up()
 
 
 def update_summaries(store: Store) -> None:
@@ -74,6 +85,16 @@ def update_summaries(store: Store) -> None:
     concurrently(store.spark, [partial(update, store, new_trips(store)) for update in updates])
 
 
+def recount_summaries(store: Store) -> None:
+    """Recompute the running figures after a repair, which changes trips that were already added."""
+    # Trips that were still waiting in the streams would otherwise be added a second time.
+    update_summaries(store)
+    cells = {VENDOR_KPIS: _by_vendor_and_month, HOURLY_DEMAND: _by_zone_and_hour, ZONE_TRIPS: _by_zone}
+    for name, by_cell in cells.items():
+        store.table(name).replace(cell_totals(by_cell(store.read(TRIPS)), _FIGURES))
+    _roll_up_boroughs(store)
+
+
 def stream_vendor_kpis(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Keep trips and revenue per vendor and month current, counting no redelivered trip twice."""
     store = Store(spark, storage)

@@ -9,30 +9,34 @@ from tripstrata.sources.scratch import materialize
 from tripstrata.sources.tables import Marks, VersionedTable
 
 
+def cell_totals(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """Aggregate each of ``figures`` with its "sum", "min" or "max"; the other columns name a cell."""
+    cell = [name for name in rows.columns if name not in figures]
+    aggregates = [F.expr(f"{figures[name]}({name}) AS {name}") for name in rows.columns if name in figures]
+    return rows.groupBy(*cell).agg(*aggregates).select(*rows.columns)
+
+
 def accumulate(
     table: VersionedTable,
     stream: DataFrame,
     figures: Mapping[str, str],
     after_batch: Callable[[], object] | None = None,
 ) -> None:
-    """Fold each new row of ``stream``, exactly once, into the cell of ``table`` that it belongs to.
+    """Fold each new row of ``stream``, exactly once, into the :func:`cell_totals` in ``table``.
 
-    ``figures`` names the aggregate of each figure: "sum", "min" or "max". All other columns identify
-    a cell. The table is the only state, so no row is too late, nothing is held in executor memory,
-    and a batch rewrites just the partitions that it touches.
+    The table is the only state, so no row is too late, nothing is held in executor memory, and a
+    batch rewrites just the partitions that it touches.
     """
-    cell = [name for name in stream.columns if name not in figures]
-    aggregates = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in figures.items()]
 
-    def cells(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*cell).agg(*aggregates).select(*stream.columns)
+    def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
+        return cell_totals(stored.unionByName(touched), figures)
 
     def add(batch: DataFrame, marks: Marks) -> None:
+        touched = cell_totals(batch, figures)
         if table.is_empty():
-            table.replace(cells(batch), marks=marks)
+            table.replace(touched, marks=marks)
         else:
-            touched = materialize(cells(batch), "touched-cells")
-            table.merge(touched, lambda stored, new: cells(stored.unionByName(new)), marks)
+            table.merge(materialize(touched, "touched-cells"), combine, marks)
 
     table.create_if_missing(stream.schema)
     table.apply_stream(stream, add, after_batch=after_batch)
