@@ -1,5 +1,6 @@
 """Models beat simple baselines on trips that they have not seen, and learn nothing from those."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -121,6 +122,15 @@ def test_the_last_week_is_repeated_after_demand_has_moved(spark, folder):
     assert forecast.count() == 56 and forecast.where("predicted_trips <> actual_trips").isEmpty()
 
 
+def test_a_one_off_event_does_not_raise_its_zones_forecast(spark, folder):
+    moment = random.Random(1).uniform
+    steady = [trip(day(moment(-50, 119)), pulocationid=number % 20) for number in range(20 * 169 * 5)]
+    concert = [trip(day(moment(40, 41)), pulocationid=0) for _ in range(2000)]
+    forecast = zone_demand_forecast(spark, folder.deliver(fhv=steady + concert))
+    predicted = [row[3] for row in tuples(forecast.where("pickup_location_id = 0"))]
+    assert predicted == pytest.approx([5] * 28, abs=1.5)
+
+
 def test_predictions_ignore_what_happens_from_the_cutoff_on(spark, small_city):
     trips = read_trips(spark, small_city)
 

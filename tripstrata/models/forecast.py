@@ -18,7 +18,8 @@ from tripstrata.sources.scratch import materialize
 HORIZON_DAYS = 28
 HISTORY_DAYS = 16 * 7
 
-# Days further than this factor from their weekday's median are holidays, storms or outages.
+# Days further than this factor from their weekday's median are events, storms or outages.
+# The model learns nothing from them.
 USUAL_FACTOR = 1.5
 
 # A zone's own weekly pattern is blended with the city's as if that had this many trips per weekday.
@@ -46,38 +47,52 @@ def forecast_pickups(trips: DataFrame, cutoff: date) -> DataFrame:
 def _forecasts(daily: DataFrame, start: date) -> DataFrame:
     """Both forecasts per zone and ``day``, counted from ``start``, from the days before it alone."""
     days = daily.withColumn("day", F.date_diff("pickup_date", F.lit(start)))
-    in_history = f"day < 0 AND day >= {-HISTORY_DAYS}"
-    city = np.zeros(HISTORY_DAYS)
-    for day, total in days.where(in_history).groupBy("day").sum("trip_count").collect():
-        city[day] = total
-    weeks = city.reshape(-1, 7)
+    weeks = _city_weeks(days)
+    usual = _usual_days(weeks)
+    days = days.withColumn("is_usual", F.col("day").isin((np.flatnonzero(usual) - HISTORY_DAYS).tolist()))
+    city_weekdays = weeks.sum(axis=0, where=usual)
 
     def trips_on(conditions: list[str]) -> str:
         return f"array({', '.join(f'sum(if({each}, trip_count, 0))' for each in conditions)})"
 
     zones = days.groupBy("pickup_location_id").agg(
         F.expr("min(day) < 0 AS is_known"),
-        F.expr(f"sum(if({in_history}, trip_count, 0)) / {max(city.sum(), 1)}D AS share"),
-        F.expr(trips_on([f"{in_history} AND pmod(day, 7) = {n}" for n in range(7)])).alias("weekdays"),
+        F.expr(f"sum(if(is_usual, trip_count, 0)) / {max(city_weekdays.sum(), 1)}D AS share"),
+        F.expr(trips_on([f"is_usual AND pmod(day, 7) = {n}" for n in range(7)])).alias("weekdays"),
         F.expr(trips_on([f"day = {n}" for n in range(-7, 0)])).alias("last_week"),
         F.expr(trips_on([f"day = {n}" for n in range(HORIZON_DAYS)])).alias("outcomes"),
     )
     day, share = F.col("day"), F.col("share")
-    if_like_city = share * F.lit(weeks.sum(axis=0))[day % 7]
+    if_like_city = share * F.lit(city_weekdays)[day % 7]
     own_pattern = (F.col("weekdays")[day % 7] + PATTERN_PRIOR_TRIPS) / (if_like_city + PATTERN_PRIOR_TRIPS)
     return (
         zones.where("is_known")
         .selectExpr("*", "posexplode(outcomes) AS (day, actual_trips)")
-        .withColumn("modelled", F.lit(_city_forecast(weeks))[day] * share * own_pattern)
+        .withColumn("modelled", F.lit(_city_forecast(weeks, usual))[day] * share * own_pattern)
         .withColumn("naive", F.col("last_week")[day % 7].cast("double"))
     )
 
 
-def _city_forecast(weeks: np.ndarray) -> np.ndarray:
-    """Extend weeks of daily totals by a level per weekday and one common slope, ignoring odd days."""
-    weeks = weeks[np.argmax(weeks.any(axis=1)) :]
-    median = np.quantile(weeks, 0.5, axis=0, method="higher")
+def _city_weeks(days: DataFrame) -> np.ndarray:
+    """The whole city's pickups on each day of the history, one row per week."""
+    totals = np.zeros(HISTORY_DAYS)
+    history = days.where(F.col("day").between(-HISTORY_DAYS, -1))
+    for day, total in history.groupBy("day").sum("trip_count").collect():
+        totals[day] = total
+    return totals.reshape(-1, 7)
+
+
+def _usual_days(weeks: np.ndarray) -> np.ndarray:
+    """Which days, from the first week with trips on, are close to the median of their weekday."""
+    first_week = np.argmax(weeks.any(axis=1))
+    median = np.quantile(weeks[first_week:], 0.5, axis=0, method="higher")
     usual = (weeks <= median * USUAL_FACTOR) & (weeks >= median / USUAL_FACTOR)
+    usual[:first_week] = False
+    return usual
+
+
+def _city_forecast(weeks: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Extend the usual days' totals by a level per weekday and one common slope."""
     week_no = np.broadcast_to(np.arange(-len(weeks), 0)[:, None], weeks.shape)
     level, middle = weeks.mean(axis=0, where=usual), week_no.mean(axis=0, where=usual)
     spread = ((week_no - middle) ** 2).sum(where=usual)

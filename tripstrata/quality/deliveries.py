@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tripstrata.sources.layouts import TRIP_KEY_BY_TIME
 from tripstrata.sources.scratch import materialize
 
 _FILE = ["trip_type", "source_file"]
+_HASH_SEEDS = range(100)
 
 
 def file_findings(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -71,11 +71,12 @@ def repeated_files(raw: DataFrame, hash_bits: int = 64) -> DataFrame:
     search starts over with another hash, so the answer never rests on chance.
     """
     content = [f"`{name}`" for name in raw.columns if name not in DELIVERY_COLUMNS]
-    for seed in count():
+    for seed in _HASH_SEEDS:
         suspects = materialize(_alike_files(raw, content, seed, hash_bits), "alike-files")
         if _hold_equal_rows(raw, content, suspects):
             copies = suspects.where("source_file <> original_file")
             return copies.select("source_file", "original_file", "row_count")
+    raise RuntimeError("files that differ got the same fingerprint with every hash")
 
 
 def repeated_files_by_feed(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
