@@ -1,4 +1,4 @@
-"""Joins and unions: null-safe keys, and broadcasts that are measured first."""
+"""Joins and unions: null-safe keys, salted hot keys, and broadcasts that are measured first."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,6 +10,10 @@ from tripstrata.functions.predicates import all_of
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+SALTED_KEYS = 10_000
+MAX_SALTS = 1024
+ROWS_PER_SALT = 200
+
 
 def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """Stack DataFrames by column name; with ``pad``, columns that a part lacks are null."""
@@ -23,6 +27,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of each frequent key to many tasks.
+
+    ``counts`` has one row per ``key`` with about its number of ``rows`` as ``copies``; it only steers
+    the plan. The ``SALTED_KEYS`` most frequent keys are broadcast and split by the column
+    ``spread_by``, so no key that stays whole can hold more than that fraction of the rows.
+    """
+    frequent = counts.where(F.col("copies") > ROWS_PER_SALT).orderBy(F.desc("copies"), key).limit(SALTED_KEYS)
+    wanted = F.least(F.ceil(F.col("copies") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    hot = F.broadcast(frequent.select(key, wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The size in memory of each row, for rows made of numbers, times, text and arrays of numbers."""
     fixed = 8 * (len(rows.columns) + 1)

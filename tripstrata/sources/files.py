@@ -61,9 +61,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file; an existing file is never overwritten."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file; an existing file is never overwritten."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _first_use = threading.Lock()
 _written_in_scope: ContextVar[list[Folder] | None] = ContextVar("written_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 @cache
@@ -33,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     with _first_use:
         return _local_folder().name
@@ -54,9 +56,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path, compression=COMPRESSION)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = Folder(spark, path)
     if (written := _written_in_scope.get()) is not None:
-        written.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        written.append(_folder_of[stored])
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing reads any more. Other rows are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
