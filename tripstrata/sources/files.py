@@ -26,6 +26,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._fs.makeQualified(self._at("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._at(name))
