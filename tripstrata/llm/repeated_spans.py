@@ -52,9 +52,11 @@ def remove_repeated_spans(
     texts = keyed_texts(documents)
     unique_texts = texts.dropDuplicates(["doc"])
     shared = _shared_runs(texts, min_length, max_anchor_windows)
-    segments = _distinct_segments(unique_texts.join(shared, "doc"), min_length)
-    originals = _originals(segments, min_length)
+    segments = _segments(unique_texts.join(shared, "doc"), min_length)
+    parts = _distinct_parts(segments, min_length)
     release(segments)
+    originals = _originals(parts, min_length)
+    release(parts)
 
     judged = unique_texts.join(shared, "doc", "left").join(originals, "doc", "left")
     layout = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary, text string"
@@ -70,7 +72,7 @@ def _shared_runs(texts: DataFrame, length: int, max_anchor_windows: int) -> Data
     )
     anchors = stored(totals.where("copies > 1"), "anchors")
     matched = join_salted(runs.drop("occurrences"), anchors, "anchor", anchors, "doc")
-    per_document = F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("runs")
+    per_document = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "crowded"))).alias("runs")
     shared = stored(matched.groupBy("doc").agg(per_document), "shared-runs")
     release(runs, anchors)
     return shared
@@ -125,8 +127,8 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _distinct_segments(texts_with_runs: DataFrame, length: int) -> DataFrame:
-    """The bytes under the shared runs. Equal ones are sorted only once, at their earliest ``place``."""
+def _segments(texts_with_runs: DataFrame, length: int) -> DataFrame:
+    """The ``content`` under each shared run. Stored in text order, their overlaps compress away."""
 
     def cut_out(content: Column) -> Column:
         return F.transform(
@@ -134,25 +136,34 @@ def _distinct_segments(texts_with_runs: DataFrame, length: int) -> DataFrame:
         )
 
     segments = texts_with_runs.select("doc", F.inline(let(F.col("text").cast("binary"), cut_out)))
-    earliest = F.min(F.struct("doc", "start")).alias("place")
-    return stored(segments.groupBy("anchor", "crowded", "content").agg(earliest), "segments")
+    placed = segments.select("anchor", "crowded", "content", F.struct("doc", "start").alias("place"))
+    return stored(placed, "segments")
 
 
-def _originals(segments: DataFrame, length: int) -> DataFrame:
-    """Per document, the ranges of shared windows that start nowhere earlier.
+def _distinct_parts(segments: DataFrame, length: int) -> DataFrame:
+    """Each distinct segment at its earliest place, with the ``part`` of the suffix array that it is in.
 
     The windows of a crowded anchor are dealt out one by one, by a hash of all their bytes.
     """
-    crowded, skipped = F.col("crowded"), F.col("skipped")
+    crowded, skipped, earliest = F.col("crowded"), F.col("skipped"), F.min("place").alias("place")
+    thinned = segments.where(crowded).groupBy("anchor", "crowded", "content").agg(earliest)
     pieces = F.when(crowded, F.length("content") - length + 1).otherwise(1)
     content = F.when(crowded, F.col("content").substr(skipped + 1, F.lit(length))).otherwise(F.col("content"))
-    parts = segments.withColumn("skipped", F.explode(indexes(pieces))).select(
-        F.when(crowded, F.xxhash64(content)).otherwise(F.col("anchor")).alias("part"),
-        content.alias("content"),
-        F.struct("place.doc", (F.col("place.start") + skipped).alias("start")).alias("place"),
+    parts = (
+        thinned.unionByName(segments.where(~crowded))
+        .withColumn("skipped", F.explode(indexes(pieces)))
+        .select(
+            F.when(crowded, F.xxhash64(content)).otherwise(F.col("anchor")).alias("part"),
+            content.alias("content"),
+            F.struct("place.doc", (F.col("place.start") + skipped).alias("start")).alias("place"),
+        )
     )
-    distinct = parts.groupBy("part", "content").agg(F.min("place").alias("place"))
-    ordered = distinct.select("part", "content", "place.*").repartition("part").sortWithinPartitions("part")
+    return stored(parts.groupBy("part", "content").agg(earliest).select("part", "content", "place.*"), "parts")
+
+
+def _originals(parts: DataFrame, length: int) -> DataFrame:
+    """Per document, the ranges of shared windows that start nowhere earlier."""
+    ordered = parts.repartition("part").sortWithinPartitions("part")
     found = map_batches(ordered, partial(_find_originals, length=length), _RUN)
     per_document = F.collect_list(F.struct("start", "windows")).alias("originals")
     return stored(found.groupBy("doc").agg(per_document), "originals")
