@@ -85,12 +85,13 @@ class CharNetwork:
         for shift in range(_KERNEL):
             by_symbol[:, shift : shift + positions] += by_patch[:, :, shift]
         by_embedding = [np.bincount(symbols.ravel(), part, _SYMBOLS) for part in by_symbol.reshape(-1, _EMBEDDING).T]
-        flat = by_activation.reshape(-1, _FILTERS)
-        return [np.column_stack(by_embedding), patches.T @ flat, flat.sum(axis=0), pooled.T @ error, error.sum(keepdims=True)]
+        by_kernel = (patches.transpose(0, 2, 1) @ by_activation).sum(axis=0)
+        by_bias = by_activation.sum(axis=(0, 1))
+        return [np.column_stack(by_embedding), by_kernel, by_bias, pooled.T @ error, error.sum(keepdims=True)]
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         windows = sliding_window_view(symbols, _KERNEL, axis=1)
-        patches = self.embedding.take(windows, axis=0).reshape(-1, _KERNEL * _EMBEDDING)
-        activations = np.maximum(patches @ self.kernels + self.kernel_bias, 0).reshape(len(symbols), -1, _FILTERS)
+        patches = self.embedding.take(windows, axis=0).reshape(len(symbols), -1, _KERNEL * _EMBEDDING)
+        activations = np.maximum(patches @ self.kernels + self.kernel_bias, 0)
         pooled = np.concatenate((activations.mean(axis=1), activations.max(axis=1)), axis=1)
         return patches, activations, pooled, pooled @ self.output + self.output_bias

@@ -4,11 +4,8 @@ The network learns from labelled findings, such as the verdicts of earlier triag
 :func:`rule_labelled_findings` labels a corpus's own candidates wherever a rule is sure of them.
 """
 
-import math
 import re
-import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -18,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import map_texts
-from tripstrata.llm.calibration import Calibration
-from tripstrata.llm.char_network import CONTEXT, VALUE, CharNetwork, Example, encode
+from tripstrata.llm.char_network import CONTEXT, VALUE, Example
 from tripstrata.llm.corpus import read_table, stored, text_or_empty
 from tripstrata.llm.sampling import sample_by_hash
+from tripstrata.llm.secret_model import SecretModel
 from tripstrata.sources.scratch import release
 
 # Per kind, a pattern and the least length of its last group, or of the match if it has no group.
@@ -36,16 +33,12 @@ PATTERNS = {
 MODEL_KIND = "model"
 KINDS = (*PATTERNS, MODEL_KIND)
 
+BOOTSTRAP_VARIATIONS = 12_000
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+PLAIN_WORD = "[A-Z]?[a-z]+|[A-Z]+"
 # Candidates that are surely no secret: words, identifiers and paths made of words, numbers, UUIDs.
 _HARMLESS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_-])++|[0-9+/-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){4}[0-9a-f]{8}")
-# The alphabets in which random keys are usually written: base 62, base 64 in two forms, base 36.
-_KEY_ALPHABETS = (
-    string.ascii_letters + string.digits,
-    string.ascii_letters + string.digits + "+/",
-    string.ascii_letters + string.digits + "-_",
-    string.ascii_lowercase + string.digits,
-)
 _FINDING_TYPE = pa.struct([("before", pa.string()), ("value", pa.string()), ("after", pa.string()), ("label", pa.int32())])
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
 
@@ -62,31 +55,6 @@ class Span(NamedTuple):
         return text[max(self.start - CONTEXT, 0) : self.start], text[self.start : self.end], text[self.end : self.end + CONTEXT]
 
 
-@dataclass(frozen=True)
-class SecretModel:
-    """A network, its calibration, and the probability from which a candidate is reported."""
-
-    network: CharNetwork
-    calibration: Calibration
-    threshold: float
-
-    def probabilities(self, examples: Sequence[Example]) -> np.ndarray:
-        """How likely each candidate is a secret, at the ratio of labels in the training sample."""
-        return self.calibration(_log_odds(self.network, examples))
-
-
-def _log_odds(network: CharNetwork, examples: Sequence[Example]) -> np.ndarray:
-    """Scores as a column. A long value is read in overlapping parts, and its most suspect one counts."""
-    owners, parts = [], []
-    for owner, (before, value, after) in enumerate(examples):
-        for start in (*range(0, len(value) - VALUE, VALUE // 2), max(len(value) - VALUE, 0)):
-            owners.append(owner)
-            parts.append((before, value[start : start + VALUE], after))
-    scores = np.full(len(examples), -np.inf)
-    np.maximum.at(scores, np.array(owners, np.intp), network.log_odds(encode(parts)))
-    return scores[:, None]
-
-
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each pattern that are long enough."""
     return [
@@ -123,80 +91,48 @@ def _label_by_rules(batch: pa.RecordBatch) -> dict:
 
 
 def train_secret_model(
-    findings: DataFrame, min_recall: float = 0.99, max_per_label: int = 5000, seed: int = 0
+    findings: DataFrame, min_recall: float = 0.99, max_per_label: int = 5000, variations: int = 0
 ) -> SecretModel | None:
     """Learn from findings with a ``value``, the text ``before`` and ``after`` it, and a ``label`` of 1 or 0.
 
-    At most ``max_per_label`` distinct findings of each label are used, chosen by hash. Two thirds train
-    the network. The rest calibrate it, and lower the threshold from one half as far as it takes to
-    find ``min_recall`` of their secrets. Findings without a value or label are ignored. With fewer
-    than three of either label there is nothing to learn from, and the result is None.
+    At most ``max_per_label`` distinct findings of each label are used, chosen by hash, and of a long
+    value its first part. See :meth:`SecretModel.fit` for the rest. Findings without a value or label
+    are ignored. With fewer than three of either label there is nothing to learn, and the result is None.
     """
-    before, after = F.right(text_or_empty("before"), F.lit(CONTEXT)), F.left(text_or_empty("after"), F.lit(CONTEXT))
     usable = findings.where("value <> ''").select(
-        before.alias("before"), F.left("value", F.lit(VALUE)).alias("value"), after.alias("after"), F.col("label").cast("int")
+        F.right(text_or_empty("before"), F.lit(CONTEXT)).alias("before"),
+        F.left("value", F.lit(VALUE)).alias("value"),
+        F.left(text_or_empty("after"), F.lit(CONTEXT)).alias("after"),
+        F.col("label").cast("int"),
     )
     distinct = stored(usable.distinct(), "findings")
-    harmless, secrets = (
-        [tuple(row) for row in sample_by_hash(distinct.where(F.col("label") == label).drop("label"), max_per_label).collect()]
-        for label in (0, 1)
-    )
+    of_label = [distinct.where(F.col("label") == label).drop("label") for label in (0, 1)]
+    harmless, secrets = (sample_by_hash(rows, max_per_label).collect() for rows in of_label)
     release(distinct)
     if min(len(harmless), len(secrets)) < 3:
         return None
-
-    random = np.random.default_rng(seed)
-    taught_harmless, taught_secrets = (rows[len(rows) // 3 :] for rows in (harmless, secrets))
-    examples, labels = _labelled(_vary_harmless(taught_harmless, random), _vary_secrets(taught_secrets, taught_harmless, random))
-    network = CharNetwork.fit(encode(examples), labels, random)
-
-    examples, labels = _labelled(*(rows[: len(rows) // 3] for rows in (harmless, secrets)))
-    scores = _log_odds(network, examples)
-    calibration = Calibration.fit(scores, labels)
-    of_secrets = np.sort(calibration(scores)[labels == 1])
-    return SecretModel(network, calibration, min(of_secrets[-math.ceil(min_recall * len(of_secrets))], 0.5))
-
-
-def _labelled(harmless: list[Example], secrets: list[Example]) -> tuple[list[Example], np.ndarray]:
-    return harmless + secrets, np.repeat([0, 1], [len(harmless), len(secrets)])
-
-
-def _vary_secrets(secrets: list[Example], harmless: list[Example], random: np.random.Generator) -> list[Example]:
-    """Add each secret respelled in other alphabets and contexts, so that unseen formats are found too."""
-    varied = list(secrets)
-    for before, value, after in secrets * math.ceil(len(harmless) / len(secrets) / len(_KEY_ALPHABETS)):
-        for alphabet in _KEY_ALPHABETS:
-            if random.random() < 0.25:
-                before, _, after = harmless[random.integers(len(harmless))]
-            varied.append((before, "".join(random.choice(list(alphabet), len(value))), after))
-        varied.append((before, value, after))
-    return varied
+    return SecretModel.fit(harmless, secrets, min_recall, variations)
 
 
-def _vary_harmless(harmless: list[Example], random: np.random.Generator) -> list[Example]:
-    """Add each harmless value styled as an identifier or path, so that no single character is damning."""
-    varied = list(harmless)
-    for before, value, after in harmless:
-        words = re.findall(f".{{1,{random.integers(4, 9)}}}", value)
-        style = (str.lower, str.upper, str.capitalize)[random.integers(3)]
-        words.insert(random.integers(1, len(words) + 1), random.choice(["", str(random.integers(10 ** random.integers(1, 5)))]))
-        varied.append((before, random.choice(["", "_", "-", "/"]).join(map(style, filter(None, words)))[:VALUE], after))
-    return varied
+def bootstrap_secret_model(documents: DataFrame) -> SecretModel | None:
+    """A model for a corpus that nobody has triaged. Rules know few formats, so training varies them."""
+    return train_secret_model(rule_labelled_findings(documents), variations=BOOTSTRAP_VARIATIONS)
 
 
-def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: SecretModel | None, allowed: str = PLAIN_WORD) -> DataFrame:
     """Per row its ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``probability``, by start.
 
     Matches of ``PATTERNS`` are always reported, without a probability. The model judges every other
-    candidate and adds those that reach its threshold. Null and empty texts have no spans, texts and
-    candidates of any length are scanned whole, and repeated rows all get the same result.
+    candidate and adds those that reach its threshold, unless they match the pattern ``allowed``. Null
+    and empty texts have no spans, texts and candidates of any length are scanned whole, and repeated
+    rows all get the same result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     layout = "doc_id long, spans array<struct<kind:string,start:long,end:long,probability:double>>"
-    return map_texts(texts, partial(_scan, model=model), layout)
+    return map_texts(texts, partial(_scan, model=model, allowed=re.compile(allowed)), layout)
 
 
-def _scan(batch: pa.RecordBatch, model: SecretModel | None) -> dict:
+def _scan(batch: pa.RecordBatch, model: SecretModel | None, allowed: re.Pattern) -> dict:
     texts = batch["text"].to_pylist()
     found = [dict.fromkeys(pattern_spans(text)) for text in texts]
     if model:
@@ -209,7 +145,8 @@ def _scan(batch: pa.RecordBatch, model: SecretModel | None) -> dict:
         probabilities = model.probabilities([span.example(texts[row]) for row, span in places])
         for index in np.flatnonzero(probabilities >= model.threshold):
             row, span = places[index]
-            found[row][span] = probabilities[index]
+            if not allowed.fullmatch(texts[row], span.start, span.end):
+                found[row][span] = probabilities[index]
     spans = [[(KINDS[span.kind], span.start, span.end, own[span]) for span in sorted(own)] for own in found]
     return {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN_TYPE))}
 
@@ -217,7 +154,7 @@ def _scan(batch: pa.RecordBatch, model: SecretModel | None) -> dict:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: the patterns' matches counted and digested, and all spans listed."""
     documents = read_table(spark, data_dir)
-    scanned = scan_secrets(documents, train_secret_model(rule_labelled_findings(documents)))
+    scanned = scan_secrets(documents, bootstrap_secret_model(documents))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
