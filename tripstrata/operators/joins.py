@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from tripstrata.functions.predicates import all_of
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-SALTED_KEYS = 10_000
-MAX_SALTS = 1024
+SALTED_KEYS = 2000
 ROWS_PER_SALT = 200
+_SALT_COUNTS = (1024, 128, 16, 2)
 
 
 def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -33,16 +34,24 @@ def join_salted(
     """An inner, left, semi or anti join that deals the rows of each frequent key to many tasks.
 
     ``counts`` has one row per ``key`` with about its number of ``rows`` as ``copies``; it only steers
-    the plan. The ``SALTED_KEYS`` most frequent keys are broadcast and split by the column
-    ``spread_by``, so no key that stays whole can hold more than that fraction of the rows.
+    the plan. The ``SALTED_KEYS`` most frequent keys are split by the column ``spread_by``, so no key
+    that stays whole can hold more than that fraction of the rows.
     """
-    frequent = counts.where(F.col("copies") > ROWS_PER_SALT).orderBy(F.desc("copies"), key).limit(SALTED_KEYS)
-    wanted = F.least(F.ceil(F.col("copies") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(frequent.select(key, wanted.alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    salts = _salts_per_key(counts, key)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salts", F.sequence(F.lit(0), salts - 1)).withColumn("_salt", F.explode_outer("_salts"))
+    return dealt.join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(counts: DataFrame, key: str) -> Column:
+    """Into how many parts a key is split. Keys are told by their hash, as a mix-up does no harm."""
+    frequent = counts.where(F.col("copies") > ROWS_PER_SALT).select(F.hash(key), "copies")
+    hot = frequent.orderBy(F.desc("copies")).limit(SALTED_KEYS).collect()
+    choices = []
+    for salts, fewer in pairwise((*_SALT_COUNTS, 1)):
+        if hashes := [str(key_hash) for key_hash, copies in hot if copies > fewer * ROWS_PER_SALT]:
+            choices.append(F.when(F.expr(f"hash(`{key}`) IN ({', '.join(hashes)})"), salts))
+    return F.coalesce(*choices, F.lit(1))
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -53,11 +62,15 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join([f"{fixed}L", *texts, *arrays]))
 
 
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether stored rows measure at most ``max_bytes``."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored lookup for broadcast if it measures at most ``max_bytes``.
 
     A larger one is returned as it is. It is then joined by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    size = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup
