@@ -1,15 +1,17 @@
 """Files reach the raw tables unchanged and exactly once."""
 
 import os
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import LandingFolder, feed_table, forget_last_commits, trip
 from tripstrata.sources.feeds import LOAD_TIME, YELLOW
-from tripstrata.sources.store import LOOKUP_LOADS
+from tripstrata.sources.store import LOOKUP_LOADS, ZONES, unreadable_name
 from tripstrata.streaming import ingest
+from tripstrata.streaming.locations import update_locations
 
 
 @pytest.fixture
@@ -17,6 +19,17 @@ def landing(tmp_path):
     return LandingFolder(tmp_path / "landing")
 
 
+@pytest.fixture
+def run(landing, store):
+    """Loads the landed yellow files and returns their raw table with all its columns."""
+
+    def load_new_files():
+        ingest.ingest_trips(store, YELLOW, str(landing.path / "yellow"))
+        return store.raw(YELLOW).read_evolved()
+
+    return load_new_files
+
+
 @pytest.mark.parametrize("data", ["awkward_city", "empty_city"])
 @pytest.mark.parametrize(
     ("job", "table"),
@@ -52,12 +65,7 @@ def test_a_late_file_with_an_old_modification_time_is_loaded(spark, folder, stor
     assert ingest.ingest_yellow_files(spark, str(folder.path), storage).count() == 2
 
 
-def test_later_files_may_add_columns_and_change_their_case(spark, landing, store):
-    def run():
-        files = str(landing.path / "yellow")
-        ingest.ingest_trips(store, YELLOW, files, ingest.landed_schema(spark, YELLOW, files))
-        return ingest.read_evolved(store, YELLOW)
-
+def test_later_files_may_add_columns_and_change_their_case(landing, run):
     old = feed_table(YELLOW, [trip(vendorid=1)]).drop_columns("congestion_fee")
     landing.write("yellow", old.rename_columns([name.upper() for name in old.column_names]))
     assert run().columns == [*old.column_names, LOAD_TIME]
@@ -70,16 +78,65 @@ def test_later_files_may_add_columns_and_change_their_case(spark, landing, store
     assert_same_rows(fees, [(1, None, None), (2, 0.75, 1.75)])
 
 
-def test_files_in_a_suppliers_own_types_get_the_declared_ones_and_delivery_columns(spark, landing, store):
+def test_files_in_a_suppliers_own_types_get_the_declared_ones_and_delivery_columns(landing, store, run):
     own = pa.table({"VendorID": pa.array([2], pa.int32()), "passenger_count": pa.array([3], pa.int64())})
     path = landing.write("yellow", own)
-    files = str(path.parent)
-    ingest.ingest_trips(store, YELLOW, files, ingest.landed_schema(spark, YELLOW, files))
+    run()
     raw = store.raw(YELLOW).read()
     stored = raw.selectExpr("vendorid", "passenger_count", "source_file", "landed_at IS NOT NULL")
     assert_same_rows(stored, [(2, 3.0, path.name, True)])
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+def test_files_of_different_types_load_together_and_lose_no_value(landing, run, runs):
+    narrow = {"vendorid": pa.array([1], pa.int32()), "passenger_count": [3], "toll": pa.array([2], pa.int16())}
+    wide = {"vendorid": [2**40, 7], "passenger_count": [1.5, None], "toll": [4.0, 4.5]}
+    landing.write("yellow", pa.table(narrow))
+    if runs == 2:
+        run()
+    landing.write("yellow", pa.table(wide))
+    landing.write("yellow/late [1], 50%", pa.table({"VENDORID": ["6", "six"]}))
+    assert_same_rows(
+        run().select("vendorid", "passenger_count", "toll", "rescued_values"),
+        [
+            (1, 3.0, 2, None),
+            (2**40, 1.5, 4, None),
+            (7, None, 4, '{"toll":4.5}'),
+            (6, None, None, None),
+            (None, None, None, '{"vendorid":"six"}'),
+        ],
+    )
+
+
+def test_instants_become_wall_clock_times_in_utc(landing, run):
+    path = landing.write("yellow", pa.table({"tpep_pickup_datetime": [datetime(2025, 11, 2, 6, 30, tzinfo=UTC)]}))
+    os.utime(path, (86_400, 86_400))
+    times = run().select("tpep_pickup_datetime", "landed_at")
+    assert_same_rows(times, [(datetime(2025, 11, 2, 6, 30), datetime(1970, 1, 2))])
+
+
+def test_unreadable_files_are_listed_once_and_stop_nothing(landing, store, storage, run):
+    good, cut_off, damaged = (landing.write("yellow", feed_table(YELLOW, [trip(vendorid=n)])) for n in (1, 2, 6))
+    # Corrupted on purpose: one file loses its footer, the other its first pages.
+    cut_off.write_bytes(good.read_bytes()[:100])
+    damaged.write_bytes(b"PAR1" + b"\xff" * 200 + good.read_bytes()[204:])
+    for _ in range(2):
+        assert_same_rows(run().select("vendorid"), [(1,)])
+        listed = tuples(store.read(unreadable_name(YELLOW)).select("path", "reason"))
+        assert [os.path.basename(path) for path, reason in listed if reason] == [cut_off.name, damaged.name]
+        forget_last_commits(storage)
+
+
+def test_a_loaded_file_is_never_opened_again(landing, store, run):
+    loaded = landing.write("yellow", feed_table(YELLOW, [trip(vendorid=1)]))
+    run()
+    loaded.write_bytes(b"overwritten by the test, so that opening it would show")
+    run()
+    landing.write("yellow", feed_table(YELLOW, [trip(vendorid=2)]))
+    assert_same_rows(run().select("vendorid"), [(1,), (2,)])
+    assert store.read(unreadable_name(YELLOW)).isEmpty()
+
+
 def test_csv_fields_stay_text_whatever_the_files_look_like(landing, store):
     # Made-up files, malformed on purpose.
     landing.write_csv(
@@ -114,3 +171,27 @@ def test_the_csv_folder_is_logged_as_a_load_only_when_it_changes(landing, store)
     assert_same_rows(logged_names(), [("Quay",)])
     landing.write_csv("zones.csv", "header\n1,North,Old Quay,Core\n")
     assert_same_rows(logged_names(), [("Quay",), ("Old Quay",)])
+
+
+def test_only_line_feeds_end_a_csv_line_and_only_spaces_make_it_blank(landing, store):
+    # A made-up file, malformed on purpose.
+    landing.write_csv("zones.csv", 'id,borough\n1,"x\ry"\n\t\nid,borough\n2,a\rb,c\r\n')
+    lookup = ingest.ingest_lookup_csv(store, str(landing.path / "lookup")).select("locationid", "borough", "zone")
+    assert_same_rows(lookup, [("1", "x\ry", None), ("\t", None, None), ("id", "borough", None), ("2", "a\rb", "c")])
+
+
+def test_the_newer_load_wins_whatever_the_sessions_time_zone(landing, store, configure):
+    for time_zone, name in (("Asia/Tokyo", "Old"), ("America/Los_Angeles", "Newer")):
+        configure("spark.sql.session.timeZone", time_zone)
+        landing.write_csv("zones.csv", f"header\n1,North,{name},Core\n")
+        ingest.log_lookup_csv(store, str(landing.path / "lookup"))
+        update_locations(store)
+    assert_same_rows(store.read(ZONES).select("zone"), [("Newer",)])
+
+
+def test_loads_keep_their_order_in_the_hour_when_clocks_go_back(landing, store):
+    times = [datetime(2025, 11, 2, 5, 45), datetime(2025, 11, 2, 6, 15)]
+    landing.write_csv("zones.csv", "header\n1,North,Quay,Core\n")
+    for time in times:
+        ingest.log_lookup_csv(store, str(landing.path / "lookup"), time.replace(tzinfo=UTC))
+    assert_same_rows(store.read(LOOKUP_LOADS).select(LOAD_TIME), [(time,) for time in times])

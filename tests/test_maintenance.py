@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, tuples
 from tests.rows import day, load, trip
 from tripstrata.maintenance.backfill import backfill_months
-from tripstrata.maintenance.compaction import compact
+from tripstrata.maintenance.compaction import compact, file_totals
 from tripstrata.maintenance.daily_summary import update_daily_summary
 from tripstrata.maintenance.late_loads import merge_loads
 from tripstrata.maintenance.retraction import retract_from_trips
@@ -106,3 +106,15 @@ def test_compaction_sorts_a_scattered_month_into_one_file_and_changes_no_row(spa
     assert pq.read_table(january)["pickup_datetime"].to_pylist() == [day(3), day(11), day(20)]
     assert table.read([202502]).inputFiles() == february
     assert store.superseded_folders() == [], "streams that start later still need the appended files"
+
+
+def test_compaction_cuts_large_months_to_the_target_size_and_keeps_equal_rows(spark, small_city, store):
+    table, rows = store.table(FACT), bare_fact_rows(read_trips(spark, small_city)).where("date_key div 10000 = 2025")
+    for _ in range(6):
+        table.append(rows)
+    before, (_, _, size) = tuples(table.read()), file_totals(table).where("partition = 202501").first()
+    sizes = {"target_bytes": size * 3 // 4, "small_bytes": size // 5}
+    assert 202501 in compact(store, FACT, **sizes)
+    assert compact(store, FACT, **sizes) == []
+    assert all(files <= 2 for _, files, _ in tuples(file_totals(table)))
+    assert_same_rows(table.read(), before)

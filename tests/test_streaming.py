@@ -16,9 +16,9 @@ from tests.rows import (
     shuffled_parts,
     trip,
 )
-from tripstrata.plans.trips import stream_valid_rows, trips_union
+from tripstrata.plans.trips import trips_union
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_SCHEMA
-from tripstrata.sources.store import HOURLY_DEMAND, LOOKUP_LOADS, ON_TIME_TRIPS, UNTIMELY_TRIPS
+from tripstrata.sources.store import CORRECTED_TRIPS, HOURLY_DEMAND, LOOKUP_LOADS, UNTIMELY_TRIPS
 from tripstrata.statements import statement
 from tripstrata.streaming import bounded, corrections, facts, locations, periods, summaries, trips
 
@@ -122,21 +122,40 @@ def test_the_bounded_merge_keeps_on_time_trips_and_sets_the_rest_aside(spark, fo
     assert_matches_sql(set_aside, data_dir, f"FROM ({valid}) WHERE NOT ({ON_TIME})")
 
 
-@pytest.mark.parametrize(("memory_days", "remembered"), [(60, 2), (None, 3)])
-def test_keys_are_forgotten_only_after_the_allowed_delay(spark, folder, store, memory_days, remembered):
-    data_dir = folder.deliver(fhv=[trip(day(39)), trip(day(40)), trip(day(100)), trip(day(100))])
-    table = store.sink(ON_TIME_TRIPS, TRIP_SCHEMA)
-    batches = table.append_stream(bounded.deduplicate(stream_valid_rows(spark, data_dir), memory_days))
-    assert batches[-1].stateOperators[0].numRowsTotal == remembered
-    assert table.read().count() == 3
+def test_a_backlog_of_six_months_never_needs_most_of_its_keys_at_once(spark, folder, storage, monkeypatch):
+    held, first_sightings = [], trips.first_sightings
 
+    def count_keys(rows, seen, keys, *arguments):
+        held.append(rows.select(*keys).union(seen.select(*keys)).distinct().count())
+        if len(held) == 3:
+            raise InterruptedError("stopped between slices")
+        return first_sightings(rows, seen, keys, *arguments)
 
-def test_a_row_on_the_last_allowed_day_counts_but_a_backdated_file_is_reported(spark, folder, storage):
-    def pickups(*rides):
-        kept = bounded.stream_dedup_bounded_state(spark, folder.deliver(fhv=rides), storage)
-        return kept.select("pickup_datetime")
+    monkeypatch.setattr(trips, "first_sightings", count_keys)
+    rides = [trip(day(number), landed_at=day(number + delay)) for number in range(180) for delay in (1, 9, 40)]
+    with pytest.raises(Exception, match="stopped between slices"):
+        bounded.stream_dedup_bounded_state(spark, folder.deliver(fhv=rides), storage)
+    kept = bounded.stream_dedup_bounded_state(spark, str(folder.path), storage)
+    assert_same_rows(kept.select("pickup_datetime", "ingestion_timestamp"), [(day(n), day(n + 1)) for n in range(180)])
+    assert max(held) <= 40 + bounded.SLICE_DAYS
 
-    pickups(trip(day(100), landed_at=day(100)), trip(day(9000), landed_at=day(100)))
-    assert_same_rows(pickups(trip(day(40), landed_at=day(100))), [(day(100),), (day(40),)])
-    with pytest.raises(bounded.OutOfOrderDelivery):
-        pickups(trip(day(1), landed_at=day(2)))
+
+def test_a_row_on_the_last_allowed_day_and_a_backdated_file_are_stored_once(spark, folder, storage):
+    def pickups(**rows):
+        forget_last_commits(storage)
+        return bounded.stream_dedup_bounded_state(spark, folder.deliver(**rows), storage).select("pickup_datetime")
+
+    pickups(fhv=[trip(day(100), landed_at=day(100)), trip(day(9000), landed_at=day(100))])
+    assert_same_rows(pickups(fhv=[trip(day(40), landed_at=day(100))]), [(day(100),), (day(40),)])
+    for _ in range(2):
+        assert_same_rows(pickups(green=[trip(day(1), landed_at=day(35))]), [(day(100),), (day(40),), (day(1),)])
+
+
+def test_a_late_correction_rewrites_only_its_own_pickup_date(spark, folder, storage, store):
+    data_dir = folder.deliver(yellow=[trip(day(1)), trip(day(2), ratecodeid=None)])
+    corrections.trip_corrections_upsert(spark, data_dir, storage)
+    before = set(store.read(CORRECTED_TRIPS).inputFiles())
+    overtaken = trip(day(2), fare_amount=7.0, ratecodeid=2.0, landed_at=day(3))
+    result = corrections.trip_corrections_upsert(spark, folder.deliver(green=[overtaken]), storage)
+    assert_same_rows(result.select("fare_amount", "ratecode_id"), [(10.0, 1), (10.0, 2)])
+    assert ["partition=20250102" in path for path in before ^ set(result.inputFiles())] == [True, True]

@@ -10,15 +10,15 @@ from tests.compare import assert_same_rows
 from tests.rows import frame
 from tripstrata.session import concurrently
 from tripstrata.sources.files import Folder
-from tripstrata.sources.scratch import materialize, scratch_scope, shared_folder
-from tripstrata.sources.tables import SinkTable, VersionedTable
+from tripstrata.sources.scratch import materialize, release, scratch_scope, shared_folder
+from tripstrata.sources.tables import Filing, SinkTable, VersionedTable
 
 JAN, FEB, MAR = 1, 2, 3
 
 
 @pytest.fixture
 def table(spark, storage):
-    return VersionedTable(spark, storage, partition=F.col("month"))
+    return VersionedTable(spark, storage, Filing(F.col("month"), F.col("month"), F.col("amount")))
 
 
 @pytest.fixture
@@ -96,11 +96,20 @@ def test_a_scope_removes_the_scratch_rows_written_inside_it_and_no_others(spark,
     assert [Folder(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
 
 
+def test_releasing_removes_scratch_rows_but_never_a_stored_table(spark, table, rows):
+    table.append(rows((JAN, 1)))
+    scratch = materialize(table.read(), "example")
+    paths = [scratch.inputFiles()[0], table.read().inputFiles()[0]]
+    release(scratch, table.read())
+    assert [Folder(spark, path).exists() for path in paths] == [False, True]
+
+
 def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
     assert shared_folder(session("local[2]"))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))

@@ -5,11 +5,17 @@ Trip times are compared and subtracted as written. ``date_format``, ``date_trunc
 that daylight saving skips. Nothing here depends on the time zone or the locale.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripstrata.functions.predicates import any_of
+
+MAX_DAY_RANGES = 64
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
@@ -19,6 +25,32 @@ def wall_clock(moment: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant. Unlike a local clock, it never goes back."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def day_number(time: str) -> Column:
+    """The number of days from the start of 1970 to a time's date."""
+    return F.expr(f"unix_date(date({time}))")
+
+
+def on_days(time: str, days: Collection[int]) -> Column:
+    """True where a time has one of these day numbers, as ranges that reach a Parquet scan.
+
+    Beyond ``MAX_DAY_RANGES`` separate ranges, it is true in the narrowest gaps between them too.
+    """
+    ordered = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
+    ends = [*ordered[:1], *(end for gap in widest for end in gap), *ordered[-1:]]
+    midnight = "CAST(date_from_unix_date({}) AS TIMESTAMP_NTZ)".format
+    return any_of(
+        F.expr(f"{time} >= {midnight(first)} AND {time} < {midnight(last + 1)}")
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    )
+
+
 def date_key(time: str) -> Column:
     """The date as the number yyyyMMdd."""
     return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")

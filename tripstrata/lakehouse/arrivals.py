@@ -9,12 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.lakehouse.runs import DEFAULT_POLICY, RunPolicy, run_with_retry
 from tripstrata.lakehouse.update import update_lakehouse
-from tripstrata.sources.streams import file_stream
+from tripstrata.sources.streams import LISTING_SCHEMA, file_stream
 
 logger = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch_landing(
     spark: SparkSession,
@@ -39,7 +37,7 @@ def watch_landing(
         except Exception:
             logger.exception("the run failed after all retries; waiting for the next arrival")
 
-    listing = file_stream(spark, _LISTING_SCHEMA).format("binaryFile")
+    listing = file_stream(spark, LISTING_SCHEMA).format("binaryFile")
     return (
         listing.load(landing, recursiveFileLookup=True)
         .select("path")

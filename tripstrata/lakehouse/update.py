@@ -9,6 +9,7 @@ The landing folder holds these subfolders; any of them may be missing, or have f
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -19,12 +20,11 @@ from tripstrata.plans.dimensions import DERIVED_DIMENSIONS
 from tripstrata.plans.trips import clean
 from tripstrata.session import concurrently
 from tripstrata.sources.feeds import FEEDS, LOOKUP_LOAD_SCHEMA, Feed
-from tripstrata.sources.store import FACT, LOOKUP, TRIPS, ZONE_HISTORY, ZONES, Store, clean_name, raw_name
+from tripstrata.sources.store import FACT, LOOKUP, TRIPS, Store, clean_name, raw_name
 from tripstrata.sources.streams import file_stream, watched_path
-from tripstrata.sources.tables import VersionedTable
 from tripstrata.streaming.facts import append_facts, refresh_dimensions
-from tripstrata.streaming.ingest import ingest_trips, landed_schema, log_lookup_csv, log_lookup_loads
-from tripstrata.streaming.locations import zone_feed
+from tripstrata.streaming.ingest import ingest_trips, log_lookup_csv, log_lookup_loads
+from tripstrata.streaming.locations import update_locations
 from tripstrata.streaming.trips import merge_stream
 
 LOOKUP_FOLDER = "lookup"
@@ -38,6 +38,7 @@ def update_lakehouse(
     full_refresh: bool = False,
     feed_paths: Mapping[str, str] | None = None,
     on_written: Callable[[str], None] = lambda table: None,
+    load_time: datetime | None = None,
 ) -> Store:
     """Bring all tables under ``storage`` up to date with the files under ``landing``.
 
@@ -48,10 +49,11 @@ def update_lakehouse(
         full_refresh: discard all tables and progress, and rebuild from the files that are there now.
         feed_paths: by feed name, the path of each feed that lands somewhere else.
         on_written: told the name of each table as soon as it is up to date.
+        load_time: the instant from which the zone list's CSV files count, instead of the present.
     """
     store = fresh_store(spark, storage) if full_refresh else live_store(spark, storage)
     paths = {feed.name: watched_path(landing, feed.name) for feed in FEEDS} | dict(feed_paths or {})
-    run = _Run(store, landing, paths, on_written)
+    run = _Run(store, landing, paths, on_written, load_time)
     concurrently(spark, [run.trips, run.zones])
     run.facts()
     if full_refresh:
@@ -67,10 +69,10 @@ class _Run:
     landing: str
     feed_paths: Mapping[str, str]
     on_written: Callable[[str], None]
+    load_time: datetime | None
 
     def feed(self, feed: Feed) -> None:
-        files = self.feed_paths[feed.name]
-        ingest_trips(self.store, feed, files, landed_schema(self.store.spark, feed, files))
+        ingest_trips(self.store, feed, self.feed_paths[feed.name])
         self.on_written(raw_name(feed))
         self.store.clean(feed).append_stream(clean(self.store.raw(feed).read_appends(), feed))
         self.on_written(clean_name(feed))
@@ -84,19 +86,13 @@ class _Run:
             self.on_written(dimension.table)
 
     def zones(self) -> None:
-        log_lookup_csv(self.store, f"{self.landing}/{LOOKUP_FOLDER}")
+        log_lookup_csv(self.store, f"{self.landing}/{LOOKUP_FOLDER}", self.load_time)
         self.on_written(LOOKUP)
         dated_loads = file_stream(self.store.spark, LOOKUP_LOAD_SCHEMA).parquet(
             watched_path(self.landing, LOOKUP_LOADS_FOLDER), recursiveFileLookup=True
         )
         log_lookup_loads(self.store, dated_loads)
-        changes = zone_feed(self.store)
-        upserts = {ZONES: changes.keep_current_values, ZONE_HISTORY: changes.keep_history}
-        concurrently(self.store.spark, [partial(self.location_dimension, *each) for each in upserts.items()])
-
-    def location_dimension(self, name: str, upsert: Callable[[VersionedTable], None]) -> None:
-        upsert(self.store.table(name))
-        self.on_written(name)
+        update_locations(self.store, self.on_written)
 
     def facts(self) -> None:
         append_facts(self.store)

@@ -2,26 +2,45 @@
 
 import math
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.sources.store import FILED_BY, Store
+from tripstrata.operators.joins import union_all
+from tripstrata.sources.store import Store
+from tripstrata.sources.tables import VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
+SMALL_FILE_BYTES = 32 << 20
 
 
-def compact(store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
-    """Rewrite the months of a table that have over twice the files they need, and return them.
+def file_totals(table: VersionedTable) -> DataFrame:
+    """The number of ``files`` and of their ``bytes`` in each ``partition``, as they are now."""
+    return table.files().groupBy("partition").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def compact(
+    store: Store, name: str, target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES
+) -> list[int]:
+    """Rewrite the months whose several files average under ``small_bytes``, and return those months.
 
     The new files are sorted by time and cover short ranges of it, so filters on dates skip most of
-    them. No row changes, and streams that follow the table see nothing new.
+    them. No row changes, other months keep their files, and streams that follow the table see nothing.
     """
-    table = store.table(name)
-    months = table.files().groupBy("partition").agg(F.count("*"), F.sum("length")).collect()
-    needed = {month: math.ceil(size / target_bytes) for month, _, size in months}
-    scattered = sorted(month for month, files, _ in months if files > 2 * needed[month])
-    if scattered:
-        rows, time = table.read(scattered), FILED_BY[name]
-        # The hash spreads a single very busy day or instant over several files.
-        ranges = rows.repartitionByRange(sum(map(needed.get, scattered)), time, F.xxhash64(*rows.columns))
-        table.replace(ranges, scattered, sorted_by=time)
-    return scattered
+    if target_bytes < 2 * small_bytes:
+        raise ValueError("the target must be at least twice the size of a small file")
+    table, rewritten = store.table(name), set()
+    # Rows compress better once they are together, so a month may need a second pass.
+    while scattered := file_totals(table).where(f"files > 1 AND bytes < files * {small_bytes}").collect():
+        needed = {month: math.ceil(size / target_bytes) for month, _, size in scattered}
+        table.replace(_arranged(table, needed), needed, arranged=True)
+        rewritten |= needed.keys()
+    return sorted(rewritten)
+
+
+def _arranged(table: VersionedTable, needed: dict[int, int]) -> DataFrame:
+    """The rows of some months, each month in as many tasks as it needs files."""
+    single = table.read([month for month, files in needed.items() if files == 1])
+    # The hash spreads a single very busy day or instant over several files.
+    order = [table.filing.time, F.xxhash64(*single.columns)]
+    several = [table.read([month]).repartitionByRange(files, *order) for month, files in needed.items() if files > 1]
+    return union_all([single.repartition(table.filing.partition), *several])

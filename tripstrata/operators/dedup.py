@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, union_all
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_null_safe
 from tripstrata.sources.scratch import materialize
 
 MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 16
@@ -30,18 +30,14 @@ def first_sightings(
 ) -> DataFrame:
     """One row for each key of ``rows`` that ``seen`` lacks, chosen as in :func:`one_per_key`.
 
-    Known keys compete in the same aggregate as the new rows and always win, which takes one shuffle
-    where deduplicating and then anti-joining takes two. If ``row_count``, the number of ``rows``,
-    is small enough, their key hashes are broadcast so that most of ``seen`` is never shuffled.
+    Only the key columns of ``seen`` are read. If ``row_count``, the number of ``rows``, is small
+    enough, their key hashes are broadcast so that most of ``seen`` is never shuffled.
     """
     known = seen.select(*keys)
     if row_count <= MAX_BROADCAST_HASHES:
         hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
         known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    rivals = union_all(
-        [rows.withColumn("_new", F.lit(True)), known.withColumn("_new", F.lit(False))], pad=True
-    )
-    return one_per_key(rivals, keys, ["_new", *order]).where("_new").drop("_new")
+    return join_null_safe(one_per_key(rows, keys, order), known, keys, "left_anti")
 
 
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ Each table is ``<data_dir>/<name>.parquet``, a single file or a folder of files.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.sources.feeds import FEEDS, LOOKUP_LOAD_SCHEMA, Feed
-from tripstrata.sources.streams import file_stream, watched_path
+from tripstrata.sources.streams import batched_file_stream, watched_path
 
 LOOKUP_TABLE = "zone_lookup"
 
@@ -38,7 +38,7 @@ def read_feeds_as_delivered(spark: SparkSession, data_dir: str) -> dict[Feed, Da
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The raw rows of a feed as a stream."""
-    return file_stream(spark, feed.schema).parquet(stream_path(data_dir, feed.table))
+    return batched_file_stream(spark, feed.schema).parquet(stream_path(data_dir, feed.table))
 
 
 def read_lookup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def read_lookup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads of the zone lookup as a stream."""
-    return file_stream(spark, LOOKUP_LOAD_SCHEMA).parquet(stream_path(data_dir, LOOKUP_TABLE))
+    return batched_file_stream(spark, LOOKUP_LOAD_SCHEMA).parquet(stream_path(data_dir, LOOKUP_TABLE))

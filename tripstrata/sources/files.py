@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -63,6 +64,21 @@ class Folder:
         finally:
             stream.close()
 
+    def parquet_layout(self, name: str = "") -> str:
+        """The columns and physical types that a Parquet file's footer states."""
+        parquet = self._jvm.org.apache.parquet
+        without_row_groups = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        footer = parquet.hadoop.ParquetFileReader.readFooter(self._fs.getConf(), self._at(name), without_row_groups)
+        return footer.getFileMetaData().getSchema().toString()
+
+    def read_through(self, name: str = "") -> None:
+        """Fail unless the storage hands out all bytes of a file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            stream.transferTo(self._jvm.java.io.OutputStream.nullOutputStream())
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file; an existing file is never overwritten."""
         self.write_bytes(name, text.encode())

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstrata.functions.clock import month_key
+from tripstrata.functions.clock import date_key, month_key
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.files import Folder
 from tripstrata.sources.layouts import TRIP_SCHEMA
+from tripstrata.sources.raw import RawTable
 from tripstrata.sources.scratch import scratch_folder
-from tripstrata.sources.tables import SinkTable, VersionedTable
+from tripstrata.sources.tables import Filing, SinkTable, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -43,12 +44,16 @@ BOROUGH_TRIPS = "gold.borough_trips"
 VENDOR_PERIODS = "gold.vendor_active_periods"
 HEAVY_ROUTES = "gold.heavy_routes"
 
+# The mark under which the merged trips, and the totals that follow them, list the retracted files.
+RETRACTED_FILES = "retracted_files"
+
 # Tables that grow with time are filed by the month (yyyyMM) of this column, so that a change reads
 # and rewrites only the months that it touches.
 FILED_BY = {
     TRIPS: "pickup_datetime",
     TRIP_KEYS: "pickup_datetime",
     TRIP_FARES: "pickup_datetime",
+    ON_TIME_TRIPS: "pickup_datetime",
     CORRECTED_TRIPS: "pickup_datetime",
     FARE_HISTORY: "pickup_datetime",
     FACT: "date_key",
@@ -56,6 +61,9 @@ FILED_BY = {
     HOURLY_DEMAND: "hour_start",
 }
 
+# A single correction rewrites its whole partition, so this table is filed by the day (yyyyMMdd).
+_FILED_DAILY = (CORRECTED_TRIPS,)
+
 _FOLLOWED_BY_STREAMS = (LOOKUP_LOADS, TRIPS, TRIP_KEYS, TRIP_FARES)
 
 
@@ -71,8 +79,10 @@ class Store:
         column = FILED_BY.get(name)
         if column is None:
             return VersionedTable(self.spark, self._path(name))
+        day = F.col(column) if column == "date_key" else date_key(column)
         month = F.expr("date_key div 100") if column == "date_key" else month_key(column)
-        return VersionedTable(self.spark, self._path(name), month)
+        filing = Filing(day if name in _FILED_DAILY else month, day, F.col(column))
+        return VersionedTable(self.spark, self._path(name), filing)
 
     def versioned_names(self) -> list[str]:
         """The names of all versioned tables that have been written."""
@@ -92,9 +102,9 @@ class Store:
         """A table that one stream appends to."""
         return SinkTable(self.spark, self._path(name), schema)
 
-    def raw(self, feed: Feed) -> SinkTable:
+    def raw(self, feed: Feed) -> RawTable:
         """A feed's rows as they were delivered."""
-        return self.sink(raw_name(feed), feed.raw_schema)
+        return RawTable(feed, self.table(raw_name(feed)))
 
     def clean(self, feed: Feed) -> SinkTable:
         """A feed's valid rows in the common trip layout."""
@@ -119,6 +129,11 @@ def raw_name(feed: Feed) -> str:
     return f"bronze.{feed.table}"
 
 
+def unreadable_name(feed: Feed) -> str:
+    """The name of the table that lists a feed's unreadable files."""
+    return f"bronze.{feed.name}_unreadable_files"
+
+
 def clean_name(feed: Feed) -> str:
     """The name of a feed's cleaned table."""
     return f"silver.{feed.table}_clean"

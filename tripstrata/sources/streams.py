@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 ANY_FILE_AGE = "36500d"
 
 FILES_PER_BATCH = 20_000
+FILES_PER_BATCH_SETTING = "spark.tripstrata.filesPerBatch"
+
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
@@ -17,9 +20,14 @@ def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamRead
     return spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
 
 
-def batched_file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """The same in portions, so that a backlog of years needs no giant shuffle and keeps its progress."""
-    return file_stream(spark, schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+def batched_file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """The same in portions, so that a backlog of years needs no giant shuffle and keeps its progress.
+
+    The session's ``FILES_PER_BATCH_SETTING`` gives their size. It never decides which trips are stored,
+    but of two copies in different portions, that in the file with the older modification time survives.
+    """
+    files = spark.conf.get(FILES_PER_BATCH_SETTING, None) or FILES_PER_BATCH
+    return file_stream(spark, schema).option("maxFilesPerTrigger", files)
 
 
 def watched_path(parent: str, name: str) -> str:

@@ -50,6 +50,18 @@ class SinkTable:
         return batched_file_stream(self.spark, self.schema).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class Filing:
+    """How a table's rows are laid out, as expressions over its columns that are never null."""
+
+    partition: Column
+    """An integer, such as the pickup month. Each has a folder and can be replaced by itself."""
+    day: Column
+    """Rows of one day are written together, so the number of files doesn't grow with that of tasks."""
+    time: Column
+    """Files are sorted by this, so a filter on it skips the files and pages of other times."""
+
+
 @dataclass(frozen=True)
 class _Manifest:
     """What one version of a table consists of."""
@@ -65,14 +77,13 @@ class _Manifest:
 class VersionedTable:
     """A table whose every change, however many partitions it spans, appears at once or not at all.
 
-    It takes one writer at a time. ``partition`` is an integer expression over the table's columns,
-    such as the pickup month; it decides how rows are filed, is never null and is not itself a column.
+    It takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, filing: Filing | None = None):
         self.spark = spark
         self.path = path
-        self._partition = partition
+        self.filing = filing
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -87,9 +98,13 @@ class VersionedTable:
         """The newest value of every mark that was stored with a change."""
         return self._manifest().marks
 
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._manifest().schema)
+
     def partitions_of(self, rows: DataFrame) -> dict[int, int]:
         """How many of ``rows`` fall into each partition."""
-        return dict(rows.groupBy(self._partition).count().collect())
+        return dict(rows.groupBy(self.filing.partition).count().collect())
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect them."""
@@ -111,7 +126,7 @@ class VersionedTable:
 
     def read_appends(self) -> DataFrame:
         """Appended rows as a stream. Replacing stored rows neither stops it nor repeats them."""
-        reader = batched_file_stream(self.spark, StructType.fromJson(self._manifest().schema))
+        reader = batched_file_stream(self.spark, self.schema())
         return reader.parquet(f"{self.path}/version=*/{_APPENDED}", recursiveFileLookup=True)
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -121,17 +136,20 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows."""
-        self._commit(rows, _APPENDED, replaced=(), marks=marks)
+        self._commit(self._by_day(rows), _APPENDED, replaced=(), marks=marks)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[int] | None = None,
         marks: Marks | None = None,
-        sorted_by: str | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Put ``rows`` in the place of all rows, or of those in the given partitions."""
-        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks, sorted_by=sorted_by)
+        """Put ``rows`` in the place of all rows, or of those in the given partitions.
+
+        Rows that the caller has ``arranged`` into tasks are written by those tasks.
+        """
+        self._commit(rows if arranged else self._by_day(rows), _REWRITTEN, replaced=partitions, marks=marks)
 
     def merge(
         self,
@@ -140,7 +158,7 @@ class VersionedTable:
         marks: Marks | None = None,
     ) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored_rows, rows)``."""
-        touched = None if self._partition is None or self.is_empty() else self.partitions_of(rows)
+        touched = None if self.filing is None or self.is_empty() else self.partitions_of(rows)
         self.replace(combine(self.read(touched), rows), touched, marks)
 
     def apply_stream(
@@ -192,27 +210,26 @@ class VersionedTable:
         return _Manifest(**json.loads(self._folder.read_text(f"version={versions[-1]}/{_MANIFEST}")))
 
     def _data_folders(self, parent: str) -> dict[str, int | None]:
-        if self._partition is None:
+        if self.filing is None:
             return {parent: None} if self._folder.exists(parent) else {}
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.names(parent) if name.startswith(prefix)]
         return {f"{parent}/{name}": int(name.removeprefix(prefix)) for name in names}
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        kind: str,
-        replaced: Collection[int] | None,
-        marks: Marks | None,
-        sorted_by: str | None = None,
-    ) -> None:
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Adaptive execution gathers quiet days into one task and spreads a busy one over several."""
+        if self.filing is None:
+            return rows
+        return rows.withColumn("_day", self.filing.day).hint("rebalance", "_day").drop("_day")
+
+    def _commit(self, rows: DataFrame, kind: str, replaced: Collection[int] | None, marks: Marks | None) -> None:
         base = self._manifest() if self.exists() else _Manifest(-1, {}, {}, {})
         version, staging = base.version + 1, _staging_name()
-        filing = {} if self._partition is None else {_PARTITION: self._partition}
-        filed = rows.withColumns(filing)
-        if sorted_by:
-            filed = filed.sortWithinPartitions(*filing, sorted_by)
-        filed.write.parquet(f"{self.path}/{staging}/{kind}", partitionBy=[*filing], compression=COMPRESSION)
+        writer = rows.write
+        if self.filing:
+            filed = rows.withColumn(_PARTITION, self.filing.partition)
+            writer = filed.sortWithinPartitions(_PARTITION, self.filing.time).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{staging}/{kind}", compression=COMPRESSION)
 
         folders = {
             folder: partition

@@ -1,15 +1,24 @@
 """Reading the folder of zone lookup CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.sources.feeds import LOOKUP_CSV_SCHEMA
 
+_ONE_LINE = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
+
 
 def read_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of four text columns per line of each UTF-8 file, headers and blank lines aside.
+    """One row of four text columns per line of each UTF-8 file, headers and lines of spaces aside.
 
-    Nothing is trimmed or converted. Empty and missing fields are null, extra fields are dropped.
+    Only LF and CRLF end a line. Nothing is trimmed or converted. Empty and missing fields are null,
+    extra fields are dropped.
     """
-    return spark.read.schema(LOOKUP_CSV_SCHEMA).csv(
-        folder, header=True, encoding="UTF-8", escape='"', mode="PERMISSIVE", recursiveFileLookup=True
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != "")
+    return (
+        files.select(F.posexplode(lines).alias("number", "line"))
+        .where("number > 0")
+        .select(F.from_csv("line", LOOKUP_CSV_SCHEMA.simpleString(), _ONE_LINE).alias("fields"))
+        .select("fields.*")
     )

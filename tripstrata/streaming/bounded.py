@@ -1,36 +1,31 @@
-"""Merging the trip streams in Spark's state store, with a memory that does not grow with time."""
+"""Merging the trip streams for years with a memory that does not grow with time.
 
-from collections.abc import Iterator
+A row that is on time lands within a fixed delay of its pickup. Rows are merged in slices of landing
+time, so each slice is compared with the keys of a bounded stretch of pickups, and older keys are never
+loaded again. The keys come from the stored trips themselves: no watermark can pass over a row, and a
+file that turns up long after its stated landing time still meets all the copies of its trips.
+"""
+
+import logging
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import epoch_micros
+from tripstrata.functions.clock import day_number
 from tripstrata.plans.trips import stream_valid_rows
-from tripstrata.session import concurrently, default_settings
+from tripstrata.session import concurrently
 from tripstrata.sources.feeds import LOAD_TIME
-from tripstrata.sources.layouts import TRIP_KEY, TRIP_SCHEMA
+from tripstrata.sources.layouts import TRIP_SCHEMA
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.store import ON_TIME_TRIPS, UNTIMELY_TRIPS, Store
+from tripstrata.sources.tables import Marks
+from tripstrata.streaming.trips import append_unseen_trips
 
-MAX_DELAY_DAYS = 60
-
-# Keys are kept this much longer, in case one feed's files become visible later than another's.
-GRACE_DAYS = 14
-
-# Two months of keys outgrow an executor's heap, so they go to RocksDB. Having it count its rows
-# would cost an extra lookup for every key that is added or removed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+logger = logging.getLogger(__name__)
 
-
-class OutOfOrderDelivery(RuntimeError):
-    """Files reached the stream long after the landing time that they state."""
+MAX_DELAY_DAYS = 60
+SLICE_DAYS = 30
 
 
 def is_on_time(max_delay_days: int) -> Column:
@@ -39,61 +34,29 @@ def is_on_time(max_delay_days: int) -> Column:
     return F.expr(f"{LOAD_TIME} >= pickup_datetime AND {LOAD_TIME} <= {latest}")
 
 
-def deduplicate(valid_rows: DataFrame, memory_days: int | None = None) -> DataFrame:
-    """The first row of each trip in a stream.
-
-    Without ``memory_days`` every key is remembered for ever. With it, a key is forgotten once
-    pickups that many days later have been seen, so the stream must hold on-time rows only.
-    """
-    thinned = _drop_nearby_copies(valid_rows)
-    if memory_days is None:
-        return thinned.dropDuplicates(list(TRIP_KEY))
-    return (
-        thinned.withColumn("event_time", F.timestamp_micros(epoch_micros("pickup_datetime")))
-        # Spark drops rows that lie exactly on the watermark, hence the extra second.
-        .withWatermark("event_time", f"{memory_days} days 1 second")
-        .dropDuplicates(["event_time" if name == "pickup_datetime" else name for name in TRIP_KEY])
-        .drop("event_time")
-    )
-
-
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Keep one row per trip and Arrow batch.
+def merge_on_time(
+    store: Store, valid_rows: DataFrame, max_delay_days: int = MAX_DELAY_DAYS, slice_days: int = SLICE_DAYS
+) -> None:
+    """Append new on-time trips to ``silver.on_time_trips``, all other rows to ``untimely_trips``.
 
-    Streaming deduplication has no map-side step of its own, so without this one task would receive
-    every copy of the row that a stuck device repeats.
+    However long a backlog is, no step holds the keys of more than ``max_delay_days + slice_days`` of
+    pickups. Whether a row is on time depends on that row alone, so a wrong clock makes no other late.
     """
-    keys = list(TRIP_KEY)
-
-    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    on_time, table = is_on_time(max_delay_days), store.table(ON_TIME_TRIPS)
+    table.create_if_missing(TRIP_SCHEMA)
+    merge = partial(table.apply_stream, valid_rows.where(on_time), partial(_merge_in_slices, store, slice_days))
+    set_aside = partial(store.sink(UNTIMELY_TRIPS, TRIP_SCHEMA).append_stream, valid_rows.where(~on_time))
+    concurrently(store.spark, [merge, set_aside])
 
-    return rows.mapInArrow(first_per_key, rows.schema)
 
-
-def merge_on_time(store: Store, valid_rows: DataFrame, max_delay_days: int = MAX_DELAY_DAYS) -> None:
-    """Append new on-time trips to ``silver.on_time_trips``, all other rows to ``untimely_trips``.
-
-    Only on-time rows move the watermark, so a clock that is years ahead makes no other row late.
-    Files must arrive in about the order of their landing times. If they did not and the watermark
-    passed over rows, :class:`OutOfOrderDelivery` is raised rather than losing them silently.
-    """
-    on_time = is_on_time(max_delay_days)
-    outputs = {
-        ON_TIME_TRIPS: deduplicate(valid_rows.where(on_time), max_delay_days + GRACE_DAYS),
-        UNTIMELY_TRIPS: valid_rows.where(~on_time),
-    }
-    steps = [partial(store.sink(name, TRIP_SCHEMA).append_stream, rows) for name, rows in outputs.items()]
-    with default_settings(store.spark, _STATE_ON_DISK):
-        batches, _ = concurrently(store.spark, steps)
-    missed = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    if missed:
-        raise OutOfOrderDelivery(
-            f"{missed} rows came after their keys had been forgotten; rebuild in a new storage folder"
-        )
+def _merge_in_slices(store: Store, slice_days: int, batch: DataFrame, marks: Marks) -> None:
+    """Each slice is stored as it is done, and adds nothing if the batch is repeated after a stop."""
+    sliced = materialize(batch.withColumn("slice", F.floor(day_number(LOAD_TIME) / slice_days)), "backlog")
+    numbers = sorted(number for (number,) in sliced.select("slice").distinct().collect())
+    for done, number in enumerate(numbers, start=1):
+        rows = sliced.where(F.col("slice") == number).drop("slice")
+        append_unseen_trips(store, rows, marks if done == len(numbers) else None, ON_TIME_TRIPS)
+        logger.debug("merged %d of %d slices of landing time", done, len(numbers))
 
 
 def stream_dedup_bounded_state(
@@ -102,4 +65,4 @@ def stream_dedup_bounded_state(
     """Merge the feeds while remembering only recent trips, setting untimely rows aside."""
     store = Store(spark, storage)
     merge_on_time(store, stream_valid_rows(spark, data_dir))
-    return store.sink(ON_TIME_TRIPS, TRIP_SCHEMA).read()
+    return store.read(ON_TIME_TRIPS)

@@ -13,11 +13,14 @@ from tripstrata.sources.tables import Marks, VersionedTable
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """A stream of changes, and where to look up earlier ones when a change comes out of order."""
+    """A stream of changes, and where to look up earlier ones when a change comes out of order.
+
+    ``read_archive`` takes a batch and returns at least all changes so far of that batch's keys.
+    """
 
     log: ChangeLog
     stream: DataFrame
-    read_archive: Callable[[], DataFrame]
+    read_archive: Callable[[DataFrame], DataFrame]
 
     def keep_current_values(
         self, table: VersionedTable, after_batch: Callable[[], object] | None = None
@@ -44,4 +47,4 @@ class ChangeFeed:
         if table.is_empty():
             table.replace(build(batch, self.log), marks=marks)
         else:
-            table.merge(batch, partial(merge, archive=self.read_archive(), log=self.log), marks)
+            table.merge(batch, partial(merge, archive=self.read_archive(batch), log=self.log), marks)

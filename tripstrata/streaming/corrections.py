@@ -1,7 +1,10 @@
 """Metered trips with their corrections applied, where the merged table keeps the first report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.functions.clock import day_number, on_days
 from tripstrata.plans.history import TRIP_LOG
 from tripstrata.plans.trips import read_valid_rows, stream_valid_rows
 from tripstrata.sources.feeds import METERED_FEEDS
@@ -10,17 +13,19 @@ from tripstrata.sources.store import CORRECTED_TRIPS, Store
 from tripstrata.streaming.changes import ChangeFeed
 
 
+def reports_of_same_days(data_dir: str, batch: DataFrame) -> DataFrame:
+    """All metered rows picked up on the days of a batch, with those days pushed into the scans."""
+    days = [day for (day,) in batch.select(day_number("pickup_datetime")).distinct().collect()]
+    return read_valid_rows(batch.sparkSession, data_dir, METERED_FEEDS).where(on_days("pickup_datetime", days))
+
+
 def trip_corrections_upsert(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Upsert metered trips into ``silver.corrected_trips``: each newest non-null value wins.
 
-    Only the pickup months that a batch touches are rewritten. Reversals are invalid rows, so they
-    delete nothing.
+    Only the pickup dates that a batch touches are read and rewritten. Reversals are invalid rows, so
+    they delete nothing.
     """
     table = Store(spark, storage).table(CORRECTED_TRIPS)
-    corrections = ChangeFeed(
-        TRIP_LOG,
-        stream_valid_rows(spark, data_dir, METERED_FEEDS),
-        lambda: read_valid_rows(spark, data_dir, METERED_FEEDS),
-    )
-    corrections.keep_current_values(table)
+    corrections = stream_valid_rows(spark, data_dir, METERED_FEEDS)
+    ChangeFeed(TRIP_LOG, corrections, partial(reports_of_same_days, data_dir)).keep_current_values(table)
     return table.read().select(*TRIP_SCHEMA.names)

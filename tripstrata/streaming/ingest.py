@@ -1,15 +1,17 @@
 """The bronze layer: landed files become raw tables, each row stamped with its load time."""
 
 import hashlib
+import logging
+from datetime import datetime
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, TimestampType
 
-from tripstrata.sources.dataset import stream_path
+from tripstrata.functions.clock import utc_wall_clock
+from tripstrata.sources.dataset import stream_feed
 from tripstrata.sources.feeds import (
-    DELIVERY_COLUMNS,
     FHV,
     GREEN,
     LOAD_TIME,
@@ -20,82 +22,94 @@ from tripstrata.sources.feeds import (
     struct_of,
 )
 from tripstrata.sources.files import Folder
-from tripstrata.sources.store import LOOKUP, LOOKUP_LOADS, Store
-from tripstrata.sources.streams import batched_file_stream
-from tripstrata.sources.tables import no_rows
+from tripstrata.sources.landed import READ_ERRORS, LandedFiles, converted, widened
+from tripstrata.sources.raw import RawTable
+from tripstrata.sources.store import LOOKUP, LOOKUP_LOADS, Store, unreadable_name
+from tripstrata.sources.streams import LISTING_SCHEMA, batched_file_stream
+from tripstrata.sources.tables import Marks, VersionedTable, no_rows
 from tripstrata.sources.zone_csv import read_zone_csv
 
-_NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-_CSV_LISTING = "csv_listing"
-
+logger = logging.getLogger(__name__)
 
-def landed_schema(spark: SparkSession, feed: Feed, landing: str) -> StructType:
-    """All columns of the landed files, in lower case, and the two columns on delivery.
-
-    Only the files' footers are read, in parallel, which costs about as much as listing them. Names
-    that differ only in case are one column.
-    """
-    try:
-        landed = spark.read.parquet(landing, mergeSchema=True, recursiveFileLookup=True).schema
-    except AnalysisException as error:
-        if error.getCondition() in _NO_FILES_YET:
-            return feed.schema
-        raise
-    return struct_of(DELIVERY_COLUMNS | {field.name.lower(): field.dataType for field in landed})
+_UNREADABLE_SCHEMA = struct_of({"path": StringType(), "reason": StringType(), LOAD_TIME: TimestampType()})
+_CSV_LISTING = "csv_listing"
 
 
-def ingest_trips(store: Store, feed: Feed, landing: str, schema: StructType | None = None) -> None:
+def ingest_trips(store: Store, feed: Feed, landing: str) -> None:
     """Append the files that are new in ``landing`` to the feed's raw table, each exactly once.
 
-    Files are read with the feed's schema, or with ``schema`` such as :func:`landed_schema`, which
-    lets new columns through. Columns that the feed declares are stored with their declared type.
-    Files that don't say which delivery they are get their own name and modification time.
+    The stream carries only the names of new files, so no loaded file is ever opened again. Files may
+    add columns, spell them in any case and give them other types; each column is stored under one
+    type. A file that cannot be read is listed with the reason in ``bronze.<feed>_unreadable_files``;
+    deliver it again under a new name. Files that don't say which delivery they are get their own name
+    and modification time.
     """
-    schema = schema or feed.schema
-    rows = batched_file_stream(store.spark, schema).parquet(landing, recursiveFileLookup=True)
-    columns = {
-        field.name: F.col(field.name).try_cast(feed.columns[field.name])
-        for field in schema
-        if feed.columns.get(field.name, field.dataType) != field.dataType
+    raw, unreadable = store.raw(feed), store.table(unreadable_name(feed))
+    raw.stored.create_if_missing(struct_of({LOAD_TIME: TimestampType()}))
+    unreadable.create_if_missing(_UNREADABLE_SCHEMA)
+    listing = batched_file_stream(store.spark, LISTING_SCHEMA).format("binaryFile")
+    names = listing.load(landing, recursiveFileLookup=True).select("path")
+    raw.stored.apply_stream(names, partial(_load_files, raw, unreadable))
+
+
+def _load_files(raw: RawTable, unreadable: VersionedTable, names: DataFrame, marks: Marks) -> None:
+    files = LandedFiles(names.sparkSession, sorted(path for (path,) in names.collect()))
+    while True:
+        parts, types = files.read(), raw.column_types()
+        for field in (field for part in parts for field in part.schema):
+            types.setdefault(field.name, widened(field.dataType))
+        _record_unreadable(unreadable, files.unreadable)
+        try:
+            return raw.append([_stamped(converted(part, types)) for part in parts], marks)
+        except READ_ERRORS as failure:
+            if not files.set_aside_damaged(failure):
+                raise
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    of_file = {
+        "source_file": F.col("_metadata.file_name"),
+        "landed_at": utc_wall_clock(F.col("_metadata.file_modification_time")),
     }
-    columns["source_file"] = F.coalesce("source_file", "_metadata.file_name")
-    columns["landed_at"] = F.coalesce(
-        *[F.col(name).cast("timestamp_ntz") for name in ("landed_at", "_metadata.file_modification_time")]
-    )
-    columns[LOAD_TIME] = F.current_timestamp()
-    store.raw(feed).append_stream(rows.withColumns(columns))
+    delivery = {name: F.coalesce(name, value) if name in rows.columns else value for name, value in of_file.items()}
+    return rows.withColumns({**delivery, LOAD_TIME: F.current_timestamp()})
+
 
+def _record_unreadable(table: VersionedTable, reasons: dict[str, str]) -> None:
+    if reasons:
+        logger.warning("setting aside %d unreadable files; %s lists them", len(reasons), table.path)
+        found = table.spark.createDataFrame(list(reasons.items()), _UNREADABLE_SCHEMA[:2])
+        table.append(found.join(table.read(), "path", "anti").withColumn(LOAD_TIME, F.current_timestamp()))
 
-def read_evolved(store: Store, feed: Feed) -> DataFrame:
-    """A raw table with every column that any of its files had; null in rows that lacked one."""
-    rows = store.spark.read.parquet(store.raw(feed).path, mergeSchema=True)
-    declared = [name for name in feed.columns if name in rows.columns]
-    added = [f"`{name}`" for name in rows.columns if name not in (*declared, LOAD_TIME)]
-    return rows.select(*declared, *added, LOAD_TIME)
 
+def ingest_lookup_csv(store: Store, folder: str, load_time: datetime | None = None) -> DataFrame:
+    """Replace ``bronze.lookup`` with the CSV files in ``folder``, all stamped with one instant.
 
-def ingest_lookup_csv(store: Store, folder: str) -> DataFrame:
-    """Replace ``bronze.lookup`` with the CSV files in ``folder``, all stamped with one load time."""
+    That is ``load_time``, which must state its time zone, or else the present.
+    """
+    if load_time and load_time.tzinfo is None:
+        raise ValueError("the load time must state its time zone")
     spark = store.spark
     has_landed = Folder(spark, folder).exists()
     zones = read_zone_csv(spark, folder) if has_landed else no_rows(spark, LOOKUP_CSV_SCHEMA)
-    return store.publish(LOOKUP, zones.withColumn(LOAD_TIME, F.current_timestamp()))
+    stamp = F.lit(load_time) if load_time else F.current_timestamp()
+    return store.publish(LOOKUP, zones.withColumn(LOAD_TIME, stamp))
 
 
-def log_lookup_csv(store: Store, folder: str) -> None:
-    """Replace ``bronze.lookup``, and add it to the log of loads if any file is new or was edited.
+def log_lookup_csv(store: Store, folder: str, load_time: datetime | None = None) -> None:
+    """Replace ``bronze.lookup``, and add it to the log of loads if its files or ``load_time`` are new.
 
-    Replacing alone would never reach the location dimensions, whose feed skips rewrites.
+    Replacing alone would never reach the location dimensions, whose feed skips rewrites. The log has
+    the load time in UTC, so loads keep their true order whatever the session's time zone.
     """
     source = Folder(store.spark, folder)
     files = source.files() if source.exists() else []
-    listing = hashlib.sha256(repr(files).encode()).hexdigest()
-    snapshot = ingest_lookup_csv(store, folder)
+    listing = hashlib.sha256(repr((files, load_time and load_time.timestamp())).encode()).hexdigest()
+    snapshot = ingest_lookup_csv(store, folder, load_time)
     loads = store.table(LOOKUP_LOADS)
     loads.create_if_missing(LOOKUP_LOAD_SCHEMA)
     if files and loads.marks().get(_CSV_LISTING) != listing:
-        load = snapshot.withColumn(LOAD_TIME, F.col(LOAD_TIME).cast("timestamp_ntz"))
-        loads.append(load, {_CSV_LISTING: listing})
+        loads.append(snapshot.withColumn(LOAD_TIME, utc_wall_clock(F.col(LOAD_TIME))), {_CSV_LISTING: listing})
 
 
 def log_lookup_loads(store: Store, stream: DataFrame) -> None:
@@ -106,9 +120,11 @@ def log_lookup_loads(store: Store, stream: DataFrame) -> None:
 
 
 def _ingest_table(spark: SparkSession, data_dir: str, feed: Feed, storage: str | None) -> DataFrame:
-    store = Store(spark, storage)
-    ingest_trips(store, feed, stream_path(data_dir, feed.table))
-    return store.raw(feed).read()
+    raw = Store(spark, storage).raw(feed)
+    raw.stored.create_if_missing(feed.raw_schema)
+    stamped = stream_feed(spark, data_dir, feed).withColumn(LOAD_TIME, F.current_timestamp())
+    raw.stored.apply_stream(stamped, raw.stored.append)
+    return raw.read()
 
 
 def ingest_yellow_files(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
 """The zone change feed, and the two location dimensions that follow it."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.plans.locations import ZONE_LOG, identified, renamed_loads, zone_changes
+from tripstrata.session import concurrently
 from tripstrata.sources.dataset import stream_lookup_loads
 from tripstrata.sources.store import LOOKUP_LOADS, ZONE_CHANGES, ZONE_HISTORY, ZONES, Store
 from tripstrata.streaming.changes import ChangeFeed
@@ -21,10 +25,22 @@ def change_view(store: Store) -> DataFrame:
 def zone_feed(store: Store) -> ChangeFeed:
     """The feed of both location dimensions, with the stored log of loads as its archive."""
     return ChangeFeed(
-        ZONE_LOG, identified(change_view(store)), lambda: zone_changes(store.read(LOOKUP_LOADS))
+        ZONE_LOG, identified(change_view(store)), lambda batch: zone_changes(store.read(LOOKUP_LOADS))
     )
 
 
+def update_locations(store: Store, on_written: Callable[[str], None] = lambda table: None) -> None:
+    """Apply the loads that are new in the log to both location dimensions, side by side."""
+    changes = zone_feed(store)
+    upserts = {ZONES: changes.keep_current_values, ZONE_HISTORY: changes.keep_history}
+
+    def upsert(name: str) -> None:
+        upserts[name](store.table(name))
+        on_written(name)
+
+    concurrently(store.spark, [partial(upsert, name) for name in upserts])
+
+
 def _logged_store(spark: SparkSession, data_dir: str, storage: str | None) -> Store:
     store = Store(spark, storage)
     log_lookup_loads(store, stream_lookup_loads(spark, data_dir))

@@ -1,20 +1,27 @@
 """The silver layer as it runs day to day: clean each feed's new rows, then merge them."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.functions.clock import day_number, on_days
 from tripstrata.operators.dedup import first_sightings
 from tripstrata.plans.trips import SURVIVOR_ORDER, clean, deciding_columns, merge, narrowed, stream_valid_rows
 from tripstrata.sources.dataset import stream_feed
 from tripstrata.sources.feeds import FHV, GREEN, YELLOW, Feed
 from tripstrata.sources.layouts import TRIP_KEY_BY_TIME
-from tripstrata.sources.store import TRIP_FARES, TRIP_KEYS, TRIPS, Store
-from tripstrata.sources.tables import Marks
+from tripstrata.sources.store import ON_TIME_TRIPS, TRIP_FARES, TRIP_KEYS, TRIPS, Store
+from tripstrata.sources.tables import Marks, VersionedTable
 
 # The tables that hold each trip once, with what they keep besides its key. A job that runs without
 # a lakehouse remembers trips in the narrowest one that serves it.
-KEPT_COLUMNS = {TRIPS: SURVIVOR_ORDER, TRIP_FARES: ("fare_amount",), TRIP_KEYS: ()}
+KEPT_COLUMNS = {
+    TRIPS: SURVIVOR_ORDER,
+    ON_TIME_TRIPS: SURVIVOR_ORDER,
+    TRIP_FARES: ("fare_amount",),
+    TRIP_KEYS: (),
+}
 
 
 def append_unseen_trips(
@@ -23,17 +30,25 @@ def append_unseen_trips(
     """Append to a table of merged trips one row for each trip that it does not hold yet.
 
     The table is its own memory of seen trips, so no duplicate is ever too late and there is no
-    state store that grows for ever. The pickup time is part of the key, so only the key columns of
-    the pickup months in ``valid_rows`` are read. Giving the same rows again adds nothing.
+    state store that grows for ever. Giving the same rows again adds nothing.
     """
     table, columns = store.table(name), KEPT_COLUMNS[name]
-    if table.exists() and not table.is_empty():
-        order, months = deciding_columns(columns), table.partitions_of(valid_rows)
-        rivals, row_count = narrowed(valid_rows, order), sum(months.values())
-        unseen = first_sightings(rivals, table.read(months), TRIP_KEY_BY_TIME, order, row_count)
-        table.append(narrowed(unseen, columns), marks)
-    else:
-        table.append(merge(valid_rows, columns), marks)
+    has_trips = table.exists() and not table.is_empty()
+    table.append(unseen_trips(table, valid_rows, columns) if has_trips else merge(valid_rows, columns), marks)
+
+
+def unseen_trips(table: VersionedTable, valid_rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row for each trip that ``table`` lacks.
+
+    The pickup time is part of the key, and the table's files are arranged by it. So only the keys of
+    the days on which the new rows were picked up are read, however much history is stored.
+    """
+    days = valid_rows.groupBy(table.filing.partition, day_number("pickup_datetime")).count().collect()
+    same_days = on_days("pickup_datetime", [day for _, day, _ in days])
+    seen = table.read({month for month, _, _ in days}).where(same_days)
+    order, row_count = deciding_columns(columns), sum(rows for _, _, rows in days)
+    unseen = first_sightings(narrowed(valid_rows, order), seen, TRIP_KEY_BY_TIME, order, row_count)
+    return narrowed(unseen, columns)
 
 
 def merge_stream(store: Store, valid_rows: DataFrame, name: str = TRIPS) -> None:
