@@ -20,8 +20,10 @@ from tripstrata.lakehouse.arrivals import watch_landing
 from tripstrata.lakehouse.runs import RunPolicy
 from tripstrata.lakehouse.storage import core_tables, live_store, superseded_folders, table_sizes
 from tripstrata.lakehouse.update import update_lakehouse
+from tripstrata.maintenance.daily_summary import update_daily_summary
 from tripstrata.sources import store as names
 from tripstrata.sources.feeds import YELLOW
+from tripstrata.sources.streams import FILES_PER_BATCH_SETTING
 from tripstrata.statements import statement
 
 HEADER = "LocationID,Borough,Zone,service_zone\n"
@@ -50,7 +52,8 @@ def run(spark, storage, capsys):
     """Runs a command on the storage folder and returns what it printed."""
 
     def run_command(command, *arguments):
-        cli.main([command, "--storage", storage, *arguments])
+        fail_at_once = ["--retries", "0"] if command == "update" else []
+        cli.main([command, "--storage", storage, *arguments, *fail_at_once])
         return capsys.readouterr().out
 
     return run_command
@@ -98,8 +101,8 @@ def test_later_runs_add_only_what_is_new_and_see_an_edited_zone_list(spark, land
     )
 
 
-def test_a_backlog_is_worked_off_in_several_batches(spark, landing, storage, monkeypatch):
-    monkeypatch.setattr("tripstrata.sources.streams.FILES_PER_BATCH", 1)
+def test_a_backlog_is_worked_off_in_several_batches(spark, landing, storage, configure):
+    configure(FILES_PER_BATCH_SETTING, "1")
     for vendors in ([1, 2], [2, 6]):
         landing.write("yellow", feed_table(YELLOW, [trip(vendorid=vendor) for vendor in vendors]))
     store = update_lakehouse(spark, str(landing.path), storage)
@@ -200,7 +203,22 @@ def test_running_figures_follow_a_zone_change_and_a_retraction(spark, landing, s
     store = live_store(spark, storage)
     assert_same_rows(store.read(names.BOROUGH_TRIPS), [("South", 2)])
 
-    run("retract", "yellow", "bad", "--summaries")
+    update_daily_summary(store, run_no=1)
+    run("retract", "yellow", "bad")
+    assert_same_rows(store.read(names.DAILY_ZONE_SUMMARY), [(20250115, 1, 1, 10.0, 1, 1)])
     assert_same_rows(store.read(names.BOROUGH_TRIPS), [("South", 1)])
     assert_same_rows(store.read(names.VENDOR_KPIS), [(1, "2025-01", 1, 10.0)])
     assert_same_rows(store.read(names.HOURLY_DEMAND).select("trip_count"), [(1,)])
+
+
+def test_figures_that_start_after_a_retraction_leave_its_trips_out(spark, landing, storage, run):
+    run("update", "--landing", landing.deliver(yellow=[trip(), trip(day(2), fare_amount=500.0, source_file="bad")]))
+    run("retract", "yellow", "bad")
+    store = live_store(spark, storage)
+    for count in (2, 3):
+        run("update", "--landing", landing.deliver(yellow=[trip(day(count + 1))]), "--summaries")
+        assert_same_rows(store.read(names.VENDOR_KPIS), [(1, "2025-01", count, 10.0 * count)])
+        assert store.read(names.HOURLY_DEMAND).count() == update_daily_summary(store, count).count() == count
+
+    assert run("optimize").splitlines() == [f"{name}: rewrote 202501" for name in (names.TRIPS, names.FACT)]
+    assert len(store.read(names.FACT).inputFiles()) == 1 and "whole" in run("verify")

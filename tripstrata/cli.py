@@ -22,7 +22,7 @@ from tripstrata.session import build_session
 from tripstrata.sources.feeds import FEEDS
 from tripstrata.sources.scratch import scratch_scope
 from tripstrata.sources.store import FACT, TRIPS
-from tripstrata.streaming.summaries import recount_summaries, update_summaries
+from tripstrata.streaming.summaries import update_summaries
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -82,12 +82,10 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def retract(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take a delivered file back out of the star schema and refresh the dashboard."""
+    """Take a delivered file back out of the star schema and all summaries, and refresh the dashboard."""
     store = live_store(spark, options.storage)
     changes = retract_from_lakehouse(store, _FEEDS_BY_NAME[options.feed], options.source_file)
     publish_dashboard(store)
-    if options.summaries:
-        recount_summaries(store)
     changes.groupBy("action").count().show()
 
 
@@ -95,7 +93,7 @@ def optimize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Gather the small files of the merged trips and the fact table into large, sorted ones."""
     store = live_store(spark, options.storage)
     for name in (TRIPS, FACT):
-        print(f"{name}: rewrote {', '.join(compact(store, name)) or 'nothing'}")
+        print(f"{name}: rewrote {', '.join(map(str, compact(store, name))) or 'nothing'}")
 
 
 def superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     retraction = add(retract)
     retraction.add_argument("feed", choices=_FEEDS_BY_NAME)
     retraction.add_argument("source_file")
-    retraction.add_argument("--summaries", action="store_true", help="also recount the running figures")
     add(optimize)
     add(superseded)
     return parser

@@ -4,25 +4,33 @@ from pyspark.sql import DataFrame
 
 from tripstrata.plans.dimensions import with_date_key
 from tripstrata.sources.store import DAILY_ZONE_SUMMARY, Store
-from tripstrata.streaming.totals import accumulate
-from tripstrata.streaming.trips import new_trips
+from tripstrata.streaming.totals import RunningTotals
+
+_FIGURES = {"trip_count": "sum", "revenue": "sum", "passengers": "sum", "last_run": "max"}
 
 
 def update_daily_summary(store: Store, run_no: int) -> DataFrame:
     """Add the trips merged since the last call to ``gold.daily_zone_summary`` and return it.
 
     Cells that get trips are stamped with ``run_no``, which should grow from call to call. A run
-    whose trips were all known, such as a replayed one, touches no cell.
+    whose trips were all known, such as a replayed one, touches no cell; one after a retraction
+    counts all cells anew.
     """
-    additions = with_date_key(new_trips(store)).selectExpr(
-        "date_key",
-        "pickup_location_id",
-        "1L AS trip_count",
-        "fare_amount AS revenue",
-        "bigint(passenger_count) AS passengers",
-        f"{run_no:d} AS last_run",
-    )
-    table = store.table(DAILY_ZONE_SUMMARY)
-    figures = {"trip_count": "sum", "revenue": "sum", "passengers": "sum", "last_run": "max"}
-    accumulate(table, additions, figures)
-    return table.read()
+
+    def contributions(trips: DataFrame) -> DataFrame:
+        return with_date_key(trips).selectExpr(
+            "date_key",
+            "pickup_location_id",
+            "1L AS trip_count",
+            "fare_amount AS revenue",
+            "bigint(passenger_count) AS passengers",
+            f"{run_no:d} AS last_run",
+        )
+
+    RunningTotals(DAILY_ZONE_SUMMARY, contributions, _FIGURES).update(store)
+    return store.read(DAILY_ZONE_SUMMARY)
+
+
+def catch_up_daily_summary(store: Store) -> None:
+    """Update a stored summary as a part of its latest run."""
+    update_daily_summary(store, store.read(DAILY_ZONE_SUMMARY).selectExpr("nvl(max(last_run), 0)").first()[0])

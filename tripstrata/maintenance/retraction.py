@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.predicates import any_of
 from tripstrata.maintenance.backfill import backfill_lakehouse, picked_up_in
+from tripstrata.maintenance.daily_summary import catch_up_daily_summary
 from tripstrata.operators.joins import broadcast_if_small, join_null_safe
 from tripstrata.plans.dimensions import publish_dimensions, trip_codes
 from tripstrata.plans.trips import clean_all, merge
 from tripstrata.sources.feeds import FEEDS, LOAD_TIME, Feed
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SCHEMA
 from tripstrata.sources.scratch import materialize
-from tripstrata.sources.store import TRIP_CODES, TRIPS, Store
-
-_RETRACTED = "retracted_files"
+from tripstrata.sources.store import DAILY_ZONE_SUMMARY, RETRACTED_FILES, TRIP_CODES, TRIPS, Store
+from tripstrata.streaming.summaries import SUMMARIES
 
 
 def retract_from_trips(store: Store, deliveries: DataFrame, feed: Feed, source_file: str) -> DataFrame:
@@ -28,7 +28,7 @@ def retract_from_trips(store: Store, deliveries: DataFrame, feed: Feed, source_f
     Returns one row per trip that was deleted or replaced; none if the file was retracted before.
     """
     table = store.table(TRIPS)
-    earlier = [tuple(file) for file in json.loads(table.marks().get(_RETRACTED, "[]"))]
+    earlier = [tuple(file) for file in json.loads(table.marks().get(RETRACTED_FILES, "[]"))]
     retracted = sorted({*earlier, (feed.name, source_file)})
 
     own_keys = deliveries.where(_is_from(feed.name, source_file)).select(*TRIP_KEY).distinct()
@@ -40,7 +40,7 @@ def retract_from_trips(store: Store, deliveries: DataFrame, feed: Feed, source_f
     compared = join_null_safe(_packed(stored, "old"), _packed(merge(rivals), "new"), TRIP_KEY_BY_TIME, "left")
     changes = materialize(compared.where("old IS DISTINCT FROM new"), "retraction")
 
-    table.merge(changes, _apply_changes, {_RETRACTED: json.dumps(retracted)})
+    table.merge(changes, _apply_changes, {RETRACTED_FILES: json.dumps(retracted)})
     return changes.selectExpr(
         *TRIP_KEY,
         "if(new IS NULL, 'deleted', 'replaced') AS action",
@@ -52,7 +52,7 @@ def retract_from_trips(store: Store, deliveries: DataFrame, feed: Feed, source_f
 
 
 def retract_from_lakehouse(store: Store, feed: Feed, source_file: str) -> DataFrame:
-    """Retract a file from a lakehouse's merged trips, fact table and derived dimensions.
+    """Retract a file from a lakehouse's merged trips, its star schema and every summary that it keeps.
 
     The raw and cleaned tables keep the file's rows as the record of what was delivered. If this
     stops part way, calling it again completes it.
@@ -63,6 +63,9 @@ def retract_from_lakehouse(store: Store, feed: Feed, source_file: str) -> DataFr
     trips = store.table(TRIPS)
     backfill_lakehouse(store, trips.partitions_of(deliveries.where(_is_from(feed.name, source_file))))
     publish_dimensions(store, store.publish(TRIP_CODES, trip_codes(trips.read())))
+    for name, update in {**SUMMARIES, DAILY_ZONE_SUMMARY: catch_up_daily_summary}.items():
+        if store.table(name).exists():
+            update(store)
     return changes
 
 

@@ -27,8 +27,8 @@ from tripstrata.sources.store import (
 )
 from tripstrata.streaming.ingest import log_lookup_loads
 from tripstrata.streaming.locations import zone_feed
-from tripstrata.streaming.totals import accumulate, cell_totals
-from tripstrata.streaming.trips import merge_stream, new_trips
+from tripstrata.streaming.totals import RunningTotals
+from tripstrata.streaming.trips import merge_stream
 
 _FIGURES = {"trip_count": "sum", "revenue": "sum"}
 
@@ -55,51 +55,47 @@ def _roll_up_boroughs(store: Store) -> None:
     store.table(BOROUGH_TRIPS).replace(located.groupBy("borough").agg(*totals("trip_count")))
 
 
-def update_vendor_kpis(store: Store, trips: DataFrame) -> None:
-    """Add a stream of merged trips to the trips and revenue per vendor and month."""
-    accumulate(store.table(VENDOR_KPIS), _by_vendor_and_month(trips), _FIGURES)
+def update_vendor_kpis(store: Store, source: str = TRIPS) -> None:
+    """Add newly merged trips to the trips and revenue per vendor and month."""
+    RunningTotals(VENDOR_KPIS, _by_vendor_and_month, _FIGURES).update(store, source)
 
 
-def update_hourly_demand(store: Store, trips: DataFrame) -> None:
-    """Add a stream of merged trips to the pickups per zone and clock hour."""
-    accumulate(store.table(HOURLY_DEMAND), _by_zone_and_hour(trips), _FIGURES)
+def update_hourly_demand(store: Store, source: str = TRIPS) -> None:
+    """Add newly merged trips to the pickups per zone and clock hour."""
+    RunningTotals(HOURLY_DEMAND, _by_zone_and_hour, _FIGURES).update(store, source)
 
 
-def update_borough_trips(store: Store, trips: DataFrame) -> None:
-    """Apply new zone changes and a stream of merged trips to the pickups per borough.
+def update_borough_trips(store: Store, source: str = TRIPS) -> None:
+    """Apply new zone changes and newly merged trips to the pickups per borough.
 
     Trips are counted per zone and rolled up after every batch of either stream, so a zone that
     moves, or appears late, takes its earlier trips along without any trip being read again.
     """
-    zone_trips, roll_up = store.table(ZONE_TRIPS), partial(_roll_up_boroughs, store)
-    zone_trips.create_if_missing(_by_zone(trips).schema)
+    roll_up = partial(_roll_up_boroughs, store)
+    store.table(ZONE_TRIPS).create_if_missing(_by_zone(store.table(source).read(partitions=())).schema)
     zone_feed(store).keep_current_values(store.table(ZONES), after_batch=roll_up)
-    accumulate(zone_trips, _by_zone(trips), _FIGURES, after_batch=roll_up)
+    RunningTotals(ZONE_TRIPS, _by_zone, _FIGURES).update(store, source, after_batch=roll_up)
     # Neither stream has a batch if a lakehouse run has already applied the only change, to the zones.
     roll_up()
 
 
-def update_summaries(store: Store) -> None:
-    """Bring all running figures of a lakehouse up to date with its merged trips."""
-    updates = (update_vendor_kpis, update_hourly_demand, update_borough_trips)
-    concurrently(store.spark, [partial(update, store, new_trips(store)) for update in updates])
+SUMMARIES = {
+    VENDOR_KPIS: update_vendor_kpis,
+    HOURLY_DEMAND: update_hourly_demand,
+    ZONE_TRIPS: update_borough_trips,
+}
 
 
-def recount_summaries(store: Store) -> None:
-    """Recompute the running figures after a repair, which changes trips that were already added."""
-    # Trips that were still waiting in the streams would otherwise be added a second time.
-    update_summaries(store)
-    cells = {VENDOR_KPIS: _by_vendor_and_month, HOURLY_DEMAND: _by_zone_and_hour, ZONE_TRIPS: _by_zone}
-    for name, by_cell in cells.items():
-        store.table(name).replace(cell_totals(by_cell(store.read(TRIPS)), _FIGURES))
-    _roll_up_boroughs(store)
+def update_summaries(store: Store) -> None:
+    """Bring all running figures of a lakehouse up to date with its merged trips."""
+    concurrently(store.spark, [partial(update, store) for update in SUMMARIES.values()])
 
 
 def stream_vendor_kpis(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
     """Keep trips and revenue per vendor and month current, counting no redelivered trip twice."""
     store = Store(spark, storage)
     merge_stream(store, stream_valid_rows(spark, data_dir), TRIP_FARES)
-    update_vendor_kpis(store, new_trips(store, TRIP_FARES))
+    update_vendor_kpis(store, TRIP_FARES)
     return store.read(VENDOR_KPIS)
 
 
@@ -107,7 +103,7 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str, storage: str |
     """Keep hourly pickup counts per zone current, correcting past hours for late trips."""
     store = Store(spark, storage)
     merge_stream(store, stream_valid_rows(spark, data_dir), TRIP_KEYS)
-    update_hourly_demand(store, new_trips(store, TRIP_KEYS))
+    update_hourly_demand(store, TRIP_KEYS)
     return store.read(HOURLY_DEMAND)
 
 
@@ -117,5 +113,5 @@ def stream_borough_trips(spark: SparkSession, data_dir: str, storage: str | None
     merge_trips = partial(merge_stream, store, stream_valid_rows(spark, data_dir), TRIP_KEYS)
     log_loads = partial(log_lookup_loads, store, stream_lookup_loads(spark, data_dir))
     concurrently(spark, [merge_trips, log_loads])
-    update_borough_trips(store, new_trips(store, TRIP_KEYS))
+    update_borough_trips(store, TRIP_KEYS)
     return store.read(BOROUGH_TRIPS)

@@ -1,42 +1,53 @@
-"""Adding a stream's rows to totals that are kept in a table."""
+"""Totals over the merged trips that are kept in a table and grow with each new trip."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.sources.scratch import materialize
+from tripstrata.sources.store import RETRACTED_FILES, TRIPS, Store
 from tripstrata.sources.tables import Marks, VersionedTable
+from tripstrata.streaming.trips import new_trips
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A summary whose table is its only state, so that no trip is ever too late for it."""
+
+    name: str
+    contributions: Callable[[DataFrame], DataFrame]
+    """What each trip adds: its ``figures``, and other columns that name its cell."""
+    figures: Mapping[str, str]
+    """For each figure, whether it is a "sum", a "min" or a "max"."""
+
+    def update(self, store: Store, source: str = TRIPS, after_batch: Callable[[], object] | None = None) -> None:
+        """Add each new trip of ``source`` exactly once, rewriting just the partitions that it touches.
+
+        The stream of new trips knows nothing of retractions. So if files were retracted that these
+        totals don't reflect yet, the stream is skipped and they start afresh from the stored trips.
+        """
+        table, trips = store.table(self.name), store.table(source)
+        stream = self.contributions(new_trips(store, source))
+        table.create_if_missing(stream.schema)
+        retracted = trips.marks().get(RETRACTED_FILES)
+        if table.marks().get(RETRACTED_FILES) == retracted:
+            table.apply_stream(stream, partial(self._add, table), after_batch=after_batch)
+        else:
+            reached = {RETRACTED_FILES: retracted}
+            table.apply_stream(stream, lambda batch, marks: reached.update(marks))
+            table.replace(self._totals(self.contributions(trips.read())), marks=reached)
 
-
-def cell_totals(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
-    """Aggregate each of ``figures`` with its "sum", "min" or "max"; the other columns name a cell."""
-    cell = [name for name in rows.columns if name not in figures]
-    aggregates = [F.expr(f"{figures[name]}({name}) AS {name}") for name in rows.columns if name in figures]
-    return rows.groupBy(*cell).agg(*aggregates).select(*rows.columns)
-
-
-def accumulate(
-    table: VersionedTable,
-    stream: DataFrame,
-    figures: Mapping[str, str],
-    after_batch: Callable[[], object] | None = None,
-) -> None:
-    """Fold each new row of ``stream``, exactly once, into the :func:`cell_totals` in ``table``.
-
-    The table is the only state, so no row is too late, nothing is held in executor memory, and a
-    batch rewrites just the partitions that it touches.
-    """
-
-    def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        return cell_totals(stored.unionByName(touched), figures)
-
-    def add(batch: DataFrame, marks: Marks) -> None:
-        touched = cell_totals(batch, figures)
+    def _add(self, table: VersionedTable, batch: DataFrame, marks: Marks) -> None:
         if table.is_empty():
-            table.replace(touched, marks=marks)
+            table.replace(self._totals(batch), marks=marks)
         else:
-            table.merge(materialize(touched, "touched-cells"), combine, marks)
+            touched = materialize(self._totals(batch), "touched-cells")
+            table.merge(touched, lambda stored, new: self._totals(stored.unionByName(new)), marks)
 
-    table.create_if_missing(stream.schema)
-    table.apply_stream(stream, add, after_batch=after_batch)
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        cell = [name for name in rows.columns if name not in self.figures]
+        aggregates = [F.expr(f"{self.figures[name]}({name}) AS {name}") for name in rows.columns if name not in cell]
+        return rows.groupBy(*cell).agg(*aggregates).select(*rows.columns)
