@@ -131,6 +131,17 @@ def test_a_one_off_event_does_not_raise_its_zones_forecast(spark, folder):
     assert predicted == pytest.approx([5] * 28, abs=1.5)
 
 
+def test_the_earliest_trips_inform_the_forecast_and_the_choice_is_logged(spark, small_city, caplog):
+    trips = read_trips(spark, small_city, [])
+    with caplog.at_level("INFO", "tripstrata"):
+        whole, from_december = (
+            forecast_pickups(history, DEFAULT_CUTOFF).agg(F.sum("predicted_trips")).first()[0]
+            for history in (trips, trips.where("NOT (year(pickup_datetime) = 2024 AND month(pickup_datetime) = 11)"))
+        )
+    assert whole != pytest.approx(from_december, rel=1e-3)
+    assert "forecasting with top_down" in caplog.text
+
+
 def test_predictions_ignore_what_happens_from_the_cutoff_on(spark, small_city):
     trips = read_trips(spark, small_city)
 
@@ -196,3 +207,19 @@ def test_the_market_estimate_is_finite_on_awkward_rows_and_null_without_fares(sp
     assert len(estimates) and (np.isfinite(estimates) & (estimates > 0)).all()
     unpriced = fhv_revenue_estimate(spark, folder.deliver(fhv=[trip()]))
     assert_same_rows(unpriced.select("fhv_trips", "estimated_fhv_revenue"), [(1, None)])
+
+
+def test_a_fortnight_or_one_trip_is_enough_to_price_rides(spark, city, folder):
+    fortnight = read_trips(spark, city).where("date(pickup_datetime) BETWEEN '2025-01-15' AND '2025-01-31'")
+    [january] = market_size(fortnight).collect()
+    assert 0 < january.estimated_fhv_revenue < np.inf and 0 < january.holdout_mae < np.inf
+    data_dir = folder.deliver(yellow=[trip(), trip(day(2), fare_amount=5000.0)], fhv=[trip()])
+    estimate = fhv_revenue_estimate(spark, data_dir)
+    assert_same_rows(estimate.select("estimated_fhv_revenue", "excluded_trips"), [(10.0, 1)])
+
+
+def test_a_long_ride_costs_what_long_metered_trips_do(spark, folder):
+    metered = [trip(day(minutes // 5), minutes, fare_amount=float(minutes)) for minutes in range(5, 250, 5)]
+    rides = [trip(day(1), 179), trip(day(40), 181), trip(day(70), 240)]
+    months = fhv_revenue_estimate(spark, folder.deliver(yellow=metered, fhv=rides)).orderBy("pickup_month")
+    assert [month.estimated_fhv_revenue for month in months.collect()] == pytest.approx([179, 181, 240], rel=0.2)

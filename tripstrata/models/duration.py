@@ -10,7 +10,7 @@ from tripstrata.models.split import DEFAULT_CUTOFF, picked_up_before
 from tripstrata.models.tariff import is_plausible
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.layouts import ROUTE, TRIP_KEY
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 
 
 def predicted_durations(trips: DataFrame, cutoff: date) -> DataFrame:
@@ -18,7 +18,9 @@ def predicted_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     usable = trips.select("*", trip_minutes()).where(is_plausible())
     is_training = picked_up_before(cutoff)
     training = usable.where(is_training).select("pickup_datetime", *ROUTE, "trip_distance", "minutes")
-    model = TripRegression.fit(materialize(training, "training"), target="minutes", size="trip_distance")
+    training = materialize(training, "training")
+    model = TripRegression.fit(training, target="minutes", size="trip_distance")
+    release(training)
     predicted = model.predict(usable.where(~is_training), "predicted_minutes")
     return predicted.selectExpr(*TRIP_KEY, "minutes AS actual_minutes", "predicted_minutes")
 

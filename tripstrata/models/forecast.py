@@ -1,9 +1,10 @@
-"""Forecasting each zone's daily pickups four weeks ahead.
+"""Forecasting each zone's daily pickups four weeks ahead, from all earlier days.
 
 A single zone's days are noisy, so the forecast goes top down: the city's total follows a trend and
 a weekly pattern, and each zone gets its usual share of that weekday.
 """
 
+import logging
 from datetime import date, timedelta
 
 import numpy as np
@@ -15,52 +16,59 @@ from tripstrata.plans.trips import read_trips
 from tripstrata.reports.demand import daily_pickups
 from tripstrata.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 28
-HISTORY_DAYS = 16 * 7
 
-# Days further than this factor from their weekday's median are events, storms or outages.
-# The model learns nothing from them.
-USUAL_FACTOR = 1.5
+# A day that differs from its weekday's median by this factor counts half. The weight falls steeply
+# beyond, so events, outages and the stray dates of wrong clocks hardly move the fit.
+HALF_WEIGHT_FACTOR = 1.5
+_WEIGHT_STEEPNESS = 8
 
 # A zone's own weekly pattern is blended with the city's as if that had this many trips per weekday.
 PATTERN_PRIOR_TRIPS = 25
 
 
-def forecast_pickups(trips: DataFrame, cutoff: date) -> DataFrame:
+def forecast_pickups(trips: DataFrame, cutoff: date, half_weight_factor: float = HALF_WEIGHT_FACTOR) -> DataFrame:
     """Actual and predicted pickups per zone for the four weeks from ``cutoff``.
 
-    The model is first tried on the last four weeks before the cutoff. Unless it beats repeating
-    the latest week there, as with very short or abruptly changing history, that week is repeated.
+    Two models are tried on the last four weeks before the cutoff: the top-down one, and repeating the
+    latest week, which wins on very short or abruptly changing history. The better one is used, and
+    both errors are logged with the choice.
     """
     horizon = timedelta(days=HORIZON_DAYS)
     daily = materialize(daily_pickups(trips.where(picked_up_before(cutoff + horizon))), "daily-pickups")
-    model_error, naive_error = (f"sum(pow({name} - actual_trips, 2))" for name in ("modelled", "naive"))
-    model_wins = _forecasts(daily, cutoff - horizon).selectExpr(f"{model_error} < {naive_error}").first()[0]
-    return _forecasts(daily, cutoff).select(
+    errors = [f"nvl(sum(pow({name} - actual_trips, 2)), 0) AS {name}" for name in ("latest_week", "top_down")]
+    trial = _forecasts(daily, cutoff - horizon, half_weight_factor).selectExpr(*errors).first().asDict()
+    chosen = min(trial, key=trial.get)
+    logger.info("forecasting with %s; squared errors on the last four weeks: %s", chosen, trial)
+    return _forecasts(daily, cutoff, half_weight_factor).select(
         "pickup_location_id",
         F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
         "actual_trips",
-        F.col("modelled" if model_wins else "naive").alias("predicted_trips"),
+        F.col(chosen).alias("predicted_trips"),
     )
 
 
-def _forecasts(daily: DataFrame, start: date) -> DataFrame:
+def _forecasts(daily: DataFrame, start: date, half_weight_factor: float) -> DataFrame:
     """Both forecasts per zone and ``day``, counted from ``start``, from the days before it alone."""
     days = daily.withColumn("day", F.date_diff("pickup_date", F.lit(start)))
-    weeks = _city_weeks(days)
-    usual = _usual_days(weeks)
-    days = days.withColumn("is_usual", F.col("day").isin((np.flatnonzero(usual) - HISTORY_DAYS).tolist()))
-    city_weekdays = weeks.sum(axis=0, where=usual)
-
-    def trips_on(conditions: list[str]) -> str:
-        return f"array({', '.join(f'sum(if({each}, trip_count, 0))' for each in conditions)})"
-
-    zones = days.groupBy("pickup_location_id").agg(
-        F.expr("min(day) < 0 AS is_known"),
-        F.expr(f"sum(if(is_usual, trip_count, 0)) / {max(city_weekdays.sum(), 1)}D AS share"),
-        F.expr(trips_on([f"is_usual AND pmod(day, 7) = {n}" for n in range(7)])).alias("weekdays"),
-        F.expr(trips_on([f"day = {n}" for n in range(-7, 0)])).alias("last_week"),
-        F.expr(trips_on([f"day = {n}" for n in range(HORIZON_DAYS)])).alias("outcomes"),
+    city = materialize(_weighted_city_days(days.where("day < 0"), half_weight_factor), "city-days")
+    city_weekdays, city_forecast = _fit_city(city)
+
+    def sums(terms: list[str]) -> str:
+        return f"array({', '.join(f'nvl(sum({term}), 0)' for term in terms)})"
+
+    zones = (
+        days.join(city.select("day", "weekday", "weight"), "day", "left")
+        .groupBy("pickup_location_id")
+        .agg(
+            F.expr("min(day) < 0 AS is_known"),
+            F.expr(f"sum(weight * trip_count) / {city_weekdays.sum() or 1}D AS share"),
+            F.expr(sums([f"if(weekday = {n}, weight * trip_count, 0)" for n in range(7)])).alias("weekdays"),
+            F.expr(sums([f"if(day = {n}, trip_count, 0)" for n in range(-7, 0)])).alias("last_week"),
+            F.expr(sums([f"if(day = {n}, trip_count, 0)" for n in range(HORIZON_DAYS)])).alias("outcomes"),
+        )
     )
     day, share = F.col("day"), F.col("share")
     if_like_city = share * F.lit(city_weekdays)[day % 7]
@@ -68,37 +76,35 @@ def _forecasts(daily: DataFrame, start: date) -> DataFrame:
     return (
         zones.where("is_known")
         .selectExpr("*", "posexplode(outcomes) AS (day, actual_trips)")
-        .withColumn("modelled", F.lit(_city_forecast(weeks, usual))[day] * share * own_pattern)
-        .withColumn("naive", F.col("last_week")[day % 7].cast("double"))
+        .withColumn("top_down", F.lit(city_forecast)[day] * share * own_pattern)
+        .withColumn("latest_week", F.col("last_week")[day % 7].cast("double"))
     )
 
 
-def _city_weeks(days: DataFrame) -> np.ndarray:
-    """The whole city's pickups on each day of the history, one row per week."""
-    totals = np.zeros(HISTORY_DAYS)
-    history = days.where(F.col("day").between(-HISTORY_DAYS, -1))
-    for day, total in history.groupBy("day").sum("trip_count").collect():
-        totals[day] = total
-    return totals.reshape(-1, 7)
-
-
-def _usual_days(weeks: np.ndarray) -> np.ndarray:
-    """Which days, from the first week with trips on, are close to the median of their weekday."""
-    first_week = np.argmax(weeks.any(axis=1))
-    median = np.quantile(weeks[first_week:], 0.5, axis=0, method="higher")
-    usual = (weeks <= median * USUAL_FACTOR) & (weeks >= median / USUAL_FACTOR)
-    usual[:first_week] = False
-    return usual
-
-
-def _city_forecast(weeks: np.ndarray, usual: np.ndarray) -> np.ndarray:
-    """Extend the usual days' totals by a level per weekday and one common slope."""
-    week_no = np.broadcast_to(np.arange(-len(weeks), 0)[:, None], weeks.shape)
-    level, middle = weeks.mean(axis=0, where=usual), week_no.mean(axis=0, where=usual)
-    spread = ((week_no - middle) ** 2).sum(where=usual)
-    slope = ((week_no - middle) * (weeks - level)).sum(where=usual) / spread if spread else 0
-    ahead = np.arange(HORIZON_DAYS // 7)[:, None]
-    return np.maximum(level + slope * (ahead - middle), 0).ravel()
+def _weighted_city_days(history: DataFrame, half_weight_factor: float) -> DataFrame:
+    """The whole city's ``total`` on each ``day`` that has trips, and that day's ``weight``.
+
+    Wrong clocks scatter single trips over many dates. In the medians a day therefore counts by its
+    trips, but no more than the day of a typical trip does.
+    """
+    totals = history.groupBy("day", F.expr("pmod(day, 7) AS weekday")).agg(F.sum("trip_count").alias("total"))
+    typical = totals.selectExpr("nvl(ceil(percentile(total, 0.5, total)), 1)").first()[0]
+    medians = totals.groupBy("weekday").agg(F.expr(f"percentile(total, 0.5, least(total, {typical})) AS median"))
+    deviation = F.log(half_weight_factor, F.col("total") / F.col("median"))
+    return totals.join(medians, "weekday").withColumn("weight", 1 / (1 + deviation**_WEIGHT_STEEPNESS))
+
+
+def _fit_city(city: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted trips of each weekday, and daily totals ahead from a level per weekday and one slope."""
+    terms = [F.expr(f"sum(weight * {term})") for term in ("1", "day", "total", "day * day", "day * total")]
+    moments = np.zeros((7, len(terms)))
+    for weekday, *sums in city.groupBy("weekday").agg(*terms).collect():
+        moments[weekday] = sums
+    weight, day, total, day_squared, day_by_total = moments.T
+    middle, level = (np.divide(sums, weight, out=np.zeros(7), where=weight > 0) for sums in (day, total))
+    slope = (day_by_total - middle * total).sum() / max((day_squared - middle * day).sum(), 1)
+    ahead = np.arange(HORIZON_DAYS).reshape(-1, 7)
+    return total, np.maximum(level + (weight > 0) * slope * (ahead - middle), 0).ravel()
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

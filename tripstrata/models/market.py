@@ -5,54 +5,68 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import pickup_month, trip_minutes
 from tripstrata.models.regression import TripRegression
-from tripstrata.models.tariff import MAX_FARE, MAX_MINUTES, is_plausible
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.feeds import FHV
-from tripstrata.sources.layouts import ROUTE
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.layouts import ROUTE, TRIP_KEY
+from tripstrata.sources.scratch import materialize, release
 
-# Metered trips of each month's second week are kept out of training, to calibrate and test the model.
-_HELD_OUT = "day(pickup_datetime) BETWEEN 8 AND 14"
+HELD_OUT_ONE_IN = 5
 
+# Durations are banded by their logarithm, which gives fewer than a hundred bands for any timestamps.
+_BAND = "floor(2 * log2(minutes + 1)) AS band"
 
-def market_size(trips: DataFrame) -> DataFrame:
+
+def market_size(trips: DataFrame, max_fare: float = 1000, curve_minutes: float = 180) -> DataFrame:
     """Per month with for-hire rides, what they would have cost on a meter, beside metered revenue.
 
-    The model knows only what both kinds of trip report: duration, zones and start time. It predicts
-    a typical fare, so it is scaled until it matches the total of the held-out trips. Their mean
-    absolute error before scaling is ``holdout_mae``. A ride whose clock ran for over three hours is
-    priced at the mean fare. Estimates are null if there are no metered trips to learn from.
+    The model knows only what both kinds of trip report: duration, zones and start time. A curve over
+    trips of up to ``curve_minutes`` gives a typical fare. That is scaled, per band of duration, to the
+    true total of all metered trips, so a ride whose clock ran for days costs what such trips do.
+
+    Metered trips with a fare that is NaN or above ``max_fare`` are taken for errors, teach nothing and
+    are counted as ``excluded_trips``. ``holdout_mae`` is the typical fare's error on a fifth of the
+    trips when fitted without them. Estimates are null only if there is no metered trip to learn from.
     """
     is_ride = (F.col("trip_type") == FHV.name).alias("is_ride")
-    needed = ["pickup_datetime", trip_minutes(), *ROUTE, "trip_distance", "fare_amount", is_ride]
-    timed = materialize(trips.select(*needed), "market")
-    priced = timed.where(is_plausible()).where(f"fare_amount > 0 AND fare_amount <= {MAX_FARE}")
-    model = TripRegression.fit(priced.where(f"NOT {_HELD_OUT}"), target="fare_amount", size="minutes")
-    scale, mean_fare, holdout_mae = (
-        F.lit(figure).cast("double")
-        for figure in model.predict(priced.where(_HELD_OUT), "typical")
-        .selectExpr("sum(fare_amount) / sum(typical)", "avg(fare_amount)", "avg(abs(fare_amount - typical))")
-        .first()
+    held_out = (F.pmod(F.xxhash64(*TRIP_KEY), F.lit(HELD_OUT_ONE_IN)) == 0).alias("held_out")
+    timed = materialize(
+        trips.select("pickup_datetime", trip_minutes(), *ROUTE, "fare_amount", is_ride, held_out), "market"
     )
+    is_priced = F.col("fare_amount") <= max_fare
+    on_curve = timed.where(is_priced).where(f"fare_amount > 0 AND minutes > 0 AND minutes <= {curve_minutes}")
+    trial = _with_typical_fare(on_curve.where("held_out"), on_curve.where("NOT held_out"))
+    holdout_mae = trial.selectExpr("avg(abs(fare_amount - typical))").first()[0]
 
-    estimate = F.when(F.col("minutes") <= MAX_MINUTES, scale * F.col("typical")).otherwise(mean_fare)
-    return (
-        model.predict(timed, "typical")
+    predicted = _with_typical_fare(timed, on_curve).selectExpr("*", _BAND)
+    bands = predicted.where(is_priced).groupBy("band")
+    scales = bands.agg(F.expr("sum(fare_amount) / sum(typical) AS scale"))
+    mean_fare = F.lit(timed.where(is_priced).selectExpr("avg(fare_amount)").first()[0]).cast("double")
+    unscaled = F.when(mean_fare.isNotNull() & (F.col("minutes") <= curve_minutes), F.col("typical"))
+    estimate = F.coalesce(F.col("scale") * F.col("typical"), unscaled, mean_fare)
+    months = (
+        predicted.join(F.broadcast(scales), "band", "left")
         .groupBy(pickup_month())
         .agg(
             F.count_if("is_ride").alias("fhv_trips"),
             F.sum(F.when(F.col("is_ride"), estimate)).alias("estimated_fhv_revenue"),
             F.expr("count_if(NOT is_ride) AS metered_trips"),
             F.expr("nvl(sum(nanvl(fare_amount, NULL)), 0) AS metered_revenue"),
+            F.count_if(~is_priced).alias("excluded_trips"),
         )
         .where("fhv_trips > 0")
         .withColumn("market_revenue", F.expr("estimated_fhv_revenue + metered_revenue"))
         .withColumn("fhv_share", F.try_divide("estimated_fhv_revenue", "market_revenue"))
-        .withColumn("holdout_mae", holdout_mae)
+        .withColumn("holdout_mae", F.lit(holdout_mae).cast("double"))
     )
+    result = materialize(months, "market-months")
+    release(timed)
+    return result
+
+
+def _with_typical_fare(trips: DataFrame, training: DataFrame) -> DataFrame:
+    return TripRegression.fit(training, target="fare_amount", size="minutes").predict(trips, "typical")
 
 
 def fhv_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the monthly revenue of for-hire rides with a model trained on metered trips."""
-    needed = ["trip_type", "dropoff_location_id", "fare_amount", "trip_distance"]
-    return market_size(read_trips(spark, data_dir, needed))
+    return market_size(read_trips(spark, data_dir, ["trip_type", "dropoff_location_id", "fare_amount"]))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tripstrata.functions.codes import RATE_DESCRIPTIONS
 from tripstrata.functions.measures import trip_minutes
 from tripstrata.models.split import DEFAULT_CUTOFF, picked_up_before
-from tripstrata.models.tariff import MAX_FARE, fit_tariffs
+from tripstrata.models.tariff import fit_tariffs
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.feeds import METERED_FEEDS
 from tripstrata.sources.layouts import TRIP_KEY
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 
 # Each value of a sign is smoothed as if it also had this many trips with the overall mix of codes.
 PRIOR_TRIPS = 10
@@ -36,7 +36,9 @@ def imputed_ratecodes(trips: DataFrame, cutoff: date) -> DataFrame:
     described = metered.withColumns(signs)
     counts = _count_codes(described.where(is_training), list(signs))
     predicted = _classify(described.where(~is_training), counts, list(signs))
-    return predicted.select(*TRIP_KEY, "ratecode_id", "predicted_ratecode")
+    result = materialize(predicted.select(*TRIP_KEY, "ratecode_id", "predicted_ratecode"), "rate-codes")
+    release(metered, counts)
+    return result
 
 
 def _signs(training: DataFrame) -> dict[str, Column]:
@@ -46,7 +48,7 @@ def _signs(training: DataFrame) -> dict[str, Column]:
     standard = tariff.base_fare + tariff.per_mile * miles + tariff.per_minute * minutes
     markup_band = F.rint(F.log(F.try_divide("fare_amount", standard)) * 10)
     signs = {
-        "cents": F.expr(f"rint(least(fare_amount, {MAX_FARE}) * 100)"),
+        "cents": F.expr("rint(fare_amount * 100)"),
         "markup": markup_band * 2 + F.expr("int(fare_amount % 5 = 0)"),
         "length": F.expr("rint(log1p(trip_distance) * 2)"),
         "origin": F.col("pickup_location_id"),
