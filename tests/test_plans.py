@@ -2,14 +2,22 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows, plan_of
+from tests.rows import day, frame, trip
+from tripstrata.functions.clock import MAX_DAY_RANGES, day_number, on_days
 from tripstrata.maintenance.backfill import picked_up_in
-from tripstrata.plans.facts import trip_star_view
-from tripstrata.plans.trips import SURVIVOR_ORDER, narrowed, read_trips
-from tripstrata.reports.dashboard import revenue_by_vendor, top_routes, trips_by_month
+from tripstrata.plans.facts import fact_trips, trip_star_view
+from tripstrata.plans.trips import SURVIVOR_ORDER, narrowed, read_trips, read_valid_rows, silver_trips
+from tripstrata.reports.dashboard import dashboard_refresh, revenue_by_vendor, top_routes, trips_by_month
 from tripstrata.reports.demand import zone_net_flow
+from tripstrata.sources.layouts import TRIP_KEY
+from tripstrata.sources.store import TRIPS
+from tripstrata.streaming.corrections import reports_of_same_days
+from tripstrata.streaming.trips import unseen_trips
 
 
 @pytest.fixture(autouse=True)
@@ -19,6 +27,19 @@ def whole_scan_descriptions(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 def scanned_columns(result):
     layouts = re.findall(r"ReadSchema: struct<(.*)>", plan_of(result))
     return {column for layout in layouts for column in re.findall(r"(\w+):", layout)}
@@ -61,6 +82,50 @@ def test_a_month_filter_reaches_every_scan(spark, small_city):
     assert len(re.findall(r"PushedFilters: .*LessThan\(\w*pickup_datetime,2025-01-01", plan)) == 3
 
 
-def test_matching_five_dimension_roles_shuffles_no_trip(spark, small_city, only_measured_broadcasts):
+def test_labelling_trips_shuffles_none_and_reads_each_feed_once(
+    spark, small_city, only_measured_broadcasts, written_plans
+):
     plan = plan_of(trip_star_view(spark, small_city))
-    assert re.findall(r"(\w+Join) ", plan) == ["BroadcastHashJoin"] * 5
+    assert re.findall(r"(\w+Join) ", plan) == ["BroadcastHashJoin"] * 2
+    assert "".join([plan, *written_plans]).count("yellow_trips.parquet") == 1
+
+
+def test_matching_five_dimension_roles_shuffles_no_trip(spark, small_city, only_measured_broadcasts, written_plans):
+    fact_trips(spark, small_city)
+    assert re.findall(r"(\w+Join) ", written_plans[-1]) == ["BroadcastHashJoin"] * 5
+    assert "".join(written_plans).count("yellow_trips.parquet") == 1
+
+
+def test_the_dashboard_reads_each_feed_once_and_the_fact_table_twice(spark, small_city, written_plans):
+    dashboard_refresh(spark, small_city)
+    scans = re.findall(r"FileScan .*", "".join(written_plans))
+    assert [sum(table in scan for scan in scans) for table in ("yellow_trips.parquet", "/fact_trips/")] == [1, 2]
+
+
+def test_a_late_row_reads_only_the_keys_and_reports_of_its_own_day(spark, small_city, folder, storage, store):
+    silver_trips(spark, small_city, storage)
+    late = read_valid_rows(spark, folder.deliver(fhv=[trip(day(15.5))]))
+    own_day = r"PushedFilters: .*OrEqual\(\w+,2025-01-15T00:00\).*LessThan\(\w*pickup_datetime,2025-01-16T00:00"
+    [scan] = re.findall(r"FileScan .*/silver_trips/.*", plan_of(unseen_trips(store.table(TRIPS), late, SURVIVOR_ORDER)))
+    assert re.search(own_day, scan) and re.findall(r"partition=(\d+)", scan) == ["202501"]
+    assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == set(TRIP_KEY)
+    assert len(re.findall(own_day, plan_of(reports_of_same_days(small_city, late)))) == 2
+
+
+def test_each_day_lies_in_one_sorted_file_however_many_tasks_merge(spark, small_city, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    days = []
+    for path in silver_trips(spark, small_city).inputFiles():
+        pickups = pq.read_table(path)["pickup_datetime"].to_pylist()
+        assert pickups == sorted(pickups)
+        days += {pickup.date() for pickup in pickups}
+    assert len(days) == len(set(days))
+
+
+def test_scattered_days_become_a_bounded_number_of_ranges_that_miss_none(spark):
+    times = frame(spark, [(day(number * 0.75),) for number in range(-30_000, 9000)], "time timestamp_ntz")
+    wanted = [number**2 - 500 for number in range(150)]
+    covered = times.where(on_days("time", wanted)).select(day_number("time")).distinct()
+    numbers = {number for (number,) in covered.collect()}
+    assert set(wanted) <= numbers and sum(number - 1 not in numbers for number in numbers) == MAX_DAY_RANGES

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.plans.dimensions import DERIVED_DIMENSIONS, trip_codes, with_date_key
 from tripstrata.plans.locations import in_role, numbered, read_zones
-from tripstrata.plans.trips import merge, read_valid_rows
+from tripstrata.plans.trips import read_trips
 from tripstrata.session import concurrently
 from tripstrata.sources.layouts import FACT_COLUMNS, TRIP_KEY
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 from tripstrata.sources.store import FACT, ZONES, Store
 
 logger = logging.getLogger(__name__)
@@ -31,16 +31,19 @@ _PROOF_OF_MATCH = {
 
 @dataclass(frozen=True)
 class DimensionSnapshot:
-    """The five dimension roles by foreign key, each unique on it and measured for broadcast."""
+    """Dimension roles by foreign key, each unique on it and measured for broadcast."""
 
     roles: Mapping[str, DataFrame]
 
     @classmethod
     def of(cls, derived: list[DataFrame], zones: DataFrame) -> "DimensionSnapshot":
-        """From the vendor, date and rate code dimensions and the current zones, all stored."""
+        """From the current zones and the vendor, date and rate code dimensions, all stored.
+
+        Without ``derived`` dimensions, their labels are computed from each trip's own keys.
+        """
         measurements = [partial(broadcast_if_small, rows) for rows in (*derived, numbered(zones))]
         *derived, zones = concurrently(zones.sparkSession, measurements)
-        roles = {each.key: rows for each, rows in zip(DERIVED_DIMENSIONS, derived, strict=True)}
+        roles = {each.key: rows for each, rows in zip(DERIVED_DIMENSIONS, derived, strict=bool(derived))}
         for role in ("pickup", "dropoff"):
             matched = in_role(zones, role).withColumn(f"{role}_matched", F.lit(True))
             roles[f"{role}_location_id"] = matched
@@ -51,16 +54,13 @@ class DimensionSnapshot:
         """The gold dimensions as they are now."""
         return cls.of([store.read(each.table) for each in DERIVED_DIMENSIONS], store.read(ZONES))
 
-    @classmethod
-    def covering(cls, trips: DataFrame, zones: DataFrame) -> "DimensionSnapshot":
-        """Dimensions built in scratch space that cover all codes of ``trips``, merged or not."""
-        steps = [partial(materialize, trip_codes(trips), "codes"), partial(materialize, zones, "zones")]
-        codes, zones = concurrently(trips.sparkSession, steps)
-        return cls.of([each.build(codes) for each in DERIVED_DIMENSIONS], zones)
-
     def match(self, trips: DataFrame) -> DataFrame:
         """Add the labels of all roles to a batch or stream, dropping and multiplying no trip."""
         matched = with_date_key(trips)
+        for each in DERIVED_DIMENSIONS:
+            if each.key not in self.roles:
+                labels = each.attributes(each.key).items()
+                matched = matched.withColumns({name: F.when(F.isnotnull(each.key), label) for name, label in labels})
         for key, dimension in self.roles.items():
             matched = matched.join(dimension, key, "left")
         return matched
@@ -108,17 +108,20 @@ def log_unmatched(counts: Mapping[str, int]) -> None:
 
 
 def fact_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Rebuild ``gold.fact_trips`` with exactly one row per merged trip."""
-    valid_rows = read_valid_rows(spark, data_dir)
-    dimensions = DimensionSnapshot.covering(valid_rows, read_zones(spark, data_dir))
+    """Rebuild ``gold.fact_trips`` with exactly one row per merged trip, in one pass over the feeds."""
+    needed = ["pickup_datetime", *(name for name in FACT_COLUMNS if name != "date_key")]
+    inputs = {"trips": read_trips(spark, data_dir).select(*needed), "zones": read_zones(spark, data_dir)}
+    trips, zones = concurrently(spark, [partial(materialize, rows, label) for label, rows in inputs.items()])
+    codes = materialize(trip_codes(trips), "codes")
+    dimensions = DimensionSnapshot.of([each.build(codes) for each in DERIVED_DIMENSIONS], zones)
     unmatched = Observation()
-    fact = Store(spark, storage).publish(FACT, fact_rows(merge(valid_rows), dimensions, unmatched))
+    fact = Store(spark, storage).publish(FACT, fact_rows(trips, dimensions, unmatched))
     log_unmatched(unmatched.get)
+    release(trips, zones, codes)
     return fact
 
 
 def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the labels of all five dimension roles, as one table for ad hoc analysis."""
-    valid_rows = read_valid_rows(spark, data_dir)
-    dimensions = DimensionSnapshot.covering(valid_rows, read_zones(spark, data_dir))
-    return labelled(merge(valid_rows), dimensions)
+    zones = materialize(read_zones(spark, data_dir), "zones")
+    return labelled(read_trips(spark, data_dir), DimensionSnapshot.of([], zones))

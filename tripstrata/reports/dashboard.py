@@ -5,10 +5,10 @@ Joins then see one row per key instead of one per trip, so a hot vendor or zone
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.measures import revenue, share_of_trips, totals, trip_count
@@ -27,10 +27,14 @@ from tripstrata.plans.locations import in_role, numbered, read_zones
 from tripstrata.plans.trips import read_trips
 from tripstrata.session import concurrently
 from tripstrata.sources.layouts import ROUTE
+from tripstrata.sources.scratch import materialize
 from tripstrata.sources.store import DASHBOARD, FACT, ZONES, Store
 
 TOP = 10
 
+_CODES = tuple(each.key for each in DERIVED_DIMENSIONS)
+_MEASURES = {"trip_count": trip_count, "revenue": revenue}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -38,11 +42,13 @@ class Dashboard:
 
     ``derived`` holds stored dimensions by table name. For one that is not there, the labels are
     computed from the keys, which gives the same rows without a second pass over the trips.
+    ``subtotals`` holds aggregates of the fact table by their keys; widgets prefer them to the table.
     """
 
     fact: DataFrame
     zones: DataFrame | None = None
     derived: Mapping[str, DataFrame] = field(default_factory=dict)
+    subtotals: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def stored(cls, store: Store) -> "Dashboard":
@@ -54,36 +60,44 @@ class Dashboard:
         derived = {each.table: store.read(each.table) for each in DERIVED_DIMENSIONS}
         return cls(fact, store.read(ZONES), derived)
 
+    def with_subtotals(self) -> "Dashboard":
+        """Scan the fact table twice, by codes and by route, so that no widget has to scan it."""
+        by_codes = self.fact.groupBy(*_CODES).agg(trip_count(), revenue())
+        by_route = self.fact.groupBy(*ROUTE).agg(trip_count())
+        steps = [partial(materialize, rows, "subtotals") for rows in (by_codes, by_route)]
+        by_codes, by_route = concurrently(self.fact.sparkSession, steps)
+        return replace(self, subtotals={_CODES: by_codes, ROUTE: by_route})
+
     def kpi_totals(self) -> DataFrame:
         """All trips, and the fares of those that have one."""
-        return self.fact.selectExpr("count(*) AS total_trips", "sum(fare_amount) AS total_revenue")
+        return self._per((), *_MEASURES).selectExpr("nvl(trip_count, 0) AS total_trips", "revenue AS total_revenue")
 
     def revenue_by_vendor(self) -> DataFrame:
         """Revenue per vendor name; all unnamed codes share one row."""
-        return self._labelled(VENDOR, revenue()).groupBy("vendor_name").agg(*totals("revenue"))
+        return self._labelled(VENDOR, "revenue").groupBy("vendor_name").agg(*totals("revenue"))
 
     def trips_by_month(self) -> DataFrame:
         """Trips per calendar month of their pickup."""
-        return self._labelled(DATE, trip_count()).groupBy("year", "month").agg(*totals("trip_count"))
+        return self._labelled(DATE, "trip_count").groupBy("year", "month").agg(*totals("trip_count"))
 
     def busiest_weekday(self) -> DataFrame:
         """Trips per day of the week; the busiest has rank 1 and ties share a rank."""
-        weekdays = self._labelled(DATE, trip_count()).groupBy("weekday").agg(*totals("trip_count"))
+        weekdays = self._labelled(DATE, "trip_count").groupBy("weekday").agg(*totals("trip_count"))
         return weekdays.withColumn("busy_rank", F.rank().over(Window.orderBy(F.desc("trip_count"))))
 
     def ratecode_distribution(self) -> DataFrame:
         """Trips and their share per rate description, among trips that have a rate code."""
-        rates = self._labelled(RATE_CODE, trip_count()).groupBy("rate_description").agg(*totals("trip_count"))
+        rates = self._labelled(RATE_CODE, "trip_count").groupBy("rate_description").agg(*totals("trip_count"))
         return rates.withColumn("share", share_of_trips())
 
     def top_pickup_boroughs(self, top: int = TOP) -> DataFrame:
         """The boroughs with the most pickups."""
-        pickups = self.fact.groupBy(F.col("pickup_location_id").alias("location_id")).agg(trip_count())
+        pickups = self._per(("pickup_location_id",), "trip_count").toDF("location_id", "trip_count")
         return _busiest(pickups.join(numbered(self.zones), "location_id"), ["borough"], top)
 
     def top_routes(self, top: int = TOP) -> DataFrame:
         """The most travelled pairs of zone names; zones that share a name count together."""
-        routes = self.fact.groupBy(*ROUTE).agg(trip_count())
+        routes = self._per(ROUTE, "trip_count")
         for role in ("pickup", "dropoff"):
             routes = routes.join(in_role(numbered(self.zones), role), f"{role}_location_id")
         return _busiest(routes, ["pickup_zone", "dropoff_zone"], top)
@@ -104,8 +118,14 @@ class Dashboard:
             ]
         )
 
-    def _labelled(self, dimension: Dimension, measure: Column) -> DataFrame:
-        per_key = self.fact.groupBy(dimension.key).agg(measure)
+    def _per(self, keys: tuple[str, ...], *measures: str) -> DataFrame:
+        for own_keys, subtotals in self.subtotals.items():
+            if set(keys) <= set(own_keys):
+                return subtotals.groupBy(*keys).agg(*totals(*measures))
+        return self.fact.groupBy(*keys).agg(*[_MEASURES[name]() for name in measures])
+
+    def _labelled(self, dimension: Dimension, measure: str) -> DataFrame:
+        per_key = self._per((dimension.key,), measure)
         if dimension.table in self.derived:
             return per_key.join(self.derived[dimension.table], dimension.key)
         return dimension.describe(per_key)
@@ -130,7 +150,7 @@ def _widget(
 
 def publish_dashboard(store: Store) -> DataFrame:
     """Replace ``gold.dashboard`` as a whole with all widgets from one state of the gold tables."""
-    return store.publish(DASHBOARD, Dashboard.stored(store).all_widgets())
+    return store.publish(DASHBOARD, Dashboard.stored(store).with_subtotals().all_widgets())
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -138,8 +158,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, storage: str | None =
     store = Store(spark, storage)
     tables = {FACT: bare_fact_rows(read_trips(spark, data_dir)), ZONES: read_zones(spark, data_dir)}
     fact, _ = concurrently(spark, [partial(store.publish, *table) for table in tables.items()])
-    publish_dimensions(store, fact)
-    return publish_dashboard(store)
+    subtotals = Dashboard(fact).with_subtotals().subtotals
+    publish_dimensions(store, subtotals[_CODES])
+    return store.publish(DASHBOARD, replace(Dashboard.stored(store), subtotals=subtotals).all_widgets())
 
 
 def _read_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
