@@ -1,5 +1,7 @@
 """Reports over a lakehouse's tables equal those over the feeds, and checks notice damaged tables."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,13 @@ def test_each_kind_of_damage_is_counted(spark, folder, storage, store):
             (ZONE_HISTORY, "versions_adjoin", 1),
         ],
     )
+
+
+def test_an_existing_star_schema_is_checked_as_it_is(spark, folder, storage, store):
+    data_dir = folder.deliver(yellow=[trip()])
+    star_schema_checks(spark, data_dir, storage)
+    store.table(VENDORS).append(store.read(VENDORS))
+    files = set(Path(storage).rglob("*"))
+    broken = star_schema_checks(spark, data_dir, storage).where("violations > 0")
+    assert_same_rows(broken, [(VENDORS, "lists_each_fact_key_once", 1)])
+    assert set(Path(storage).rglob("*")) == files

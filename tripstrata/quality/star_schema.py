@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import union_all
 from tripstrata.operators.scd import END_AT, START_AT
-from tripstrata.plans.dimensions import DERIVED_DIMENSIONS, publish_dimensions
+from tripstrata.plans.dimensions import DERIVED_DIMENSIONS
 from tripstrata.plans.facts import bare_fact_rows
-from tripstrata.plans.locations import read_zone_history, read_zones
-from tripstrata.plans.trips import read_trips
+from tripstrata.plans.trips import stream_valid_rows
 from tripstrata.session import concurrently
+from tripstrata.sources.dataset import stream_lookup_loads
 from tripstrata.sources.layouts import TRIP_KEY_BY_TIME
 from tripstrata.sources.store import FACT, TRIPS, ZONE_HISTORY, ZONES, Store
+from tripstrata.streaming.facts import update_gold
+from tripstrata.streaming.ingest import log_lookup_loads
+from tripstrata.streaming.locations import update_locations
+from tripstrata.streaming.trips import merge_stream
 
 
 def check_star_schema(store: Store) -> DataFrame:
@@ -54,10 +58,14 @@ def _misplaced_ends(history: DataFrame) -> DataFrame:
 
 
 def star_schema_checks(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Rebuild the merged trips and the whole star schema from a data folder, and check them."""
+    """Check the star schema in ``storage`` without changing it.
+
+    If there is none yet, it is first built from the data folder by the steps of a daily run.
+    """
     store = Store(spark, storage)
-    readers = {TRIPS: read_trips, ZONES: read_zones, ZONE_HISTORY: read_zone_history}
-    steps = [partial(store.publish, name, read(spark, data_dir)) for name, read in readers.items()]
-    trips, *_ = concurrently(spark, steps)
-    publish_dimensions(store, store.publish(FACT, bare_fact_rows(trips)))
+    if not store.table(FACT).exists():
+        log_lookup_loads(store, stream_lookup_loads(spark, data_dir))
+        merge_trips = partial(merge_stream, store, stream_valid_rows(spark, data_dir))
+        concurrently(spark, [merge_trips, partial(update_locations, store)])
+        update_gold(store)
     return check_star_schema(store)
