@@ -7,13 +7,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.rows import INFINITY, day, frame
 from tripstrata.operators.asof import History
 from tripstrata.operators.components import least_connected
 from tripstrata.operators.dedup import MAX_BROADCAST_HASHES, first_sightings, possibly_repeated
-from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_salted
 from tripstrata.operators.proximity import TILE_REACHES, chained_clusters
 from tripstrata.operators.quantiles import MAX_SORTED_VALUES, exact_quantiles
 from tripstrata.quality.deliveries import repeated_files
@@ -41,6 +42,17 @@ def test_all_copies_of_a_repeated_key_are_kept_and_lone_rows_are_not(spark):
     assert_same_rows(possibly_repeated(rows, ["a", "b"]), repeated)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_a_hot_key(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000).selectExpr("if(id % 3 > 0, 0, nullif(id, 3)) AS key", "id")
+    lookup, counts = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value"), rows.groupBy("key").count()
+    joined = join_salted(rows, lookup, "key", counts.toDF("key", "copies"), "id", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8000
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark):
     short, long = (frame(spark, [(text,), (None,)], "name string") for text in ("a", "a" * 2000))
     assert broadcast_if_small(short, max_bytes=1000) is not short

@@ -93,8 +93,11 @@ class History:
             .orderBy("_time", "_is_event")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        return (
-            union_all([events.withColumns(placement), offered], pad=True)
+        can_match = F.isnotnull(key) & F.isnotnull(time)
+        merged = (
+            union_all([events.where(can_match).withColumns(placement), offered], pad=True)
             .withColumn("_held", F.last("_held", ignorenulls=True).over(so_far))
             .where("_is_event")
         )
+        # Events without a key may be the majority. They match nothing, so they skip the shuffle.
+        return union_all([merged, events.where(~can_match)], pad=True)

@@ -10,10 +10,10 @@ Below, weights are divided by the sum of all degrees. Joining disjoint node sets
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 
 
 def communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-7) -> DataFrame:
@@ -27,15 +27,18 @@ def communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-7) -> D
     total = edges.agg(F.sum("weight")).first()[0] or 1
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     first = F.coalesce(F.concat(F.lit("given "), "community"), _own_community(0))
-    members = degrees.join(start, "node", "left").withColumn("community", first)
+    members = materialize(degrees.join(start, "node", "left").withColumn("community", first), "communities")
     for pass_no in count(1):
-        members = materialize(members, "communities")
         ties = _ties(edges, members, total)
         offers = _best_moves(ties, _own_community(pass_no)).unionByName(_merges(ties), True)
-        offers = materialize(offers.where("gain > 0"), "offers")
-        if offers.where(F.col("gain") > min_gain).isEmpty():
+        best = Observation()
+        offers = materialize(offers.where("gain > 0").observe(best, F.max("gain").alias("gain")), "offers")
+        if (best.get["gain"] or 0) <= min_gain:
             break
-        members = _take(members, _compatible(offers))
+        steps = materialize(_compatible(offers), "steps")
+        members, earlier = materialize(_take(members, steps), "communities"), members
+        release(earlier, offers, steps)
+    release(edges, offers)
     least = members.groupBy("community").agg(F.min("node").alias("least"))
     return members.join(least, "community").selectExpr("node", "degree", "least AS community")
 
@@ -110,7 +113,6 @@ def _compatible(offers: DataFrame) -> DataFrame:
 
 def _take(members: DataFrame, steps: DataFrame) -> DataFrame:
     """The members after the steps; one without a node merges all of its source."""
-    steps = materialize(steps, "steps")
     moves = steps.selectExpr("node", "target AS moved_to")
     merges = steps.where("node IS NULL").selectExpr("source AS community", "target AS merged_into")
     return (

@@ -3,37 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.sources.scratch import materialize
+from tripstrata.operators.joins import join_salted
+from tripstrata.sources.scratch import materialize, release
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
     """For each ``node`` that is not the least of its component, that least node as ``root``.
 
     ``edges`` has columns ``a`` and ``b`` of any orderable type. The number of passes grows with the
-    logarithm of the longest chain, the edges never get more, and a node's neighbours are only ever
-    aggregated or joined, never gathered, so one huge component is no problem.
+    logarithm of the longest chain and the edges never get more. A node's neighbours are only ever
+    aggregated, or joined under a salt, so one huge component is no problem.
     """
     ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(ordered.distinct(), "components")
-    while not _are_stars(links):
-        links = materialize(_link_lower(_link_higher(links)).distinct(), "components")
+    while not (tangled := materialize(_tangled_nodes(links), "tangled-nodes")).isEmpty():
+        contracted = _link_lower(_link_higher(links, tangled), tangled)
+        links, earlier = materialize(contracted.distinct(), "components"), links
+        release(earlier, tangled)
+    release(tangled)
     return links.selectExpr("high AS node", "low AS root")
 
 
-def _link_higher(links: DataFrame) -> DataFrame:
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with a lower neighbour and any other, which keep the links from being stars."""
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    neighbours = ends.groupBy("node").agg(F.min("lower").alias("least"), F.count("*").alias("copies"))
+    return neighbours.where("least IS NOT NULL AND copies > 1")
+
+
+def _link_higher(links: DataFrame, tangled: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the least of the node and its neighbours."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").selectExpr("high", "nvl(least, low) AS low")
+    least = tangled.withColumnRenamed("node", "low")
+    return join_salted(links, least, "low", least, "high", "left").selectExpr("high", "nvl(least, low) AS low")
 
 
-def _link_lower(links: DataFrame) -> DataFrame:
+def _link_lower(links: DataFrame, tangled: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    joined = join_salted(links, least, "high", tangled.withColumnRenamed("node", "high"), "low")
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low")

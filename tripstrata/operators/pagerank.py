@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.sources.scratch import materialize
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, is_small
+from tripstrata.sources.scratch import materialize, release
 
 # So many steps run as one Spark query before the scores are stored and tested for convergence.
 STEPS_PER_PASS = 10
 
 
-def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float, tolerance: float = 1e-8, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Each ``node`` with its ``score``; scores add up to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``. With probability ``damping`` the walker
@@ -18,7 +20,8 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-8) -> DataF
     ends when a pass moves all scores together by at most ``tolerance``.
 
     Visits are scaled so that every node receives exactly one jump. A step then needs no total over
-    all nodes, and is just one join and one aggregate.
+    all nodes, and is just one join and one aggregate. A graph that measures at most ``max_bytes`` is
+    not worth a shuffle per step, so each of its passes runs as one task.
     """
     edges = materialize(edges, "edges")
     nodes = (
@@ -26,19 +29,23 @@ def pagerank(edges: DataFrame, damping: float, tolerance: float = 1e-8) -> DataF
         .groupBy("node")
         .agg(F.sum("weight").alias("outgoing"))
     )
-    chances = broadcast_if_small(materialize(_step_chances(edges, nodes, damping), "chances"))
+    chances = materialize(_step_chances(edges, nodes, damping), "chances")
+    small = is_small(chances, max_bytes)
     state, scale = nodes.withColumn("visits", F.lit(1.0)), 1 / (1 - damping)
     jump_chance = F.when(F.isnull("outgoing"), 1).otherwise(1 - damping)
     while True:
         before = state.select("node", "outgoing", (F.col("visits") * scale).alias("before"))
         visits = before.selectExpr("node", "before AS visits")
+        visits = visits.coalesce(1) if small else visits
         for _ in range(STEPS_PER_PASS):
-            visits = _step(visits, chances)
-        state = materialize(before.join(visits, "node"), "pagerank")
+            visits = _step(visits, F.broadcast(chances) if small else chances)
+        state, earlier = materialize(visits.join(before, "node"), "pagerank"), state
+        release(earlier)
         total, moved, jumps_per_node = state.agg(
             F.sum("visits"), F.expr("sum(abs(visits - before))"), F.avg(F.col("visits") * jump_chance)
         ).first()
         if total is None or moved <= tolerance * total:
+            release(edges, chances)
             return state.select("node", (F.col("visits") / total).alias("score"))
         scale = 1 / jumps_per_node
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 
 # So many edges are added in one Spark query before the paths are stored and tested for convergence.
 HOPS_PER_PASS = 6
@@ -20,10 +20,11 @@ def shortest_paths(edges: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     paths = edges.selectExpr("src", "dst", "length", "true AS improved")
     while not paths.where("improved").isEmpty():
-        paths = paths.repartition(tasks, "src")
+        paths, earlier = paths.repartition(tasks, "src"), paths
         for _ in range(HOPS_PER_PASS):
             paths = _extend(paths, hops)
         paths = materialize(paths, "paths")
+        release(earlier)
     return paths.where("src <> dst").drop("improved")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.operators.components import least_connected
+from tripstrata.operators.joins import join_salted
 from tripstrata.sources.scratch import materialize
 
 # Points are first swept in square tiles with a side of this many times the reach.
@@ -27,8 +28,9 @@ def chained_clusters(points: DataFrame, groups: Sequence[str], reach: int) -> Da
     members = candidates.join(roots.withColumnRenamed("node", "run"), "run", "left").select(
         *points.columns, F.coalesce("root", "run").alias("root")
     )
-    sizes = members.groupBy("root").agg(F.count("*").alias("cluster_size")).where("cluster_size > 1")
-    return members.join(sizes, "root")
+    sizes = members.groupBy("root").agg(F.count("*").alias("copies")).where("copies > 1")
+    sizes = materialize(sizes, "cluster-sizes")
+    return join_salted(members, sizes, "root", sizes, "x").withColumnRenamed("copies", "cluster_size")
 
 
 def _runs(points: DataFrame, groups: Sequence[str], reach: int) -> DataFrame:

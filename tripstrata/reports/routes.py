@@ -13,7 +13,7 @@ from tripstrata.operators.quantiles import exact_quantiles
 from tripstrata.plans.locations import numbered, read_zones
 from tripstrata.plans.trips import read_trips
 from tripstrata.sources.layouts import ROUTE, TRIP_KEY
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, release
 
 
 def busiest_routes(trips: DataFrame, zones: DataFrame, top: int = 3) -> DataFrame:
@@ -49,11 +49,15 @@ def overpriced_trips(trips: DataFrame, factor: float = 3, min_trips: int = 5) ->
         .where(F.col("row_count") >= min_trips)
         .selectExpr(*ROUTE, "median_fare", "row_count AS route_trips")
     )
-    return (
-        priced.join(broadcast_if_small(materialize(medians, "median-fares")), list(ROUTE))
+    medians = materialize(medians, "median-fares")
+    outliers = (
+        priced.join(broadcast_if_small(medians), list(ROUTE))
         .where(F.col("fare_amount") > factor * F.col("median_fare"))
         .select(*priced.columns, "median_fare", "route_trips")
     )
+    outliers = materialize(outliers, "overpriced")
+    release(priced, medians)
+    return outliers
 
 
 def airport_days(trips: DataFrame, zones: DataFrame) -> DataFrame:
