@@ -14,7 +14,7 @@ from tripstrata.operators.joins import union_all
 from tripstrata.plans import facts, history, locations
 from tripstrata.plans.trips import clean_all
 from tripstrata.quality import deliveries, duplicates, profile, rejections, zones
-from tripstrata.reports import adjustments, demand, revenue, routes, sketches
+from tripstrata.reports import adjustments, charges, demand, revenue, routes, sketches
 from tripstrata.sources.feeds import FEEDS, FHV, LOAD_TIME, METERED_FEEDS, Feed
 from tripstrata.sources.store import DASHBOARD, LOOKUP_LOADS, TRIPS, ZONE_HISTORY, ZONES, Store
 
@@ -47,6 +47,7 @@ REPORTS: dict[str, Report] = {
     "borough_restatement": _over(revenue.restated_boroughs, TRIPS, ZONE_HISTORY),
     "revenue_as_known": lambda store: adjustments.known_revenue(history.fare_versions(_metered(store))),
     "revenue_net_of_reversals": lambda store: adjustments.net_revenue(store.read(TRIPS), _raw(store)),
+    "charges_by_payment_type": lambda store: charges.charges(_raw(store)),
     "approx_fare_quantiles": _over(sketches.fare_percentiles, TRIPS),
     # Routes and demand
     "top_routes_per_borough": _over(routes.busiest_routes, TRIPS, ZONES),
