@@ -51,7 +51,8 @@ def test_odd_rows_get_a_probability_that_depends_on_their_text_alone(spark):
     odd = list(enumerate(odd_texts(), start=100))
     labels = [(n, int(n < 30)) for n in range(5, 55)] + [(0, 0), (0, 1), (1, None), (None, 1), (100, 0), (999, 1)]
     table = documents(spark, [*rows, *odd, rows[6], (None, rows[2][1])])
-    scored = tuples(classify_quality(table, train_quality_classifier(table, labels_table(spark, labels), max_per_label=20)))
+    classifier = train_quality_classifier(table, labels_table(spark, labels), max_per_label=20)
+    scored = tuples(classify_quality(table, classifier))
     scores = dict(scored)
     assert len(scored) == len(set(scored)) + 1 == table.count() and all(0 <= score <= 1 for score in scores.values())
     assert min(scores[n] for n in range(5)) > 0.7 and max(scores[n] for n in range(55, 60)) < 0.3

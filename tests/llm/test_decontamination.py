@@ -54,7 +54,8 @@ def test_edited_copies_are_found_but_shared_phrases_are_not(spark, benchmark):
         prose(30_000, "before") + " " + " ".join(ITEM),
     ]
     clean = [within_prose(STEM), within_prose(ITEM[10:18]), within_prose(ITEM[::-1]), *odd_texts()]
-    found = {row[0]: row[1:] for row in tuples(find_contamination(documents(spark, list(enumerate(copies + clean))), benchmark))}
+    table = documents(spark, list(enumerate(copies + clean)))
+    found = {row[0]: row[1:] for row in tuples(find_contamination(table, benchmark))}
     assert [found[doc_id][0] for doc_id in sorted(found)] == [True] * len(copies) + [False] * len(clean)
     assert found[0][1] == found[1][1] == [{"similarity": 1.0, "item_id": 1, "start_word": 24, "end_word": 64}]
     assert found[4][1] == [{"similarity": 0.15, "item_id": 2, "start_word": 24, "end_word": 54}]

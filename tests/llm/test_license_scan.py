@@ -52,7 +52,9 @@ def test_a_wrapped_comment_and_a_copyright_line(spark):
     assert names_in(spark, texts) == [["MIT"], ["LicenseRef-All-Rights-Reserved"]]
 
 
-@pytest.mark.parametrize(("templates", "found"), [([("b", "Use it freely"), ("a", "use it, freely"), ("c", "")], ["a"]), ([], [])])
+@pytest.mark.parametrize(
+    ("templates", "found"), [([("b", "Use it freely"), ("a", "use it, freely"), ("c", "")], ["a"]), ([], [])]
+)
 def test_own_templates_and_ties(spark, templates, found):
     assert names_in(spark, ["Use it freely!"], templates=templates) == [found]
 
@@ -66,5 +68,8 @@ def test_odd_texts_repeated_rows_and_no_documents(spark):
 def test_the_sample_corpus_is_scanned_without_shuffle_or_python(spark, corpus_dir, corpus):
     report = license_report(spark, corpus_dir)
     assert not re.search("Exchange|Python|Arrow|Join", plan_of(report))
-    expected = [(doc_id, ",".join(found["license"] for found in licenses_by_brute_force(text))) for doc_id, text in corpus.items()]
+    expected = [
+        (doc_id, ",".join(found["license"] for found in licenses_by_brute_force(text)))
+        for doc_id, text in corpus.items()
+    ]
     assert_same_rows(report.select("doc_id", "licenses"), expected)

@@ -42,7 +42,7 @@ def test_later_copies_go_within_and_across_documents_and_other_columns_stay(spar
     texts = [f"{prose(30, number)}\n{block}\n{prose(20, -number)}" for number in range(1, 400)]
     texts = dict(enumerate([*odd_texts(), f"{block}\n{block}", block.upper(), *texts, texts[0], "x" * 50, "x" * 50]))
     kept = first_copies(chunks_of(spark, texts))
-    expected = [(doc_id, text and "\n".join(kept[doc_id])) for doc_id, text in texts.items() if kept[doc_id] or not text]
+    expected = [(key, text and "\n".join(kept[key])) for key, text in texts.items() if kept[key] or not text]
     result = remove_repeated_chunks(documents(spark, list(texts.items())))
     assert_same_rows(result, documents(spark, expected))
     assert len(expected) == len(texts) - 1 and sum(block in (text or "") for _, text in expected) == 1
@@ -54,7 +54,8 @@ def test_the_sample_corpus(spark, corpus_dir, corpus):
     for doc_id, kept in first_copies(chunked).items():
         text, left = corpus[doc_id], "\n".join(kept)
         lines = text.count("\n") - left.count("\n") + (not kept)
-        expected.append((doc_id, len(chunked[doc_id]) - len(kept), lines, len(text.encode()) - len(left.encode()), left))
+        size = len(text.encode()) - len(left.encode())
+        expected.append((doc_id, len(chunked[doc_id]) - len(kept), lines, size, left))
     assert_same_rows(repeated_chunk_report(spark, corpus_dir), expected)
 
 

@@ -100,7 +100,8 @@ def test_every_sequence_of_the_sample_corpus_has_the_corpus_mixture(spark, token
         per_sequence[piece.sequence_id][piece.source] += piece.length
     assert per_source.total() == sum(map(len, ids.values()))
     for held in list(per_sequence.values())[:-1]:
-        assert all(abs(held[source] - 2048 * tokens / per_source.total()) <= 128 for source, tokens in per_source.items())
+        for source, tokens in per_source.items():
+            assert held[source] == pytest.approx(2048 * tokens / per_source.total(), abs=128)
 
 
 def test_the_order_of_the_input_does_not_matter(spark):

@@ -115,7 +115,8 @@ def train_quality_classifier(
     usable = stored(verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi"), "labelled-ids")
     bad, good = (sample_by_hash(usable.where(F.col("label") == label), max_per_label) for label in (0, 1))
     text = text_or_empty()
-    middle = F.substr(text, F.greatest((F.length(text) - max_sample_chars) / 2, F.lit(0)).cast("int") + 1, F.lit(max_sample_chars))
+    skipped = F.greatest((F.length(text) - max_sample_chars) / 2, F.lit(0)).cast("int")
+    middle = F.substr(text, skipped + 1, F.lit(max_sample_chars))
     sample = (
         documents.select("doc_id", "text")
         .join(F.broadcast(bad.unionByName(good)), "doc_id")

@@ -117,7 +117,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_list(candidate).alias("candidates"))
     )
-    layout = f"doc {DOCUMENT_KEY_TYPE}, matches array<struct<similarity:double,item_id:long,start_word:long,end_word:long>>"
+    match = "struct<similarity:double,item_id:long,start_word:long,end_word:long>"
+    layout = f"doc {DOCUMENT_KEY_TYPE}, matches array<{match}>"
     aligned = map_texts(texts.dropDuplicates(["doc"]).join(candidates, "doc"), partial(_extend, leak=leak), layout)
     matches = stored(aligned.where("size(matches) > 0").withColumn("matches", F.sort_array("matches", False)), "leaks")
     release(items, seeds, pairs)
@@ -130,7 +131,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
     grams = placed.groupBy("item", "gram").agg(F.min("place").alias("place"))
     count = partial(_count_grams, size=leak.seed_words, wanted=_gram_filter(placed))
     in_corpus = map_texts(texts.select("text"), count, "gram long, documents long", _COUNTED_TOGETHER)
-    both = in_corpus.withColumn("copies", F.lit(0)).unionByName(grams.selectExpr("gram", "0L AS documents", "1 AS copies"))
+    in_benchmark = grams.selectExpr("gram", "0L AS documents", "1 AS copies")
+    both = in_corpus.withColumn("copies", F.lit(0)).unionByName(in_benchmark)
     totals = both.groupBy("gram").agg(F.sum("documents").alias("documents"), F.sum("copies").alias("copies"))
     totals = stored(totals.where("copies > 0"), "gram-counts")
 

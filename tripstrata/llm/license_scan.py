@@ -69,9 +69,10 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
     Sets of sizes a and b have a coefficient of at most 2 min(a, b) / (a + b), which bounds their ratio.
     """
     ratio = min_dice / (2 - min_dice)
+    names, texts = (F.lit([pair[side] for pair in templates]).cast("array<string>") for side in (0, 1))
     prepared = (
         spark.range(1)
-        .select(F.inline(F.arrays_zip(*[F.lit([pair[side] for pair in templates]).cast("array<string>") for side in (0, 1)])))
+        .select(F.inline(F.arrays_zip(names, texts)))
         .toDF("license", "text")
         .select("license", _bigrams(_normalised(F.col("text"))).alias("bigrams"))
         .withColumn("fewest", F.greatest(F.ceil(F.size("bigrams") * ratio - _ROUNDING), F.lit(1)).cast("int"))
@@ -87,7 +88,8 @@ def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:
 
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        return F.struct((-2 * shared / (size + F.size(template.bigrams))).alias("rank"), template.license.alias("license"))
+        dice = 2 * shared / (size + F.size(template.bigrams))
+        return F.struct((-dice).alias("rank"), template.license.alias("license"))
 
     candidates = F.filter(templates, lambda template: (template.most >= size) & (template.fewest <= size))
     close = F.filter(F.transform(candidates, compared), lambda match: match.rank <= -min_dice)

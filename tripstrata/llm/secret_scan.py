@@ -38,9 +38,13 @@ BOOTSTRAP_VARIATIONS = 12_000
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLAIN_WORD = "[A-Z]?[a-z]+|[A-Z]+"
 # Candidates that are surely no secret: words, identifiers and paths made of words, numbers, UUIDs.
-_HARMLESS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_-])++|[0-9+/-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){4}[0-9a-f]{8}")
-_FINDING_TYPE = pa.struct([("before", pa.string()), ("value", pa.string()), ("after", pa.string()), ("label", pa.int32())])
-_SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
+_HARMLESS = re.compile(
+    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[/_-])++"
+    r"|[0-9+/-]+"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+)
+_FINDING_TYPE = pa.struct({"before": pa.string(), "value": pa.string(), "after": pa.string(), "label": pa.int32()})
+_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
 
 
 class Span(NamedTuple):
@@ -52,7 +56,8 @@ class Span(NamedTuple):
 
     def example(self, text: str) -> Example:
         """The span's characters between their context."""
-        return text[max(self.start - CONTEXT, 0) : self.start], text[self.start : self.end], text[self.end : self.end + CONTEXT]
+        start, _, end = self
+        return text[max(start - CONTEXT, 0) : start], text[start:end], text[end : end + CONTEXT]
 
 
 def pattern_spans(text: str) -> list[Span]:

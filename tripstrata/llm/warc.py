@@ -54,7 +54,9 @@ def write_archive(
     """
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     payloads = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").cast("binary").alias("payload")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     response = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("page_id")))
     groups = payloads.groupBy("digest").agg(response.alias("response_id"), F.count("*").alias("copies"))
