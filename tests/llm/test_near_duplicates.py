@@ -10,12 +10,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, odd_texts, words, words_of
 from tripstrata.llm.arrays import GOLDEN, Ragged, mix
-from tripstrata.llm.near_duplicates import (
-    Similarity,
-    drop_near_duplicates,
-    near_duplicate_components,
-    near_duplicate_groups,
-)
+from tripstrata.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, near_duplicate_groups
+from tripstrata.llm.similarity import Similarity
 from tripstrata.llm.superminhash import SLOTS, band_width, shingle_sets, signatures
 
 
@@ -81,10 +77,18 @@ def test_chains_borderline_groups_and_odd_texts_in_blocks_of_any_size(spark, blo
     # 17 and 16 of 20 shingles: just enough, and just too few.
     texts += [" ".join(words(24, seed)[:count]) for seed, count in ((1, 24), (1, 21), (2, 24), (2, 20))]
     texts = dict(enumerate(pick.sample(texts + texts[:30], len(texts) + 30), start=-5))
-    found = near_duplicate_groups(documents(spark, list(texts.items())), Similarity(0.85, block_shingles=block_shingles))
+    similarity = Similarity(0.85, block_shingles=block_shingles)
+    found = near_duplicate_groups(documents(spark, list(texts.items())), similarity)
     assert_same_rows(found, groups_from_all_pairs(texts, 85))
 
 
+def test_a_crowd_from_one_template_is_settled_without_comparing_its_blocks(spark, monkeypatch):
+    monkeypatch.delattr("tripstrata.llm.linking._remaining_tiles")
+    monkeypatch.setattr("tripstrata.llm.own_shingles.SHINGLES_PER_SHARD", 50_000)
+    rows = [(number, " ".join(words(100, "template") + words(12, number))) for number in range(3000)]
+    assert near_duplicate_groups(documents(spark, rows), Similarity(0.85)).where("kept").count() == 3000
+
+
 def test_the_sample_corpus(spark, corpus_dir, corpus):
     assert_same_rows(near_duplicate_components(spark, corpus_dir), groups_from_all_pairs(corpus, 85))
 

@@ -55,6 +55,19 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def copies() -> Column:
+    """The number of rows in a group, under the name by which a salted join looks for it."""
+    return F.count("*").alias("copies")
+
+
+def growing(lookup: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as growing with the corpus, so that it is never broadcast.
+
+    The join then has one plan at every size, and hashes this side instead of sorting the texts.
+    """
+    return lookup.hint("shuffle_hash")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that it took to compute them."""
     with default_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):

@@ -1,103 +1,19 @@
 """Groups of near-duplicate documents: SuperMinHash, banding, exact verification and union-find.
 
-Documents with the same shingle set become one *node*, and nodes that share a band lie in one *bucket*.
-The pairs of a bucket are never listed. Instead nodes are dealt into *blocks* of bounded size, and a
-task compares the nodes of one or two blocks on their full sets and reports only a spanning forest:
-
-1. Each neighbourhood is compared block by block, every block with the neighbourhood's most central
-   node. That joins a group of near copies of any size in linear time.
-2. Buckets that still hold unconnected nodes from different blocks are finished exactly, by
-   comparing just those blocks that meet in them.
+Documents with the same shingle set become one *node*, and nodes whose signatures share a band lie in
+one *bucket*. Only nodes that share a bucket are compared, by :mod:`tripstrata.llm.linking`.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import Ragged, ranges
 from tripstrata.llm.batches import map_texts
-from tripstrata.llm.corpus import DOCUMENT_KEY_TYPE, id_of, keyed_rows, keyed_texts, read_table, stored
-from tripstrata.llm.superminhash import band_keys, band_width, shingle_sets, signatures
-from tripstrata.operators.components import least_connected
+from tripstrata.llm.corpus import DOCUMENT_KEY_TYPE, copies, growing, id_of, keyed_rows, keyed_texts, read_table, stored
+from tripstrata.llm.linking import connect
+from tripstrata.llm.similarity import Similarity
 from tripstrata.operators.joins import join_salted
 from tripstrata.sources.scratch import release
 
-# What a node weighs in a block beyond its shingles, so that a block of tiny nodes is bounded too.
-_NODE_WEIGHT = 500
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how hard links are searched for."""
-
-    threshold: float = 0.8
-    """The least Jaccard similarity of two shingle sets, compared exactly."""
-    shingle_words: int = 5
-    miss_rate: float = 1e-5
-    """The chance that banding overlooks a pair right at the threshold; it falls fast above that."""
-    block_shingles: int = 400_000
-    """The size of a block, which bounds the memory of a task and has no effect on the result."""
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("the threshold must lie in (0, 1] and a shingle needs at least one word")
-
-    def sketch(self, batch: pa.RecordBatch) -> dict:
-        """The size, fingerprint and buckets of each text's set. An empty set has no fingerprint."""
-        sets = shingle_sets(batch["text"], self.shingle_words)
-        keys = band_keys(signatures(sets), band_width(self.threshold, self.miss_rate))
-        fingerprints = [xxhash.xxh3_128_digest(run) if len(run) else None for run in sets.runs()]
-        return {
-            "doc": batch["doc"],
-            "n_shingles": sets.sizes(),
-            "fingerprint": pa.array(fingerprints, pa.binary()),
-            "buckets": Ragged.of_sizes(keys.reshape(-1), np.full(len(keys), keys.shape[1])).as_lists(),
-        }
-
-    def link(self, nodes: pa.Table) -> pa.Table:
-        """A spanning forest of the links among ``nodes`` that share a bucket but not a ``side``."""
-        sets = shingle_sets(nodes["text"].combine_chunks(), self.shingle_words)
-        buckets = nodes["buckets"].combine_chunks()
-        shingles = _Overlaps(sets)
-        bands = _Overlaps(Ragged.of_sizes(buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()))
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        ids, sides, sizes = nodes["node"].to_numpy(), nodes["side"].to_numpy(), sets.sizes()
-
-        # Union-find in which every node always points straight at the least node of its group.
-        roots = ids.copy()
-        for this in range(1, len(ids)):
-            others = np.flatnonzero((roots[:this] != roots[this]) & (sides[:this] != sides[this]))
-            others = others[bands.between(this, others) > 0]
-            common = shingles.between(this, others)
-            union = sizes[this] + sizes[others] - common
-            linked = others[common * ratio.denominator >= union * ratio.numerator]
-            if len(linked):
-                merged = np.append(roots[linked], roots[this])
-                roots[np.isin(roots, merged)] = merged.min()
-        return pa.table({"a": ids[roots != ids], "b": roots[roots != ids]})
-
-
-class _Overlaps:
-    """Sizes of the intersections of one non-empty set with many others."""
-
-    def __init__(self, sets: Ragged):
-        self._codes = pc.dictionary_encode(pa.array(sets.values)).indices.to_numpy()
-        self._offsets, self._sizes = sets.offsets, sets.sizes()
-        self._marked = np.zeros(len(self._codes), bool)
-
-    def between(self, this: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._codes[self._offsets[this] : self._offsets[this + 1]], self._sizes[others]
-        self._marked[own] = True
-        shared = self._marked[self._codes[ranges(self._offsets[others], sizes)]]
-        self._marked[own] = False
-        return np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -115,7 +31,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row for each component of :func:`near_duplicate_groups`."""
     kept = _components(documents, similarity).where("doc = first")
-    return keyed_rows(documents).dropDuplicates(["doc"]).join(kept, "doc", "semi").select("row.*")
+    return keyed_rows(documents).dropDuplicates(["doc"]).join(growing(kept), "doc", "semi").select("row.*")
 
 
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,33 +40,29 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     layout = f"doc {DOCUMENT_KEY_TYPE}, n_shingles long, fingerprint binary, buckets array<long>"
     numbered = map_texts(texts, similarity.sketch, layout).withColumn("node", F.monotonically_increasing_id())
     sketches = stored(numbered, "sketches")
-    first_of_set = [F.min("doc").alias("doc"), F.min_by("node", "doc").alias("node"), _copies()]
+    first_of_set = [F.min("doc").alias("doc"), F.min_by("node", "doc").alias("node"), copies()]
     with_words = sketches.where("fingerprint IS NOT NULL")
     sets = stored(with_words.groupBy("fingerprint").agg(*first_of_set), "shingle-sets")
 
-    candidates = _candidates(sketches.join(sets, "node", "semi"), texts)
-    roots = _connect(candidates, similarity)
+    candidates = _candidates(sketches.join(growing(sets), "node", "semi"), texts)
+    roots = connect(candidates, similarity)
     release(candidates)
 
     members = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = stored(members.groupBy("root").agg(F.min("doc").alias("first"), _copies()), "components")
+    firsts = stored(members.groupBy("root").agg(F.min("doc").alias("first"), copies()), "components")
     named = join_salted(members.select("fingerprint", "root"), firsts, "root", firsts, "fingerprint")
     rows = join_salted(with_words, named.select("fingerprint", "first"), "fingerprint", sets, "node")
     wordless = sketches.where("fingerprint IS NULL").selectExpr("doc", "n_shingles", "doc AS first")
     return rows.select("doc", "n_shingles", "first").unionByName(wordless).distinct()
 
 
-def _copies() -> Column:
-    return F.count("*").alias("copies")
-
-
 def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with their texts, shared ``buckets`` and ``neighbourhood``."""
     entries = stored(nodes.select("node", F.explode("buckets").alias("bucket")), "bucket-entries")
-    sizes = entries.groupBy("bucket").agg(F.min("node").alias("least"), _copies())
+    sizes = entries.groupBy("bucket").agg(F.min("node").alias("least"), copies())
     shared = stored(sizes.where("copies > 1"), "shared-buckets")
     placed = (
-        join_salted(entries, shared, "bucket", shared, "node")
+        join_salted(entries, growing(shared), "bucket", shared, "node")
         .groupBy("node")
         .agg(
             F.collect_list("bucket").alias("buckets"),
@@ -158,90 +70,12 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
             F.sum("copies").alias("centrality"),
         )
     )
-    weighted = placed.join(nodes.select("node", "doc", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")), "node")
-    candidates = stored(weighted.join(texts.dropDuplicates(["doc"]), "doc").drop("doc"), "candidates")
+    sized = placed.join(nodes.select("node", "doc", "n_shingles"), "node")
+    candidates = stored(sized.join(texts.dropDuplicates(["doc"]), "doc").drop("doc"), "candidates")
     release(entries, shared)
     return candidates
 
 
-def _connect(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of every ``node`` that is linked to a lesser one."""
-    members = candidates.select("node", F.col("neighbourhood").alias("group"), "weight", "centrality")
-    blocks, groups = _deal_into_blocks(members, similarity)
-    centres = groups.select(F.col("centre").alias("node"), "group", F.expr("explode(sequence(0, parts - 1)) AS part"))
-    tiles = blocks.unionByName(centres.select("node", _block())).distinct()
-    near = _compare(tiles.selectExpr("node", "block AS tile", "node AS side"), candidates, similarity)
-    roots = least_connected(near)
-
-    placed = candidates.drop("text").join(blocks, "node").join(roots, "node", "left")
-    unsettled = _unsettled(placed.withColumn("root", F.coalesce("root", "node")))
-    if not unsettled.isEmpty():
-        far = _compare(_remaining_tiles(unsettled, similarity), candidates, similarity)
-        roots = least_connected(far.unionByName(roots.selectExpr("node AS a", "root AS b")))
-    release(near, unsettled)
-    return roots
-
-
-def _block() -> Column:
-    return F.struct("group", F.col("part").cast("long").alias("part")).alias("block")
-
-
-def _deal_into_blocks(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each node, and each ``group`` with its ``parts`` and its ``centre``."""
-    totals = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / similarity.block_shingles).alias("parts"),
-        F.max_by("node", "centrality").alias("centre"),
-        _copies(),
-    )
-    groups = stored(totals, "block-groups")
-    dealt = join_salted(members, groups, "group", groups, "node")
-    blocks = dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).select("node", _block())
-    return stored(blocks, "blocks"), groups
-
-
-def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links, found by one call per ``tile``."""
-    nodes = tiles.join(candidates.select("node", "text", "buckets"), "node")
-    return stored(nodes.groupBy("tile").applyInArrow(lambda rows: similarity.link(rows), "a long, b long"), "links")
-
-
-def _unsettled(placed: DataFrame) -> DataFrame:
-    """The entries of buckets that span several components and have not been compared within one block."""
-    entries = stored(placed.withColumn("bucket", F.explode("buckets")).drop("buckets"), "placed-entries")
-    spread = entries.groupBy("bucket").agg(
-        F.expr("min(root) < max(root) AND min(xxhash64(block)) < max(xxhash64(block)) AS open"), _copies()
-    )
-    open_buckets = spread.where("open")
-    unsettled = stored(join_salted(entries, open_buckets, "bucket", open_buckets, "node", "semi"), "unsettled")
-    release(entries)
-    return unsettled
-
-
-def _remaining_tiles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node, the pairs of blocks in which it may meet a bucket mate of another component.
-
-    A component that fills a block gets blocks of its own, which never need to meet each other.
-    """
-    nodes = unsettled.select("node", "root", "neighbourhood", "weight", "centrality").distinct()
-    weights = nodes.groupBy("root").agg(F.sum("weight").alias("total"), _copies())
-    large = stored(weights.where(F.col("total") > similarity.block_shingles), "large-components")
-    # Negative groups are components; the others are neighbourhoods.
-    group = F.when(F.col("total").isNull(), F.col("neighbourhood")).otherwise(-1 - F.col("root"))
-    members = join_salted(nodes, large, "root", large, "node", "left")
-    blocks, _ = _deal_into_blocks(members.select("node", group.alias("group"), "weight", "centrality"), similarity)
-
-    entries = stored(unsettled.select("node", "root", "bucket").join(blocks, "node"), "reblocked-entries")
-    present = entries.select("bucket", F.col("block").alias("other")).distinct()
-    outsiders = entries.where("block.group >= 0")
-    by_group = present.withColumn("group", F.col("other.group"))
-    foreign = entries.where("block.group < 0").join(by_group.select("bucket", "group").distinct(), "bucket")
-    meetings = outsiders.join(present, "bucket").unionByName(
-        foreign.where("group <> block.group").join(by_group, ["bucket", "group"]).drop("group")
-    )
-    tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return meetings.select("node", tile.alias("tile"), F.col("root").alias("side")).distinct()
-
-
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among those that share 85% of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir), Similarity(threshold=0.85))
