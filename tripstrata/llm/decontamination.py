@@ -20,6 +20,8 @@ from tripstrata.llm.arrays import Ragged, bytes_of, ngram_hashes, word_hashes
 from tripstrata.llm.batches import map_texts
 from tripstrata.llm.corpus import (
     DOCUMENT_KEY_TYPE,
+    copies,
+    growing,
     id_of,
     keyed_rows,
     keyed_texts,
@@ -82,7 +84,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, leak: Leak =
     count once, repeated documents all get the same result, and texts of any length are searched whole.
     """
     texts = keyed_texts(documents)
-    found = texts.select("doc").join(_matches(texts, benchmark, leak), "doc", "left")
+    found = texts.select("doc").join(growing(_matches(texts, benchmark, leak)), "doc", "left")
     matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
     return found.select(id_of(), F.col("matches").isNotNull().alias("contaminated"), matches.alias("matches"))
 
@@ -90,7 +92,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, leak: Leak =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The whole rows in which :func:`find_contamination` finds nothing."""
     matches = _matches(keyed_texts(documents), benchmark, leak)
-    return keyed_rows(documents).join(matches, "doc", "anti").select("row.*")
+    return keyed_rows(documents).join(growing(matches), "doc", "anti").select("row.*")
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
@@ -110,7 +112,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
         .where(F.size("diagonals") >= F.col("needed"))
     )
     pairs = stored(pairs, "seeded-pairs")
-    popularity = pairs.groupBy("item").agg(F.count("*").alias("copies"))
+    popularity = pairs.groupBy("item").agg(copies())
     candidate = F.struct(id_of("item").alias("item_id"), "words", "diagonals", "needed")
     candidates = (
         join_salted(pairs, items.select("item", "words"), "item", popularity, "doc")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import Ragged, bytes_of
 from tripstrata.llm.batches import SLICE_BYTES, Batches, bounded_runs, map_batches, map_texts
-from tripstrata.llm.corpus import document_key, read_table, stored, text_or_empty
+from tripstrata.llm.corpus import document_key, growing, read_table, stored, text_or_empty
 from tripstrata.llm.tokens import shared_encoder, tokenizer_definition
 from tripstrata.sources.scratch import release
 
@@ -82,7 +82,7 @@ def pack_documents(
     layout = "doc_id long, source string, rank long, doc_tokens long, ids binary"
     encoded = map_texts(texts, partial(_encode, definition=definition), layout, _ENCODED_TOGETHER)
     tokens = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "tokens")
-    placed = tokens.select("row", "doc_id", "source", "doc_tokens", "ids").join(_schedule(tokens, mixture), "row")
+    placed = tokens.drop("rank").join(growing(_schedule(tokens, mixture)), "row")
     layout = (
         "doc_id long, source string, doc_tokens long, "
         "start long, length long, sequence_id long, offset long, deficit double, ids binary"
@@ -109,13 +109,13 @@ def _schedule(tokens: DataFrame, mixture: Mixture) -> DataFrame:
 
     queued = _queue_up(lengths, shards).withColumn("quantum", mixture.length * weight / (total_weight or 1))
     queued = stored(queued.select("row", "queue", "queued_at", "doc_tokens", "quantum"), "queues")
-    rounds_per_shard = math.ceil((total_tokens or 1) / mixture.length / shards)
-    sent = _send_in_order(_turns(queued, mixture.grain), rounds_per_shard)
+    sent = _send_in_order(_turns(queued, mixture.grain), (total_tokens or 1) / mixture.length, shards)
 
     # What a turn sends is cut once more wherever a sequence ends.
     size = mixture.length
+    spanned = F.expr(f"sequence(sent_at div {size}, (sent_at + length - 1) div {size})")
     pieces = (
-        sent.withColumn("sequence_id", F.expr(f"explode(sequence(sent_at div {size}, (sent_at + length - 1) div {size}))"))
+        sent.withColumn("sequence_id", F.explode(spanned))
         .withColumn("begin", F.greatest("sent_at", F.col("sequence_id") * size))
         .selectExpr(
             "row",
@@ -183,9 +183,12 @@ def _turns(queued: DataFrame, grain: int) -> DataFrame:
     )
 
 
-def _send_in_order(turns: DataFrame, rounds_per_shard: int) -> DataFrame:
-    """Add ``sent_at``, the number of tokens sent before, going by round and then by source."""
-    sharded = turns.withColumn("shard", F.expr(f"round div {rounds_per_shard}"))
+def _send_in_order(turns: DataFrame, sequences: float, shards: int) -> DataFrame:
+    """Add ``sent_at``, the number of tokens sent before, going by round and then by source.
+
+    Rounds get emptier as sources run dry, so later shards take ever more of them.
+    """
+    sharded = turns.withColumn("shard", F.floor(shards * F.log1p(F.col("round") / sequences)))
     sums = sharded.groupBy("shard").agg(F.sum("length").alias("own"))
     starts = sums.select("shard", _total_before("own", Window.orderBy("shard")).alias("shard_start"))
     ahead = _total_before("length", Window.partitionBy("shard").orderBy("round", "queue", "queued_at"))

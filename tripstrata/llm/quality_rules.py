@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.corpus import id_of, indexes, keyed_rows, keyed_texts, let, read_table, stored
+from tripstrata.llm.corpus import growing, id_of, indexes, keyed_rows, keyed_texts, let, read_table, stored
 from tripstrata.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 
 MIN_WORDS = 50
@@ -68,7 +68,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The whole rows that :func:`score_quality` keeps."""
     rejected = _scored(documents, rules, min_probability).where("NOT kept")
-    return keyed_rows(documents).join(rejected, "doc", "anti").select("row.*")
+    return keyed_rows(documents).join(growing(rejected), "doc", "anti").select("row.*")
 
 
 def _scored(documents: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:
