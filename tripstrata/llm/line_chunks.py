@@ -8,7 +8,7 @@ of them, whatever precedes it. Two minima are never adjacent, so chunks have sev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.corpus import indexes, keyed_rows, keyed_texts, let, read_table, stored
+from tripstrata.llm.corpus import copies, growing, indexes, keyed_rows, keyed_texts, let, read_table, stored
 from tripstrata.operators.joins import join_salted
 from tripstrata.sources.scratch import release
 
@@ -75,7 +75,7 @@ def _cleaned(documents: DataFrame, min_bytes: int, window_lines: int) -> DataFra
         return F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
 
     rebuilt = let(line_chunks(original, window_lines), remaining)
-    return keyed_rows(documents).join(later, "doc", "left").select(
+    return keyed_rows(documents).join(growing(later), "doc", "left").select(
         "row",
         F.when(F.col("removed").isNull(), original).otherwise(rebuilt).alias("text"),
         F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
@@ -93,14 +93,13 @@ def _later_copies(texts: DataFrame, min_bytes: int, window_lines: int) -> DataFr
         .where(F.col("chunk").contains("\n") & (F.octet_length("chunk") >= min_bytes))
         .withColumn("digest", F.xxhash64("chunk"))
     )
-    counts = chunks.groupBy("digest").agg(F.count("*").alias("copies"))
-    repeated = stored(counts.where("copies > 1"), "repeated-digests")
-    suspects = stored(join_salted(chunks, repeated, "digest", repeated, "doc", "semi"), "suspect-chunks")
+    repeated = stored(chunks.groupBy("digest").agg(copies()).where("copies > 1"), "repeated-digests")
+    suspects = stored(join_salted(chunks, growing(repeated), "digest", repeated, "doc", "semi"), "suspect-chunks")
 
     # Grouping by the chunk itself compares its bytes, so a collision of digests removes nothing.
     firsts = suspects.groupBy("digest", "chunk").agg(F.min(F.struct("doc", "number")).alias("place"))
-    copies = suspects.join(firsts.select("place.*"), ["doc", "number"], "anti")
-    later = stored(copies.groupBy("doc", "n_chunks").agg(F.collect_set("number").alias("removed")), "later-chunks")
+    others = suspects.join(firsts.select("place.*"), ["doc", "number"], "anti")
+    later = stored(others.groupBy("doc", "n_chunks").agg(F.collect_set("number").alias("removed")), "later-chunks")
     release(repeated, suspects)
     return later
 
