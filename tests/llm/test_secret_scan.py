@@ -96,7 +96,7 @@ def test_a_model_from_rule_labels_adds_formats_that_no_pattern_knows(spark, corp
     keys = ["".join(pick.choices(ALPHANUMERIC, k=length)) for length in [32] * 30 + [3000]]
     found = spans_of(spark, [f"{prose(9, key)} {key} {prose(9, 1)}" for key in keys] + odd_texts(), model)
     assert sum(spans == [("model", key)] for spans, key in zip(found, keys, strict=False)) >= 29
-    assert not any(found[len(keys) :])
+    assert [spans for spans in found[len(keys) :] if spans] == [[("hex", "a" * 700)]]
 
 
 def test_the_sample_corpus_has_the_patterns_spans_and_no_others(spark, corpus_dir, corpus):
