@@ -2,41 +2,59 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that go on, in their
 own columns. A stage's result is written to shared storage before the next one starts.
+
+In every stage, further columns may have any name, texts of any length are read whole, ties go to the
+least id with a null id last, and no documents give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.llm.corpus import read_table, stored
 from tripstrata.llm.decontamination import drop_contaminated
 from tripstrata.llm.line_chunks import remove_repeated_chunks
 from tripstrata.llm.near_duplicates import drop_near_duplicates
-from tripstrata.llm.packing import pack_documents, with_checksums
+from tripstrata.llm.packing import assemble_sequences, pack_documents, with_checksums
 from tripstrata.llm.quality_rules import keep_good_documents
-from tripstrata.sources.scratch import release
+from tripstrata.session import build_session
+from tripstrata.sources.scratch import release, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty ones too; repeated rows fare alike."""
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the later copies of repeated line chunks, and drop documents that had nothing else."""
+    """Cut out the later copies of repeated line chunks, and drop documents that had nothing else.
+
+    Null and empty texts pass unchanged, and repeated rows all change alike.
+    """
     return remove_repeated_chunks(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80% of their five-word shingles."""
+    """Keep one of each group of documents that share 80% of their five-word shingles.
+
+    Repeated rows become one. Null and empty texts resemble nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark."""
+    """Drop the documents that contain an item of the data folder's benchmark.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids and a checksum of those."""
+    """The pieces of the training sequences, with their token ids and a checksum of those.
+
+    Every row is packed. A null or empty text is one end id, and a null source is a source of its own.
+    """
     return with_checksums(pack_documents(docs))
 
 
@@ -56,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, consumed = stored(stage(spark, docs, sf_dir), name), docs
         release(consumed)
     return docs
+
+
+def main() -> None:
+    """Turn the documents of a data folder into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write the sequences to, as Parquet")
+    options = parser.parse_args()
+    with scratch_scope():
+        assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
