@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import LandingFolder, feed_table, forget_last_commits, trip
 from tripstrata.sources.feeds import LOAD_TIME, YELLOW
+from tripstrata.sources.files import Folder
 from tripstrata.sources.store import LOOKUP_LOADS, ZONES, unreadable_name
 from tripstrata.streaming import ingest
 from tripstrata.streaming.locations import update_locations
@@ -127,6 +129,26 @@ def test_unreadable_files_are_listed_once_and_stop_nothing(landing, store, stora
         forget_last_commits(storage)
 
 
+def test_files_whose_columns_spark_cannot_hold_are_set_aside(landing, store, run):
+    landing.write("yellow", pa.table({"vendorid": [1], "shift": pa.array([5], pa.time64("ns"))}))
+    landing.write("yellow", pa.table({"vendorid": [2], "VendorID": [2]}))
+    landing.write("yellow", pa.table({"vendorid": [6], "fare_amount": [[1.5]]}))
+    assert_same_rows(run().select("vendorid", "rescued_values"), [(6, '{"fare_amount":[1.5]}')])
+    assert store.read(unreadable_name(YELLOW)).count() == 2
+
+
+def test_a_failing_storage_stops_the_run_and_sets_no_file_aside(landing, store, run, monkeypatch):
+    def fail(file):
+        raise PySparkException("the storage is away")
+
+    landing.write("yellow", feed_table(YELLOW, [trip()]))
+    with monkeypatch.context() as outage, pytest.raises(PySparkException, match="storage is away"):
+        outage.setattr(Folder, "parquet_layout", fail)
+        outage.setattr(Folder, "read_through", fail)
+        run()
+    assert run().count() == 1 and store.read(unreadable_name(YELLOW)).isEmpty()
+
+
 def test_a_loaded_file_is_never_opened_again(landing, store, run):
     loaded = landing.write("yellow", feed_table(YELLOW, [trip(vendorid=1)]))
     run()

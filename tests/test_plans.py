@@ -17,7 +17,7 @@ from tripstrata.reports.demand import zone_net_flow
 from tripstrata.sources.layouts import TRIP_KEY
 from tripstrata.sources.store import TRIPS
 from tripstrata.streaming.corrections import reports_of_same_days
-from tripstrata.streaming.trips import unseen_trips
+from tripstrata.streaming.trips import stream_silver_trips, unseen_trips
 
 
 @pytest.fixture(autouse=True)
@@ -112,11 +112,12 @@ def test_a_late_row_reads_only_the_keys_and_reports_of_its_own_day(spark, small_
     assert len(re.findall(own_day, plan_of(reports_of_same_days(small_city, late)))) == 2
 
 
-def test_each_day_lies_in_one_sorted_file_however_many_tasks_merge(spark, small_city, configure):
+@pytest.mark.parametrize("job", [silver_trips, stream_silver_trips])
+def test_each_day_lies_in_one_sorted_file_however_many_tasks_merge(spark, small_city, configure, job):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     days = []
-    for path in silver_trips(spark, small_city).inputFiles():
+    for path in job(spark, small_city).inputFiles():
         pickups = pq.read_table(path)["pickup_datetime"].to_pylist()
         assert pickups == sorted(pickups)
         days += {pickup.date() for pickup in pickups}

@@ -72,6 +72,12 @@ def test_the_stream_of_appends_skips_rewrites(spark, table, rows, tmp_path):
     assert_same_rows(copy.read(), [(JAN, 1), (JAN, 2), (FEB, 3)])
 
 
+def test_the_last_of_any_number_of_versions_is_found(spark, tmp_path):
+    for number in range(20):
+        assert Folder(spark, str(tmp_path)).last_number("version") == number - 1
+        (tmp_path / f"version={number}").mkdir()
+
+
 def test_a_folder_is_never_renamed_onto_another(spark, storage):
     folder = Folder(spark, storage)
     folder.write_text("mine/note", "a")

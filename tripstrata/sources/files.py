@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,14 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
 
+    def last_number(self, label: str) -> int:
+        """The last of the subfolders ``label=0``, ``label=1`` and so on, or -1, without listing them all."""
+        beyond = 1
+        while self.exists(f"{label}={beyond - 1}"):
+            beyond *= 2
+        unknown = range(beyond // 2, beyond - 1)
+        return unknown.start + bisect_left(unknown, True, key=lambda number: not self.exists(f"{label}={number}")) - 1
+
     def files(self) -> list[FileInfo]:
         """Every file at any depth; meant for small folders such as the zone lookup."""
         found = []

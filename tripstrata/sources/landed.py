@@ -31,6 +31,8 @@ READ_ERRORS = (Py4JJavaError, PySparkException)
 
 _FOOTER_THREADS = 16
 _REASON_CHARS = 500
+# Spark has no type for one of the columns, or two of them share a name.
+_UNUSABLE_LAYOUT = re.compile("PARQUET_TYPE_|COLUMN_ALREADY_EXISTS")
 
 
 class LandedFiles:
@@ -56,8 +58,9 @@ class LandedFiles:
         for paths in groups.values():
             try:
                 parts.append(self._read(paths))
-            except PySparkException as error:
-                # Spark has no type for one of the columns, or two of them share a name.
+            except READ_ERRORS as error:
+                if not _UNUSABLE_LAYOUT.search(str(error)):
+                    raise
                 self._set_aside(paths, error)
         return parts
 

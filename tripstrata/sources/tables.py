@@ -88,7 +88,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._folder.numbers("version"))
+        return self._folder.exists("version=0")
 
     def is_empty(self) -> bool:
         """Whether the table holds no data folder, told without running a job."""
@@ -204,10 +204,10 @@ class VersionedTable:
         ]
 
     def _manifest(self) -> _Manifest:
-        versions = self._folder.numbers("version")
-        if not versions:
+        version = self._folder.last_number("version")
+        if version < 0:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return _Manifest(**json.loads(self._folder.read_text(f"version={versions[-1]}/{_MANIFEST}")))
+        return _Manifest(**json.loads(self._folder.read_text(f"version={version}/{_MANIFEST}")))
 
     def _data_folders(self, parent: str) -> dict[str, int | None]:
         if self.filing is None:
