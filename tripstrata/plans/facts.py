@@ -114,11 +114,13 @@ def fact_trips(spark: SparkSession, data_dir: str, storage: str | None = None) -
     trips, zones = concurrently(spark, [partial(materialize, rows, label) for label, rows in inputs.items()])
     codes = materialize(trip_codes(trips), "codes")
     dimensions = DimensionSnapshot.of([each.build(codes) for each in DERIVED_DIMENSIONS], zones)
-    unmatched = Observation()
-    fact = Store(spark, storage).publish(FACT, fact_rows(trips, dimensions, unmatched))
-    log_unmatched(unmatched.get)
+    fact, unmatched = Store(spark, storage).table(FACT), Observation()
+    fact.replace(fact_rows(trips, dimensions, unmatched))
     release(trips, zones, codes)
-    return fact
+    # Without rows, Spark plans the observation away.
+    if not fact.is_empty():
+        log_unmatched(unmatched.get)
+    return fact.read()
 
 
 def trip_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
