@@ -11,15 +11,19 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tripstrata.llm.arrays import Ragged, bytes_of
-from tripstrata.llm.batches import bounded_runs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_WORDS = 1_000_000
 
-_BYTES_PER_CALL = 1 << 14
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # Bytes that are white space or a control character, or with which white space begins in UTF-8.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek and Cyrillic letters after at most one space, which the split pattern leaves whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+
+# A byte-level model spells printable bytes as themselves, and the others as letters from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_MODEL_SPELLING = [0x100 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value for value in range(256)]
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -42,8 +46,9 @@ class Encoder:
         self.id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         splitter = tokenizer.pre_tokenizer
         byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        self._by_word = byte_level and tokenizer.normalizer is None
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        adds_words = any(token.strip().isalpha() for token in self._added)
+        self._by_word = byte_level and tokenizer.normalizer is None and not adds_words
         self._cached_words = cached_words
         self._words = self._ids = pa.array([], pa.binary())
 
@@ -52,7 +57,7 @@ class Encoder:
         words, first_words = self._split(texts)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         known = len(self._words)
-        ids = pa.concat_arrays([self._ids, *self._tokenize(coded.dictionary[known:])])
+        ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[known:])])
         encoded = bytes_of(ids.take(coded.indices[known:]))
         # Frequent words turn up early, so a full cache forgets its newest words.
         kept = len(ids) if len(ids) <= self._cached_words else self._cached_words * 3 // 4
@@ -65,10 +70,12 @@ class Encoder:
         content = bytes_of(texts)
         is_cut = np.zeros(len(content.values) + 1, bool)
         if self._by_word:
-            this, following = content.values[:-1], content.values[1:]
-            letters = _IS_LETTER.take(content.values)
-            is_cut[:-2] = (this == ord(" ")) & ~_MAY_START_BLANK.take(following)
-            is_cut[1:-1] |= letters[:-1] & ~letters[1:] & (following < 0x80)
+            values, letters = content.values, _IS_LETTER.take(content.values)
+            is_cut[1:-1] = letters[:-1] & ~letters[1:] & (values[1:] < 0x80)
+            # The last blank before a word starts that word if it is a space, and else stands alone.
+            blanks = np.flatnonzero((values[:-1] == ord(" ")) | (values[:-1] == ord("\n")))
+            last = blanks[~_MAY_START_BLANK.take(values[blanks + 1]) & ~np.isin(blanks + 1, content.offsets)]
+            is_cut[last] = is_cut[last[values[last] == ord("\n")] + 1] = True
             for token in self._added:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
                     is_cut[content.offsets[row] : content.offsets[row + 1]] = False
@@ -76,15 +83,18 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return Ragged(content.values, cuts).as_binary(), np.searchsorted(cuts, content.offsets)
 
-    def _tokenize(self, words: pa.Array) -> list[pa.Array]:
-        """The ids of each word as bytes, in several columns."""
-        columns = []
-        for start, end in bounded_runs(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            some = words[start:end].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-            columns.append(Ragged.of_sizes(np.array(encoding.ids, self.id_type), sizes).as_binary())
-        return columns
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. Plain words go straight to the model, at a fifth of the cost."""
+        model, ids, sizes = self._tokenizer.model, [], []
+        are_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_pylist()
+        for word, is_plain in zip(words.to_pylist(), are_plain, strict=True):
+            if is_plain and self._by_word:
+                own = [token.id for token in model.tokenize(word.decode("latin-1").translate(_MODEL_SPELLING))]
+            else:
+                own = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids += own
+            sizes.append(len(own))
+        return Ragged.of_sizes(np.array(ids, self.id_type), sizes).as_binary()
 
 
 @lru_cache(maxsize=1)
