@@ -20,7 +20,7 @@ from tripstrata.sources.scratch import materialize
 
 DOCUMENT_KEY_TYPE = "struct<id:bigint,text_hash:bigint>"
 
-_NULL_ID = (1 << 63) - 1
+_LARGEST_LONG = (1 << 63) - 1
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -35,14 +35,20 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The column ``doc``, which identifies and orders documents and is never null."""
-    ordered_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
-    return F.struct(ordered_id.alias("id"), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
+    """The column ``doc``, which identifies and orders documents and is never null.
+
+    Its ``text_hash`` is negative exactly if the document has an id.
+    """
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).bitwiseAND(_LARGEST_LONG)
+    signed_hash = F.when(doc_id.isNull(), text_hash).otherwise(-1 - text_hash)
+    key = F.struct(F.coalesce(doc_id, F.lit(_LARGEST_LONG)), signed_hash)
+    # In exactly the type of a stored key, or a join with one would cast it and shuffle the texts anew.
+    return key.cast(DOCUMENT_KEY_TYPE).alias("doc")
 
 
 def id_of(key: str = "doc") -> Column:
     """The ``doc_id`` that a document key was made from."""
-    return F.nullif(F.col(f"{key}.id"), F.lit(_NULL_ID)).alias("doc_id")
+    return F.when(F.col(f"{key}.text_hash") < 0, F.col(f"{key}.id")).alias("doc_id")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
