@@ -1,5 +1,7 @@
 """Each stage removes what was planted for it and hands the rest on."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -57,5 +59,8 @@ def test_every_decision_takes_effect(spark, write_corpus, monkeypatch):
     assert [doc_id for doc_id, tokens, length in packed if tokens == length] == [1, 4, 5, 7, None]
 
 
-def test_no_documents(spark, write_corpus):
+def test_no_documents_give_no_pieces_and_only_the_result_stays_in_scratch_space(spark, write_corpus):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*/_SUCCESS"))
     assert corpus_pipeline.run(spark, write_corpus([])).isEmpty()
+    assert [path.parent.name.partition("-")[0] for path in set(shared.glob("*/*/_SUCCESS")) - before] == ["packing"]

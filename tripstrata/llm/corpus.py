@@ -10,13 +10,14 @@ comes after every other id.
 """
 
 from collections.abc import Callable
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.session import default_settings
 from tripstrata.sources.dataset import table_path
-from tripstrata.sources.scratch import materialize
+from tripstrata.sources.scratch import materialize, scratch_scope
 
 DOCUMENT_KEY_TYPE = "struct<id:bigint,text_hash:bigint>"
 
@@ -80,6 +81,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def stored_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and then remove all the scratch tables that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, compute(), label)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

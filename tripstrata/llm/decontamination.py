@@ -5,6 +5,8 @@ alignment around the shared n-grams decides. Case and punctuation are ignored. T
 any size, for all that is broadcast is a filter of fixed size that keeps most n-grams from the join.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -101,17 +103,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     layout = f"item {DOCUMENT_KEY_TYPE}, words binary, grams array<long>"
     items = stored(map_texts(item_texts, partial(_index_items, size=leak.seed_words), layout), "items")
     seeds = stored(_rare_seeds(items, texts, leak), "seeds")
+    pairs = _seeded_pairs(seeds, texts, leak)
 
-    scan = partial(_find_hits, size=leak.seed_words, wanted=_gram_filter(seeds))
-    hits = map_texts(texts, scan, f"doc {DOCUMENT_KEY_TYPE}, gram long, position int")
-    frequencies = seeds.groupBy("gram").agg(F.max("documents").alias("copies"))
-    pairs = (
-        join_salted(hits, seeds, "gram", frequencies, "doc")
-        .groupBy("doc", "item", "needed")
-        .agg(F.sort_array(F.collect_list(F.col("position") - F.col("place"))).alias("diagonals"))
-        .where(F.size("diagonals") >= F.col("needed"))
-    )
-    pairs = stored(pairs, "seeded-pairs")
     popularity = pairs.groupBy("item").agg(copies())
     candidate = F.struct(id_of("item").alias("item_id"), "words", "diagonals", "needed")
     candidates = (
@@ -131,12 +124,13 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
     """Each item's n-grams but the commonest, judged by their counts in the whole corpus and benchmark."""
     placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
     grams = placed.groupBy("item", "gram").agg(F.min("place").alias("place"))
-    count = partial(_count_grams, size=leak.seed_words, wanted=_gram_filter(placed))
-    in_corpus = map_texts(texts.select("text"), count, "gram long, documents long", _COUNTED_TOGETHER)
     in_benchmark = grams.selectExpr("gram", "0L AS documents", "1 AS copies")
-    both = in_corpus.withColumn("copies", F.lit(0)).unionByName(in_benchmark)
-    totals = both.groupBy("gram").agg(F.sum("documents").alias("documents"), F.sum("copies").alias("copies"))
-    totals = stored(totals.where("copies > 0"), "gram-counts")
+    with _gram_filter(placed) as wanted:
+        count = partial(_count_grams, size=leak.seed_words, wanted=wanted)
+        in_corpus = map_texts(texts.select("text"), count, "gram long, documents long", _COUNTED_TOGETHER)
+        both = in_corpus.withColumn("copies", F.lit(0)).unionByName(in_benchmark)
+        totals = both.groupBy("gram").agg(F.sum("documents").alias("documents"), F.sum("copies").alias("copies"))
+        totals = stored(totals.where("copies > 0"), "gram-counts")
 
     item, joined_pairs = Window.partitionBy("item"), F.col("documents") * F.col("copies")
     ranked = join_salted(grams, totals, "gram", totals, "item").withColumns(
@@ -148,14 +142,34 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
     return rare.select("gram", "item", "place", "documents", needed.alias("needed"))
 
 
-def _gram_filter(grams: DataFrame) -> Broadcast:
+def _seeded_pairs(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
+    """Each ``doc`` and ``item`` with enough seeds in common, and where each seed would have the item start."""
+    frequencies = seeds.groupBy("gram").agg(F.max("documents").alias("copies"))
+    with _gram_filter(seeds) as wanted:
+        scan = partial(_find_hits, size=leak.seed_words, wanted=wanted)
+        hits = map_texts(texts, scan, f"doc {DOCUMENT_KEY_TYPE}, gram long, position int")
+        pairs = (
+            join_salted(hits, seeds, "gram", frequencies, "doc")
+            .groupBy("doc", "item", "needed")
+            .agg(F.sort_array(F.collect_list(F.col("position") - F.col("place"))).alias("diagonals"))
+            .where(F.size("diagonals") >= F.col("needed"))
+        )
+        return stored(pairs, "seeded-pairs")
+
+
+@contextmanager
+def _gram_filter(grams: DataFrame) -> Iterator[Broadcast]:
     """A Bloom filter of ``FILTER_WORDS`` 64-bit words, in which each ``gram`` sets two bits of one word."""
     word = F.col("gram").bitwiseAND(FILTER_WORDS - 1).alias("word")
     bits = "shiftleft(1L, int(shiftrightunsigned(gram, 58))) | shiftleft(1L, int(shiftright(gram, 52) & 63))"
     filled = grams.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     words = np.zeros(FILTER_WORDS, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+    shared = grams.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 def _words(texts: pa.Array) -> Ragged:
