@@ -8,10 +8,11 @@ least id with a null id last, and no documents give an empty result.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.llm.corpus import read_table, stored
+from tripstrata.llm.corpus import read_table, stored_result
 from tripstrata.llm.decontamination import drop_contaminated
 from tripstrata.llm.line_chunks import remove_repeated_chunks
 from tripstrata.llm.near_duplicates import drop_near_duplicates
@@ -71,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs, consumed = stored(stage(spark, docs, sf_dir), name), docs
+        docs, consumed = stored_result(partial(stage, spark, docs, sf_dir), name), docs
         release(consumed)
     return docs
 
