@@ -10,8 +10,9 @@ from tests.compare import assert_same_rows
 from tests.rows import frame
 from tripstrata.session import concurrently
 from tripstrata.sources.files import Folder
+from tripstrata.sources.filing import Filing
 from tripstrata.sources.scratch import materialize, release, scratch_scope, shared_folder
-from tripstrata.sources.tables import Filing, SinkTable, VersionedTable
+from tripstrata.sources.tables import SinkTable, VersionedTable
 
 JAN, FEB, MAR = 1, 2, 3
 

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from tripstrata.functions.clock import date_key, month_key
 from tripstrata.sources.feeds import Feed
 from tripstrata.sources.files import Folder
+from tripstrata.sources.filing import Filing
 from tripstrata.sources.layouts import TRIP_SCHEMA
 from tripstrata.sources.raw import RawTable
 from tripstrata.sources.scratch import scratch_folder
-from tripstrata.sources.tables import Filing, SinkTable, VersionedTable
+from tripstrata.sources.tables import SinkTable, VersionedTable
 
 LAYERS = ("bronze", "silver", "gold")
 

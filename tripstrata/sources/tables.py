@@ -10,12 +10,13 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from tripstrata.sources.files import COMPRESSION, Folder
+from tripstrata.sources.filing import PARTITION, Filing
 from tripstrata.sources.scratch import scratch_scope
 from tripstrata.sources.streams import batched_file_stream, catch_up
 
@@ -24,8 +25,8 @@ Marks = dict[str, int | str]
 _CHECKPOINT = "_checkpoint"
 _MANIFEST = "_manifest.json"
 _APPENDED, _REWRITTEN = "appended", "rewritten"
-_PARTITION = "partition"
 _LAST_BATCH = "last_batch"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,6 @@ class SinkTable:
         return batched_file_stream(self.spark, self.schema).parquet(self.path)
 
 
-@dataclass(frozen=True)
-class Filing:
-    """How a table's rows are laid out, as expressions over its columns that are never null."""
-
-    partition: Column
-    """An integer, such as the pickup month. Each has a folder and can be replaced by itself."""
-    day: Column
-    """Rows of one day are written together, so the number of files doesn't grow with that of tasks."""
-    time: Column
-    """Files are sorted by this, so a filter on it skips the files and pages of other times."""
-
-
 @dataclass(frozen=True)
 class _Manifest:
     """What one version of a table consists of."""
@@ -121,8 +110,8 @@ class VersionedTable:
         """The ``path``, ``partition`` and ``length`` in bytes of each file that is in use."""
         folders = [f"{self.path}/{folder}" for folder in self._manifest().folders]
         listing = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-        partition = F.regexp_extract("path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1).try_cast("int")
-        return listing.select("path", partition.alias(_PARTITION), "length")
+        partition = F.regexp_extract("path", f"/{PARTITION}=([^/]*)/[^/]*$", 1).try_cast("int")
+        return listing.select("path", partition.alias(PARTITION), "length")
 
     def read_appends(self) -> DataFrame:
         """Appended rows as a stream. Replacing stored rows neither stops it nor repeats them."""
@@ -136,7 +125,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows."""
-        self._commit(self._by_day(rows), _APPENDED, replaced=(), marks=marks)
+        self._commit(rows, _APPENDED, replaced=(), marks=marks)
 
     def replace(
         self,
@@ -149,7 +138,7 @@ class VersionedTable:
 
         Rows that the caller has ``arranged`` into tasks are written by those tasks.
         """
-        self._commit(rows if arranged else self._by_day(rows), _REWRITTEN, replaced=partitions, marks=marks)
+        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks, arranged=arranged)
 
     def merge(
         self,
@@ -212,24 +201,17 @@ class VersionedTable:
     def _data_folders(self, parent: str) -> dict[str, int | None]:
         if self.filing is None:
             return {parent: None} if self._folder.exists(parent) else {}
-        prefix = f"{_PARTITION}="
+        prefix = f"{PARTITION}="
         names = [name for name in self._folder.names(parent) if name.startswith(prefix)]
         return {f"{parent}/{name}": int(name.removeprefix(prefix)) for name in names}
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Adaptive execution gathers quiet days into one task and spreads a busy one over several."""
-        if self.filing is None:
-            return rows
-        return rows.withColumn("_day", self.filing.day).hint("rebalance", "_day").drop("_day")
-
-    def _commit(self, rows: DataFrame, kind: str, replaced: Collection[int] | None, marks: Marks | None) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, replaced: Collection[int] | None, marks: Marks | None, arranged: bool = False
+    ) -> None:
         base = self._manifest() if self.exists() else _Manifest(-1, {}, {}, {})
         version, staging = base.version + 1, _staging_name()
-        writer = rows.write
-        if self.filing:
-            filed = rows.withColumn(_PARTITION, self.filing.partition)
-            writer = filed.sortWithinPartitions(_PARTITION, self.filing.time).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.path}/{staging}/{kind}", compression=COMPRESSION)
+        writer = self.filing.writer(rows if arranged else self.filing.by_day(rows)) if self.filing else rows.write
+        writer.options(**_NO_SUCCESS_FILE).parquet(f"{self.path}/{staging}/{kind}", compression=COMPRESSION)
 
         folders = {
             folder: partition
