@@ -1,5 +1,6 @@
 """Packing loses no token, and fills sequences as one sequential scheduler would."""
 
+import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -62,6 +63,13 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer, forgetful_encoder,
     assert [run.tolist() for run in encoded.runs()] == [ids_of(tokenizer, text)[:-1] for text in texts]
 
 
+def test_a_tokenizer_of_another_kind_gets_whole_texts():
+    definition = tokenizer_definition(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    texts = [text or "" for text in odd_texts()[:-1]]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [run.tolist() for run in Encoder(definition).encode(pa.array(texts)).runs()] == [e.ids for e in expected]
+
+
 def test_odd_and_repeated_rows_come_back_from_their_pieces_and_sequences(spark, tokenizer):
     rows = [(number, text, [None, "a", "b"][number % 3]) for number, text in enumerate(odd_texts())]
     rows += [(None, "no id", "a"), (50, "twice", "a"), (50, "twice", "a")]

@@ -76,6 +76,7 @@ class Encoder:
             blanks = np.flatnonzero((values[:-1] == ord(" ")) | (values[:-1] == ord("\n")))
             last = blanks[~_MAY_START_BLANK.take(values[blanks + 1]) & ~np.isin(blanks + 1, content.offsets)]
             is_cut[last] = is_cut[last[values[last] == ord("\n")] + 1] = True
+            # Added tokens are matched before any splitting, so a text that has one stays whole.
             for token in self._added:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
                     is_cut[content.offsets[row] : content.offsets[row + 1]] = False
