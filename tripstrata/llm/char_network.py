@@ -13,7 +13,6 @@ VALUE = 40
 
 _SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS = 256, 12, 4, 32
 _BATCH, _STEPS, _RATE = 64, 600, 0.01
-_SCORED_TOGETHER = 256
 
 Example = tuple[str, str, str]
 
@@ -68,8 +67,7 @@ class CharNetwork:
 
     def log_odds(self, symbols: np.ndarray) -> np.ndarray:
         """The raw score of each row of symbols."""
-        starts = range(0, len(symbols), _SCORED_TOGETHER)
-        return np.concatenate([[], *(self._forward(symbols[at : at + _SCORED_TOGETHER])[-1] for at in starts)])
+        return self._forward(symbols)[-1]
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy by each weight, in the order of the fields."""

@@ -37,11 +37,12 @@ def line_chunks(text: Column, window_lines: int = 2) -> Column:
         return F.concat(F.array(F.lit(0)), cuts, F.array(F.size(rolled)))
 
     def cut_up(lines: Column) -> Column:
+        def joined(first: Column, end: Column) -> Column:
+            # Slicing would copy all lines for every chunk.
+            return F.array_join(F.transform(F.sequence(first, end - 1), lambda line: lines[line]), "\n")
+
         def between(cuts: Column) -> Column:
-            return F.transform(
-                indexes(F.size(cuts) - 1),
-                lambda i: F.array_join(F.slice(lines, cuts[i] + 1, cuts[i + 1] - cuts[i]), "\n"),
-            )
+            return F.transform(indexes(F.size(cuts) - 1), lambda i: joined(cuts[i], cuts[i + 1]))
 
         hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS)))
         return let(let(let(hashes, rolling), bounds), between)

@@ -19,6 +19,7 @@ _KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
     string.ascii_lowercase + string.digits,
 )
+_SCORED_TOGETHER = 256
 _Z_95 = 1.645
 
 
@@ -65,7 +66,9 @@ def _log_odds(network: CharNetwork, examples: Sequence[Example]) -> np.ndarray:
             owners.append(owner)
             parts.append((before, value[start : start + VALUE], after))
     scores = np.full(len(examples), -np.inf)
-    np.maximum.at(scores, np.array(owners, np.intp), network.log_odds(encode(parts)))
+    for at in range(0, len(parts), _SCORED_TOGETHER):
+        some = slice(at, at + _SCORED_TOGETHER)
+        np.maximum.at(scores, owners[some], network.log_odds(encode(parts[some])))
     return scores[:, None]
 
 
