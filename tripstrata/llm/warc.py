@@ -6,6 +6,8 @@ merging neighbours into one request. Only the index says what belongs to an arch
 lost task left behind are never read.
 """
 
+import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import Batches, map_batches
-from tripstrata.llm.corpus import read_table, stored, text_or_empty
+from tripstrata.llm.corpus import copies, read_table, stored, text_or_empty
 from tripstrata.llm.warc_records import RESPONSE, REVISIT, Record, format_record, parse_record
 from tripstrata.operators.joins import join_salted
 from tripstrata.sources.files import COMPRESSION, Folder
@@ -28,6 +30,7 @@ from tripstrata.sources.scratch import release, scratch_folder
 MAX_FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 1 << 16
 MAX_READ_BYTES = 1 << 21
+BYTES_PER_TASK = 1 << 27
 
 _INDEX = (
     "page_id long, url string, record_type string, refers_to long, digest string, "
@@ -59,7 +62,7 @@ def write_archive(
         text_or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     response = F.max(F.when(F.length("payload") >= min_revisit_bytes, F.col("page_id")))
-    groups = payloads.groupBy("digest").agg(response.alias("response_id"), F.count("*").alias("copies"))
+    groups = payloads.groupBy("digest").agg(response.alias("response_id"), copies())
     repeated = stored(groups.where("copies > 1"), "repeated-payloads")
 
     is_revisit = F.col("response_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response_id"))
@@ -85,16 +88,18 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(selection: DataFrame, folder: str) -> DataFrame:
     """The record of each selected index row, as it is stored."""
-    places = selection.select("file", "offset", "length")
-    nearby = places.repartition("file", F.expr(f"offset div {4 * MAX_READ_BYTES}"))
-    read = partial(_read_ranges, folder=Folder(selection.sparkSession, folder).uri())
+    spark, places = selection.sparkSession, selection.select("file", "offset", "length")
+    # Tasks are sized by the bytes that they will fetch, of which the size of the index tells nothing.
+    tasks = math.ceil((places.agg(F.sum("length")).first()[0] or 1) / BYTES_PER_TASK)
+    nearby = places.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "file", "offset")
+    read = partial(_read_ranges, folder=Folder(spark, folder).uri())
     return map_batches(nearby.sortWithinPartitions("file", "offset"), read, _RECORDS)
 
 
 def read_pages(selection: DataFrame, folder: str) -> DataFrame:
     """The same with every revisit's payload restored from its response, selected or not."""
     revisits = selection.where(F.col("record_type") == REVISIT)
-    wanted = revisits.groupBy("digest").agg(F.count("*").alias("copies"))
+    wanted = revisits.groupBy("digest").agg(copies())
     responses = read_index(selection.sparkSession, folder).where(F.col("record_type") == RESPONSE)
     originals = read_records(responses.join(wanted, "digest", "semi").dropDuplicates(["digest"]), folder)
     stubs = read_records(revisits, folder).drop("payload")
@@ -116,9 +121,14 @@ def coalesce_ranges(
         yield group
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Hadoop and PyArrow have different names for the scheme of S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 def _write_files(batches: Batches, folder: str, date: str, max_file_bytes: int) -> Batches:
     """Append records to files that no other attempt uses, and report where each one went."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     records = map(Record._make, _tuples(batches))
     for first in records:
         files.create_dir(root)
@@ -137,7 +147,7 @@ def _write_files(batches: Batches, folder: str, date: str, max_file_bytes: int)
 
 
 def _read_ranges(batches: Batches, folder: str) -> Batches:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     for name, places in groupby(_tuples(batches), key=itemgetter(0)):
         with files.open_input_file(f"{root}/{name}") as file:
             for group in coalesce_ranges(place[1:] for place in places):
