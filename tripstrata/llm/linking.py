@@ -41,8 +41,10 @@ def connect(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     unsettled = _unsettled(placed.withColumn("root", F.coalesce("root", "node")))
     linkable = _linkable(unsettled, candidates, similarity)
     if not linkable.isEmpty():
-        far = _compare(_remaining_tiles(linkable, similarity), candidates, similarity)
+        entries = _reblocked(linkable, similarity)
+        far = _compare(_remaining_tiles(entries), candidates, similarity)
         roots = least_connected(far.unionByName(roots.selectExpr("node AS a", "root AS b")))
+        release(entries)
     release(blocks, groups, unsettled, linkable)
     return roots
 
@@ -58,7 +60,7 @@ def _weight() -> Column:
 def _deal_into_blocks(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``block`` of each node, and each ``group`` with its ``parts`` and its ``centre``."""
     parts = F.ceil(_weight() / similarity.block_shingles).alias("parts")
-    centre = F.max_by("node", "centrality").alias("centre")
+    centre = F.max_by("node", F.struct("centrality", -F.col("n_shingles"))).alias("centre")
     groups = stored(members.groupBy("group").agg(parts, centre, copies()), "block-groups")
     dealt = join_salted(members, groups, "group", groups, "node")
     blocks = dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).select("node", _block())
@@ -72,11 +74,18 @@ def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
 
 def _unsettled(placed: DataFrame) -> DataFrame:
-    """The entries of buckets that span several components and have not been compared within one block."""
+    """The entries of buckets that span several components and have not been compared within one block.
+
+    Each has its bucket's least ``neighbourhood``, which brings the bucket's nodes together next time.
+    """
     entries = stored(placed.withColumn("bucket", F.explode("buckets")).drop("buckets"), "placed-entries")
-    is_open = F.expr("min(root) < max(root) AND min(xxhash64(block)) < max(xxhash64(block)) AS is_open")
-    buckets = entries.groupBy("bucket").agg(is_open, F.min("n_shingles").alias("smallest"), copies()).where("is_open")
-    joined = join_salted(entries, buckets, "bucket", buckets, "node")
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("min(root) < max(root) AND min(xxhash64(block)) < max(xxhash64(block)) AS is_open"),
+        F.min("n_shingles").alias("smallest"),
+        F.min("neighbourhood").alias("neighbourhood"),
+        copies(),
+    )
+    joined = join_salted(entries.drop("neighbourhood"), buckets.where("is_open"), "bucket", buckets, "node")
     unsettled = stored(joined.drop("block", "is_open", "copies"), "unsettled")
     release(entries)
     return unsettled
@@ -98,26 +107,35 @@ def _linkable(unsettled: DataFrame, candidates: DataFrame, similarity: Similarit
     return stored(unsettled.join(counts, "node", "left").where(shareable >= needed - _ROUNDING), "linkable")
 
 
-def _remaining_tiles(linkable: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node, the pairs of blocks in which it may meet a bucket mate of another component.
-
-    A component that fills a block gets blocks of its own, which never need to meet each other.
-    """
-    nodes = linkable.select("node", "root", "neighbourhood", "n_shingles", "centrality").distinct()
+def _reblocked(linkable: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries with a new ``block``. A component that fills a block is a group, with a negative number."""
+    nodes = linkable.groupBy("node", "root", "n_shingles", "centrality").agg(F.min("neighbourhood").alias("least"))
     components = nodes.groupBy("root").agg((_weight() > similarity.block_shingles).alias("is_large"), copies())
     large = stored(components.where("is_large"), "large-components")
-    # Negative groups are components; the others are neighbourhoods.
-    group = F.when(F.col("is_large"), -1 - F.col("root")).otherwise(F.col("neighbourhood"))
+    group = F.when(F.col("is_large"), -1 - F.col("root")).otherwise(F.col("least"))
     members = join_salted(nodes, large.drop("copies"), "root", large, "node", "left").withColumn("group", group)
-    blocks, _ = _deal_into_blocks(members, similarity)
-
+    blocks, groups = _deal_into_blocks(members, similarity)
     entries = stored(linkable.select("node", "root", "bucket").join(blocks, "node"), "reblocked-entries")
-    present = entries.selectExpr("bucket", "block.group", "block AS other").distinct()
-    sizes = entries.groupBy("bucket").agg(copies())
+    release(large, blocks, groups)
+    return entries
+
+
+def _remaining_tiles(entries: DataFrame) -> DataFrame:
+    """For each node, the pairs of blocks in which it may meet a bucket mate of another component.
+
+    Buckets that touch the same blocks have the same ``reach``, and are followed up only once. Blocks
+    of one component never need to meet each other.
+    """
+    present = entries.groupBy("bucket", "block").agg(copies())
+    reach = F.bit_xor(F.xxhash64("block")).alias("reach")
+    buckets = present.groupBy("bucket").agg(reach, F.sum("copies").alias("copies"))
+    sizes = buckets.groupBy("reach").agg(F.max("copies").alias("copies"))
+    reached = present.join(buckets, "bucket").selectExpr("reach", "block.group", "block AS other").distinct()
+    nodes = join_salted(entries, buckets, "bucket", buckets, "node").select("node", "root", "block", "reach").distinct()
     meetings = (
-        join_salted(entries, present.select("bucket", "group").distinct(), "bucket", sizes, "node")
+        join_salted(nodes, reached.select("reach", "group").distinct(), "reach", sizes, "node")
         .where("group >= 0 OR group <> block.group")
-        .join(present, ["bucket", "group"])
+        .join(reached, ["reach", "group"])
     )
     tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return meetings.select("node", tile.alias("tile"), F.col("root").alias("side")).distinct()
