@@ -22,7 +22,11 @@ from tripstrata.sources.scratch import materialize, scratch_scope
 DOCUMENT_KEY_TYPE = "struct<id:bigint,text_hash:bigint>"
 
 _LARGEST_LONG = (1 << 63) - 1
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Free a step's shuffle files once its result is stored, and hand Python a few MB of text at a time.
+_LEAN_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000k",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -77,7 +81,7 @@ def growing(lookup: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that it took to compute them."""
-    with default_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, _LEAN_STEPS):
         return materialize(rows, label)
 
 
