@@ -68,6 +68,21 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark, benchmark):
     assert_same_rows(drop_contaminated(documents(spark, rows), benchmark), documents(spark, clean))
 
 
+def test_an_edited_copy_is_found_however_many_documents_repeat_it(spark, benchmark):
+    edited = ["changed" if at % 4 == 3 else word for at, word in enumerate(ITEM)]
+    table = documents(spark, [(number, within_prose(edited, number)) for number in range(200)])
+    assert drop_contaminated(table, benchmark).count() == 0
+
+
+def test_any_twenty_words_of_a_passage_are_found_however_many_documents_and_items_quote_it(spark):
+    items = {start: words(200, f"item {start}") for start in range(100, 110)}
+    questions = list(enumerate([" ".join(item) for item in items.values()] * 25))
+    benchmark = frame(spark, questions, "item_id long, text string")
+    quotes = [item[start : start + 20] for start, item in items.items()] * 30
+    table = documents(spark, [(number, within_prose(quote, number)) for number, quote in enumerate(quotes)])
+    assert drop_contaminated(table, benchmark).count() == 0
+
+
 def test_the_sample_corpus_equals_a_search_for_every_item(spark, corpus_dir, corpus):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.alignment import MATCH, Alignment, align
-from tripstrata.llm.arrays import Ragged, bytes_of, ngram_hashes, word_hashes
+from tripstrata.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ngram_hashes, word_hashes
 from tripstrata.llm.batches import map_texts
 from tripstrata.llm.corpus import (
     DOCUMENT_KEY_TYPE,
@@ -60,10 +60,14 @@ class Leak:
     seed_words: int = 3
     min_seeds: int = 2
     """How many seeds near one another start an alignment; all of them, if an item has fewer."""
-    common_pairs: int = 20
-    """An n-gram is common if it would join more pairs of a document and an item than this."""
+    common_uses: int = 20
+    """An n-gram is common if its different contexts in the corpus, times its items, are more than this.
+
+    A context is the word before and the word after. A stock phrase has many, whereas a leaked passage
+    has one however often it is copied. At most 64 contexts are told apart.
+    """
     max_common_share: float = 0.25
-    """At most this share of an item's n-grams is too common to seed, so that mass leaks are found."""
+    """At most this share of an item's n-grams is too common to seed."""
 
     def best_copy(self, item: np.ndarray, words: np.ndarray, diagonals: np.ndarray, seeds: int) -> Alignment | None:
         """Align an item with each passage in which ``seeds`` hits agree on about where it starts."""
@@ -102,7 +106,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     item_texts = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty())).distinct()
     layout = f"item {DOCUMENT_KEY_TYPE}, words binary, grams array<long>"
     items = stored(map_texts(item_texts, partial(_index_items, size=leak.seed_words), layout), "items")
-    seeds = stored(_rare_seeds(items, texts, leak), "seeds")
+    seeds = _rare_seeds(items, texts, leak)
     pairs = _seeded_pairs(seeds, texts, leak)
 
     popularity = pairs.groupBy("item").agg(copies())
@@ -121,25 +125,45 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
-    """Each item's n-grams but the commonest, judged by their counts in the whole corpus and benchmark."""
+    """Each item's n-grams but the commonest, stored.
+
+    Any ``long_run`` words of an item cover one of its *stretches*, whose rarest n-grams always seed.
+    """
     placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
     grams = placed.groupBy("item", "gram").agg(F.min("place").alias("place"))
-    in_benchmark = grams.selectExpr("gram", "0L AS documents", "1 AS copies")
-    with _gram_filter(placed) as wanted:
-        count = partial(_count_grams, size=leak.seed_words, wanted=wanted)
-        in_corpus = map_texts(texts.select("text"), count, "gram long, documents long", _COUNTED_TOGETHER)
-        both = in_corpus.withColumn("copies", F.lit(0)).unionByName(in_benchmark)
-        totals = both.groupBy("gram").agg(F.sum("documents").alias("documents"), F.sum("copies").alias("copies"))
-        totals = stored(totals.where("copies > 0"), "gram-counts")
+    totals = _gram_counts(grams, texts, leak)
 
-    item, joined_pairs = Window.partitionBy("item"), F.col("documents") * F.col("copies")
+    stretch_grams = max((leak.long_run - leak.seed_words + 2) // 2, 1)
+    stretch_end = (F.floor(F.col("place") / stretch_grams) + 1) * stretch_grams - 1
+    item, stretch = Window.partitionBy("item"), Window.partitionBy("item", stretch_end)
+    is_common = F.bit_count("contexts") * F.col("copies") > leak.common_uses
+    commonness = F.struct(is_common, F.col("documents") * F.col("copies"), "gram")
     ranked = join_salted(grams, totals, "gram", totals, "item").withColumns(
-        {"rank": F.row_number().over(item.orderBy(joined_pairs.desc(), "gram")), "n_grams": F.count("*").over(item)}
+        {
+            "rank": F.row_number().over(item.orderBy(commonness.desc())),
+            "n_grams": F.count("*").over(item),
+            "is_rarest": F.row_number().over(stretch.orderBy(commonness)) <= leak.min_seeds,
+            "in_stretch": stretch_end <= F.max("place").over(item),
+        }
     )
-    common = (joined_pairs > leak.common_pairs) & (F.col("rank") <= leak.max_common_share * F.col("n_grams"))
+    spare = is_common & (F.col("rank") <= leak.max_common_share * F.col("n_grams"))
     needed = F.least(F.ceil((1 - leak.max_common_share) * F.col("n_grams")), F.lit(leak.min_seeds))
-    rare = ranked.where(~common & (F.col("documents") > 0))
-    return rare.select("gram", "item", "place", "documents", needed.alias("needed"))
+    rare = ranked.where((~spare | F.expr("is_rarest AND in_stretch")) & (F.col("documents") > 0))
+    seeds = stored(rare.select("gram", "item", "place", "documents", needed.alias("needed")), "seeds")
+    release(totals)
+    return seeds
+
+
+def _gram_counts(grams: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
+    """Per ``gram`` of the benchmark its ``copies`` there, its ``documents``, and a bit for each of its ``contexts``."""
+    in_benchmark = grams.selectExpr("gram", "0L AS documents", "0L AS contexts", "1 AS copies")
+    with _gram_filter(grams) as wanted:
+        count = partial(_count_grams, size=leak.seed_words, wanted=wanted)
+        layout = "gram long, documents long, contexts long"
+        in_corpus = map_texts(texts.select("text"), count, layout, _COUNTED_TOGETHER).withColumn("copies", F.lit(0))
+        sums = [F.sum(name).alias(name) for name in ("documents", "copies")]
+        totals = in_corpus.unionByName(in_benchmark).groupBy("gram").agg(*sums, F.bit_or("contexts").alias("contexts"))
+        return stored(totals.where("copies > 0"), "gram-counts")
 
 
 def _seeded_pairs(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
@@ -184,25 +208,35 @@ def _index_items(batch: pa.RecordBatch, size: int) -> dict:
     return {"item": batch["doc"], "words": words.as_binary(), "grams": signed.as_lists()}
 
 
-def _filtered_grams(texts: pa.Array, size: int, wanted: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, word position and hash of every n-gram that passes the filter."""
-    grams = ngram_hashes(_words(texts), size)
+def _filtered(grams: Ragged, wanted: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The index and the row of every n-gram that passes the filter."""
     words = wanted.value.take(grams.values.view(np.int64) & (FILTER_WORDS - 1))
     found = np.flatnonzero((words >> (grams.values >> 58)) & (words >> (grams.values >> 52 & 63)) & 1)
-    rows = np.searchsorted(grams.offsets, found, side="right") - 1
-    return rows, found - grams.offsets[rows], grams.values[found].view(np.int64)
+    return found, np.searchsorted(grams.offsets, found, side="right") - 1
 
 
 def _count_grams(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
-    rows, _, grams = _filtered_grams(batch["text"], size, wanted)
-    distinct, codes = np.unique(grams, return_inverse=True)
+    hashes, offsets = grams = ngram_hashes(_words(batch["text"]), size)
+    found, rows = _filtered(grams, wanted)
+    distinct, codes = np.unique(hashes[found], return_inverse=True)
     once_per_row = np.unique(codes * len(batch) + rows) // len(batch)
-    return {"gram": distinct, "documents": np.bincount(once_per_row, minlength=len(distinct))}
+
+    before = hashes.take(found - 1, mode="clip") * (found > offsets[rows])
+    after = hashes.take(found + 1, mode="clip") * (found + 1 < offsets[rows + 1])
+    contexts = np.zeros(len(distinct), np.uint64)
+    np.bitwise_or.at(contexts, codes, np.uint64(1) << (mix(before * GOLDEN + after) >> 58))
+    return {
+        "gram": distinct.view(np.int64),
+        "documents": np.bincount(once_per_row, minlength=len(distinct)),
+        "contexts": contexts.view(np.int64),
+    }
 
 
 def _find_hits(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
-    rows, positions, grams = _filtered_grams(batch["text"], size, wanted)
-    return {"doc": batch["doc"].take(rows), "gram": grams, "position": positions.astype(np.int32)}
+    hashes, offsets = grams = ngram_hashes(_words(batch["text"]), size)
+    found, rows = _filtered(grams, wanted)
+    positions = (found - offsets[rows]).astype(np.int32)
+    return {"doc": batch["doc"].take(rows), "gram": hashes[found].view(np.int64), "position": positions}
 
 
 def _extend(batch: pa.RecordBatch, leak: Leak) -> dict:
