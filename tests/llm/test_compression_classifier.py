@@ -59,6 +59,14 @@ def test_odd_rows_get_a_probability_that_depends_on_their_text_alone(spark):
     assert scores[None] == pytest.approx(scores[2]) and scores[100] == pytest.approx(scores[101])
 
 
+@pytest.mark.parametrize("max_per_label", [20, 1000])
+def test_texts_that_tell_nothing_score_the_share_of_good_labels_whatever_the_sample_size(spark, max_per_label):
+    table = documents(spark, [(n, prose(80, "same")) for n in range(300)])
+    labels = labels_table(spark, [(n, int(n >= 30)) for n in range(300)])
+    scored = classify_quality(table, train_quality_classifier(table, labels, max_per_label))
+    assert scored.agg(F.avg("score")).first()[0] == pytest.approx(0.9, abs=0.01)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled")]])
 def test_without_labels_nothing_is_known(spark, rows):
     table = documents(spark, rows)

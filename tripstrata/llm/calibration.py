@@ -24,6 +24,10 @@ class Calibration:
         """The probability of label 1 for each row of scores."""
         return sigmoid(scores @ self.slopes + self.intercept)
 
+    def reweighted(self, per_zero: float, per_one: float) -> "Calibration":
+        """The curve for a population in which each fitted example of label 0 and of 1 stands for so many."""
+        return Calibration(self.slopes, self.intercept + float(np.log(per_one / per_zero)))
+
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
         """Fit to a row of scores per label. Softened labels keep the curve finite if they separate."""

@@ -42,14 +42,14 @@ class CompressionClassifier:
     calibration: Calibration
 
     @classmethod
-    def fit(cls, texts: ByLabel) -> "CompressionClassifier":
-        """Learn from bad and good texts."""
+    def fit(cls, texts: ByLabel, stand_for: Sequence[float] = (1, 1)) -> "CompressionClassifier":
+        """Learn from bad and good texts, each of which may ``stand_for`` several of its label."""
         halves = [[of_label[half::2] for of_label in texts] for half in (0, 1)]
         dictionaries = [[[_dictionary(kind) for kind in _kinds(of_label)] for of_label in half] for half in halves]
         trials = list(zip(dictionaries, reversed(halves), strict=True))
         margins = np.concatenate([_margins(own, [*bad, *good]) for own, (bad, good) in trials])
         labels = np.concatenate([np.repeat([0, 1], [len(bad), len(good)]) for _, (bad, good) in trials])
-        return cls(dictionaries, Calibration.fit(margins, labels))
+        return cls(dictionaries, Calibration.fit(margins, labels).reweighted(*stand_for))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """How likely each text is good."""
@@ -108,8 +108,9 @@ def train_quality_classifier(
     """Learn from the documents to whose ``doc_id`` the ``labels`` give a ``quality`` of 0 or 1.
 
     The sample is bounded: at most ``max_per_label`` documents of each label, chosen by hash, and of a
-    longer one the middle ``max_sample_chars``. Null ids, null labels and ids with both labels teach
-    nothing, and a repeated id counts once. Without examples of both labels all texts score alike.
+    longer one the middle ``max_sample_chars``. Scores are calibrated to the ratio of all labels, not of
+    the sample. Null ids, null labels and ids with both labels teach nothing, and a repeated id counts
+    once. Without examples of both labels all texts score alike.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     usable = stored(verdicts.join(documents.select("doc_id").distinct(), "doc_id", "semi"), "labelled-ids")
@@ -125,9 +126,10 @@ def train_quality_classifier(
         .select(F.xxhash64("text"), "label", "text")
         .collect()
     )
+    counts = usable.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     release(usable)
-    sample.sort()
-    return CompressionClassifier.fit([[text.encode() for _, own, text in sample if own == label] for label in (0, 1)])
+    texts = [[text.encode() for _, own, text in sorted(sample) if own == label] for label in (0, 1)]
+    return CompressionClassifier.fit(texts, [max(count / max_per_label, 1) for count in counts])
 
 
 def classify_quality(documents: DataFrame, classifier: CompressionClassifier) -> DataFrame:
