@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+from itertools import groupby
 
 import pytest
 
@@ -18,11 +19,18 @@ def bigrams(text):
 
 
 KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
+VOCABULARY = set().union(*(own for _, own in KNOWN))
+
+
+def passages(text):
+    sentences = re.split(r"[.!?]\s|\n", text)
+    runs = groupby(sentences, lambda sentence: 2 * len(bigrams(sentence) & VOCABULARY) >= len(bigrams(sentence)))
+    return {text, *text.split("\n\n"), *text.split("\n"), *sentences, *(" ".join(run) for legal, run in runs if legal)}
 
 
 def licenses_by_brute_force(text):
     best = {}
-    for own in map(bigrams, {text, *text.split("\n\n"), *text.split("\n")}):
+    for own in map(bigrams, passages(text)):
         rank, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in KNOWN)
         if rank <= -0.8:
             best[name] = min(rank, best.get(name, 0))
@@ -52,6 +60,20 @@ def test_a_wrapped_comment_and_a_copyright_line(spark):
     assert names_in(spark, texts) == [["MIT"], ["LicenseRef-All-Rights-Reserved"]]
 
 
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause", "MIT"])
+def test_a_licence_of_several_paragraphs_inside_a_longer_text(spark, name):
+    whole = max((text for own, text in TEMPLATES if own == name), key=len)
+    clauses = re.split(r" (?=\d\. |The above|TH\w+ SOFTWARE IS)", whole)
+    header = textwrap.indent("\n\n".join(textwrap.fill(clause, 70) for clause in clauses), "# ")
+    assert names_in(spark, [f"{prose(200, 1)}\n{header}\n{prose(900, 2)}"]) == [[name]]
+
+
+def test_a_notice_inside_a_line_counts_but_another_version_or_a_mention_does_not(spark):
+    sentences = ["Released under the MIT License.", "Licensed under the Apache License, Version 1.1.", "Ask the MIT."]
+    texts = [f"{prose(10, 1)} {sentence} {prose(10, 2)}" for sentence in sentences]
+    assert names_in(spark, texts) == [["MIT"], [], []]
+
+
 @pytest.mark.parametrize(
     ("templates", "found"), [([("b", "Use it freely"), ("a", "use it, freely"), ("c", "")], ["a"]), ([], [])]
 )

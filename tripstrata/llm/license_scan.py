@@ -1,7 +1,8 @@
 """Recognising licences by the Dice coefficient over word bigrams, with built-in functions only.
 
-A licence may be a whole document, a paragraph or one line, so all three kinds of passage are compared.
-The scan works within each row and needs no shuffle.
+A licence may be a whole document, a paragraph, a line or a sentence, so all these *passages* are compared.
+So is each unbroken run of sentences that have at least half of their bigrams from templates, which finds
+a licence of several paragraphs inside a longer text. The scan works within each row and needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ MAX_TEMPLATE_CHARS = 4_000_000
 
 # The holder and years of a copyright line vary, and would hide the reservation that follows them.
 _HOLDER = r"(?m)^ ?copyright .{0,200}?(?=all rights reserved)"
+_SENTENCE_END = r"[.!?]\s"
 _ROUNDING = 1e-9
 
 
@@ -31,17 +33,25 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"min_dice must lie in (0, 1] and templates have at most {MAX_TEMPLATE_CHARS} characters")
-    known = _prepared(documents.sparkSession, templates, min_dice)
+    known, text = _prepared(documents.sparkSession, templates, min_dice), text_or_empty()
 
-    def best_match(passage: Column) -> Column:
-        return let(_bigrams(passage), lambda bigrams: _closest(bigrams, known, min_dice))
+    def matches(familiar: Column) -> Column:
+        def compared_with(candidates: Column) -> Column:
+            def best_match(passage: Column) -> Column:
+                return let(_bigrams(passage), lambda bigrams: _closest(bigrams, candidates, min_dice))
 
-    def best_per_license(matches: Column) -> Column:
-        firsts = F.filter(matches, lambda match, at: F.array_position(matches.license, match.license) == at + 1)
+            passages = F.when(F.size(candidates) > 0, _passages(text, familiar)).otherwise(F.array())
+            return F.flatten(F.transform(passages, best_match))
+
+        return let(_within_reach(known, familiar), compared_with)
+
+    def best_per_license(found: Column) -> Column:
+        firsts = F.filter(found, lambda match, at: F.array_position(found.license, match.license) == at + 1)
         return F.transform(firsts, lambda match: F.struct(match.license.alias("license"), (-match.rank).alias("dice")))
 
-    matches = F.flatten(F.transform(let(_normalised(text_or_empty()), _passages), best_match))
-    return documents.select("doc_id", let(F.sort_array(F.array_distinct(matches)), best_per_license).alias("licenses"))
+    vocabulary = F.array_distinct(F.flatten(known.bigrams))
+    found = let(F.array_intersect(_bigrams(_normalised(text)), vocabulary), matches)
+    return documents.select("doc_id", let(F.sort_array(F.array_distinct(found)), best_per_license).alias("licenses"))
 
 
 def _normalised(text: Column) -> Column:
@@ -50,8 +60,31 @@ def _normalised(text: Column) -> Column:
     return let(plain, lambda t: F.when(t.contains("copyright "), F.regexp_replace(t, _HOLDER, "")).otherwise(t))
 
 
-def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n ?\n"), F.split(text, "\n")))
+def _within_reach(templates: Column, familiar: Column) -> Column:
+    """The templates of which a text has enough bigrams for any of its passages to match. Mostly there is none."""
+
+    def reachable(template: Column) -> Column:
+        shared = F.size(F.array_intersect(template.bigrams, familiar))
+        return (F.size(familiar) >= template.fewest) & (shared >= template.fewest)
+
+    return F.filter(templates, reachable)
+
+
+def _passages(text: Column, familiar: Column) -> Column:
+    """The distinct normalised passages of a text, given the ``familiar`` bigrams that it shares with templates."""
+
+    def by_layout(plain: Column) -> Column:
+        return F.concat(F.array(plain), F.split(plain, r"\n ?\n"), F.split(plain, "\n"))
+
+    def kept_or_break(sentence: Column) -> Column:
+        is_legal = let(_bigrams(sentence), lambda own: 2 * F.size(F.array_intersect(own, familiar)) >= F.size(own))
+        return F.when(is_legal, sentence).otherwise("\n")
+
+    def with_runs(sentences: Column) -> Column:
+        return F.concat(sentences, F.split(F.array_join(F.transform(sentences, kept_or_break), " "), "\n"))
+
+    sentences = F.split(_normalised(F.regexp_replace(text, _SENTENCE_END, "\n")), "\n")
+    return F.array_distinct(F.concat(let(_normalised(text), by_layout), let(sentences, with_runs)))
 
 
 def _bigrams(passage: Column) -> Column:
