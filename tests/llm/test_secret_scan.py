@@ -84,6 +84,15 @@ def test_a_trained_model_keeps_its_recall_on_unseen_findings_and_heeds_context(s
     assert np.mean((probabilities - labels) ** 2) < 0.02
 
 
+def test_matches_of_patterns_all_stay_and_are_ranked_by_the_network(spark):
+    model = train_secret_model(findings_table(spark, triaged(300, 5)), variations=1000)
+    values = [triaged(1, 6)[0][1], "Default_Session_Manager"]
+    table = documents(spark, [(number, f"token: {value} and so on") for number, value in enumerate(values)])
+    (_, [key]), (_, [placeholder]) = sorted(tuples(scan_secrets(table, model)))
+    assert key["kind"] == placeholder["kind"] == "assign"
+    assert placeholder["probability"] < 0.1 and key["probability"] > 0.5
+
+
 def test_demanding_more_recall_lowers_the_threshold(spark):
     noisy = [(*finding[:3], finding[3] or int(number % 20 == 1)) for number, finding in enumerate(triaged(300, 3))]
     lax, strict = (train_secret_model(findings_table(spark, noisy), recall).threshold for recall in (0.5, 0.99))

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,17 +52,19 @@ class Span(NamedTuple):
     start: int
     kind: int
     end: int
+    value_start: int
+    """Where the secret itself begins; in an assignment, that is after its name."""
 
     def example(self, text: str) -> Example:
-        """The span's characters between their context."""
-        start, _, end = self
+        """The span's value between its context."""
+        start, end = self.value_start, self.end
         return text[max(start - CONTEXT, 0) : start], text[start:end], text[end : end + CONTEXT]
 
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each pattern that are long enough."""
     return [
-        Span(match.start(), kind, match.end())
+        Span(match.start(), kind, match.end(), match.start(pattern.groups))
         for kind, (pattern, least) in enumerate(PATTERNS.values())
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -76,7 +77,8 @@ def _candidates(text: str, known: Sequence[Span]) -> Iterator[tuple[Span, bool]]
     for span in known:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
     for match in CANDIDATE.finditer(text):
-        yield Span(match.start(), len(PATTERNS), match.end()), bool(known) and covered.find(0, *match.span()) < 0
+        start, end = match.span()
+        yield Span(start, len(PATTERNS), end, start), bool(known) and covered.find(0, start, end) < 0
 
 
 def rule_labelled_findings(documents: DataFrame) -> DataFrame:
@@ -127,10 +129,10 @@ def bootstrap_secret_model(documents: DataFrame) -> SecretModel | None:
 def scan_secrets(documents: DataFrame, model: SecretModel | None, allowed: str = PLAIN_WORD) -> DataFrame:
     """Per row its ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``probability``, by start.
 
-    Matches of ``PATTERNS`` are always reported, without a probability. The model judges every other
-    candidate and adds those that reach its threshold, unless they match the pattern ``allowed``. Null
-    and empty texts have no spans, texts and candidates of any length are scanned whole, and repeated
-    rows all get the same result.
+    The model scores every match of ``PATTERNS`` and every other candidate. Matches are always reported,
+    so their probability serves to rank them; without a model it is null. Other candidates are added if
+    they reach the model's threshold, unless they match the pattern ``allowed``. Null and empty texts have
+    no spans, texts and candidates of any length are scanned whole, and repeated rows get the same result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     layout = "doc_id long, spans array<struct<kind:string,start:long,end:long,probability:double>>"
@@ -138,21 +140,19 @@ def scan_secrets(documents: DataFrame, model: SecretModel | None, allowed: str =
 
 
 def _scan(batch: pa.RecordBatch, model: SecretModel | None, allowed: re.Pattern) -> dict:
-    texts = batch["text"].to_pylist()
-    found = [dict.fromkeys(pattern_spans(text)) for text in texts]
-    if model:
-        places = [
-            (row, span)
-            for row, text in enumerate(texts)
-            for span, covered in _candidates(text, list(found[row]))
-            if not covered
-        ]
-        probabilities = model.probabilities([span.example(texts[row]) for row, span in places])
-        for index in np.flatnonzero(probabilities >= model.threshold):
-            row, span = places[index]
-            if not allowed.fullmatch(texts[row], span.start, span.end):
-                found[row][span] = probabilities[index]
-    spans = [[(KINDS[span.kind], span.start, span.end, own[span]) for span in sorted(own)] for own in found]
+    texts, places = batch["text"].to_pylist(), []
+    for row, text in enumerate(texts):
+        matches = pattern_spans(text)
+        others = [span for span, covered in _candidates(text, matches) if not covered] if model else []
+        places += [(row, span) for span in sorted(matches + others)]
+    examples = [span.example(texts[row]) for row, span in places]
+    probabilities = model.probabilities(examples).tolist() if model else [None] * len(places)
+
+    spans = [[] for _ in texts]
+    for (row, span), (_, value, _), probability in zip(places, examples, probabilities, strict=True):
+        kind = KINDS[span.kind]
+        if kind != MODEL_KIND or (probability >= model.threshold and not allowed.fullmatch(value)):
+            spans[row].append((kind, span.start, span.end, probability))
     return {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN_TYPE))}
 
 
