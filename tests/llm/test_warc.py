@@ -1,18 +1,26 @@
 """Archives give back exactly what was written, and selections read only their own bytes."""
 
+import base64
 import gzip
 import hashlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.texts import odd_texts, prose
 from tests.rows import frame
-from tripstrata.llm.warc import archive_round_trip, coalesce_ranges, read_pages, read_records, write_archive
+from tripstrata.llm.warc import (
+    archive_round_trip,
+    coalesce_ranges,
+    index_archive,
+    read_pages,
+    read_records,
+    write_archive,
+)
 
 URL = "https://example.com/page"
 
@@ -60,6 +68,44 @@ def test_unselected_records_and_files_of_lost_tasks_are_never_parsed(spark, stor
     assert_same_rows(selected, [(number, prose(50, number).encode()) for number in range(0, 40, 4)])
 
 
+def crawled(record_type, block, *fields):
+    """A record as a crawler might write it, made up for the tests."""
+    header = "\r\n".join(["WARC/1.0", f"warc-type:{record_type}", *fields, f"Content-Length: {len(block)}"])
+    return gzip.compress(b"\r\n\r\n".join([header.encode(), block, b""]))
+
+
+def test_indexing_the_files_again_gives_the_index_that_was_written_with_them(spark, storage, tmp_path):
+    rows = [(number, URL, text) for number, text in enumerate(odd_texts() * 2)]
+    written = write_archive(pages(spark, rows), storage, max_file_bytes=2000)
+    assert_same_rows(index_archive(spark, storage, str(tmp_path / "index")), written)
+
+
+def test_an_archive_from_a_crawler_is_indexed_and_read(spark, tmp_path):
+    http, html = b"HTTP/1.1 200 OK\r\n\r\n", prose(20_000, "page").encode()
+    digest = hashlib.sha1(html)
+    labelled = f"WARC-Payload-Digest: sha1:{base64.b32encode(digest.digest()).decode()}"
+    crawl = tmp_path / "a crawl"
+    crawl.mkdir()
+    response = crawled("response", http + html, f"WARC-Target-URI: <{URL}/1>")
+    (crawl / "part 1+.warc.gz").write_bytes(crawled("warcinfo", b"") + crawled("request", b"GET /") + response)
+    revisit = crawled("revisit", http, f"WARC-Target-URI:\r\n {URL}/2", labelled)
+    (crawl / "part 2.warc.gz").write_bytes(revisit + crawled("revisit", http, f"WARC-Target-URI: {URL}/3"))
+
+    index = index_archive(spark, str(crawl), str(tmp_path / "index"))
+    expected = [(f"{URL}/{number}", digest.hexdigest(), html) for number in (1, 2)] + [(f"{URL}/3", None, None)]
+    assert_same_rows(read_pages(index, str(crawl), index).select("url", "digest", "payload"), expected)
+
+
+def test_no_files_have_an_empty_index_and_a_damaged_one_is_named(spark, tmp_path):
+    crawl = tmp_path / "crawl"
+    crawl.mkdir()
+    assert index_archive(spark, str(crawl), str(tmp_path / "empty")).isEmpty()
+    # Cut off on purpose.
+    (crawl / "short.warc.gz").write_bytes(crawled("warcinfo", b"")[:-3])
+    with pytest.raises(PythonException, match="short.warc.gz is damaged"):
+        index_archive(spark, str(crawl), str(tmp_path / "index"))
+
+
 def test_neighbours_share_a_request_up_to_a_gap_and_a_size():
     places = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 100), (151, 10), (151, 10)]
     assert list(coalesce_ranges(places, max_gap=5, max_read=50)) == [places[:3], places[3:4], places[4:5], places[5:]]

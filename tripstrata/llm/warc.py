@@ -3,16 +3,18 @@
 Writing gives ``.warc.gz`` files and a Parquet index with the file, offset, length, URL and digest of
 every record. Reading starts from any selection of index rows and fetches only their byte ranges,
 merging neighbours into one request. Only the index says what belongs to an archive, so files that a
-lost task left behind are never read.
+lost task left behind are never read. Archives from other tools get their index in one pass.
 """
 
+import gzip
 import math
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import Batches, map_batches
 from tripstrata.llm.corpus import copies, read_table, stored, text_or_empty
-from tripstrata.llm.warc_records import RESPONSE, REVISIT, Record, format_record, parse_record
+from tripstrata.llm.warc_records import RESPONSE, REVISIT, Record, format_record, parse_record, split_members
 from tripstrata.operators.joins import join_salted
 from tripstrata.sources.files import COMPRESSION, Folder
 from tripstrata.sources.scratch import release, scratch_folder
@@ -86,6 +88,20 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
+def index_archive(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
+    """Index the responses and revisits in a folder's ``.warc.gz`` files, writing to the new ``index_folder``.
+
+    Each file is streamed by one task. Records must be compressed one by one, as crawlers do; a damaged
+    file fails the job with its name. A response without a digest gets its SHA-1, pages that this
+    library didn't write have no ``page_id``, and a folder without such files has an empty index.
+    """
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = listed.select(F.substring_index("path", "/", -1))
+    entries = map_batches(names, partial(_index_files, folder=Folder(spark, folder).uri()), _INDEX)
+    entries.write.parquet(index_folder, compression=COMPRESSION)
+    return spark.read.schema(_INDEX).parquet(index_folder)
+
+
 def read_records(selection: DataFrame, folder: str) -> DataFrame:
     """The record of each selected index row, as it is stored."""
     spark, places = selection.sparkSession, selection.select("file", "offset", "length")
@@ -96,11 +112,15 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
     return map_batches(nearby.sortWithinPartitions("file", "offset"), read, _RECORDS)
 
 
-def read_pages(selection: DataFrame, folder: str) -> DataFrame:
-    """The same with every revisit's payload restored from its response, selected or not."""
+def read_pages(selection: DataFrame, folder: str, index: DataFrame | None = None) -> DataFrame:
+    """The same with every revisit's payload restored from its response, selected or not; null if it has none.
+
+    Responses are looked up in ``index``, by default the one that :func:`write_archive` left in the folder.
+    """
+    index = read_index(selection.sparkSession, folder) if index is None else index
     revisits = selection.where(F.col("record_type") == REVISIT)
     wanted = revisits.groupBy("digest").agg(copies())
-    responses = read_index(selection.sparkSession, folder).where(F.col("record_type") == RESPONSE)
+    responses = index.where(F.col("record_type") == RESPONSE)
     originals = read_records(responses.join(wanted, "digest", "semi").dropDuplicates(["digest"]), folder)
     stubs = read_records(revisits, folder).drop("payload")
     restored = join_salted(stubs, originals.select("digest", "payload"), "digest", wanted, "page_id", "left")
@@ -146,6 +166,23 @@ def _write_files(batches: Batches, folder: str, date: str, max_file_bytes: int)
         yield _batch(entries, _INDEX)
 
 
+def _index_files(batches: Batches, folder: str) -> Batches:
+    files, root = _file_system(folder)
+    entries = (entry for (name,) in _tuples(batches) for entry in _entries_of(files, root, name))
+    while some := list(islice(entries, _ROWS_AT_ONCE)):
+        yield _batch(some, _INDEX)
+
+
+def _entries_of(files: FileSystem, root: str, name: str) -> Iterator[tuple]:
+    with files.open_input_stream(f"{root}/{name}", compression=None, buffer_size=MAX_READ_BYTES) as stream:
+        try:
+            for offset, length, content in split_members(stream):
+                if (record := parse_record(content)).record_type in (RESPONSE, REVISIT):
+                    yield *record[:-1], name, offset, length
+        except (KeyError, ValueError, zlib.error) as error:
+            raise ValueError(f"{name} is damaged: {error}") from error
+
+
 def _read_ranges(batches: Batches, folder: str) -> Batches:
     files, root = _file_system(folder)
     for name, places in groupby(_tuples(batches), key=itemgetter(0)):
@@ -154,7 +191,7 @@ def _read_ranges(batches: Batches, folder: str) -> Batches:
                 first = group[0][0]
                 content = file.read_at(sum(group[-1]) - first, first)
                 members = (content[offset - first : offset - first + length] for offset, length in group)
-                yield _batch([parse_record(member) for member in members], _RECORDS)
+                yield _batch([parse_record(gzip.decompress(member)) for member in members], _RECORDS)
 
 
 def _tuples(batches: Batches) -> Iterator[tuple]:

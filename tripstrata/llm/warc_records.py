@@ -1,9 +1,14 @@
 """Single WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
 
+import base64
 import gzip
+import hashlib
+import re
 import string
 import uuid
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -11,7 +16,10 @@ RESPONSE, REVISIT = "response", "revisit"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE, _REFERRED_PAGE = "Page-Id", "Refers-To-Page-Id"
 _BLANK_LINE = b"\r\n\r\n"
+_FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _COMPRESSION_LEVEL = 3
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_INFLATED_AT_ONCE = 1 << 14
 
 
 class Record(NamedTuple):
@@ -21,7 +29,7 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    digest: str
+    digest: str | None
     payload: bytes
 
 
@@ -48,18 +56,46 @@ def format_record(record: Record, date: str) -> bytes:
     return gzip.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
 
 
-def parse_record(member: bytes) -> Record:
-    """The record in one gzip member."""
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields["Content-Length"])
+def parse_record(content: bytes) -> Record:
+    """The record in the content of one gzip member."""
+    header, _, rest = content.partition(_BLANK_LINE)
+    version, *lines = _FOLDED_LINE.sub(" ", header.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError("these bytes are not exactly one WARC record")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in (_PAGE, _REFERRED_PAGE))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    page_id, refers_to = (value and int(value) for value in map(fields.get, (_PAGE.lower(), _REFERRED_PAGE.lower())))
+    url, record_type = fields.get("warc-target-uri"), fields["warc-type"]
+    if url and url.startswith("<") and url.endswith(">"):
+        url = url[1:-1]
     payload = rest[:length].partition(_BLANK_LINE)[2]
-    return Record(page_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, digest, payload)
+    digest = _in_hex(fields.get("warc-payload-digest"))
+    if digest is None and record_type == RESPONSE:
+        digest = hashlib.sha1(payload).hexdigest()
+    return Record(page_id, url, record_type, refers_to, digest, payload)
+
+
+def _in_hex(labelled: str | None) -> str | None:
+    """A SHA-1 digest in bare hex, whether it was written so or in base 32. Other digests keep their label."""
+    algorithm, _, value = (labelled or "").lower().partition(":")
+    if algorithm != "sha1":
+        return labelled
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+
+
+def split_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, compressed length and content of each gzip member of a file, one at a time."""
+    offset, pending = 0, b""
+    while pending := pending or stream.read(_INFLATED_AT_ONCE):
+        inflater, parts, length = zlib.decompressobj(_GZIP_FORMAT), [], 0
+        while not inflater.eof:
+            if not (pending := pending or stream.read(_INFLATED_AT_ONCE)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            parts.append(inflater.decompress(pending))
+            length += len(pending) - len(inflater.unused_data)
+            pending = inflater.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
