@@ -12,6 +12,7 @@ from tripstrata.functions.clock import MAX_DAY_RANGES, day_number, on_days
 from tripstrata.maintenance.backfill import picked_up_in
 from tripstrata.plans.facts import fact_trips, trip_star_view
 from tripstrata.plans.trips import SURVIVOR_ORDER, narrowed, read_trips, read_valid_rows, silver_trips
+from tripstrata.quality.deliveries import delivery_audit
 from tripstrata.reports.dashboard import dashboard_refresh, revenue_by_vendor, top_routes, trips_by_month
 from tripstrata.reports.demand import zone_net_flow
 from tripstrata.sources.layouts import TRIP_KEY
@@ -102,6 +103,12 @@ def test_the_dashboard_reads_each_feed_once_and_the_fact_table_twice(spark, smal
     assert [sum(table in scan for scan in scans) for table in ("yellow_trips.parquet", "/fact_trips/")] == [1, 2]
 
 
+def test_the_delivery_audit_reads_each_feed_twice(spark, small_city, written_plans):
+    plan = plan_of(delivery_audit(spark, small_city))
+    scans = re.findall(r"FileScan .*", "".join([plan, *written_plans]))
+    assert [sum(f"{feed}_trips.parquet" in scan for scan in scans) for feed in ("yellow", "green", "fhv")] == [2] * 3
+
+
 def test_a_late_row_reads_only_the_keys_and_reports_of_its_own_day(spark, small_city, folder, storage, store):
     silver_trips(spark, small_city, storage)
     late = read_valid_rows(spark, folder.deliver(fhv=[trip(day(15.5))]))

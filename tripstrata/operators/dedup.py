@@ -40,13 +40,16 @@ def first_sightings(
     return join_null_safe(one_per_key(rows, keys, order), known, keys, "left_anti")
 
 
+def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``_hash``, the ``xxhash64`` of the keys, that occurs more than once; broadcast if they are few."""
+    hashes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count().where("count > 1").select("_hash")
+    return broadcast_if_small(materialize(hashes, "repeated-keys"))
+
+
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, and the few whose key merely hashes like another.
 
     Only 8 bytes per key are shuffled to find them, so costly work on duplicates can skip the great
     majority of rows.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash")
-    repeated = broadcast_if_small(materialize(hashes, "repeated-keys"))
-    return rows.join(repeated, key_hash == F.col("_hash"), "left_semi")
+    return rows.join(repeated_hashes(rows, keys), F.xxhash64(*keys) == F.col("_hash"), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_number
 from tripstrata.functions.measures import pickup_month, trip_count
-from tripstrata.operators.dedup import possibly_repeated
+from tripstrata.operators.dedup import repeated_hashes
 from tripstrata.operators.joins import broadcast_if_small, union_all
 from tripstrata.plans.trips import flagged_rows, read_trips
 from tripstrata.session import concurrently
@@ -22,35 +22,37 @@ _HASH_SEEDS = range(100)
 
 
 def file_findings(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per file: its rows, the invalid ones, those outside its month, and those that came before."""
+    """Per file: its rows, the invalid ones, those outside its month, and those that came before.
+
+    One pass finds the keys that may repeat. In a second, each of those is counted per delivery, and all
+    other rows of a delivery collapse into one before they are shuffled.
+    """
     rows = flagged_rows(feeds)
-    out_of_month = ~F.contains("source_file", month_label("pickup_datetime"))
-    contents = rows.groupBy(*_FILE).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~F.col("is_valid")).alias("invalid_rows"),
-        F.count_if(out_of_month).alias("out_of_month_rows"),
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
+    repeated = repeated_hashes(rows.where("is_valid"), TRIP_KEY_BY_TIME)
+    trip = F.when(F.col("is_valid") & F.isnotnull("_hash"), F.struct(*TRIP_KEY_BY_TIME))
+    counted = (
+        rows.join(repeated, F.xxhash64(*TRIP_KEY_BY_TIME) == F.col("_hash"), "left")
+        .groupBy(*_FILE, LOAD_TIME, trip.alias("trip"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+            F.count_if(~F.contains("source_file", month_label("pickup_datetime"))).alias("out_of_month_rows"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
     )
-    # Copies are counted per delivery first, so the window sees one row per trip and delivery.
-    first_landing = F.min(LOAD_TIME).over(Window.partitionBy(*TRIP_KEY_BY_TIME))
-    repeats = (
-        possibly_repeated(rows.where("is_valid"), TRIP_KEY_BY_TIME)
-        .groupBy(*TRIP_KEY_BY_TIME, LOAD_TIME, *_FILE)
-        .count()
-        .withColumn("seen_before", F.col(LOAD_TIME) > first_landing)
-        .where("seen_before")
+    # The collapsed rows have no trip in common, so each file's get a window of their own.
+    deliveries = Window.partitionBy("trip", F.when(F.isnull("trip"), F.col("source_file")))
+    seen_before = F.isnotnull("trip") & (F.col(LOAD_TIME) > F.min(LOAD_TIME).over(deliveries))
+    counts = ["row_count", "invalid_rows", "out_of_month_rows", "seen_before_rows"]
+    return (
+        counted.withColumn("seen_before_rows", F.when(seen_before, F.col("row_count")).otherwise(0))
         .groupBy(*_FILE)
-        .agg(F.sum("count").alias("seen_before_rows"))
-    )
-    return contents.join(repeats, _FILE, "left").selectExpr(
-        *_FILE,
-        "row_count",
-        "invalid_rows",
-        "out_of_month_rows",
-        "nvl(seen_before_rows, 0) AS seen_before_rows",
-        "first_pickup",
-        "last_pickup",
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+        )
     )
 
 
