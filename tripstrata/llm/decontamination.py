@@ -3,6 +3,7 @@
 Seed and extend: rare word n-grams join documents to the items that they may contain, and a local
 alignment around the shared n-grams decides. Case and punctuation are ignored. The benchmark may be of
 any size, for all that is broadcast is a filter of fixed size that keeps most n-grams from the join.
+Texts without a seed are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -107,7 +108,8 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     layout = f"item {DOCUMENT_KEY_TYPE}, words binary, grams array<long>"
     items = stored(map_texts(item_texts, partial(_index_items, size=leak.seed_words), layout), "items")
     seeds = _rare_seeds(items, texts, leak)
-    pairs = _seeded_pairs(seeds, texts, leak)
+    seeded = _seeded_texts(seeds, texts, leak)
+    pairs = _seeded_pairs(seeds, seeded)
 
     popularity = pairs.groupBy("item").agg(copies())
     candidate = F.struct(id_of("item").alias("item_id"), "words", "diagonals", "needed")
@@ -118,9 +120,10 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     )
     match = "struct<similarity:double,item_id:long,start_word:long,end_word:long>"
     layout = f"doc {DOCUMENT_KEY_TYPE}, matches array<{match}>"
-    aligned = map_texts(texts.dropDuplicates(["doc"]).join(candidates, "doc"), partial(_extend, leak=leak), layout)
+    suspects = seeded.select("doc", "text").dropDuplicates(["doc"]).join(growing(candidates), "doc")
+    aligned = map_texts(suspects, partial(_extend, leak=leak), layout)
     matches = stored(aligned.where("size(matches) > 0").withColumn("matches", F.sort_array("matches", False)), "leaks")
-    release(items, seeds, pairs)
+    release(items, seeds, seeded, pairs)
     return matches
 
 
@@ -166,19 +169,24 @@ def _gram_counts(grams: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
         return stored(totals.where("copies > 0"), "gram-counts")
 
 
-def _seeded_pairs(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
+def _seeded_texts(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
+    """Each ``doc`` and ``text`` that may have seeds, with those ``grams`` and their ``positions``."""
+    layout = f"doc {DOCUMENT_KEY_TYPE}, text string, grams array<long>, positions array<int>"
+    with _gram_filter(seeds) as wanted:
+        return stored(map_texts(texts, partial(_find_hits, size=leak.seed_words, wanted=wanted), layout), "seeded")
+
+
+def _seeded_pairs(seeds: DataFrame, seeded: DataFrame) -> DataFrame:
     """Each ``doc`` and ``item`` with enough seeds in common, and where each seed would have the item start."""
     frequencies = seeds.groupBy("gram").agg(F.max("documents").alias("copies"))
-    with _gram_filter(seeds) as wanted:
-        scan = partial(_find_hits, size=leak.seed_words, wanted=wanted)
-        hits = map_texts(texts, scan, f"doc {DOCUMENT_KEY_TYPE}, gram long, position int")
-        pairs = (
-            join_salted(hits, seeds, "gram", frequencies, "doc")
-            .groupBy("doc", "item", "needed")
-            .agg(F.sort_array(F.collect_list(F.col("position") - F.col("place"))).alias("diagonals"))
-            .where(F.size("diagonals") >= F.col("needed"))
-        )
-        return stored(pairs, "seeded-pairs")
+    hits = seeded.select("doc", F.inline(F.arrays_zip("grams", "positions")).alias("gram", "position"))
+    hit = F.struct((F.col("position") - F.col("place")).alias("diagonal"), "position")
+    pairs = (
+        join_salted(hits, seeds, "gram", frequencies, "doc")
+        .groupBy("doc", "item", "needed")
+        .agg(F.sort_array(F.collect_set(hit))["diagonal"].alias("diagonals"))
+    )
+    return stored(pairs.where(F.size("diagonals") >= F.col("needed")), "seeded-pairs")
 
 
 @contextmanager
@@ -235,8 +243,13 @@ def _count_grams(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
 def _find_hits(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
     hashes, offsets = grams = ngram_hashes(_words(batch["text"]), size)
     found, rows = _filtered(grams, wanted)
-    positions = (found - offsets[rows]).astype(np.int32)
-    return {"doc": batch["doc"].take(rows), "gram": hashes[found].view(np.int64), "position": positions}
+    seeded, counts = np.unique(rows, return_counts=True)
+    return {
+        "doc": batch["doc"].take(seeded),
+        "text": batch["text"].take(seeded),
+        "grams": Ragged.of_sizes(hashes[found].view(np.int64), counts).as_lists(),
+        "positions": Ragged.of_sizes((found - offsets[rows]).astype(np.int32), counts).as_lists(),
+    }
 
 
 def _extend(batch: pa.RecordBatch, leak: Leak) -> dict:
