@@ -74,6 +74,17 @@ def test_an_edited_copy_is_found_however_many_documents_repeat_it(spark, benchma
     assert drop_contaminated(table, benchmark).count() == 0
 
 
+def test_copies_that_each_document_edits_in_its_own_way_are_all_found(spark, benchmark):
+    edited = [[f"own{number}" if at % 4 == 3 else word for at, word in enumerate(ITEM)] for number in range(60)]
+    # With these, the n-grams that the edits destroy occur in the corpus too, and are the item's rarest.
+    phrases = [ITEM[at : at + 3] for at in range(len(ITEM) - 2)]
+    table = documents(spark, [(number, within_prose(part, number)) for number, part in enumerate(edited + phrases)])
+    found = dict(tuples(find_contamination(table, benchmark).where("contaminated").select("doc_id", "matches")))
+    assert len(found) == len(edited)
+    match = {"similarity": 51 / 80, "item_id": 1, "start_word": 24, "end_word": 63}
+    assert found == {number: [match] for number in range(len(edited))}
+
+
 def test_any_twenty_words_of_a_passage_are_found_however_many_documents_and_items_quote_it(spark):
     items = {start: words(200, f"item {start}") for start in range(100, 110)}
     questions = list(enumerate([" ".join(item) for item in items.values()] * 25))

@@ -1,8 +1,9 @@
 """Finding training documents that contain test items, verbatim or edited.
 
-Seed and extend: rare word n-grams join documents to the items that they may contain, and a local
-alignment around the shared n-grams decides. Case and punctuation are ignored. The benchmark may be of
-any size, for all that is broadcast is a filter of fixed size that keeps most n-grams from the join.
+Seed and extend: word n-grams join documents to the items that they may contain, and a local alignment
+around the shared n-grams decides. Every n-gram seeds, however common it is, so whether a document matches
+an item depends on those two alone. Case and punctuation are ignored. The benchmark may be of any size, for
+all that is broadcast is a filter of fixed size that keeps most n-grams from the join.
 Texts without a seed are never shuffled.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.alignment import MATCH, Alignment, align
-from tripstrata.llm.arrays import GOLDEN, Ragged, bytes_of, mix, ngram_hashes, word_hashes
+from tripstrata.llm.arrays import Ragged, bytes_of, ngram_hashes, word_hashes
 from tripstrata.llm.batches import map_texts
 from tripstrata.llm.corpus import (
     DOCUMENT_KEY_TYPE,
@@ -39,7 +40,6 @@ FILTER_WORDS = 1 << 21
 
 _IS_WORD_BYTE = np.array([value > 0x7F or bytes([value]).isalnum() for value in range(256)])
 _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
-_COUNTED_TOGETHER = 1 << 21
 _MATCH_TYPE = pa.struct(
     [
         ("similarity", pa.float64()),
@@ -61,25 +61,20 @@ class Leak:
     seed_words: int = 3
     min_seeds: int = 2
     """How many seeds near one another start an alignment; all of them, if an item has fewer."""
-    common_uses: int = 20
-    """An n-gram is common if its different contexts in the corpus, times its items, are more than this.
-
-    A context is the word before and the word after. A stock phrase has many, whereas a leaked passage
-    has one however often it is copied. At most 64 contexts are told apart.
-    """
-    max_common_share: float = 0.25
-    """At most this share of an item's n-grams is too common to seed."""
 
     def best_copy(self, item: np.ndarray, words: np.ndarray, diagonals: np.ndarray, seeds: int) -> Alignment | None:
         """Align an item with each passage in which ``seeds`` hits agree on about where it starts."""
         reach = len(item)
+        least = MATCH * min(self.min_similarity * len(item), self.long_run)
         best = Alignment(0, 0, 0)
         for hits in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > reach) + 1):
-            if len(hits) >= seeds:
-                first = max(int(hits[0]) - reach, 0)
-                score, start, end = align(item, words[first : hits[-1] + 2 * reach])
+            first = max(int(hits[0]) - reach, 0)
+            passage = words[first : hits[-1] + 2 * reach]
+            # Only words that the passage has can score, which rules out a stock phrase without aligning it.
+            if len(hits) >= seeds and MATCH * np.isin(item, passage).sum() >= least:
+                score, start, end = align(item, passage)
                 best = Alignment(score, first + start, first + end) if score > best.score else best
-        return best if best.score >= MATCH * min(self.min_similarity * len(item), self.long_run) else None
+        return best if best.score >= least else None
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
@@ -107,7 +102,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     item_texts = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty())).distinct()
     layout = f"item {DOCUMENT_KEY_TYPE}, words binary, grams array<long>"
     items = stored(map_texts(item_texts, partial(_index_items, size=leak.seed_words), layout), "items")
-    seeds = _rare_seeds(items, texts, leak)
+    seeds = _seeds(items, leak)
     seeded = _seeded_texts(seeds, texts, leak)
     pairs = _seeded_pairs(seeds, seeded)
 
@@ -127,46 +122,12 @@ def _matches(texts: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     return matches
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
-    """Each item's n-grams but the commonest, stored.
-
-    Any ``long_run`` words of an item cover one of its *stretches*, whose rarest n-grams always seed.
-    """
+def _seeds(items: DataFrame, leak: Leak) -> DataFrame:
+    """Each ``gram`` of each ``item`` with its first ``place``, and how many hits are ``needed``, stored."""
     placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
     grams = placed.groupBy("item", "gram").agg(F.min("place").alias("place"))
-    totals = _gram_counts(grams, texts, leak)
-
-    stretch_grams = max((leak.long_run - leak.seed_words + 2) // 2, 1)
-    stretch_end = (F.floor(F.col("place") / stretch_grams) + 1) * stretch_grams - 1
-    item, stretch = Window.partitionBy("item"), Window.partitionBy("item", stretch_end)
-    is_common = F.bit_count("contexts") * F.col("copies") > leak.common_uses
-    commonness = F.struct(is_common, F.col("documents") * F.col("copies"), "gram")
-    ranked = join_salted(grams, totals, "gram", totals, "item").withColumns(
-        {
-            "rank": F.row_number().over(item.orderBy(commonness.desc())),
-            "n_grams": F.count("*").over(item),
-            "is_rarest": F.row_number().over(stretch.orderBy(commonness)) <= leak.min_seeds,
-            "in_stretch": stretch_end <= F.max("place").over(item),
-        }
-    )
-    spare = is_common & (F.col("rank") <= leak.max_common_share * F.col("n_grams"))
-    needed = F.least(F.ceil((1 - leak.max_common_share) * F.col("n_grams")), F.lit(leak.min_seeds))
-    rare = ranked.where((~spare | F.expr("is_rarest AND in_stretch")) & (F.col("documents") > 0))
-    seeds = stored(rare.select("gram", "item", "place", "documents", needed.alias("needed")), "seeds")
-    release(totals)
-    return seeds
-
-
-def _gram_counts(grams: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
-    """Per ``gram`` of the benchmark its ``copies`` there, its ``documents``, and a bit for each of its ``contexts``."""
-    in_benchmark = grams.selectExpr("gram", "0L AS documents", "0L AS contexts", "1 AS copies")
-    with _gram_filter(grams) as wanted:
-        count = partial(_count_grams, size=leak.seed_words, wanted=wanted)
-        layout = "gram long, documents long, contexts long"
-        in_corpus = map_texts(texts.select("text"), count, layout, _COUNTED_TOGETHER).withColumn("copies", F.lit(0))
-        sums = [F.sum(name).alias(name) for name in ("documents", "copies")]
-        totals = in_corpus.unionByName(in_benchmark).groupBy("gram").agg(*sums, F.bit_or("contexts").alias("contexts"))
-        return stored(totals.where("copies > 0"), "gram-counts")
+    needed = F.least(F.count("*").over(Window.partitionBy("item")), F.lit(leak.min_seeds))
+    return stored(grams.withColumn("needed", needed), "seeds")
 
 
 def _seeded_texts(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
@@ -178,8 +139,8 @@ def _seeded_texts(seeds: DataFrame, texts: DataFrame, leak: Leak) -> DataFrame:
 
 def _seeded_pairs(seeds: DataFrame, seeded: DataFrame) -> DataFrame:
     """Each ``doc`` and ``item`` with enough seeds in common, and where each seed would have the item start."""
-    frequencies = seeds.groupBy("gram").agg(F.max("documents").alias("copies"))
     hits = seeded.select("doc", F.inline(F.arrays_zip("grams", "positions")).alias("gram", "position"))
+    frequencies = hits.groupBy("gram").agg(copies())
     hit = F.struct((F.col("position") - F.col("place")).alias("diagonal"), "position")
     pairs = (
         join_salted(hits, seeds, "gram", frequencies, "doc")
@@ -223,23 +184,6 @@ def _filtered(grams: Ragged, wanted: Broadcast) -> tuple[np.ndarray, np.ndarray]
     return found, np.searchsorted(grams.offsets, found, side="right") - 1
 
 
-def _count_grams(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
-    hashes, offsets = grams = ngram_hashes(_words(batch["text"]), size)
-    found, rows = _filtered(grams, wanted)
-    distinct, codes = np.unique(hashes[found], return_inverse=True)
-    once_per_row = np.unique(codes * len(batch) + rows) // len(batch)
-
-    before = hashes.take(found - 1, mode="clip") * (found > offsets[rows])
-    after = hashes.take(found + 1, mode="clip") * (found + 1 < offsets[rows + 1])
-    contexts = np.zeros(len(distinct), np.uint64)
-    np.bitwise_or.at(contexts, codes, np.uint64(1) << (mix(before * GOLDEN + after) >> 58))
-    return {
-        "gram": distinct.view(np.int64),
-        "documents": np.bincount(once_per_row, minlength=len(distinct)),
-        "contexts": contexts.view(np.int64),
-    }
-
-
 def _find_hits(batch: pa.RecordBatch, size: int, wanted: Broadcast) -> dict:
     hashes, offsets = grams = ngram_hashes(_words(batch["text"]), size)
     found, rows = _filtered(grams, wanted)
