@@ -12,12 +12,12 @@ def chunks_of(spark, texts):
 
 
 def first_copies(chunked):
-    """Each document's chunks that are short, one line, or new."""
+    """Each document's chunks that are one line, or new."""
     seen, kept = set(), {}
     for doc_id, chunks in sorted(chunked.items()):
         kept[doc_id] = []
         for chunk in chunks or []:
-            if chunk not in seen or "\n" not in chunk or len(chunk.encode()) < 40:
+            if chunk not in seen or "\n" not in chunk:
                 kept[doc_id].append(chunk)
             seen.add(chunk)
     return kept
@@ -49,6 +49,22 @@ def test_later_copies_go_within_and_across_documents_and_other_columns_stay(spar
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
 
 
+def test_a_menu_of_short_lines_goes_from_all_pages_but_the_first(spark):
+    menu = "\n".join(f"Tab {number}" for number in range(20))
+    pages = [(number, f"{menu}\n{prose(48, number)}") for number in range(10)]
+    left = dict(tuples(remove_repeated_chunks(documents(spark, pages)).select("doc_id", "text")))
+    assert left[0] == pages[0][1]
+    for number in range(1, 10):
+        # The last lines of the menu may share a chunk with the page's own text.
+        assert left[number].count("Tab ") <= 3 and left[number].endswith(prose(48, number))
+
+
+def test_an_exact_copy_leaves_no_scrap(spark):
+    texts = ["a\nb", f"Hi\nall\nof\nyou\n{prose(60, 1)}\n\n-\n*\n\n--\n**\n=\n{prose(60, 2)}"]
+    rows = list(enumerate(texts * 2))
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)), documents(spark, rows[:2]))
+
+
 def test_the_sample_corpus(spark, corpus_dir, corpus):
     chunked, expected = chunks_of(spark, corpus), []
     for doc_id, kept in first_copies(chunked).items():

@@ -50,15 +50,15 @@ def line_chunks(text: Column, window_lines: int = 2) -> Column:
     return let(F.split(text, "\n"), cut_up)
 
 
-def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 40, window_lines: int = 2) -> DataFrame:
-    """The documents without the later copies of any chunk of at least ``min_bytes`` and several lines.
+def remove_repeated_chunks(documents: DataFrame, window_lines: int = 2) -> DataFrame:
+    """The documents without the later copies of any chunk of several lines, however short.
 
     The first copy stays: that in the document with the least id, and there the earliest. Copies are
     equal byte for byte. A document that loses all its chunks is dropped; every other row keeps its
     columns, with an integer ``n_chars`` brought up to date. Null, empty and one-line texts stay as
     they are, however long. Repeated rows are one document, so all of them change alike.
     """
-    cleaned = _cleaned(documents, min_bytes, window_lines).where("n_removed = 0 OR n_removed < n_chunks")
+    cleaned = _cleaned(documents, window_lines).where("n_removed = 0 OR n_removed < n_chunks")
     row = F.col("row").withField("text", F.col("text"))
     if (kind := dict(documents.dtypes).get("n_chars")) in ("int", "bigint"):
         length = F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("row.n_chars"))
@@ -66,9 +66,9 @@ def remove_repeated_chunks(documents: DataFrame, min_bytes: int = 40, window_lin
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _cleaned(documents: DataFrame, min_bytes: int, window_lines: int) -> DataFrame:
+def _cleaned(documents: DataFrame, window_lines: int) -> DataFrame:
     """Each ``row`` with its remaining ``text`` and ``n_removed`` chunks; if any, also its ``n_chunks``."""
-    later = _later_copies(keyed_texts(documents), min_bytes, window_lines)
+    later = _later_copies(keyed_texts(documents), window_lines)
     original = F.col("row.text")
 
     def remaining(chunks: Column) -> Column:
@@ -84,14 +84,14 @@ def _cleaned(documents: DataFrame, min_bytes: int, window_lines: int) -> DataFra
     )
 
 
-def _later_copies(texts: DataFrame, min_bytes: int, window_lines: int) -> DataFrame:
+def _later_copies(texts: DataFrame, window_lines: int) -> DataFrame:
     """Per document that has any, the numbers of the chunks to be ``removed``."""
     # An outer generator keeps Spark from computing the chunks a second time for a filter.
     chunked = texts.select("doc", F.explode_outer(F.array(line_chunks(F.col("text"), window_lines))).alias("all"))
     chunks = (
         chunked.select("doc", F.size("all").alias("n_chunks"), "all")
         .select("doc", "n_chunks", F.posexplode("all").alias("number", "chunk"))
-        .where(F.col("chunk").contains("\n") & (F.octet_length("chunk") >= min_bytes))
+        .where(F.col("chunk").contains("\n"))
         .withColumn("digest", F.xxhash64("chunk"))
     )
     repeated = stored(chunks.groupBy("digest").agg(copies()).where("copies > 1"), "repeated-digests")
@@ -109,7 +109,7 @@ def repeated_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without repeated line chunks, and how many chunks, lines and bytes it lost."""
     lost_all = F.col("n_removed").eqNullSafe(F.col("n_chunks"))
     lines = [F.size(F.split(F.coalesce(text, F.lit("")), "\n")) for text in ("row.text", "text")]
-    return _cleaned(read_table(spark, data_dir).select("doc_id", "text"), 40, 2).select(
+    return _cleaned(read_table(spark, data_dir).select("doc_id", "text"), 2).select(
         "row.doc_id",
         F.col("n_removed").cast("long").alias("n_removed_chunks"),
         (lines[0] - F.when(lost_all, 0).otherwise(lines[1])).cast("long").alias("n_removed_lines"),
