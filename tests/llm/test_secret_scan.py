@@ -108,6 +108,20 @@ def test_a_model_from_rule_labels_adds_formats_that_no_pattern_knows(spark, corp
     assert [spans for spans in found[len(keys) :] if spans] == [[("hex", "a" * 700)]]
 
 
+@pytest.mark.parametrize("confirmed", [0, 5], ids=["no secrets to learn from", "too few harmless values"])
+def test_unknown_formats_are_found_in_a_corpus_with_too_few_labels(spark, tmp_path, confirmed):
+    # These keys are made up for the test.
+    pick = random.Random(7)
+    keys = ["".join(pick.choices(ALPHANUMERIC, k=32)) for _ in range(30)]
+    harmless = ["Default_Session_Manager", str(uuid.UUID(int=pick.getrandbits(128))), "holiday/photos/summer2024"]
+    known = [f"{pick.getrandbits(128):032x}" for _ in range(confirmed)]
+    texts = [f"Use {value} {prose(9, value)}" for value in keys + harmless + known]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [spans for _, spans in sorted(tuples(secret_report(spark, str(tmp_path)).select("doc_id", "spans")))]
+    assert found[: len(keys)].count("model:4:36") == len(keys)
+    assert found[len(keys) :] == [""] * len(harmless) + ["hex:4:36"] * confirmed
+
+
 def test_the_sample_corpus_has_the_patterns_spans_and_no_others(spark, corpus_dir, corpus):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[\w+/.=-]{6,}"""
     patterns, expected = {"assign": assign, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}, []

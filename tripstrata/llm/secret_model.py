@@ -4,13 +4,14 @@ import math
 import random
 import re
 import string
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from tripstrata.llm.calibration import Calibration
-from tripstrata.llm.char_network import VALUE, CharNetwork, Example, encode
+from tripstrata.llm.char_network import CONTEXT, VALUE, CharNetwork, Example, encode
 
 # The alphabets in which random keys are usually written: base 62, base 64 in two forms, base 36.
 _KEY_ALPHABETS = (
@@ -19,6 +20,14 @@ _KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
     string.ascii_lowercase + string.digits,
 )
+_COMMON_WORDS = """
+    about account address application archive backup branch build cache change check client column connection content
+    control create customer database description development document download error example export field file format
+    from graph group handle history image index information input install language length library light list message
+    method module network number object option output package parameter project public quality query report resource
+    result search service setting source standard string system table template the through update user value version
+    which with worker
+""".split()
 _SCORED_TOGETHER = 256
 _Z_95 = 1.645
 
@@ -58,6 +67,31 @@ class SecretModel:
         return self.calibration(_log_odds(self.network, examples))
 
 
+def made_up_examples(count: int) -> tuple[list[Example], list[Example]]:
+    """So many harmless identifiers, paths, numbers and UUIDs, and as many random keys in the same contexts."""
+    pick = random.Random(count)
+    harmless, secrets = [], []
+    for _ in range(count):
+        before = " ".join(_made_up_words(pick.randint(0, 4), pick)) + pick.choice((" ", ": ", "=", "\n", ' "'))
+        after = pick.choice((" ", ", ", ".\n", '" ')) + " ".join(_made_up_words(pick.randint(0, 4), pick))
+        name = pick.choice(("", "_", "-", "/")).join(_made_up_words(pick.randint(3, 6), pick))
+        number, unique_id = str(pick.randrange(10**15, 10**20)), str(uuid.UUID(int=pick.getrandbits(128)))
+        key = "".join(pick.choices(pick.choice(_KEY_ALPHABETS), k=pick.randint(16, VALUE)))
+        for examples, value in ((harmless, pick.choice((name, name, name, name, number, unique_id))), (secrets, key)):
+            examples.append((before[-CONTEXT:], value[:VALUE], after[:CONTEXT]))
+    return harmless, secrets
+
+
+def _made_up_words(count: int, pick: random.Random) -> list[str]:
+    """Common and merely pronounceable words, all in one case."""
+    style = pick.choice((str.lower, str.lower, str.upper, str.capitalize))
+    words = []
+    for _ in range(count):
+        syllables = [pick.choice("bcdfghjklmnprstvwyz") + pick.choice("aeiou") for _ in range(pick.randint(2, 4))]
+        words.append(style(pick.choice((pick.choice(_COMMON_WORDS), "".join(syllables)))))
+    return words
+
+
 def _log_odds(network: CharNetwork, examples: Sequence[Example]) -> np.ndarray:
     """Scores as a column. A long value is read in overlapping parts, and its most suspect one counts."""
     owners, parts = [], []

@@ -1,9 +1,11 @@
 """Finding credentials in text: fixed patterns, and a character network for everything token-like.
 
 The network learns from labelled findings, such as the verdicts of earlier triage. Without any,
-:func:`rule_labelled_findings` labels a corpus's own candidates wherever a rule is sure of them.
+:func:`rule_labelled_findings` labels a corpus's own candidates wherever a rule is sure of them,
+and made-up examples fill in where those are too few.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -17,7 +19,7 @@ from tripstrata.llm.batches import map_texts
 from tripstrata.llm.char_network import CONTEXT, VALUE, Example
 from tripstrata.llm.corpus import read_table, stored, text_or_empty
 from tripstrata.llm.sampling import sample_by_hash
-from tripstrata.llm.secret_model import SecretModel
+from tripstrata.llm.secret_model import SecretModel, made_up_examples
 from tripstrata.sources.scratch import release
 
 # Per kind, a pattern and the least length of its last group, or of the match if it has no group.
@@ -32,6 +34,9 @@ PATTERNS = {
 MODEL_KIND = "model"
 KINDS = (*PATTERNS, MODEL_KIND)
 
+MIN_RECALL = 0.99
+MIN_PER_LABEL, MAX_PER_LABEL = 3, 5000
+MADE_UP_PER_LABEL = 3000
 BOOTSTRAP_VARIATIONS = 12_000
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -98,7 +103,7 @@ def _label_by_rules(batch: pa.RecordBatch) -> dict:
 
 
 def train_secret_model(
-    findings: DataFrame, min_recall: float = 0.99, max_per_label: int = 5000, variations: int = 0
+    findings: DataFrame, min_recall: float = MIN_RECALL, max_per_label: int = MAX_PER_LABEL, variations: int = 0
 ) -> SecretModel | None:
     """Learn from findings with a ``value``, the text ``before`` and ``after`` it, and a ``label`` of 1 or 0.
 
@@ -106,6 +111,14 @@ def train_secret_model(
     value its first part. See :meth:`SecretModel.fit` for the rest. Findings without a value or label
     are ignored. With fewer than three of either label there is nothing to learn, and the result is None.
     """
+    harmless, secrets = _examples(findings, max_per_label)
+    if min(len(harmless), len(secrets)) < MIN_PER_LABEL:
+        return None
+    return SecretModel.fit(harmless, secrets, min_recall, variations)
+
+
+def _examples(findings: DataFrame, max_per_label: int) -> tuple[list[Example], list[Example]]:
+    """A sample of the distinct harmless findings, and one of the secrets."""
     usable = findings.where("value <> ''").select(
         F.right(text_or_empty("before"), F.lit(CONTEXT)).alias("before"),
         F.left("value", F.lit(VALUE)).alias("value"),
@@ -116,14 +129,25 @@ def train_secret_model(
     of_label = [distinct.where(F.col("label") == label).drop("label") for label in (0, 1)]
     harmless, secrets = (sample_by_hash(rows, max_per_label).collect() for rows in of_label)
     release(distinct)
-    if min(len(harmless), len(secrets)) < 3:
-        return None
-    return SecretModel.fit(harmless, secrets, min_recall, variations)
+    return harmless, secrets
 
 
 def bootstrap_secret_model(documents: DataFrame) -> SecretModel | None:
-    """A model for a corpus that nobody has triaged. Rules know few formats, so training varies them."""
-    return train_secret_model(rule_labelled_findings(documents), variations=BOOTSTRAP_VARIATIONS)
+    """A model for a corpus that nobody has triaged. Rules know few formats, so training varies them.
+
+    If the rules label too few candidates of either kind, made-up examples of both are added.
+    Only a corpus without documents has no model.
+    """
+    harmless, secrets = _examples(rule_labelled_findings(documents), MAX_PER_LABEL)
+    if min(len(harmless), len(secrets)) < MIN_PER_LABEL:
+        if documents.isEmpty():
+            return None
+        names, keys = made_up_examples(MADE_UP_PER_LABEL)
+        harmless, secrets = names + harmless, keys + secrets
+        for examples in (harmless, secrets):
+            # Both origins must reach the taught and the held-out part.
+            random.Random(0).shuffle(examples)
+    return SecretModel.fit(harmless, secrets, MIN_RECALL, BOOTSTRAP_VARIATIONS)
 
 
 def scan_secrets(documents: DataFrame, model: SecretModel | None, allowed: str = PLAIN_WORD) -> DataFrame:
