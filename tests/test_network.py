@@ -7,13 +7,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, plan_of, run_sql, tuples
 from tests.rows import frame
 from tripstrata.network.zones import zone_communities, zone_flow_rank, zone_travel_times
 from tripstrata.operators.communities import communities
 from tripstrata.operators.joins import MAX_BROADCAST_BYTES
 from tripstrata.operators.pagerank import pagerank
 from tripstrata.operators.paths import shortest_paths
+from tripstrata.sources.scratch import materialize
 from tripstrata.statements import statement
 
 ALL_DATA = pytest.mark.parametrize("data", ["small_city", "awkward_city", "empty_city"])
@@ -90,6 +91,22 @@ def test_pagerank_with_loops_dead_ends_and_unreached_nodes(spark):
     assert dict(tuples(scores)) == pytest.approx(walked_scores(weights), abs=1e-9)
 
 
+def test_pagerank_broadcasts_a_small_graph_and_keeps_steps_partitioned(spark, only_measured_broadcasts, monkeypatch):
+    passes = []
+
+    def noting_plan(rows, name):
+        if name == "pagerank":
+            passes.append(plan_of(rows))
+        return materialize(rows, name)
+
+    monkeypatch.setattr("tripstrata.operators.pagerank.materialize", noting_plan)
+    weights = {(1, 2): 1, (2, 3): 1, (3, 1): 1}
+    assert dict(tuples(pagerank(graph_of(spark, weights), damping=0.85))) == pytest.approx(walked_scores(weights))
+    assert passes
+    for plan in passes:
+        assert "Coalesce" not in plan and "BroadcastHashJoin" in plan
+
+
 @pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffle"])
 def test_shortest_paths_equal_dijkstra(spark, only_measured_broadcasts, max_bytes):
     rng = random.Random(6)

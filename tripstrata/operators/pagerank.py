@@ -21,7 +21,7 @@ def pagerank(
 
     Visits are scaled so that every node receives exactly one jump. A step then needs no total over
     all nodes, and is just one join and one aggregate. A graph that measures at most ``max_bytes`` is
-    not worth a shuffle per step, so each of its passes runs as one task.
+    broadcast, which leaves only the aggregate to shuffle.
     """
     edges = materialize(edges, "edges")
     nodes = (
@@ -36,7 +36,6 @@ def pagerank(
     while True:
         before = state.select("node", "outgoing", (F.col("visits") * scale).alias("before"))
         visits = before.selectExpr("node", "before AS visits")
-        visits = visits.coalesce(1) if small else visits
         for _ in range(STEPS_PER_PASS):
             visits = _step(visits, F.broadcast(chances) if small else chances)
         state, earlier = materialize(visits.join(before, "node"), "pagerank"), state
