@@ -1,6 +1,7 @@
 """Repairs change what they should, nothing else, and nothing when repeated."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
@@ -10,6 +11,7 @@ from tripstrata.maintenance.compaction import compact, file_totals
 from tripstrata.maintenance.daily_summary import update_daily_summary
 from tripstrata.maintenance.late_loads import merge_loads
 from tripstrata.maintenance.retraction import retract_from_trips
+from tripstrata.operators.tasks import ROWS_PER_TASK_SETTING
 from tripstrata.plans.facts import bare_fact_rows
 from tripstrata.plans.trips import merge, read_trips, read_valid_rows
 from tripstrata.sources.dataset import read_lookup_loads
@@ -118,3 +120,34 @@ def test_compaction_cuts_large_months_to_the_target_size_and_keeps_equal_rows(sp
     assert compact(store, FACT, **sizes) == []
     assert all(files <= 2 for _, files, _ in tuples(file_totals(table)))
     assert_same_rows(table.read(), before)
+
+
+@pytest.mark.parametrize("file_count", [1, 3])
+def test_compaction_sorts_few_rows_in_a_task_however_large_the_files(spark, store, configure, monkeypatch, file_count):
+    table = store.table(FACT)
+    # Half of the rows are equal.
+    rows = spark.range(2000).selectExpr("int(20250101 + if(id % 2 = 0, 14, id % 31)) AS date_key")
+    for _ in range(6):
+        table.append(rows)
+    before, (_, _, size) = tuples(table.read()), file_totals(table).first()
+    largest_sorts, sort = [], type(rows).sortWithinPartitions
+
+    def note_and_sort(unsorted, *order):
+        largest_sorts.append(max(count for _, count in unsorted.groupBy(F.spark_partition_id()).count().collect()))
+        return sort(unsorted, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", note_and_sort)
+    configure(ROWS_PER_TASK_SETTING, "1000")
+    small = size // (2 * file_count) + 1
+    assert compact(store, FACT, target_bytes=2 * small, small_bytes=small) == [202501]
+    assert max(largest_sorts) < 2000
+    files = sorted(pq.read_table(path)["date_key"].to_pylist() for path in table.read().inputFiles())
+    assert [(key,) for file in files for key in file] == before
+
+
+def test_each_replacing_file_keeps_its_rows_and_their_order(spark, store):
+    table = store.table(FACT)
+    spans = [(20250101, 20250111), (20250111, 20250131), (20250201, 20250220)]
+    table.replace_files([spark.range(*span, numPartitions=3).toDF("date_key") for span in spans], [202501, 202502])
+    files = sorted(pq.read_table(path)["date_key"].to_pylist() for path in table.read().inputFiles())
+    assert files == [list(range(*span)) for span in spans]

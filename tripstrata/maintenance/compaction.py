@@ -1,17 +1,24 @@
 """Gathering the small files that many incremental runs leave in a table."""
 
 import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import union_all
+from tripstrata.operators.tasks import task_count
+from tripstrata.sources.filing import PARTITION
+from tripstrata.sources.scratch import materialize, scratch_scope
 from tripstrata.sources.store import Store
 from tripstrata.sources.tables import VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
 SMALL_FILE_BYTES = 32 << 20
 
+# Files consist of whole pieces, so it takes several each to make them about equally large.
+_PIECES_PER_FILE = 8
+
 
 def file_totals(table: VersionedTable) -> DataFrame:
     """The number of ``files`` and of their ``bytes`` in each ``partition``, as they are now."""
@@ -25,6 +32,8 @@ def compact(
 
     The new files are sorted by time and cover short ranges of it, so filters on dates skip most of
     them. No row changes, other months keep their files, and streams that follow the table see nothing.
+    Rows are sorted in small pieces that are then strung together, so the memory that a task needs
+    depends neither on the size of a month nor on ``target_bytes``.
     """
     if target_bytes < 2 * small_bytes:
         raise ValueError("the target must be at least twice the size of a small file")
@@ -32,15 +41,34 @@ def compact(
     # Rows compress better once they are together, so a month may need a second pass.
     while scattered := file_totals(table).where(f"files > 1 AND bytes < files * {small_bytes}").collect():
         needed = {month: math.ceil(size / target_bytes) for month, _, size in scattered}
-        table.replace(_arranged(table, needed), needed, arranged=True)
+        least_pieces = _PIECES_PER_FILE * sum(size for _, _, size in scattered) // target_bytes
+        with scratch_scope():
+            pieces = _sorted_pieces(table, list(needed), least_pieces)
+            table.replace_files(_strung_together(pieces, needed), needed)
         rewritten |= needed.keys()
     return sorted(rewritten)
 
 
-def _arranged(table: VersionedTable, needed: dict[int, int]) -> DataFrame:
-    """The rows of some months, each month in as many tasks as it needs files."""
-    single = table.read([month for month, files in needed.items() if files == 1])
-    # The hash spreads a single very busy day or instant over several files.
-    order = [table.filing.time, F.xxhash64(*single.columns)]
-    several = [table.read([month]).repartitionByRange(files, *order) for month, files in needed.items() if files > 1]
-    return union_all([single.repartition(table.filing.partition), *several])
+def _sorted_pieces(table: VersionedTable, months: list[int], least_pieces: int) -> DataFrame:
+    """The rows of some months in small sorted scratch files, whose names are in the order of time."""
+    rows = table.read(months)
+    tasks = max(task_count(table.spark, rows.count()), least_pieces)
+    # A row's place in its file spreads a very busy day or instant over several pieces, equal rows too.
+    placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+    ranges = placed.repartitionByRange(tasks, table.filing.time, "_place").drop("_place")
+    return materialize(table.filing.in_order(ranges), "sorted-pieces", partition_by=[PARTITION])
+
+
+def _strung_together(pieces: DataFrame, needed: dict[int, int]) -> list[DataFrame]:
+    """The rows of each new file: consecutive pieces of a month, dealt evenly to the files that it needs."""
+    file_name = F.col("_metadata.file_name")
+    sizes = sorted(pieces.groupBy(PARTITION, file_name).count().collect())
+    total, dealt, files = Counter(), Counter(), defaultdict(list)
+    for month, _, row_count in sizes:
+        total[month] += row_count
+    for month, name, row_count in sizes:
+        number = (dealt[month] + row_count // 2) * needed[month] // total[month]
+        piece = pieces.where((F.col(PARTITION) == month) & (file_name == name))
+        files[month, number].append(piece.drop(PARTITION))
+        dealt[month] += row_count
+    return [union_all(file) for file in files.values()]

@@ -22,7 +22,11 @@ class Filing:
         """Adaptive execution gathers quiet days into one task and spreads a busy one over several."""
         return rows.withColumn("_day", self.day).hint("rebalance", "_day").drop("_day")
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Each task's rows with their ``PARTITION``, sorted by it and by time."""
+        return rows.withColumn(PARTITION, self.partition).sortWithinPartitions(PARTITION, self.time)
+
+    def writer(self, rows: DataFrame, is_sorted: bool = False) -> DataFrameWriter:
         """Writes one sorted file per task and partition."""
-        filed = rows.withColumn(PARTITION, self.partition)
-        return filed.sortWithinPartitions(PARTITION, self.time).write.partitionBy(PARTITION)
+        filed = rows.withColumn(PARTITION, self.partition) if is_sorted else self.in_order(rows)
+        return filed.write.partitionBy(PARTITION)

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -47,15 +47,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tripstrata-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write rows to scratch space, in one folder per value of ``partition_by``, and read them back.
 
     This cuts the lineage, lets several readers share one computation even if executors are lost,
     and gives the optimizer the true size of the rows.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, compression=COMPRESSION)
+    rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folder_of[stored] = Folder(spark, path)
     if (written := _written_in_scope.get()) is not None:

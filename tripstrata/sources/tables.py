@@ -7,14 +7,16 @@ change is written to a new folder and published by renaming it. Neither ever del
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from tripstrata.operators.joins import union_all
+from tripstrata.session import default_settings
 from tripstrata.sources.files import COMPRESSION, Folder
 from tripstrata.sources.filing import PARTITION, Filing
 from tripstrata.sources.scratch import scratch_scope
@@ -27,6 +29,8 @@ _MANIFEST = "_manifest.json"
 _APPENDED, _REWRITTEN = "appended", "rewritten"
 _LAST_BATCH = "last_batch"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Otherwise Spark sorts each task's rows by partition again, and runs a union of single tasks as one.
+_WRITE_AS_GIVEN = {"spark.sql.maxConcurrentOutputFileWriters": "2", "spark.sql.unionOutputPartitioning": "false"}
 
 
 @dataclass(frozen=True)
@@ -127,18 +131,19 @@ class VersionedTable:
         """Add rows."""
         self._commit(rows, _APPENDED, replaced=(), marks=marks)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int] | None = None,
-        marks: Marks | None = None,
-        arranged: bool = False,
-    ) -> None:
-        """Put ``rows`` in the place of all rows, or of those in the given partitions.
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, marks: Marks | None = None) -> None:
+        """Put ``rows`` in the place of all rows, or of those in the given partitions."""
+        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks)
 
-        Rows that the caller has ``arranged`` into tasks are written by those tasks.
+    def replace_files(self, files: Iterable[DataFrame], partitions: Collection[int]) -> None:
+        """Put ``files``, each the sorted rows for one file, in the place of the given partitions.
+
+        Rows pass straight through to their file, so no task has to hold them, however large it is.
         """
-        self._commit(rows, _REWRITTEN, replaced=partitions, marks=marks, arranged=arranged)
+        with default_settings(self.spark, _WRITE_AS_GIVEN):
+            rows = union_all(file.coalesce(1) for file in files)
+            writer = self.filing.writer(rows, is_sorted=True)
+            self._commit(rows, _REWRITTEN, replaced=partitions, marks=None, writer=writer)
 
     def merge(
         self,
@@ -206,11 +211,17 @@ class VersionedTable:
         return {f"{parent}/{name}": int(name.removeprefix(prefix)) for name in names}
 
     def _commit(
-        self, rows: DataFrame, kind: str, replaced: Collection[int] | None, marks: Marks | None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        kind: str,
+        replaced: Collection[int] | None,
+        marks: Marks | None,
+        writer: DataFrameWriter | None = None,
     ) -> None:
         base = self._manifest() if self.exists() else _Manifest(-1, {}, {}, {})
         version, staging = base.version + 1, _staging_name()
-        writer = self.filing.writer(rows if arranged else self.filing.by_day(rows)) if self.filing else rows.write
+        if writer is None:
+            writer = self.filing.writer(self.filing.by_day(rows)) if self.filing else rows.write
         writer.options(**_NO_SUCCESS_FILE).parquet(f"{self.path}/{staging}/{kind}", compression=COMPRESSION)
 
         folders = {
