@@ -5,20 +5,23 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, plan_of
 from tests.rows import day, frame, trip
 from tripstrata.functions.clock import MAX_DAY_RANGES, day_number, on_days
 from tripstrata.maintenance.backfill import picked_up_in
+from tripstrata.operators.tasks import ROWS_PER_TASK_SETTING
 from tripstrata.plans.facts import fact_trips, trip_star_view
-from tripstrata.plans.trips import SURVIVOR_ORDER, narrowed, read_trips, read_valid_rows, silver_trips
+from tripstrata.plans.trips import SURVIVOR_ORDER, merge_by_day, narrowed, read_trips, read_valid_rows, silver_trips
 from tripstrata.quality.deliveries import delivery_audit
 from tripstrata.reports.dashboard import dashboard_refresh, revenue_by_vendor, top_routes, trips_by_month
 from tripstrata.reports.demand import zone_net_flow
 from tripstrata.sources.layouts import TRIP_KEY
 from tripstrata.sources.store import TRIPS
 from tripstrata.streaming.corrections import reports_of_same_days
-from tripstrata.streaming.trips import stream_silver_trips, unseen_trips
+from tripstrata.streaming.facts import stream_fact_trips
+from tripstrata.streaming.trips import append_unseen_trips, stream_silver_trips, unseen_trips
 
 
 @pytest.fixture(autouse=True)
@@ -131,6 +134,39 @@ def test_each_day_lies_in_one_sorted_file_however_many_tasks_merge(spark, small_
     assert len(days) == len(set(days))
 
 
+def test_a_first_load_merges_and_files_trips_in_one_shuffle(spark, folder, store, configure, written_plans):
+    configure(ROWS_PER_TASK_SETTING, "50")
+    rows = [trip(day(number / 8)) for number in range(200)]
+    data_dir = folder.deliver(yellow=rows, green=rows[::3])
+    append_unseen_trips(store, read_valid_rows(spark, data_dir))
+    assert "".join(written_plans).count("Exchange") == 1
+    assert_same_rows(store.read(TRIPS), read_trips(spark, data_dir))
+    files = [pq.read_table(path)["pickup_datetime"].to_pylist() for path in store.read(TRIPS).inputFiles()]
+    days = [each for pickups in files for each in {pickup.date() for pickup in pickups}]
+    assert len(files) > 2 and len(days) == len(set(days))
+
+
+def test_new_trips_become_facts_without_a_shuffle(spark, folder, written_plans):
+    facts = stream_fact_trips(spark, folder.deliver(yellow=[trip(day(1)), trip(day(40))]))
+    assert not re.search(r"\bExchange", written_plans[-1])
+    assert_same_rows(facts.select("date_key"), [(20250101,), (20250209,)])
+
+
+@pytest.mark.parametrize("task_rows", ["60", "250", "100000"])
+def test_merging_by_day_picks_the_same_survivors(spark, awkward_city, configure, task_rows):
+    configure(ROWS_PER_TASK_SETTING, task_rows)
+    assert_same_rows(merge_by_day(read_valid_rows(spark, awkward_city)), read_trips(spark, awkward_city))
+
+
+def test_a_busy_day_is_spread_and_a_stuck_device_collapses_before_the_shuffle(spark, folder, configure):
+    configure(ROWS_PER_TASK_SETTING, "100")
+    busy = [trip(day(1 + number / 600)) for number in range(600)]
+    trips = merge_by_day(read_valid_rows(spark, folder.deliver(yellow=busy + [trip(day(9))] * 500)))
+    assert "partial_min" in plan_of(trips).rpartition("Exchange")[2]
+    sizes = [count for _, count in trips.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 601 and max(sizes) < 200
+
+
 def test_scattered_days_become_a_bounded_number_of_ranges_that_miss_none(spark):
     times = frame(spark, [(day(number * 0.75),) for number in range(-30_000, 9000)], "time timestamp_ntz")
     wanted = [number**2 - 500 for number in range(150)]

@@ -3,9 +3,12 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import day_number, epoch_micros, on_days, slot_start
 from tripstrata.operators.dedup import one_per_key
 from tripstrata.operators.joins import union_all
+from tripstrata.operators.tasks import rows_per_task, task_count
 from tripstrata.sources.dataset import read_feed, stream_feed
 from tripstrata.sources.feeds import FEEDS, LOAD_TIME, Feed
 from tripstrata.sources.layouts import TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SCHEMA
@@ -23,6 +26,8 @@ TIE_ORDER = (
 )
 SURVIVOR_ORDER = (LOAD_TIME, *TIE_ORDER)
 
+_SHARES_OF_A_DAY = 4096
+
 
 def rejection_rules(feed: Feed) -> dict[str, str]:
     """Each reason to reject a raw row, with the SQL condition under which it applies.
@@ -110,6 +115,28 @@ def merge(valid_rows: DataFrame, columns: Collection[str] = SURVIVOR_ORDER) -> D
     return narrowed(one_per_key(narrowed(valid_rows, order), TRIP_KEY_BY_TIME, order), columns)
 
 
+def merge_by_day(valid_rows: DataFrame, columns: Collection[str] = SURVIVOR_ORDER) -> DataFrame:
+    """The rows of :func:`merge` in tasks of consecutive pickup days, so one shuffle merges and files them.
+
+    The rows are counted first. A day that is too busy for one task is spread over several. Where a single
+    hour is, that may be one trip's copies, so those of that day collapse beforehand.
+    """
+    spark, order = valid_rows.sparkSession, deciding_columns(columns)
+    rows, pickup, most = narrowed(valid_rows, order), "pickup_datetime", rows_per_task(spark)
+    hours = rows.groupBy(day_number(pickup).alias("day"), slot_start(epoch_micros(pickup), 3600)).count()
+    days = hours.groupBy("day").agg(F.sum("count"), F.max("count")).collect()
+
+    if crowded := [day for day, _, in_an_hour in days if in_an_hour > most]:
+        is_crowded = on_days(pickup, crowded)
+        rows = union_all([rows.where(~is_crowded), one_per_key(rows.where(is_crowded), TRIP_KEY_BY_TIME, order)])
+    place = {"_day": day_number(pickup)}
+    if busy := [day for day, in_all, _ in days if in_all > most]:
+        place["_share"] = F.when(on_days(pickup, busy), F.pmod(F.hash(*TRIP_KEY), F.lit(_SHARES_OF_A_DAY)))
+    placed = rows.withColumns(place).repartitionByRange(task_count(spark, sum(count for _, count, _ in days)), *place)
+    # A trip's key decides its place, so grouping by both finds the same trips without a further shuffle.
+    return narrowed(one_per_key(placed, (*TRIP_KEY_BY_TIME, *place), order), columns)
+
+
 def read_valid_rows(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -127,9 +127,10 @@ class VersionedTable:
         if not self.exists():
             self._publish(_staging_name(), _Manifest(0, schema.jsonValue(), {}, {}))
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows."""
-        self._commit(rows, _APPENDED, replaced=(), marks=marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, arranged: bool = False) -> None:
+        """Add rows. Those that are already ``arranged`` into tasks by day are written without a shuffle."""
+        writer = self.filing.writer(rows) if arranged and self.filing else None
+        self._commit(rows, _APPENDED, replaced=(), marks=marks, writer=writer)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, marks: Marks | None = None) -> None:
         """Put ``rows`` in the place of all rows, or of those in the given partitions."""

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.operators.tasks import small_tasks
 from tripstrata.plans.dimensions import publish_dimensions, trip_codes
 from tripstrata.plans.facts import DimensionSnapshot, fact_rows, log_unmatched
 from tripstrata.plans.locations import read_zones
@@ -33,11 +34,16 @@ def refresh_dimensions(store: Store) -> None:
 
 
 def append_facts(store: Store) -> None:
-    """Append a fact row for each new merged trip, joining the stream to the stored dimensions."""
+    """Append a fact row for each new merged trip, joining the stream to the stored dimensions.
+
+    The trips' files are arranged by day already, so each task turns a few of them into facts without a shuffle.
+    """
     facts = fact_rows(new_trips(store), DimensionSnapshot.stored(store), _UNMATCHED)
     table = store.table(FACT)
     table.create_if_missing(facts.schema)
-    for batch in table.apply_stream(facts, table.append):
+    with small_tasks(store.spark):
+        batches = table.apply_stream(facts, partial(table.append, arranged=True))
+    for batch in batches:
         if _UNMATCHED in batch.observedMetrics:
             log_unmatched(batch.observedMetrics[_UNMATCHED].asDict())
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.functions.clock import day_number, on_days
 from tripstrata.operators.dedup import first_sightings
-from tripstrata.plans.trips import SURVIVOR_ORDER, clean, deciding_columns, merge, narrowed, stream_valid_rows
+from tripstrata.plans.trips import SURVIVOR_ORDER, clean, deciding_columns, merge_by_day, narrowed, stream_valid_rows
 from tripstrata.sources.dataset import stream_feed
 from tripstrata.sources.feeds import FHV, GREEN, YELLOW, Feed
 from tripstrata.sources.layouts import TRIP_KEY_BY_TIME
@@ -33,8 +33,10 @@ def append_unseen_trips(
     state store that grows for ever. Giving the same rows again adds nothing.
     """
     table, columns = store.table(name), KEPT_COLUMNS[name]
-    has_trips = table.exists() and not table.is_empty()
-    table.append(unseen_trips(table, valid_rows, columns) if has_trips else merge(valid_rows, columns), marks)
+    if table.exists() and not table.is_empty():
+        table.append(unseen_trips(table, valid_rows, columns), marks)
+    else:
+        table.append(merge_by_day(valid_rows, columns), marks, arranged=True)
 
 
 def unseen_trips(table: VersionedTable, valid_rows: DataFrame, columns: Collection[str]) -> DataFrame:
