@@ -11,10 +11,12 @@ from tests.compare import assert_same_rows, plan_of
 from tests.rows import day, frame, trip
 from tripstrata.functions.clock import MAX_DAY_RANGES, day_number, on_days
 from tripstrata.maintenance.backfill import picked_up_in
+from tripstrata.operators import dedup
 from tripstrata.operators.tasks import ROWS_PER_TASK_SETTING
 from tripstrata.plans.facts import fact_trips, trip_star_view
 from tripstrata.plans.trips import SURVIVOR_ORDER, merge_by_day, narrowed, read_trips, read_valid_rows, silver_trips
 from tripstrata.quality.deliveries import delivery_audit
+from tripstrata.quality.duplicates import duplicate_trip_groups
 from tripstrata.reports.dashboard import dashboard_refresh, revenue_by_vendor, top_routes, trips_by_month
 from tripstrata.reports.demand import zone_net_flow
 from tripstrata.sources.layouts import TRIP_KEY
@@ -112,6 +114,18 @@ def test_the_delivery_audit_reads_each_feed_twice(spark, small_city, written_pla
     assert [sum(f"{feed}_trips.parquet" in scan for scan in scans) for feed in ("yellow", "green", "fhv")] == [2] * 3
 
 
+@pytest.mark.parametrize(("most_hashes", "join"), [(5, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_a_partition_cannot_hold_its_repeated_keys(
+    spark, folder, only_measured_broadcasts, written_plans, monkeypatch, most_hashes, join
+):
+    rows = [trip(day(number)) for number in range(40)]
+    data_dir = folder.deliver(yellow=rows, green=rows[::2])
+    expected = duplicate_trip_groups(spark, data_dir)
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_HASHES", most_hashes)
+    assert_same_rows(duplicate_trip_groups(spark, data_dir), expected)
+    assert expected.count() == 20 and set(re.findall(r"(\w+Join) ", written_plans[-1])) == {join}
+
+
 def test_a_late_row_reads_only_the_keys_and_reports_of_its_own_day(spark, small_city, folder, storage, store):
     silver_trips(spark, small_city, storage)
     late = read_valid_rows(spark, folder.deliver(fhv=[trip(day(15.5))]))

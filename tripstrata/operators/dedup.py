@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, join_null_safe
+from tripstrata.operators.joins import MAX_BROADCAST_BYTES, join_null_safe
 from tripstrata.sources.scratch import materialize
 
 MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 16
@@ -41,9 +41,17 @@ def first_sightings(
 
 
 def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``_hash``, the ``xxhash64`` of the keys, that occurs more than once; broadcast if they are few."""
+    """Each ``_hash``, the ``xxhash64`` of the keys, that occurs more than once.
+
+    They are marked so that a join looks rows up in them instead of sorting those rows: broadcast if they
+    are few, else as one hash table per shuffle partition. Such a table cannot spill, so it is measured too.
+    """
     hashes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count().where("count > 1").select("_hash")
-    return broadcast_if_small(materialize(hashes, "repeated-keys"))
+    stored = materialize(hashes, "repeated-keys")
+    count, partitions = stored.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if count <= MAX_BROADCAST_HASHES:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash") if count <= MAX_BROADCAST_HASHES * partitions else stored
 
 
 def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

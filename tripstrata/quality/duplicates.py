@@ -7,10 +7,12 @@ from tripstrata.functions.clock import MICROS_PER_SECOND, epoch_micros
 from tripstrata.operators.dedup import possibly_repeated
 from tripstrata.operators.joins import join_null_safe
 from tripstrata.operators.proximity import chained_clusters
+from tripstrata.operators.tasks import small_tasks
 from tripstrata.plans.trips import read_valid_rows, validity
 from tripstrata.sources.dataset import read_feed
 from tripstrata.sources.feeds import FEEDS, FHV, LOAD_TIME, METERED_FEEDS
 from tripstrata.sources.layouts import TRIP_KEY
+from tripstrata.sources.scratch import materialize
 
 _VARIANT = (
     "dropoff_location_id",
@@ -25,10 +27,11 @@ _VARIANT = (
 def repeated_trips(valid_rows: DataFrame) -> DataFrame:
     """Per trip with several valid rows, which need ``source_file``: how its copies came and differ.
 
-    Distinct counts multiply their input, so they are taken only for the keys that do repeat.
+    Distinct counts multiply their input, so they are taken only for the keys that do repeat, and in
+    small tasks. The result is kept in scratch space.
     """
     feed_count = " + ".join(f"max(bigint(trip_type = '{feed.name}'))" for feed in FEEDS)
-    return (
+    groups = (
         possibly_repeated(valid_rows, TRIP_KEY)
         .groupBy(*TRIP_KEY)
         .agg(
@@ -41,6 +44,8 @@ def repeated_trips(valid_rows: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
+    with small_tasks(valid_rows.sparkSession):
+        return materialize(groups, "repeated-trips")
 
 
 def confused_rides(raw_fhv: DataFrame) -> DataFrame:
