@@ -126,6 +126,25 @@ def test_rows_are_sorted_only_if_a_partition_cannot_hold_its_repeated_keys(
     assert expected.count() == 20 and set(re.findall(r"(\w+Join) ", written_plans[-1])) == {join}
 
 
+def test_the_delivery_audit_counts_keys_in_small_tasks_and_joins_them_without_a_sort(
+    spark, folder, only_measured_broadcasts, monkeypatch
+):
+    split, splits, materialize = "spark.sql.files.maxPartitionBytes", [], dedup.materialize
+
+    def note_and_materialize(*arguments):
+        splits.append(spark.conf.get(split))
+        return materialize(*arguments)
+
+    monkeypatch.setattr(dedup, "materialize", note_and_materialize)
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_HASHES", 5)
+    rows = [trip(day(number)) for number in range(40)]
+    resent = [row | {"landed_at": day(90)} for row in rows[::2]]
+    audit = delivery_audit(spark, folder.deliver(yellow=rows, green=resent))
+    assert re.findall(r"(\w+Join) ", plan_of(audit)) == ["ShuffledHashJoin"]
+    assert splits == ["16m"] and spark.conf.get(split, None) is None
+    assert_same_rows(audit.select("trip_type", "row_count", "seen_before_rows"), [("yellow", 40, 0), ("green", 20, 20)])
+
+
 def test_a_late_row_reads_only_the_keys_and_reports_of_its_own_day(spark, small_city, folder, storage, store):
     silver_trips(spark, small_city, storage)
     late = read_valid_rows(spark, folder.deliver(fhv=[trip(day(15.5))]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import MAX_BROADCAST_BYTES, join_null_safe
+from tripstrata.operators.tasks import small_tasks
 from tripstrata.sources.scratch import materialize
 
 MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 16
@@ -47,7 +48,9 @@ def repeated_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     are few, else as one hash table per shuffle partition. Such a table cannot spill, so it is measured too.
     """
     hashes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count().where("count > 1").select("_hash")
-    stored = materialize(hashes, "repeated-keys")
+    # Most keys are unique, so a task that counts them holds an entry for nearly every row that it reads.
+    with small_tasks(rows.sparkSession):
+        stored = materialize(hashes, "repeated-keys")
     count, partitions = stored.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if count <= MAX_BROADCAST_HASHES:
         return F.broadcast(stored)
